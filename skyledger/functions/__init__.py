@@ -9,3 +9,8 @@ ColumnOrName = Column | str
 def column(value: ColumnOrName) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(costly: Column) -> Column:
+    """The same value, behind a generator so that later filters don't each get a copy to compute."""
+    return F.explode(F.array(costly))

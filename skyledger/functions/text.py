@@ -27,6 +27,12 @@ def decimal_number(text: ColumnOrName) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
+def json_string(value: ColumnOrName) -> Column:
+    """A variant's value if it is a JSON string, else null."""
+    value = column(value)
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
 def json_number(value: ColumnOrName) -> Column:
     """A variant's value if it is a JSON number, else null."""
     value = column(value)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.dashboard import views
-from skyledger.plans.dashboard.refresh import DISPLAY_ZONE, refresh
+from skyledger.plans.dashboard.refresh import DISPLAY_ZONE, Dashboard
 from skyledger.plans.outputs import derive
 from skyledger.plans.outputs.store import Outputs, rebuild
 from skyledger.sources.tables import load_readings
-from skyledger.storage.workspace import new_workspace
+from skyledger.storage.workspace import materialize, new_workspace
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, zone: str = DISPLAY_ZONE) -> DataFrame:
@@ -15,20 +15,22 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, zone: str = DISPLAY_ZO
     workspace = new_workspace(spark, "dashboard")
     outputs = Outputs(workspace / "outputs")
     rebuild(load_readings(spark, data_dir), outputs)
-    return refresh(outputs, workspace / "views", zone)
+    dashboard = Dashboard(outputs, workspace / "views", zone)
+    dashboard.refresh()
+    return dashboard.summary()
 
 
 def alerts_vs_freshest_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table: each alert against its station's freshest baseline, newest first."""
     readings = load_readings(spark, data_dir)
     alerts = derive.critical_events(readings).drop("alert_reason", "heat_index_c")
-    ordered = views.newest_first(alerts, "timestamp")
-    return views.with_deviations(ordered, derive.freshest_baselines(readings))
+    freshest = materialize(derive.freshest_baselines(readings), "freshest")
+    return views.with_deviations(views.newest_first(alerts, "timestamp"), freshest)
 
 
 def freshest_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline table: each station's 7-day window with the greatest start, newest first."""
-    freshest = derive.freshest_baselines(load_readings(spark, data_dir))
+    freshest = materialize(derive.freshest_baselines(load_readings(spark, data_dir)), "freshest")
     return views.newest_first(freshest, "window_start")
 
 

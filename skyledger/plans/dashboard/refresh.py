@@ -1,6 +1,6 @@
 """The serving job: turn the stored outputs into every dashboard dataset."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,50 +12,68 @@ from skyledger.plans.outputs.store import Outputs
 from skyledger.session import run_together
 from skyledger.storage.folder import Folder
 from skyledger.storage.tables import SnapshotTable
+from skyledger.storage.workspace import materialize
 
 DISPLAY_ZONE = "America/New_York"
 
 
 def alert_board(outputs: Outputs) -> DataFrame:
     """The whole alert log, each alert with its deviation from the station's freshest baseline."""
-    return views.with_deviations(outputs.critical.read(), freshest(outputs.baselines.read()))
+    baselines = materialize(freshest(outputs.baselines.read()), "freshest")
+    return views.with_deviations(outputs.critical.read(), baselines)
 
 
-def build_views(outputs: Outputs, zone: str = DISPLAY_ZONE) -> dict[str, DataFrame]:
-    """The seven views by name. Views of an output that is missing are empty, with all columns."""
-    alerts, averages = outputs.critical.read(), outputs.avg.read()
-    baselines = freshest(outputs.baselines.read())
+class Dashboard:
+    """Seven views of the outputs, each stored as a snapshot table in a subfolder of `folder`.
 
-    def window_table(windows: DataFrame) -> DataFrame:
+    The views of an output that is missing are empty, and have all their columns.
+    """
+
+    def __init__(self, outputs: Outputs, folder: Folder, zone: str = DISPLAY_ZONE) -> None:
+        self._outputs, self._folder, self._zone = outputs, folder, zone
+        self._tables: dict[str, SnapshotTable] = {}
+
+    def refresh(self) -> None:
+        """Replace all views from the whole alert log and the newest complete snapshots."""
+        alerts, averages = self._outputs.critical.read(), self._outputs.avg.read()
+        attention, baselines = self._outputs.humidity.read(), self._outputs.baselines.read()
+        run_together(
+            self._folder.spark,
+            lambda: self._publish_baselines_and_alerts(baselines, alerts),
+            lambda: self._publish("minute_averages", self._window_table(averages)),
+            lambda: self._publish("map_points", views.map_points(averages)),
+            lambda: self._publish("timeline", views.timeline(alerts, self._zone)),
+            lambda: self._publish("attention", views.attention_ranking(attention)),
+            lambda: self._publish("cards", views.cards(averages, alerts)),
+        )
+
+    def read(self, view_name: str) -> DataFrame:
+        """A view as the last refresh stored it."""
+        return self._tables[view_name].read()
+
+    def summary(self) -> DataFrame:
+        """Each stored view's number of rows and its newest instant as local time."""
+        return reduce(DataFrame.unionByName, map(self._summary_of, sorted(self._tables)))
+
+    def _publish(self, name: str, view: DataFrame) -> None:
+        self._tables.setdefault(name, SnapshotTable(self._folder / name, view.schema)).replace(view)
+
+    def _publish_baselines_and_alerts(self, baselines: DataFrame, alerts: DataFrame) -> None:
+        self._publish("baselines", self._window_table(freshest(baselines)))
+        ordered = views.newest_first(alerts, "timestamp")
+        board = views.with_deviations(ordered, self.read("baselines"))
+        self._publish("alerts", views.with_local_times(board, self._zone, "timestamp"))
+
+    def _window_table(self, windows: DataFrame) -> DataFrame:
         ordered = views.newest_first(windows, "window_start")
-        return views.with_local_times(ordered, zone, "window_start", "window_end")
-
-    alert_table = views.with_deviations(views.newest_first(alerts, "timestamp"), baselines)
-    return {
-        "alerts": views.with_local_times(alert_table, zone, "timestamp"),
-        "timeline": views.timeline(alerts, zone),
-        "minute_averages": window_table(averages),
-        "map_points": views.map_points(averages),
-        "attention": views.attention_ranking(outputs.humidity.read()),
-        "baselines": window_table(baselines),
-        "cards": views.cards(averages, alerts),
-    }
-
-
-def refresh(outputs: Outputs, folder: Folder, zone: str = DISPLAY_ZONE) -> DataFrame:
-    """Publish the views under `folder`, and return each one's size and newest local time."""
-    built = build_views(outputs, zone)
-    tables = {name: SnapshotTable(folder / name, view.schema) for name, view in built.items()}
-    run_together(folder.spark, *(partial(tables[name].replace, built[name]) for name in built))
-    summaries = (_summary(name, table.read(), zone) for name, table in tables.items())
-    return reduce(DataFrame.unionByName, summaries)
-
-
-def _summary(name: str, view: DataFrame, zone: str) -> DataFrame:
-    instants = [column for column in ("timestamp", "window_start") if column in view.columns]
-    newest = F.max(instants[0]) if instants else F.lit(None).cast("timestamp")
-    return view.agg(
-        F.lit(name).alias("view_name"),
-        F.count("*").alias("row_count"),
-        wall_clock(newest, zone).alias("newest_local"),
-    )
+        return views.with_local_times(ordered, self._zone, "window_start", "window_end")
+
+    def _summary_of(self, name: str) -> DataFrame:
+        view = self.read(name)
+        instants = [column for column in ("timestamp", "window_start") if column in view.columns]
+        newest = F.max(instants[0]) if instants else F.lit(None).cast("timestamp")
+        return view.agg(
+            F.lit(name).alias("view_name"),
+            F.count("*").alias("row_count"),
+            wall_clock(newest, self._zone).alias("newest_local"),
+        )

@@ -11,7 +11,6 @@ from skyledger.functions import display
 from skyledger.functions.clock import HOUR, micros, wall_clock
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.ranking import with_sort_position
-from skyledger.storage.workspace import materialize
 
 COUNTS_PER_BAND = 1024
 
@@ -32,9 +31,9 @@ def attention_ranking(attention: DataFrame) -> DataFrame:
 
 
 def with_deviations(alerts: DataFrame, freshest: DataFrame) -> DataFrame:
-    """Add to each alert, however old, its station's freshest baseline and its distance from it."""
+    """Add to each alert, however old, its station's stored freshest baseline and the difference."""
     means = freshest.select("station_id", "avg_temperature_7d", "avg_humidity_7d")
-    return lookup_join(alerts, materialize(means, "freshest"), ["station_id"]).withColumns(
+    return lookup_join(alerts, means, ["station_id"]).withColumns(
         {
             "temp_vs_7d": F.col("temperature") - F.col("avg_temperature_7d"),
             "humidity_vs_7d": F.col("humidity") - F.col("avg_humidity_7d"),

@@ -20,11 +20,12 @@ fields AS (
 ),
 validated AS (
     SELECT *,
-           temperature ~ a_number AND humidity ~ a_number AND stamp IS NOT NULL
+           regexp_full_match(temperature, a_number) AND regexp_full_match(humidity, a_number)
+           AND stamp IS NOT NULL
            AND coalesce(json_type(body, '$.geometry'), 'NULL') IN ('NULL', 'OBJECT')
            AND coalesce(json_type(body, '$.geometry.coordinates'), 'ARRAY') = 'ARRAY'
-           AND coalesce(longitude, '0') ~ a_number
-           AND coalesce(latitude, '0') ~ a_number AS accepted
+           AND regexp_full_match(coalesce(longitude, '0'), a_number)
+           AND regexp_full_match(coalesce(latitude, '0'), a_number) AS accepted
     FROM fields
 )
 SELECT strftime(polled_at, 'batch_%Y%m%dT%H%M%S%fZ') AS batch_name, station_id,

@@ -5,8 +5,10 @@ WITH lines AS (
                 THEN (body ->> '$.temperature')::DOUBLE END AS temperature,
            CASE WHEN json_type(body, '$.humidity') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                 THEN (body ->> '$.humidity')::DOUBLE END AS humidity,
-           CASE WHEN (body ->> '$.timestamp')
-                     ~ '\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?'
+           CASE WHEN regexp_full_match(
+                    body ->> '$.timestamp',
+                    '\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?'
+                )
                 THEN try_cast(body ->> '$.timestamp' AS TIMESTAMPTZ) END AS observed_at
     FROM (SELECT *, CASE WHEN json_valid(line_text) THEN line_text END AS body FROM landed_lines)
 )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.functions import computed_once
 from skyledger.functions.clock import batch_name
 from skyledger.functions.text import is_json_nothing, json_numeric
 from skyledger.schemas import LONG, STRING, TIMESTAMP
@@ -90,7 +91,7 @@ def _feature_fields(responses: DataFrame) -> DataFrame:
     # The parser ignores what follows the first value, so the body is put in an array with an end
     # marker. The marker comes second only if the body is exactly one JSON value.
     wrapped = F.concat(F.lit("["), F.when(was_answered(), F.col("payload")), F.lit(f',"{END_OF_BODY}"]'))
-    parsed = responses.select(*REQUEST, F.explode(F.array(F.try_parse_json(wrapped))).alias("body"))
+    parsed = responses.select(*REQUEST, computed_once(F.try_parse_json(wrapped)).alias("body"))
     return parsed.select(
         *REQUEST,
         F.try_variant_get("body", "$[1]", "string").eqNullSafe(END_OF_BODY).alias("is_json"),

@@ -14,7 +14,7 @@ def observation_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the history, merge the newly landed lines into it, and return it as stored."""
     archive = ObservationArchive(new_workspace(spark, "archive"))
     archive.load(load_readings(spark, data_dir))
-    archive.merge(parse_lines(load_landed_lines(spark, data_dir), "line_text"))
+    archive.merge(parse_lines(load_landed_lines(spark, data_dir), "line_text", text_ids_only=True))
     return archive.read()
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.functions import computed_once
 from skyledger.functions.clock import parse_instant, utc_day
-from skyledger.functions.text import json_number
-from skyledger.schemas import INT, LANDED_RECORD, LONG, STRING
+from skyledger.functions.text import json_number, json_string
+from skyledger.schemas import DOUBLE, INT, LANDED_RECORD, LONG, STRING
 from skyledger.session import cached
 from skyledger.storage.folder import Folder
 
@@ -29,16 +30,19 @@ STAGING_FOLDER = "_staging"
 LINE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
-def parse_lines(lines: DataFrame, text: str = "value") -> DataFrame:
+def parse_lines(lines: DataFrame, text: str = "value", text_ids_only: bool = False) -> DataFrame:
     """Turn NDJSON lines into observations under the declared six-field schema.
 
     `timestamp` becomes the instant `observed_at`; the input's other columns are kept. A line is
     dropped unless it is one whole JSON object with an ISO-8601 time. A measure or coordinate that
-    is not a JSON number is null, and the rest of its line still counts.
+    is not a JSON number is null, and the rest of its line still counts. A station id that is not
+    a string is taken as its JSON text, or with `text_ids_only` as null.
     """
-    numbers = [field.name for field in LANDED_RECORD if field.dataType == schemas.DOUBLE]
-    # Numbers are read as variants, so that a mistyped value is no parse error.
-    fields = [f"{name} {'variant' if name in numbers else 'string'}" for name in LANDED_RECORD.names]
+    # These fields are read as variants and checked here, so a mistyped one is no parse error.
+    checks = {field.name: json_number for field in LANDED_RECORD if field.dataType == DOUBLE}
+    if text_ids_only:
+        checks["station_id"] = json_string
+    fields = [f"{name} {'variant' if name in checks else 'string'}" for name in LANDED_RECORD.names]
     # The parser stops after the first value. A member slipped in before the last brace is seen
     # only if that value is the whole line.
     marked = F.regexp_replace(text, r"\}[ \t\r\n]*\z", ',"_whole":true}')
@@ -48,12 +52,12 @@ def parse_lines(lines: DataFrame, text: str = "value") -> DataFrame:
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_malformed"},
     )
     others = [name for name in lines.columns if name != text]
-    # Unpacking through a generator keeps later filters from parsing each line again.
     return (
-        lines.select(F.inline(F.array(record)), *others)
+        lines.select(computed_once(record).alias("record"), *others)
+        .select("record.*", *others)
         .where("_whole AND _malformed IS NULL")
-        .withColumns({name: json_number(name) for name in numbers})
-        .withColumn("timestamp", F.explode(F.array(parse_instant("timestamp"))))
+        .withColumns({name: check(name) for name, check in checks.items()})
+        .withColumn("timestamp", computed_once(parse_instant("timestamp")))
         .where(F.col("timestamp").isNotNull())
         .select(*LANDED_RECORD.names, *others)
         .withColumnRenamed("timestamp", "observed_at")
