@@ -17,6 +17,7 @@ EPOCH_INTO_WEEK = 3 * DAY
 
 # Groups: date and time to the minute, seconds with their fraction, offset.
 ISO_DATE_TIME = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+FULL_DATE_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 
 
 def micros(span: timedelta) -> int:
@@ -94,6 +95,5 @@ def parse_instant(text: ColumnOrName) -> Column:
         F.when(seconds == "", ":00").otherwise(seconds),
         F.when(offset == "", "Z").otherwise(offset),
     )
-    already_complete = text.like("%:%:%+%") | text.like("%:%:%Z")
-    spelled_out = F.when(already_complete, text).otherwise(completed)
-    return F.when(text.rlike(ISO_DATE_TIME), spelled_out).try_cast("timestamp")
+    spelled_out = F.when(text.rlike(FULL_DATE_TIME), text).when(text.rlike(ISO_DATE_TIME), completed)
+    return spelled_out.try_cast("timestamp")

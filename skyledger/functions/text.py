@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.functions import ColumnOrName, column
 
@@ -27,6 +28,26 @@ def decimal_number(text: ColumnOrName) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
+def whole_json_object(text: ColumnOrName, schema: StructType) -> Column:
+    """The struct in a text that is exactly one JSON object of that schema; else null.
+
+    `from_json` alone ignores what follows the first value, and returns parts of a torn one. So the
+    text is wrapped in a document that parses to its end only if the text is whole.
+    """
+    wrapped = F.from_json(
+        F.concat(F.lit('{"items":['), text, F.lit('],"ended":true}')),
+        f"items array<{schema.simpleString()}>, ended boolean, fault string",
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"},
+    )
+
+    def only_item(document: Column) -> Column:
+        whole = document["ended"] & document["fault"].isNull() & (F.size(document["items"]) == 1)
+        return F.when(whole, document["items"][0])
+
+    # A lambda's argument is computed once, however often the lambda uses it.
+    return F.transform(F.array(wrapped), only_item)[0]
+
+
 def json_string(value: ColumnOrName) -> Column:
     """A variant's value if it is a JSON string, else null."""
     value = column(value)

@@ -16,13 +16,16 @@ from skyledger.functions.clock import HOUR, at_most_apart, slot
 
 Merge = Callable[[str], Column]
 
+# Short enough to split the busiest station finely, long enough to condense an hourly one.
+SLOT = 6 * HOUR
+
 
 def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     columns: Sequence[str],
-    span: timedelta = HOUR,
+    span: timedelta = SLOT,
 ) -> DataFrame:
     """Add the structs `previous` and `next`, holding `columns` of the adjacent rows of the key.
 
@@ -56,7 +59,7 @@ def fold_runs(
     labels: Sequence[str],
     measures: Mapping[str, Merge] | None = None,
     max_gap: timedelta | None = None,
-    span: timedelta = HOUR,
+    span: timedelta = SLOT,
 ) -> DataFrame:
     """One row per maximal run of a key's consecutive rows with equal `labels`.
 

@@ -7,6 +7,7 @@ from skyledger.functions.clock import HOUR, slot_start
 from skyledger.operators.nearest import nearest_neighbours
 from skyledger.plans.directory import placed_stations
 from skyledger.plans.readings import hourly_temperatures
+from skyledger.storage.workspace import materialize
 
 NEIGHBOURS = 5
 NEIGHBOUR_RADIUS_KM = 100.0
@@ -23,23 +24,22 @@ def neighbour_check(
     readings: DataFrame, stations: DataFrame, min_neighbours: int = 3, tolerance_c: float = 5.0
 ) -> DataFrame:
     """Each station-hour against the median of its neighbours, where enough of them reported."""
-    # A station is listed as its own neighbour too, so that one join brings in all the means.
-    sources = F.when(F.col("neighbour_rank") == 1, F.array("station_id", "neighbour_id")).otherwise(
-        F.array("neighbour_id")
+    # A station is also listed as its own neighbour, of rank 0, so one join brings in all means.
+    rank = F.col("neighbour_rank")
+    wanted = (
+        nearest_stations(stations)
+        .withColumn("neighbour_rank", F.explode(F.when(rank == 1, F.lit([0, 1])).otherwise(F.array(rank))))
+        .withColumn("neighbour_id", F.when(rank == 0, F.col("station_id")).otherwise(F.col("neighbour_id")))
     )
-    wanted = nearest_stations(stations).select("station_id", F.explode(sources).alias("source"))
-    means = hourly_temperatures(readings).withColumnRenamed("station_id", "source")
+    means = hourly_temperatures(readings).withColumnRenamed("station_id", "neighbour_id")
 
-    is_own, temperature = F.col("source") == F.col("station_id"), F.col("temperature")
+    own, *around = (F.max(F.when(rank == place, F.col("temperature"))) for place in range(NEIGHBOURS + 1))
     count = F.size("around")
     lower, upper = (F.get("around", (place / 2).cast("int")) for place in (count - 1, count))
     return (
-        means.join(wanted, "source")
+        means.join(materialize(wanted, "neighbours"), "neighbour_id")
         .groupBy("station_id", "hour")
-        .agg(
-            F.max(F.when(is_own, temperature)).alias("avg_temperature"),
-            F.sort_array(F.collect_list(F.when(~is_own, temperature))).alias("around"),
-        )
+        .agg(own.alias("avg_temperature"), F.sort_array(F.array_compact(F.array(*around))).alias("around"))
         .where(F.isnotnull("avg_temperature") & (count >= min_neighbours))
         .select(
             "station_id",

@@ -2,37 +2,85 @@
 
 A station's hourly mean is modelled as the level of its one-degree cell in that hour plus an offset
 of its own. Alternating means fit both, even when stations report at different hours.
+
+Cells don't affect each other. One that is measured to be small is fitted inside a task, at the
+cost of a single shuffle. The others are fitted with a join and an aggregate per half sweep.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.plans.directory import placed_stations
 from skyledger.plans.readings import hourly_temperatures
+from skyledger.session import runs_in_tasks
 from skyledger.storage.workspace import materialize
 
+ROWS_PER_TASK = 500_000
 GROUP = ["cell", "hour"]
+OFFSETS = "station_id string, hours_compared long, offset_c double"
 
 
 def station_offsets(
-    readings: DataFrame, stations: DataFrame, sweeps: int = 10, min_stations: int = 3
+    readings: DataFrame,
+    stations: DataFrame,
+    sweeps: int = 10,
+    min_stations: int = 3,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Each station's offset in °C, from the hours in which `min_stations` of its cell reported."""
     cell = F.floor("latitude") * 1000 + F.floor("longitude")
     cells = placed_stations(stations).select("station_id", cell.alias("cell"))
     means = hourly_temperatures(readings).join(cells, "station_id").drop("reading_count")
     means = materialize(means, "hourly-means")
+
+    # The globe has some 65,000 cells, which bounds this list.
+    sizes = means.groupBy("cell").count()
+    crowded = [row.cell for row in sizes.where(F.col("count") > rows_per_task).collect()]
+    is_crowded = F.col("cell").isin(crowded)
+
+    def fit(rows: pa.Table) -> pa.Table:
+        return _fit_in_task(rows, sweeps, min_stations)
+
+    offsets = means.where(~is_crowded).groupBy("cell").applyInArrow(fit, OFFSETS)
+    if crowded:
+        offsets = offsets.unionByName(_fit_by_joins(means.where(is_crowded), sweeps, min_stations))
+    return offsets
+
+
+@runs_in_tasks
+def _fit_in_task(cell: pa.Table, sweeps: int, min_stations: int) -> pa.Table:
+    _, hour, reporting = np.unique(cell["hour"], return_inverse=True, return_counts=True)
+    cell = cell.filter(reporting[hour] >= min_stations)
+    _, hour, reporting = np.unique(cell["hour"], return_inverse=True, return_counts=True)
+    ids = cell["station_id"].combine_chunks().dictionary_encode()
+    station, temperature = ids.indices.to_numpy(), cell["temperature"].to_numpy()
+
+    hours_compared = np.bincount(station)
+    offset = np.zeros(len(hours_compared))
+    for _ in range(sweeps):
+        level = np.bincount(hour, temperature - offset[station]) / reporting
+        offset = np.bincount(station, temperature - level[hour]) / hours_compared
+    return pa.table({"station_id": ids.dictionary, "hours_compared": hours_compared, "offset_c": offset})
+
+
+def _fit_by_joins(means: DataFrame, sweeps: int, min_stations: int) -> DataFrame:
     temperature = F.col("temperature")
     adjusted = means.withColumn("offset_c", F.lit(0.0))
     for _ in range(sweeps):
         levels = (
             adjusted.groupBy(*GROUP)
-            .agg(F.avg(temperature - F.col("offset_c")).alias("level"), F.count("*").alias("stations"))
-            .where(F.col("stations") >= min_stations)
+            .agg(F.avg(temperature - F.col("offset_c")).alias("level"), F.count("*").alias("reporting"))
+            .where(F.col("reporting") >= min_stations)
         )
-        offsets = means.join(levels, GROUP).groupBy("station_id").agg(
-            F.count("*").alias("hours_compared"),
-            F.avg(temperature - F.col("level")).alias("offset_c"),
+        offsets = (
+            means.join(levels, GROUP)
+            .groupBy("station_id")
+            .agg(
+                F.count("*").alias("hours_compared"),
+                F.avg(temperature - F.col("level")).alias("offset_c"),
+            )
         )
         adjusted = means.join(offsets, "station_id")
     return offsets

@@ -90,11 +90,13 @@ def _hour_examples(readings: DataFrame) -> DataFrame:
     def ordinary(difference: Column) -> Column:
         return clip(difference, -ORDINARY_CHANGE_C, ORDINARY_CHANGE_C)
 
-    recent = [F.lag(temperature, back).over(in_order) for back in (1, 2, 3)]
-    previous = F.when(F.lag(hour).over(in_order) == hour - 1, recent[0])
+    lags = {f"back_{back}": F.lag(temperature, back).over(in_order) for back in (1, 2, 3)}
+    recent = [F.col(name) for name in lags]
+    previous = F.when(F.col("hour_before") == hour - 1, recent[0])
     above_median = recent[0] - (sum(recent) - F.greatest(*recent) - F.least(*recent))
     hours = (
         hourly_temperatures(readings)
+        .withColumns({**lags, "hour_before": F.lag(hour).over(in_order)})
         .withColumns({"previous_temperature": previous, "above_median": above_median})
         .withColumn("label", temperature - F.col("previous_temperature"))
         .withColumn("change", ordinary(F.col("label")))

@@ -6,12 +6,13 @@ own, and no value is screened out. Only rows without a time are skipped.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import weather
 from skyledger.functions.clock import slot, slot_start
-from skyledger.operators.sliding import trailing_aggregates
+from skyledger.operators.grouping import sort_aggregate
+from skyledger.operators.sliding import sliding_sums
 from skyledger.plans.readings import timed
 from skyledger.rules import STANDARD_RULES, Rules
 
@@ -38,17 +39,15 @@ def critical_events(observations: DataFrame, rules: Rules = STANDARD_RULES) -> D
 def minute_averages(observations: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Mean temperature and humidity, position and `reading_count` per station and minute."""
     span = rules.average_window
-    return (
-        timed(observations)
-        .groupBy("station_id", slot("observed_at", span).alias("minute"))
-        .agg(
-            *first_known_position(),
-            *(F.avg(name).alias(f"avg_{name}") for name in ("temperature", "humidity")),
-            F.count("*").alias("reading_count"),
-        )
-        .withColumns(window_bounds(F.col("minute"), 1, span))
-        .drop("minute")
+    minutes = sort_aggregate(
+        timed(observations).withColumn("minute", slot("observed_at", span)),
+        ["station_id", "minute"],
+        *first_known_position(),
+        F.avg("temperature").alias("avg_temperature"),
+        F.avg("humidity").alias("avg_humidity"),
+        F.count("*").alias("reading_count"),
     )
+    return minutes.withColumns(window_bounds(F.col("minute"), 1, span)).drop("minute")
 
 
 def humidity_attention(observations: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -75,16 +74,8 @@ def baseline_panes(observations: DataFrame, rules: Rules = STANDARD_RULES) -> Da
 def baselines_from_panes(panes: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Roll panes up into every window that holds one of them."""
     width = rules.baseline_panes
-    pane, last_pane = F.col("pane"), F.col("last_pane")
-    following = F.lead(pane).over(Window.partitionBy("station_id").orderBy(pane))
-    # A pane stands for the windows that end on it or after it, until the next pane takes over.
-    window_ends = (
-        panes.withColumn("until", F.least(following, pane + width) - 1)
-        .withColumn("last_pane", F.explode(F.sequence(pane, "until")))
-        .withColumns({name: F.when(last_pane == pane, F.col(name)) for name in TOTALS})
-    )
-    windows = trailing_aggregates(window_ends, ["station_id"], "last_pane", width, sums=TOTALS)
-    return _as_baselines(windows, last_pane - width + 1, rules)
+    windows = sliding_sums(panes, ["station_id"], "pane", width, TOTALS)
+    return _as_baselines(windows, F.col("pane") - width + 1, rules)
 
 
 def freshest(baseline_rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import is_on_globe
 from skyledger.functions.weather import is_plausible_humidity, is_plausible_temperature
+from skyledger.operators.grouping import sort_aggregate
 from skyledger.plans.readings import OBSERVATION, identified
 from skyledger.session import run_together
 from skyledger.storage.folder import Folder
@@ -50,7 +51,9 @@ def collapse_repeats(readings: DataFrame) -> DataFrame:
     values = ("temperature", "humidity", "latitude", "longitude")
     winner = F.max(F.struct("landed_at", *values))
     corrected = F.coalesce(F.min("temperature") != F.max("temperature"), F.lit(False))
-    return identified(readings).groupBy(*OBSERVATION).agg(
+    return sort_aggregate(
+        identified(readings),
+        OBSERVATION,
         *(winner[name].alias(name) for name in values),
         F.count("*").alias("copies"),
         F.min("landed_at").alias("first_landed_at"),

@@ -14,7 +14,7 @@ from skyledger.storage.workspace import materialize
 LATE_AFTER = 2 * HOUR
 
 # Delays range from seconds to weeks, so they are banded on a logarithmic scale.
-DELAY_BANDS_PER_E_FOLD = 16
+DELAY_BANDS_PER_E_FOLD = 4
 
 
 def reporting_gaps(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, slot
 from skyledger.functions.geo import is_on_globe
+from skyledger.operators.grouping import sort_aggregate
 from skyledger.operators.ranking import with_rows_before
 from skyledger.operators.sequences import fold_runs, with_neighbours
 from skyledger.plans.readings import OBSERVATION, identified
@@ -18,13 +19,9 @@ def location_history(readings: DataFrame) -> DataFrame:
     disagree, the smallest latitude, then longitude, counts.
     """
     keys = ["station_id"]
-    series = (
-        identified(readings)
-        .where(is_on_globe("latitude", "longitude"))
-        .groupBy(*OBSERVATION)
-        .agg(F.min(F.struct("latitude", "longitude")).alias("position"))
-        .select(*OBSERVATION, "position.*")
-    )
+    located = identified(readings).where(is_on_globe("latitude", "longitude"))
+    position = F.min(F.struct("latitude", "longitude")).alias("position")
+    series = sort_aggregate(located, OBSERVATION, position).select(*OBSERVATION, "position.*")
     stays = materialize(fold_runs(series, keys, ["observed_at"], ["latitude", "longitude"]), "stays")
     start = F.col("started_at")
     numbered = with_rows_before(stays, keys, start, slot(start, HOUR), weight=F.lit(1))

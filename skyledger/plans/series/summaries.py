@@ -20,7 +20,7 @@ from skyledger.plans.readings import (
 from skyledger.rules import STANDARD_RULES, Rules
 
 CLIMATE_PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-PERCENTILE_BAND_CELSIUS = 0.5
+PERCENTILE_BAND_CELSIUS = 2.0
 
 
 def daily_summary(readings: DataFrame, stations: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:

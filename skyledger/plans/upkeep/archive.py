@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.clock import utc_day
+from skyledger.operators.grouping import sort_aggregate
 from skyledger.plans.readings import OBSERVATION, identified
 from skyledger.schemas import DOUBLE, STRING, TIMESTAMP
 from skyledger.session import cached
@@ -54,11 +55,10 @@ def _as_versions(readings: DataFrame, action: str) -> DataFrame:
 
 def _latest_versions(versions: DataFrame) -> DataFrame:
     one_origin = F.min("merge_action") == F.max("merge_action")
-    return (
-        versions.groupBy(*OBSERVATION)
-        .agg(
-            F.max(F.struct("landed_at", "temperature", "humidity")).alias("winner"),
-            F.when(one_origin, F.min("merge_action")).otherwise("matched").alias("merge_action"),
-        )
-        .select(*OBSERVATION, "winner.*", "merge_action")
+    merged = sort_aggregate(
+        versions,
+        OBSERVATION,
+        F.max(F.struct("landed_at", "temperature", "humidity")).alias("winner"),
+        F.when(one_origin, F.min("merge_action")).otherwise("matched").alias("merge_action"),
     )
+    return merged.select(*OBSERVATION, "winner.*", "merge_action")

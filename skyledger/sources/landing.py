@@ -7,13 +7,14 @@ large files, and keeps a Parquet manifest that tells which poll each line came f
 import math
 import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from skyledger import schemas
-from skyledger.functions import computed_once
+from skyledger.functions import column, computed_once
 from skyledger.functions.clock import parse_instant, utc_day
-from skyledger.functions.text import json_number, json_string
+from skyledger.functions.text import json_number, json_string, whole_json_object
 from skyledger.schemas import DOUBLE, INT, LANDED_RECORD, LONG, STRING
 from skyledger.session import cached
 from skyledger.storage.folder import Folder
@@ -27,6 +28,8 @@ MANIFEST = schemas.columns(file_no=INT, line_no=INT, batch_name=STRING, poller_i
 MANIFEST_FOLDER = "_manifest"
 STAGING_FOLDER = "_staging"
 
+NUMBERS = [field.name for field in LANDED_RECORD if field.dataType == DOUBLE]
+LOOKS_LIKE_JSON = r'\A([-\d\[{"]|true|false|NaN|Infinity)'
 LINE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
@@ -38,32 +41,37 @@ def parse_lines(lines: DataFrame, text: str = "value", text_ids_only: bool = Fal
     is not a JSON number is null, and the rest of its line still counts. A station id that is not
     a string is taken as its JSON text, or with `text_ids_only` as null.
     """
-    # These fields are read as variants and checked here, so a mistyped one is no parse error.
-    checks = {field.name: json_number for field in LANDED_RECORD if field.dataType == DOUBLE}
-    if text_ids_only:
-        checks["station_id"] = json_string
-    fields = [f"{name} {'variant' if name in checks else 'string'}" for name in LANDED_RECORD.names]
-    # The parser stops after the first value. A member slipped in before the last brace is seen
-    # only if that value is the whole line.
-    marked = F.regexp_replace(text, r"\}[ \t\r\n]*\z", ',"_whole":true}')
-    record = F.from_json(
-        marked,
-        ", ".join([*fields, "_whole boolean", "_malformed string"]),
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_malformed"},
-    )
     others = [name for name in lines.columns if name != text]
+    # Nearly all lines are well typed and parse in one go. The rest are read again value by value,
+    # as are lines with NaN or an infinity, which the first parse also takes from quoted text.
+    quick = F.col("record")
+    trusted = quick.isNotNull() & (F.greatest(*(F.abs(quick[name]) for name in NUMBERS)) < math.inf)
+    if text_ids_only:
+        trusted &= ~quick["station_id"].rlike(LOOKS_LIKE_JSON)
+    record = F.when(trusted, quick).otherwise(_checked_record(F.col(text), text_ids_only))
     return (
-        lines.select(computed_once(record).alias("record"), *others)
+        lines.withColumn("record", computed_once(whole_json_object(text, LANDED_RECORD)))
+        .withColumn("record", computed_once(record))
         .select("record.*", *others)
-        .where("_whole AND _malformed IS NULL")
-        .withColumns({name: check(name) for name, check in checks.items()})
         .withColumn("timestamp", computed_once(parse_instant("timestamp")))
-        .where(F.col("timestamp").isNotNull())
-        .select(*LANDED_RECORD.names, *others)
         .withColumnRenamed("timestamp", "observed_at")
+        .where("observed_at IS NOT NULL")
     )
 
 
+def _checked_record(text: Column, text_ids_only: bool) -> Column:
+    """A line's record with its mistyped values as nulls. Variants keep each value's JSON type."""
+    checks = dict.fromkeys(NUMBERS, json_number)
+    if text_ids_only:
+        checks["station_id"] = json_string
+    loose = schemas.columns(**{name: VariantType() if name in checks else STRING for name in LANDED_RECORD.names})
+
+    def checked(record: Column) -> Column:
+        return F.struct(*(checks.get(name, column)(record[name]).alias(name) for name in loose.names))
+
+    return F.transform(F.array(whole_json_object(text, loose)), checked)[0]
+
+
 def read_landed(landing: Folder) -> DataFrame:
     """The observations in all files under a landing folder."""
     return parse_lines(landing.spark.read.options(**LINE_OPTIONS).text(landing.path))

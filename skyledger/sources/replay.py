@@ -34,7 +34,9 @@ class Feed:
     def __init__(self, rows: DataFrame, part: Column, workspace: Folder) -> None:
         self._waiting = workspace / "waiting"
         self._delivered = (workspace / "delivered").create()
-        rows.withColumn("part", part.cast("long")).write.partitionBy("part").parquet(self._waiting.path)
+        # The copy is read once, so dictionaries would cost more than they save.
+        plain = {"parquet.enable.dictionary": "false"}
+        self._waiting.write_parquet(rows.withColumn("part", part.cast("long")), "part", **plain)
         self.parts = sorted(int(name.partition("=")[2]) for name in self._waiting.names("part=*"))
         reader = rows.sparkSession.readStream.schema(rows.schema)
         self.stream = reader.parquet(self._delivered.path, recursiveFileLookup=True)

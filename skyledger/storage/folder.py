@@ -3,12 +3,14 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger.session import PARQUET_DEFAULTS, temporary_settings, unless_set
 
 
 @dataclass(frozen=True)
 class Folder:
-    """Names and markers only: rows are always read and written by Spark tasks."""
+    """A path together with the session that can reach it. `folder / name` is a subfolder."""
 
     spark: SparkSession
     path: str
@@ -49,6 +51,12 @@ class Folder:
         entries = self.file_system.listStatus(self.hadoop_path, matching)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def write_parquet(self, rows: DataFrame, partition_by: str | None = None, **options) -> None:
+        """Write rows as a new Parquet folder. This fails if the folder exists."""
+        session = rows.sparkSession
+        with temporary_settings(session, unless_set(session, PARQUET_DEFAULTS)):
+            rows.write.options(**options).parquet(self.path, partitionBy=partition_by)
+
     def mark(self, name: str) -> None:
         """Add an empty file, failing if it exists. This is atomic even on object stores."""
         self.file_system.create((self / name).hadoop_path, False).close()

@@ -101,8 +101,7 @@ class BatchTable:
         if by_day_of:
             # Rebalancing gathers a day into few files and still splits a day that is too large.
             rows = rows.withColumn(DAY_FOLDER, utc_day(by_day_of)).hint("rebalance", DAY_FOLDER)
-        target = self.folder / write.folder_name
-        rows.write.parquet(target.path, partitionBy=DAY_FOLDER if by_day_of else None)
+        (self.folder / write.folder_name).write_parquet(rows, DAY_FOLDER if by_day_of else None)
         return write
 
 

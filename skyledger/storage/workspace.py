@@ -44,5 +44,5 @@ def short_lived_workspace(spark: SparkSession, label: str) -> Iterator[Folder]:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and cut their lineage, by writing them to a workspace as Parquet."""
     table = new_workspace(rows.sparkSession, label) / "rows"
-    rows.write.parquet(table.path)
+    table.write_parquet(rows)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.session import cached, temporary_settings
+from skyledger.session import cached, temporary_settings, unless_set
 from skyledger.storage.folder import Folder
 from skyledger.storage.tables import BEFORE_FIRST_BATCH, AppendLog, BatchTable, SnapshotTable
 
@@ -147,5 +147,4 @@ def _state_defaults(spark: SparkSession) -> dict[str, str]:
     # A checkpoint fixes the number of state partitions for good, and adaptive execution cannot
     # merge them, so the fallback follows the size of the cluster.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = {**STATE_STORE_DEFAULTS, **partitions}
-    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return unless_set(spark, {**STATE_STORE_DEFAULTS, **partitions})
