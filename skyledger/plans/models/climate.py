@@ -39,5 +39,6 @@ def climate_groups(
         return (F.col(name) - mean) / spread if spread > LEAST_SPREAD else F.lit(0.0)
 
     points = climates.withColumn("features", array_to_vector(F.array(*map(scaled, FEATURES))))
-    k_means = KMeans(k=groups, seed=seed, maxIter=100, tol=0.01, predictionCol="climate_group")
-    return k_means.fit(points).transform(points).drop("features")
+    # The default solver fails when there are fewer distinct climates than groups.
+    model = KMeans(k=groups, seed=seed, maxIter=100, tol=0.01, solver="row").fit(points)
+    return model.setPredictionCol("climate_group").transform(points).drop("features")

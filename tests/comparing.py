@@ -17,7 +17,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for name in TABLES:
             # Copying a table in keeps file statistics, which leave out NaN, from skipping rows.
             database.from_arrow(pq.read_table(f"{data_dir}/{name}.parquet")).create(name)
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
