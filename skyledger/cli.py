@@ -13,6 +13,7 @@ from skyledger import schemas
 from skyledger.catalog import named_queries
 from skyledger.plans.dashboard.refresh import DISPLAY_ZONE, Dashboard
 from skyledger.plans.ingest import responses
+from skyledger.plans.ingest.pollers import request_plan
 from skyledger.plans.outputs import store
 from skyledger.plans.upkeep.alert_log import compact_alert_log
 from skyledger.session import build_session
@@ -35,6 +36,8 @@ def poll(spark: SparkSession, options: Namespace) -> None:
     else:
         settings = (1, options.stations, options.poll_seconds, options.user_agent)
         pollers = spark.createDataFrame([settings], schemas.POLLERS)
+    if request_plan(pollers).isEmpty():
+        raise SystemExit("nothing to poll: a poller needs stations, a user agent and an interval")
     job = polling_job(
         pollers,
         http_service(options.connections),
@@ -75,7 +78,9 @@ def rebuild(spark: SparkSession, options: Namespace) -> None:
 
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Compact the alert log into one folder per day."""
-    compact_alert_log(_outputs(spark, options).critical).orderBy("utc_day", ascending=False).show()
+    alert_log = _outputs(spark, options).critical
+    compact_alert_log(alert_log).orderBy("utc_day", ascending=False).show()
+    print("No longer read:", *alert_log.superseded_paths(), sep="\n")
 
 
 def dashboard(spark: SparkSession, options: Namespace) -> None:

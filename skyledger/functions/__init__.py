@@ -1,5 +1,7 @@
 """Column expressions. All are built from Spark's own functions and run inside the JVM."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,17 @@ def column(value: ColumnOrName) -> Column:
 def computed_once(costly: Column) -> Column:
     """The same value, behind a generator so that later filters don't each get a copy to compute."""
     return F.explode(F.array(costly))
+
+
+def with_value(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(costly)`, computing the value once however often `use` mentions it."""
+    return F.transform(F.array(costly), use)[0]
+
+
+def never_null(number: Column) -> Column:
+    """Tell Spark that a join key cannot be null.
+
+    Otherwise it adds a null check, often to just one side. Two sides that come from the same rows
+    then differ, and each repeats the shuffles that they could have shared.
+    """
+    return F.coalesce(number, F.lit(0))

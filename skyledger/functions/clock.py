@@ -60,6 +60,11 @@ def utc_day(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(slot(instant, DAY).cast("int"))
 
 
+def utc_hour_of_day(instant: ColumnOrName) -> Column:
+    """The hour, 0 to 23, that a UTC clock shows at an instant."""
+    return F.pmod(slot(instant, HOUR), F.lit(24)).cast("int")
+
+
 def utc_week(instant: ColumnOrName) -> Column:
     """The number of the UTC week, starting on Monday, that holds an instant."""
     return slot(shift(instant, EPOCH_INTO_WEEK), WEEK)
@@ -95,5 +100,7 @@ def parse_instant(text: ColumnOrName) -> Column:
         F.when(seconds == "", ":00").otherwise(seconds),
         F.when(offset == "", "Z").otherwise(offset),
     )
-    spelled_out = F.when(text.rlike(FULL_DATE_TIME), text).when(text.rlike(ISO_DATE_TIME), completed)
+    spelled_out = F.when(text.rlike(FULL_DATE_TIME), text).when(
+        text.rlike(ISO_DATE_TIME), completed
+    )
     return spelled_out.try_cast("timestamp")

@@ -2,9 +2,8 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from skyledger.functions import ColumnOrName, column
+from skyledger.functions import ColumnOrName, column, with_value
 
 DECIMAL_NUMBER = r"\A[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\z"
 
@@ -28,24 +27,15 @@ def decimal_number(text: ColumnOrName) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
-def whole_json_object(text: ColumnOrName, schema: StructType) -> Column:
-    """The struct in a text that is exactly one JSON object of that schema; else null.
+def whole_json(text: ColumnOrName, kind: str, allow_nan: bool = False) -> Column:
+    """The value of a text that is exactly one JSON value of the SQL type `kind`; else null."""
+    items = _json_items(text, kind, allow_nan)
+    return with_value(items, lambda found: F.when(F.array_size(found) == 1, found[0]))
 
-    `from_json` alone ignores what follows the first value, and returns parts of a torn one. So the
-    text is wrapped in a document that parses to its end only if the text is whole.
-    """
-    wrapped = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"ended":true}')),
-        f"items array<{schema.simpleString()}>, ended boolean, fault string",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"},
-    )
 
-    def only_item(document: Column) -> Column:
-        whole = document["ended"] & document["fault"].isNull() & (F.size(document["items"]) == 1)
-        return F.when(whole, document["items"][0])
-
-    # A lambda's argument is computed once, however often the lambda uses it.
-    return F.transform(F.array(wrapped), only_item)[0]
+def is_whole_json(text: ColumnOrName, allow_nan: bool = False) -> Column:
+    """Whether a text is exactly one JSON value of any type. Never null."""
+    return F.array_size(_json_items(text, "string", allow_nan)).eqNullSafe(1)
 
 
 def json_string(value: ColumnOrName) -> Column:
@@ -70,3 +60,19 @@ def is_json_nothing(value: ColumnOrName) -> Column:
     """Whether a variant is missing or the JSON null."""
     value = column(value)
     return value.isNull() | F.is_variant_null(value)
+
+
+def _json_items(text: ColumnOrName, kind: str, allow_nan: bool) -> Column:
+    """The comma-separated JSON values of a text, or null if anything is wrong with it.
+
+    `from_json` alone ignores what follows the first value, and returns parts of a torn one. So the
+    text is wrapped in a document that parses to its end only if the text is whole.
+    """
+    options = {
+        "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": str(allow_nan).lower(),
+        "columnNameOfCorruptRecord": "fault",
+    }
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"ended":true}'))
+    document = F.from_json(wrapped, f"items array<{kind}>, ended boolean, fault string", options)
+    return with_value(document, lambda it: F.when(it["ended"] & it["fault"].isNull(), it["items"]))

@@ -41,7 +41,11 @@ def salted_join(
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`stored` with the rows of `changes` replacing or joining its own, by key."""
-    return _null_safe_join(stored, changes.select(*keys), keys, "anti").unionByName(changes)
+    both = stored.withColumn("_new", F.lit(False)).unionByName(
+        changes.withColumn("_new", F.lit(True))
+    )
+    winner = F.max_by(F.struct(*stored.columns), "_new").alias("_winner")
+    return both.groupBy(*keys).agg(winner).select("_winner.*")
 
 
 def _null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

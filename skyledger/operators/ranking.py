@@ -12,12 +12,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions import never_null
+
 
 def with_rows_before(
     rows: DataFrame, keys: Sequence[str], order: Column, band: Column, weight: Column
 ) -> DataFrame:
     """Add `rows_before`: the summed `weight` of the key's earlier rows, each `order` unique."""
-    banded = rows.withColumns({"_band": band, "_weight": weight})
+    banded = rows.withColumns({"_band": never_null(band), "_weight": weight})
     bands = _band_totals(banded, keys).select(*keys, "_band", "_before_band")
     before = F.col("_before_band") + _sum_before("_weight", [*keys, "_band"], order)
     return (
@@ -32,7 +34,7 @@ def with_sort_position(rows: DataFrame, sort_key: Column, band_width: int) -> Da
 
     The key is a non-null whole number. Tied rows are counted, never sorted.
     """
-    keyed = rows.withColumn("_key", sort_key)
+    keyed = rows.withColumn("_key", never_null(sort_key))
     key = F.col("_key")
     ties = keyed.groupBy("_key").count()
     positions = with_rows_before(ties, [], key, F.floor(key / band_width), F.col("count"))
@@ -55,11 +57,16 @@ def values_at_ranks(
     Each of `sums` is added up over the whole group on the way.
     """
     sums = sums or {}
-    banded = counts.withColumns({"_band": band, "_weight": F.col("count"), **sums})
+    banded = counts.withColumns({"_band": never_null(band), "_weight": F.col("count"), **sums})
     group = Window.partitionBy(*keys)
     wanted_bands = (
         _band_totals(banded, keys, *sums)
-        .withColumns({"_size": F.sum("_in_band").over(group), **{name: F.sum(name).over(group) for name in sums}})
+        .withColumns(
+            {
+                "_size": F.sum("_in_band").over(group),
+                **{name: F.sum(name).over(group) for name in sums},
+            }
+        )
         .withColumns({name: rank(F.col("_size")) for name, rank in ranks.items()})
         .where(reduce(or_, (_covers("_before_band", "_in_band", name) for name in ranks)))
     )

@@ -9,7 +9,8 @@ marked AS (
     SELECT *, kind IS DISTINCT FROM lag(kind) OVER in_order
               OR observed_at > lag(observed_at) OVER in_order + INTERVAL 3 HOUR AS starts
     FROM (
-        SELECT *, CASE WHEN temperature >= 32 THEN 'heat' WHEN temperature <= -12 THEN 'cold' END AS kind
+        SELECT *, CASE WHEN temperature >= 32 THEN 'heat'
+                       WHEN temperature <= -12 THEN 'cold' END AS kind
         FROM series
     )
     WINDOW in_order AS (PARTITION BY station_id ORDER BY observed_at)

@@ -18,19 +18,28 @@ SEVERITY_COLUMNS = {
 }
 
 
-def alert_totals(readings: DataFrame, stations: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+def alert_totals(
+    readings: DataFrame, stations: DataFrame, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Alerts by severity and distinct alerting stations: per area and day, per area, and in all."""
     station_days = (
         critical_events(readings, rules)
         .groupBy("station_id", utc_day("timestamp").alias("utc_day"))
-        .agg(*(F.count_if(F.col("severity") == label).alias(name) for name, label in SEVERITY_COLUMNS.items()))
+        .agg(
+            *(
+                F.count_if(F.col("severity") == label).alias(name)
+                for name, label in SEVERITY_COLUMNS.items()
+            )
+        )
     )
     station_days = with_area(station_days, stations)
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in SEVERITY_COLUMNS]
 
     # A rollup would do, but it has no total row when there are no alerts.
     def grain(name: str, *keys: str) -> DataFrame:
-        counted = station_days.groupBy(*keys).agg(*sums, F.count_distinct("station_id").alias("alerting_stations"))
+        counted = station_days.groupBy(*keys).agg(
+            *sums, F.count_distinct("station_id").alias("alerting_stations")
+        )
         return counted.select(F.lit(name).alias("grain"), "*")
 
     return (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions import weather
+from skyledger.functions import never_null, weather
 from skyledger.functions.clock import slot
 from skyledger.operators.sliding import trailing_aggregates
 from skyledger.plans.outputs.derive import TOTALS, mean_from_totals, totals
@@ -14,7 +14,7 @@ PANE = ["station_id", "pane"]
 
 
 def heat_stress(readings: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The heat index of every warm, humid reading, marking those that feel like an alert but aren't."""
+    """The heat index of every warm, humid reading, marking heat stress that raises no alert."""
     felt = weather.heat_index("temperature", "humidity").alias("heat_index_c")
     missed = (F.col("temperature") < rules.heat_c) & (F.col("heat_index_c") >= rules.heat_c)
     return (
@@ -27,7 +27,8 @@ def heat_stress(readings: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame
 
 def alerts_vs_prior_week(readings: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Each alert against the week before its clock hour, so later readings never change its row."""
-    used = usable_temperatures(readings).withColumn("pane", slot("observed_at", rules.baseline_slide))
+    pane = slot("observed_at", rules.baseline_slide)
+    used = usable_temperatures(readings).withColumn("pane", pane)
     alerting = weather.is_alert("temperature", rules)
     humidity = weather.plausible_humidity("humidity")
     panes = (
@@ -58,7 +59,8 @@ def baseline_anomalies(
 ) -> DataFrame:
     """Distinct readings more than `max_z` deviations from the week before their clock hour."""
     temperature = F.col("temperature")
-    used = distinct_temperatures(readings).withColumn("pane", slot("observed_at", rules.baseline_slide))
+    pane = never_null(slot("observed_at", rules.baseline_slide))
+    used = distinct_temperatures(readings).withColumn("pane", pane)
     weeks = _weekly_spread(used, rules.baseline_panes)
     scored = used.join(weeks.where(F.col("baseline_readings") >= min_readings), PANE)
     z_score = F.try_divide(temperature - F.col("baseline_mean"), "baseline_stddev")

@@ -40,7 +40,7 @@ def alert_episodes(
 
 
 def severity_transitions(readings: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Each observation at which a station's severity changed, with the level it left and since when."""
+    """Each change of a station's severity, with the level that it left and when that began."""
     severity = F.coalesce(weather.severity("temperature", rules), F.lit(NORMAL))
     series = temperature_series(readings).withColumn("severity", severity)
     beginnings = (
@@ -70,7 +70,7 @@ def spells(
     days = (
         with_local_time(alerts, stations)
         .withColumn("kind", weather.alert_kind("temperature", rules))
-        .groupBy("station_id", "kind", F.to_date("local_time").alias("day"))
+        .groupBy("station_id", "kind", F.col("local_day").alias("day"))
         .agg(weather.peak("temperature").alias("temperature"))
     )
     # Within an unbroken run of days, the date and the row number rise together.

@@ -1,9 +1,9 @@
 """What the station directory adds to readings: an area, a local time or a registered position."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import wall_clock
+from skyledger.functions.clock import utc_day, utc_hour_of_day
 from skyledger.functions.geo import is_on_globe
 from skyledger.operators.joins import lookup_join
 
@@ -26,16 +26,24 @@ def with_area(rows: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def with_local_time(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add `local_time`: the station's wall clock at `observed_at`, or UTC if it has no real zone."""
-    names = ", ".join(f"'{name}'" for name in iana_zone_names(stations.sparkSession))
-    zones = stations.select("station_id", "time_zone").where(f"time_zone IN ({names})")
-    zone = F.coalesce("time_zone", F.lit("UTC"))
-    joined = lookup_join(readings, zones, ["station_id"])
-    return joined.withColumn("local_time", wall_clock("observed_at", zone)).drop("time_zone")
-
-
-def iana_zone_names(spark: SparkSession) -> list[str]:
-    """The zone names that this JVM can resolve. Spark fails a whole query on any other name."""
-    java = spark._jvm.java
+    """Add the `local_day` and `local_hour` of `observed_at`, in UTC where no zone is known."""
+    zones = stations.select("station_id", "time_zone")
+    # Spark looks up a constant zone once, but a zone in a column for every row.
+    local = F.when(F.isnull("time_zone"), F.col("observed_at"))
+    for zone in _real_zones(zones):
+        local = local.when(F.col("time_zone") == zone, F.from_utc_timestamp("observed_at", zone))
+    return (
+        lookup_join(readings, zones, ["station_id"])
+        .withColumn("_local", local.otherwise(F.col("observed_at")))
+        .withColumns({"local_day": utc_day("_local"), "local_hour": utc_hour_of_day("_local")})
+        .drop("time_zone", "_local")
+    )
+
+
+def _real_zones(stations: DataFrame) -> list[str]:
+    """The IANA names in use, of some 600 that exist. Spark fails a query on any other name."""
+    java = stations.sparkSession._jvm.java
     known = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds()).split(",")
-    return [name for name in (*known, *SHORT_ZONE_NAMES) if not name.startswith("SystemV/")]
+    names = [f"'{name}'" for name in (*known, *SHORT_ZONE_NAMES) if not name.startswith("SystemV/")]
+    in_use = stations.where(f"time_zone IN ({', '.join(names)})").select("time_zone").distinct()
+    return sorted(zone for (zone,) in in_use.collect())

@@ -21,10 +21,16 @@ def stratified_alerts(
     alerts = (
         distinct_temperatures(readings)
         .where(weather.is_alert("temperature", rules))
-        .withColumns({"severity": weather.severity("temperature", rules), "utc_day": utc_day("observed_at")})
+        .withColumns(
+            {"severity": weather.severity("temperature", rules), "utc_day": utc_day("observed_at")}
+        )
     )
     draw = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), *alert), *alert)
-    drawn = alerts.withColumn("place", F.row_number().over(draw)).where(F.col("place") <= per_stratum)
+    drawn = alerts.withColumn("place", F.row_number().over(draw)).where(
+        F.col("place") <= per_stratum
+    )
     sizes = alerts.groupBy(*stratum).agg(F.count("*").alias("stratum_alerts"))
     weight = F.col("stratum_alerts") / F.least("stratum_alerts", F.lit(per_stratum))
-    return drawn.join(sizes, stratum).select(*stratum, *alert, "stratum_alerts", weight.alias("sample_weight"))
+    return drawn.join(sizes, stratum).select(
+        *stratum, *alert, "stratum_alerts", weight.alias("sample_weight")
+    )

@@ -19,7 +19,9 @@ def temperature_percentiles(
     readings: DataFrame, stations: DataFrame, rank_error: float = 0.002
 ) -> DataFrame:
     """The 5th, 50th and 95th percentile of temperature per area and UTC day."""
-    estimates = F.percentile_approx("temperature", list(PERCENTILES.values()), round(1 / rank_error))
+    estimates = F.percentile_approx(
+        "temperature", list(PERCENTILES.values()), round(1 / rank_error)
+    )
     return (
         with_area(usable_temperatures(readings), stations)
         .groupBy("area", utc_day("observed_at").alias("utc_day"))
@@ -38,7 +40,10 @@ def distinct_observations(readings: DataFrame, stations: DataFrame, days: int =
         .groupBy("area", utc_day("observed_at").alias("day"))
         .agg(
             F.count("*").alias("reading_count"),
-            *(F.hll_sketch_agg(F.xxhash64(*key), HLL_LOG_REGISTERS).alias(name) for name, key in counted.items()),
+            *(
+                F.hll_sketch_agg(F.xxhash64(*key), HLL_LOG_REGISTERS).alias(name)
+                for name, key in counted.items()
+            ),
         )
     )
     return (

@@ -56,7 +56,9 @@ def event_tracks(readings: DataFrame, rules: Rules = STANDARD_RULES) -> DataFram
             "kind",
             slot("observed_at", TRACK_SLOT).alias("slot"),
             F.floor(F.col("latitude") * CELLS_PER_DEGREE).cast("int").alias("row"),
-            F.pmod(F.floor(F.col("longitude") * CELLS_PER_DEGREE), F.lit(COLUMNS)).cast("int").alias("col"),
+            F.pmod(F.floor(F.col("longitude") * CELLS_PER_DEGREE), F.lit(COLUMNS))
+            .cast("int")
+            .alias("col"),
         )
         .agg(weather.peak("temperature").alias("temperature"))
         .withColumn("node", _block_number(*map(F.col, block)))
@@ -91,7 +93,7 @@ def _block_number(time_slot: Column, row: Column, col: Column) -> Column:
 
 
 def _touching(blocks: DataFrame) -> DataFrame:
-    """An edge for every two blocks that touch. Each looks at the later half of its 26 neighbours."""
+    """An edge for every two blocks that touch. Each tries half of its 26 neighbours."""
     forward = [list(step) for step in product((-1, 0, 1), repeat=3) if step > (0, 0, 0)]
     axes = [F.col(name) for name in ("slot", "row", "col")]
     neighbour = _block_number(*(axis + F.col("step")[place] for place, axis in enumerate(axes)))

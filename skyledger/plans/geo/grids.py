@@ -36,7 +36,9 @@ def grid_levels(readings: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame
         )
     )
     zooms = F.posexplode(F.lit([degrees / finest for degrees in ZOOM_CELL_DEGREES]))
-    coarser = {name: F.floor(F.col(name) / F.col("scale")).cast("int") for name in ("cell_row", "cell_col")}
+    coarser = {
+        name: F.floor(F.col(name) / F.col("scale")).cast("int") for name in ("cell_row", "cell_col")
+    }
     return (
         station_cells.select("*", zooms.alias("zoom_level", "scale"))
         .withColumns(coarser)
@@ -52,7 +54,9 @@ def grid_levels(readings: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame
     )
 
 
-def temperature_surface(readings: DataFrame, stations: DataFrame, radius_km: float = 50.0) -> DataFrame:
+def temperature_surface(
+    readings: DataFrame, stations: DataFrame, radius_km: float = 50.0
+) -> DataFrame:
     """Daily temperature at grid nodes, weighting nearby stations by inverse squared distance."""
     daily_means = (
         usable_temperatures(readings)
@@ -92,7 +96,9 @@ def _nodes_around(placed: DataFrame, radius_km: float) -> DataFrame:
     return (
         placed.withColumn("node_row", F.explode(rows))
         .withColumn("node_col", F.explode(F.sequence(first_col, last_col)))
-        .withColumns({"node_row": F.col("node_row").cast("int"), "node_col": wrapped_col.cast("int")})
+        .withColumns(
+            {"node_row": F.col("node_row").cast("int"), "node_col": wrapped_col.cast("int")}
+        )
         .withColumn("distance_km", distance_km(latitude, longitude, *node))
         .where(F.col("distance_km") <= radius_km)
     )

@@ -28,18 +28,27 @@ def neighbour_check(
     rank = F.col("neighbour_rank")
     wanted = (
         nearest_stations(stations)
-        .withColumn("neighbour_rank", F.explode(F.when(rank == 1, F.lit([0, 1])).otherwise(F.array(rank))))
-        .withColumn("neighbour_id", F.when(rank == 0, F.col("station_id")).otherwise(F.col("neighbour_id")))
+        .withColumn(
+            "neighbour_rank", F.explode(F.when(rank == 1, F.lit([0, 1])).otherwise(F.array(rank)))
+        )
+        .withColumn(
+            "neighbour_id", F.when(rank == 0, F.col("station_id")).otherwise(F.col("neighbour_id"))
+        )
     )
     means = hourly_temperatures(readings).withColumnRenamed("station_id", "neighbour_id")
 
-    own, *around = (F.max(F.when(rank == place, F.col("temperature"))) for place in range(NEIGHBOURS + 1))
+    own, *around = (
+        F.max(F.when(rank == place, F.col("temperature"))) for place in range(NEIGHBOURS + 1)
+    )
     count = F.size("around")
     lower, upper = (F.get("around", (place / 2).cast("int")) for place in (count - 1, count))
     return (
         means.join(materialize(wanted, "neighbours"), "neighbour_id")
         .groupBy("station_id", "hour")
-        .agg(own.alias("avg_temperature"), F.sort_array(F.array_compact(F.array(*around))).alias("around"))
+        .agg(
+            own.alias("avg_temperature"),
+            F.sort_array(F.array_compact(F.array(*around))).alias("around"),
+        )
         .where(F.isnotnull("avg_temperature") & (count >= min_neighbours))
         .select(
             "station_id",
@@ -48,5 +57,7 @@ def neighbour_check(
             count.alias("neighbours"),
             ((lower + upper) / 2).alias("neighbour_median"),
         )
-        .withColumn("suspect", F.abs(F.col("avg_temperature") - F.col("neighbour_median")) > tolerance_c)
+        .withColumn(
+            "suspect", F.abs(F.col("avg_temperature") - F.col("neighbour_median")) > tolerance_c
+        )
     )

@@ -62,7 +62,9 @@ def _fit_in_task(cell: pa.Table, sweeps: int, min_stations: int) -> pa.Table:
     for _ in range(sweeps):
         level = np.bincount(hour, temperature - offset[station]) / reporting
         offset = np.bincount(station, temperature - level[hour]) / hours_compared
-    return pa.table({"station_id": ids.dictionary, "hours_compared": hours_compared, "offset_c": offset})
+    return pa.table(
+        {"station_id": ids.dictionary, "hours_compared": hours_compared, "offset_c": offset}
+    )
 
 
 def _fit_by_joins(means: DataFrame, sweeps: int, min_stations: int) -> DataFrame:
@@ -71,7 +73,10 @@ def _fit_by_joins(means: DataFrame, sweeps: int, min_stations: int) -> DataFrame
     for _ in range(sweeps):
         levels = (
             adjusted.groupBy(*GROUP)
-            .agg(F.avg(temperature - F.col("offset_c")).alias("level"), F.count("*").alias("reporting"))
+            .agg(
+                F.avg(temperature - F.col("offset_c")).alias("level"),
+                F.count("*").alias("reporting"),
+            )
             .where(F.col("reporting") >= min_stations)
         )
         offsets = (

@@ -1,4 +1,4 @@
-"""Watch the observation service for lasting outages and for drift in its payloads."""
+"""Watch the feed for lasting outages, drifting or misleading payloads, and unreadable lines."""
 
 import json
 from collections import Counter
@@ -8,8 +8,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions import computed_once
+from skyledger.functions.clock import parse_instant
+from skyledger.functions.text import whole_json
+from skyledger.functions.weather import is_alert
 from skyledger.operators.sequences import fold_runs, with_neighbours
-from skyledger.plans.ingest.responses import was_answered
+from skyledger.plans.ingest.responses import validate_responses, was_answered
+from skyledger.rules import STANDARD_RULES, Rules
 from skyledger.session import runs_in_tasks
 
 JSON_TYPES = {
@@ -53,6 +58,51 @@ def failure_streaks(responses: DataFrame, min_failures: int = 3) -> DataFrame:
     )
 
 
+def misleading_payloads(responses: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Accepted responses whose payload names another unit or station than ingest assumes.
+
+    Ingest takes every value as °C and every answer as the requested station's. There is one row
+    per `finding`, with what the payload `stated` and whether the landed value raises an alert.
+    """
+    labels = "struct<properties: struct<station: string, temperature: struct<unitCode: string>>>"
+    unit, address = F.col("labels.temperature.unitCode"), F.col("labels.station")
+    checks = {
+        "other_unit": (unit, unit.endswith("degC")),
+        "other_station": (
+            address,
+            F.upper(F.substring_index(address, "/", -1)) == F.upper("station_id"),
+        ),
+    }
+    findings = [
+        F.struct(F.lit(name).alias("finding"), stated.alias("stated"), fits.alias("fits"))
+        for name, (stated, fits) in checks.items()
+    ]
+    return (
+        validate_responses(responses)
+        .where("reason IS NULL")
+        .withColumn("labels", computed_once(whole_json("payload", labels)["properties"]))
+        .select("response_id", "station_id", "temperature", F.inline(F.array(*findings)))
+        .where("NOT fits")
+        .withColumn("raises_alert", is_alert("temperature", rules))
+        .drop("fits")
+    )
+
+
+def dropped_lines(landed_lines: DataFrame) -> DataFrame:
+    """The landed lines that give no observation, each with the `reason`."""
+    record = whole_json("line_text", "struct<timestamp: string>", allow_nan=True)
+    reason = (
+        F.when(F.isnull("record"), "not_a_json_object")
+        .when(F.isnull("record.timestamp"), "no_time")
+        .when(F.isnull(parse_instant("record.timestamp")), "unreadable_time")
+    )
+    return (
+        landed_lines.withColumn("record", computed_once(record))
+        .select("file_name", "line_no", "landed_at", reason.alias("reason"), "line_text")
+        .where("reason IS NOT NULL")
+    )
+
+
 def field_census(responses: DataFrame) -> DataFrame:
     """Count each path and JSON type, at any depth, in the payloads of answered requests.
 
@@ -86,7 +136,13 @@ def _tally_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if first_seen:
             yield pd.DataFrame(
                 # A key may hold half a surrogate pair, which UTF-8 cannot.
-                (path.encode(errors="replace").decode(), kind, count, responses[path, kind], first_seen[path, kind])
+                (
+                    path.encode(errors="replace").decode(),
+                    kind,
+                    count,
+                    responses[path, kind],
+                    first_seen[path, kind],
+                )
                 for (path, kind), count in occurrences.items()
             )
 

@@ -11,7 +11,8 @@ entries AS (
     SELECT *, generate_subscripts(list, 1) AS place,
            regexp_replace(unnest(list), '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS station_id
     FROM settings
-    WHERE user_agent <> '' AND regexp_full_match(poll_seconds, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+    WHERE user_agent <> ''
+      AND regexp_full_match(poll_seconds, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
 )
 SELECT poller_id,
        (row_number() OVER (PARTITION BY poller_id ORDER BY place))::INTEGER AS list_position,

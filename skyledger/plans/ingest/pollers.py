@@ -30,7 +30,9 @@ def setting_faults(pollers: DataFrame) -> DataFrame:
     """One row per `setting` that keeps a poller from starting, with its `value` as typed."""
     readable = {"user_agent": _user_agent(), "poll_seconds": _interval()}
     checks = [
-        F.struct(F.lit(name).alias("setting"), F.col(name).alias("value"), value.isNull().alias("bad"))
+        F.struct(
+            F.lit(name).alias("setting"), F.col(name).alias("value"), value.isNull().alias("bad")
+        )
         for name, value in readable.items()
     ]
     return pollers.select("poller_id", F.inline(F.array(*checks))).where("bad").drop("bad")

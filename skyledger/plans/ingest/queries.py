@@ -69,3 +69,13 @@ def poll_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path and value type in the payloads, to spot schema drift early."""
     return monitoring.field_census(load_poll_responses(spark, data_dir))
+
+
+def misleading_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted responses that are in another unit or about another station."""
+    return monitoring.misleading_payloads(load_poll_responses(spark, data_dir))
+
+
+def dropped_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed lines that the streaming job drops, with their place and the reason."""
+    return monitoring.dropped_lines(load_landed_lines(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions import computed_once
 from skyledger.functions.clock import batch_name
-from skyledger.functions.text import is_json_nothing, json_numeric
+from skyledger.functions.text import is_json_nothing, is_whole_json, json_numeric, whole_json
 from skyledger.schemas import LONG, STRING, TIMESTAMP
 from skyledger.session import cached
 from skyledger.sources.landing import land_records
@@ -16,22 +16,20 @@ from skyledger.storage.tables import AppendLog
 FETCH_FAILED = "fetch_failed"
 INVALID_FIELDS = "invalid_fields"
 
-REQUEST = ("response_id", "poller_id", "polled_at", "station_id")
 REJECTS = schemas.columns(
     response_id=LONG, poller_id=LONG, polled_at=TIMESTAMP, station_id=STRING, reason=STRING
 )
 
-# Where a GeoJSON feature keeps what ingest looks at. Positions are longitude first.
-FEATURE_PATHS = {
-    "temperature": "properties.temperature.value",
-    "humidity": "properties.relativeHumidity.value",
-    "timestamp": "properties.timestamp",
-    "geometry": "geometry",
-    "coordinates": "geometry.coordinates",
-    "longitude": "geometry.coordinates[0]",
-    "latitude": "geometry.coordinates[1]",
-}
-END_OF_BODY = "end of body"
+# The parts of a GeoJSON feature that ingest looks at. Variants take any JSON value, and tell a
+# null from a missing key. Coordinates are longitude first.
+FEATURE = """struct<
+    geometry: struct<coordinates: variant>,
+    properties: struct<
+        timestamp: string,
+        temperature: struct<value: variant>,
+        relativeHumidity: struct<value: variant>
+    >
+>"""
 
 
 def was_answered() -> Column:
@@ -40,34 +38,32 @@ def was_answered() -> Column:
 
 
 def validate_responses(responses: DataFrame) -> DataFrame:
-    """Flatten every response, and give a `reason` to those that must be rejected.
+    """Add the landed fields to every response, and a `reason` to those that must be rejected.
 
     A response needs numeric temperature and humidity and some timestamp, which is not checked
     until the landed line is read. It may lack a position, but not have a malformed one.
     """
-    def number_or_nothing(name: str) -> Column:
-        return is_json_nothing(name) | json_numeric(name).isNotNull()
-
-    def is_a(name: str, kind: str) -> Column:
-        return F.schema_of_variant(name).startswith(kind)
-
+    coordinates = F.col("feature.geometry.coordinates")
+    values = {
+        "temperature": F.col("feature.properties.temperature.value"),
+        "humidity": F.col("feature.properties.relativeHumidity.value"),
+        "latitude": F.try_variant_get(coordinates, "$[1]", "variant"),
+        "longitude": F.try_variant_get(coordinates, "$[0]", "variant"),
+    }
     valid = (
-        json_numeric("temperature").isNotNull()
-        & json_numeric("humidity").isNotNull()
-        & ~is_json_nothing("timestamp")
-        & (is_json_nothing("geometry") | is_a("geometry", "OBJECT"))
-        & (F.col("coordinates").isNull() | is_a("coordinates", "ARRAY"))
-        & number_or_nothing("longitude")
-        & number_or_nothing("latitude")
+        F.expr("temperature IS NOT NULL AND humidity IS NOT NULL AND timestamp IS NOT NULL")
+        & (coordinates.isNull() | coordinates.try_cast("array<variant>").isNotNull())
+        & (F.isnotnull("latitude") | is_json_nothing(values["latitude"]))
+        & (F.isnotnull("longitude") | is_json_nothing(values["longitude"]))
     )
-    return _feature_fields(responses).select(
-        *REQUEST,
-        json_numeric("temperature").alias("temperature"),
-        json_numeric("humidity").alias("humidity"),
-        F.col("timestamp").cast("string"),
-        json_numeric("latitude").alias("latitude"),
-        json_numeric("longitude").alias("longitude"),
-        F.when(~F.col("is_json"), FETCH_FAILED).when(~valid, INVALID_FIELDS).alias("reason"),
+    body = F.when(was_answered(), F.col("payload"))
+    reason = F.when(valid, None).when(is_whole_json(body), INVALID_FIELDS).otherwise(FETCH_FAILED)
+    return (
+        responses.withColumn("feature", computed_once(whole_json(body, FEATURE)))
+        .withColumns({name: json_numeric(value) for name, value in values.items()})
+        .withColumn("timestamp", F.col("feature.properties.timestamp"))
+        .withColumn("reason", computed_once(reason))
+        .drop("feature")
     )
 
 
@@ -78,25 +74,9 @@ def reject_log(folder: Folder) -> AppendLog:
 
 def ingest(responses: DataFrame, landing: Folder, rejects: AppendLog, delivery_id: int) -> None:
     """Land the accepted responses as NDJSON and log the others. A rerun adds nothing."""
-    with cached(validate_responses(responses)) as validated:
+    with cached(validate_responses(responses).drop("payload")) as validated:
         accepted = validated.where("reason IS NULL")
-        land_records(accepted.withColumn("batch_name", batch_name("polled_at")), landing, delivery_id)
+        land_records(
+            accepted.withColumn("batch_name", batch_name("polled_at")), landing, delivery_id
+        )
         rejects.write_batch(validated.where("reason IS NOT NULL"), delivery_id)
-
-
-def _feature_fields(responses: DataFrame) -> DataFrame:
-    """The request, `is_json`, and each of `FEATURE_PATHS` as a variant."""
-    # JSON lets a key repeat, and the last one counts. Spark rejects such text by default.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser ignores what follows the first value, so the body is put in an array with an end
-    # marker. The marker comes second only if the body is exactly one JSON value.
-    wrapped = F.concat(F.lit("["), F.when(was_answered(), F.col("payload")), F.lit(f',"{END_OF_BODY}"]'))
-    parsed = responses.select(*REQUEST, computed_once(F.try_parse_json(wrapped)).alias("body"))
-    return parsed.select(
-        *REQUEST,
-        F.try_variant_get("body", "$[1]", "string").eqNullSafe(END_OF_BODY).alias("is_json"),
-        *(
-            F.try_variant_get("body", f"$[0].{path}", "variant").alias(name)
-            for name, path in FEATURE_PATHS.items()
-        ),
-    )

@@ -30,7 +30,9 @@ def climate_groups(
         .where(F.col("count") >= min_readings)
     )
     climates = materialize(climates.drop("count"), "climates")
-    scales = climates.agg(*(F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)).first()
+    scales = climates.agg(
+        *(F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)
+    ).first()
     if scales[0] == [None, None]:
         return climates.withColumn("climate_group", F.lit(0))
 

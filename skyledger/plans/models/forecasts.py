@@ -4,20 +4,13 @@ import math
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, slot_start, utc_day
 from skyledger.functions.weather import is_alert
-from skyledger.plans.models.training import (
-    TRAINING_CUTOFF,
-    Scored,
-    clip,
-    fit_and_predict,
-    least_squares,
-    score,
-)
+from skyledger.plans.models.training import TRAINING_CUTOFF, Scored, clip, least_squares, score
 from skyledger.plans.readings import hourly_temperatures, usable_temperatures
 from skyledger.rules import STANDARD_RULES, Rules
 from skyledger.storage.workspace import materialize
@@ -35,18 +28,16 @@ def next_hour_temperature(readings: DataFrame, cutoff: datetime = TRAINING_CUTOF
     A linear model learns the change from the previous hour. It is scored by mean absolute error
     against repeating that hour, which is also the forecast when there is nothing to learn from.
     """
-    examples = _hour_examples(readings).withColumn("in_training", F.col("hour_start") < cutoff)
-    examples = materialize(examples, "hour-examples")
-    if examples.where("in_training").isEmpty():
-        changes = examples.withColumn("prediction", F.lit(0.0))
-    else:
-        changes = fit_and_predict(least_squares(), examples, HOUR_FEATURES)
+    examples = materialize(_hour_examples(readings), "hour-examples")
+    in_training = F.col("hour_start") < cutoff
+    change = least_squares(examples.where(in_training), HOUR_FEATURES, "label")
 
     actual, previous = F.col("actual_temperature"), F.col("previous_temperature")
-    predicted = (previous + F.col("prediction")).alias("predicted_temperature")
+    predicted = (previous + change).alias("predicted_temperature")
+    held_out = examples.where(~in_training)
     return score(
         "next-hour-temperature",
-        changes.select("station_id", "hour_start", actual, previous, predicted),
+        held_out.select("station_id", "hour_start", actual, previous, predicted),
         model_loss=F.abs(actual - F.col("predicted_temperature")),
         naive_loss=F.abs(actual - previous),
     )
@@ -60,16 +51,15 @@ def next_day_alert(
     A logistic model is scored by mean squared error against always giving the share of alerted
     training days, which is also the answer unless training holds both outcomes.
     """
+    examples = materialize(_day_examples(readings, rules), "day-examples")
+    examples = examples.withColumn("features", array_to_vector(F.array(*DAY_FEATURES)))
     in_training = F.col("utc_day") < utc_day(F.lit(cutoff))
-    examples = _day_examples(readings, rules).withColumn("in_training", in_training)
-    examples = materialize(examples, "day-examples")
-    share = examples.where("in_training").agg(F.avg("label")).first()[0] or 0.0
+    training, held_out = examples.where(in_training), examples.where(~in_training)
+    share = training.agg(F.avg("label")).first()[0] or 0.0
+    probability = F.lit(share)
     if 0 < share < 1:
-        model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4)
-        held_out = fit_and_predict(model, examples, DAY_FEATURES)
-        probability = vector_to_array(F.col("probability"))[1]
-    else:
-        held_out, probability = examples.where("NOT in_training"), F.lit(share)
+        model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training)
+        held_out, probability = model.transform(held_out), vector_to_array(F.col("probability"))[1]
 
     outcome = F.col("alerted").cast("double")
     facts = ["station_id", "utc_day", "alerted", "alerted_day_before"]
@@ -100,7 +90,9 @@ def _hour_examples(readings: DataFrame) -> DataFrame:
         .withColumns({"previous_temperature": previous, "above_median": above_median})
         .withColumn("label", temperature - F.col("previous_temperature"))
         .withColumn("change", ordinary(F.col("label")))
-        .withColumn("cycle_change", sum(2 * wave * _past_mean(change * wave, in_order) for wave in waves))
+        .withColumn(
+            "cycle_change", sum(2 * wave * _past_mean(change * wave, in_order) for wave in waves)
+        )
     )
     return hours.select(
         "station_id",

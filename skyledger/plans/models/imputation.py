@@ -5,17 +5,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import HOUR, slot
+from skyledger.functions.clock import utc_hour_of_day
 from skyledger.functions.weather import PLAUSIBLE_PERCENT, plausible_humidity
 from skyledger.operators.joins import lookup_join
-from skyledger.plans.models.training import (
-    TRAINING_CUTOFF,
-    Scored,
-    clip,
-    fit_and_predict,
-    least_squares,
-    score,
-)
+from skyledger.plans.models.training import TRAINING_CUTOFF, Scored, clip, least_squares, score
 from skyledger.plans.readings import OBSERVATION, usable_temperatures
 from skyledger.storage.workspace import materialize
 
@@ -40,7 +33,7 @@ def impute_humidity(readings: DataFrame, cutoff: datetime = TRAINING_CUTOFF) ->
         )
         .withColumns(
             {
-                "hour_of_day": F.pmod(slot("observed_at", HOUR), F.lit(24)),
+                "hour_of_day": utc_hour_of_day("observed_at"),
                 "in_training": F.isnotnull("humidity") & (F.col("observed_at") < cutoff),
             }
         )
@@ -50,24 +43,22 @@ def impute_humidity(readings: DataFrame, cutoff: datetime = TRAINING_CUTOFF) ->
     network_mean = profiles.agg(F.avg("station_humidity")).first()[0]
     examples = lookup_join(observations, profiles, PROFILE)
 
-    humidity = F.col("humidity")
-    if network_mean is None:
-        estimates = examples.withColumn("prediction", F.lit(UNINFORMED_PERCENT))
-    else:
+    prediction = F.lit(UNINFORMED_PERCENT)
+    if network_mean is not None:
         warmth = F.col("temperature") - F.col("station_temperature") - F.col("temperature_swing")
-        examples = examples.withColumns(
-            {
-                "label": humidity,
-                "usual_humidity": F.coalesce("station_humidity", F.lit(network_mean)),
-                "unusual_warmth": clip(warmth, -10.0, 10.0),
-            }
-        )
-        estimates = fit_and_predict(least_squares(), examples.fillna(0.0, FEATURES), FEATURES)
+        derived = {
+            "usual_humidity": F.coalesce("station_humidity", F.lit(network_mean)),
+            "unusual_warmth": clip(warmth, -10.0, 10.0),
+        }
+        examples = examples.withColumns(derived).fillna(0.0, FEATURES)
+        prediction = least_squares(examples.where("in_training"), FEATURES, "humidity")
 
-    estimate = clip(F.col("prediction"), *PLAUSIBLE_PERCENT).alias("estimated_humidity")
+    humidity = F.col("humidity")
+    estimate = clip(prediction, *PLAUSIBLE_PERCENT).alias("estimated_humidity")
+    held_out = examples.where("NOT in_training")
     return score(
         "imputed-humidity",
-        estimates.select(*OBSERVATION, "temperature", humidity, estimate, "station_humidity"),
+        held_out.select(*OBSERVATION, "temperature", humidity, estimate, "station_humidity"),
         model_loss=F.abs(humidity - F.col("estimated_humidity")),
         naive_loss=F.abs(humidity - F.col("station_humidity")),
     )

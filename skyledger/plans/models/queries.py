@@ -1,5 +1,7 @@
 """The models, run on a data folder. The predictive ones log their held-out error."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.models import climate, forecasts, imputation, station_fits
@@ -22,6 +24,13 @@ def impute_missing_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.predictions.drop("station_humidity")
 
 
+def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out error of each predictive model, beside that of the rule it must beat."""
+    readings = load_readings(spark, data_dir)
+    models = (forecasts.next_hour_temperature, forecasts.next_day_alert, imputation.impute_humidity)
+    return reduce(DataFrame.unionByName, (model(readings).report for model in models))
+
+
 def station_climate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations in up to six groups of similar climate."""
     return climate.climate_groups(load_readings(spark, data_dir))

@@ -37,7 +37,9 @@ def daily_cycle(readings: DataFrame, min_hours: int = 48, min_hours_of_day: int
         return F.sum(hours * value).over(station) / F.sum(hours).over(station)
 
     cos, sin = F.cos("angle"), F.sin("angle")
-    centred = {name: value - average(value) for name, value in (("c", cos), ("s", sin), ("t", mean))}
+    centred = {
+        name: value - average(value) for name, value in (("c", cos), ("s", sin), ("t", mean))
+    }
     covariances = {a + b: average(F.col(a) * F.col(b)) for a, b in ("cc", "cs", "ss", "ct", "st")}
     solved = (
         profile.withColumns({**centred, "hours_of_day": F.count("*").over(station)})
@@ -61,11 +63,21 @@ def daily_cycle(readings: DataFrame, min_hours: int = 48, min_hours_of_day: int
             F.sqrt(F.sum(hours * squared_error) / F.sum(hours)).alias("rmse_c"),
         )
         .where(F.col("hours_fitted") >= min_hours)
-        .select("station_id", "hours_fitted", "base_c", cos_c, sin_c, F.hypot(cos_c, sin_c).alias("amplitude_c"), "rmse_c")
+        .select(
+            "station_id",
+            "hours_fitted",
+            "base_c",
+            cos_c,
+            sin_c,
+            F.hypot(cos_c, sin_c).alias("amplitude_c"),
+            "rmse_c",
+        )
     )
 
 
-def humidity_anomalies(readings: DataFrame, min_readings: int = 50, max_z: float = 3.0) -> DataFrame:
+def humidity_anomalies(
+    readings: DataFrame, min_readings: int = 50, max_z: float = 3.0
+) -> DataFrame:
     """Distinct readings whose humidity is far from the station's straight line in temperature."""
     humidity, temperature = F.col("humidity"), F.col("temperature")
     used = usable_humidities(usable_temperatures(readings))
@@ -78,7 +90,8 @@ def humidity_anomalies(readings: DataFrame, min_readings: int = 50, max_z: float
         used.distinct()
         .groupBy("station_id")
         .agg(
-            ((F.count("*") >= min_readings) & (F.min(temperature) < F.max(temperature))).alias("fits"),
+            ((F.count("*") >= min_readings) & (F.min(temperature) < F.max(temperature)))
+            .alias("fits"),
             slope.alias("slope"),
             (F.avg(humidity) - slope * F.avg(temperature)).alias("intercept"),
             # Below one point of humidity, a deviation says more about rounding than about weather.

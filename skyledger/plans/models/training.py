@@ -1,12 +1,11 @@
 """What the predictive models share: fitting before a cutoff, and scoring on what follows it."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.ml import Estimator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,36 +18,42 @@ TRAINING_CUTOFF = datetime(2024, 11, 6, tzinfo=timezone.utc)
 
 @dataclass(frozen=True)
 class Scored:
-    """Predictions, with their held-out error beside that of a naive rule.
+    """A model's stored predictions, and a stored one-row report on how good they are.
 
-    The errors are None if no row could be scored.
+    The report has `model`, `scored_rows`, and the held-out `model_error` beside the `naive_error`
+    of a simple rule. The errors are null if no row could be scored.
     """
 
     predictions: DataFrame
-    scored_rows: int
-    model_error: float | None
-    naive_error: float | None
+    report: DataFrame
 
 
 def score(name: str, predictions: DataFrame, model_loss: Column, naive_loss: Column) -> Scored:
-    """Store the predictions, then average and log both losses over the rows that have them."""
+    """Store the predictions, and report both mean losses over the rows that have them."""
     stored = materialize(predictions, name)
     losses = stored.select(model_loss.alias("model"), naive_loss.alias("naive")).dropna()
-    rows, model, naive = losses.agg(F.count("*"), F.avg("model"), F.avg("naive")).first()
-    log.info("%s: held-out error %s against %s for the naive rule, on %d rows", name, model, naive, rows)
-    return Scored(stored, rows, model, naive)
-
-
-def fit_and_predict(estimator: Estimator, examples: DataFrame, features: list[str]) -> DataFrame:
-    """Fit `label` on the examples marked `in_training`, and apply the model to the others."""
-    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
-    model = estimator.fit(assembled.where("in_training"))
-    return model.transform(assembled.where("NOT in_training"))
-
-
-def least_squares() -> LinearRegression:
-    """A one-pass linear fit, with just enough penalty to survive features that never vary."""
-    return LinearRegression(solver="normal", regParam=1e-3)
+    report = losses.agg(
+        F.lit(name).alias("model"),
+        F.count("*").alias("scored_rows"),
+        F.avg("model").alias("model_error"),
+        F.avg("naive").alias("naive_error"),
+    )
+    report = materialize(report, f"{name}-report")
+    log.info("held-out accuracy: %s", report.first().asDict())
+    return Scored(stored, report)
+
+
+def least_squares(training: DataFrame, features: Sequence[str], label: str) -> Column:
+    """Fit a linear model and return its prediction as an expression; 0 without training rows.
+
+    One aggregate gathers the normal equations, so the rows are read once and never leave generated
+    code. Features that never vary, or that repeat each other, do no harm.
+    """
+    terms = ["1D", *features]
+    products = [F.expr(f"coalesce(avg({a} * {b}), 0)") for a in terms for b in [*terms, label]]
+    equations = np.reshape(training.agg(*products).first(), (len(terms), -1))
+    weights, *_ = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-12)
+    return sum(float(weight) * F.expr(term) for weight, term in zip(weights, terms))
 
 
 def clip(value: Column, low: float, high: float) -> Column:

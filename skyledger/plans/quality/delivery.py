@@ -40,7 +40,10 @@ def reporting_gaps(
     polls = (
         used.withColumn("day", slot("landed_at", DAY))
         .join(gaps.withColumn("day", days), ["station_id", "day"])
-        .where((F.col("landed_at") > shift("gap_start", grace)) & (F.col("landed_at") < F.col("gap_end")))
+        .where(
+            (F.col("landed_at") > shift("gap_start", grace))
+            & (F.col("landed_at") < F.col("gap_end"))
+        )
         .groupBy("station_id", "gap_start")
         .count()
     )
@@ -81,11 +84,14 @@ def coverage_audit(pollers: DataFrame, stations: DataFrame, readings: DataFrame)
 
 
 def landing_delays(readings: DataFrame, late_after: timedelta = LATE_AFTER) -> DataFrame:
-    """Per poller and landing day: repeats, late and future readings, and exact delay percentiles."""
+    """Repeats, late and future readings and exact delay percentiles per poller and day."""
     keys = ["poller_id", "landing_day"]
     delay, count = F.col("delay"), F.col("count")
     landed = identified(readings).withColumns(
-        {"landing_day": utc_day("landed_at"), "delay": micros_between("observed_at", "landed_at") / 1e6}
+        {
+            "landing_day": utc_day("landed_at"),
+            "delay": micros_between("observed_at", "landed_at") / 1e6,
+        }
     )
 
     def nearest_rank(percent: int):

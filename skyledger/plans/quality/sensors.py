@@ -23,10 +23,15 @@ def spikes(
     `false_alert` marks a spike that alerts while neither neighbour does.
     """
     series = with_neighbours(
-        temperature_series(readings), ["station_id"], ["observed_at"], ["observed_at", "temperature"]
+        temperature_series(readings),
+        ["station_id"],
+        ["observed_at"],
+        ["observed_at", "temperature"],
     )
     own, before, after = map(F.col, ("temperature", "previous.temperature", "next.temperature"))
-    sticks_out = (own - F.greatest(before, after) > jump_c) | (F.least(before, after) - own > jump_c)
+    sticks_out = (
+        (own - F.greatest(before, after) > jump_c) | (F.least(before, after) - own > jump_c)
+    )
     false_alert = is_alert(own, rules) & ~is_alert(before, rules) & ~is_alert(after, rules)
     return (
         series.where(at_most_apart("previous.observed_at", "observed_at", max_gap))

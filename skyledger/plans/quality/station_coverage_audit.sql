@@ -1,6 +1,7 @@
 -- Every station known to pollers, the directory or the readings.
 WITH entries AS (
-    SELECT poller_id, regexp_replace(entry, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS station_id
+    SELECT poller_id,
+           regexp_replace(entry, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS station_id
     FROM pollers, unnest(string_split(coalesce(station_list, 'XHUB00'), ',')) AS list (entry)
 ),
 mentions AS (

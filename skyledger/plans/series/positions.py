@@ -1,13 +1,15 @@
 """Where each station said it was, and when."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, slot
-from skyledger.functions.geo import is_on_globe
+from skyledger.functions.geo import distance_km, is_on_globe
 from skyledger.operators.grouping import sort_aggregate
+from skyledger.operators.joins import lookup_join
 from skyledger.operators.ranking import with_rows_before
 from skyledger.operators.sequences import fold_runs, with_neighbours
+from skyledger.plans.directory import placed_stations
 from skyledger.plans.readings import OBSERVATION, identified
 from skyledger.storage.workspace import materialize
 
@@ -22,7 +24,9 @@ def location_history(readings: DataFrame) -> DataFrame:
     located = identified(readings).where(is_on_globe("latitude", "longitude"))
     position = F.min(F.struct("latitude", "longitude")).alias("position")
     series = sort_aggregate(located, OBSERVATION, position).select(*OBSERVATION, "position.*")
-    stays = materialize(fold_runs(series, keys, ["observed_at"], ["latitude", "longitude"]), "stays")
+    stays = materialize(
+        fold_runs(series, keys, ["observed_at"], ["latitude", "longitude"]), "stays"
+    )
     start = F.col("started_at")
     numbered = with_rows_before(stays, keys, start, slot(start, HOUR), weight=F.lit(1))
     return with_neighbours(numbered, keys, ["started_at"], ["started_at"]).select(
@@ -34,3 +38,36 @@ def location_history(readings: DataFrame) -> DataFrame:
         F.col("next.started_at").alias("valid_to"),
         F.col("length").alias("observations"),
     )
+
+
+def position_audit(
+    readings: DataFrame, stations: DataFrame, tolerance_km: float = 5.0
+) -> DataFrame:
+    """The stations that report positions more than `tolerance_km` from their registered one.
+
+    The map draws readings where they say they are. `swapped_readings` are the misplaced ones that
+    would fit with latitude and longitude exchanged.
+    """
+    registered = placed_stations(stations).selectExpr(
+        "station_id", "struct(latitude, longitude) AS home"
+    )
+
+    def km_from_home(latitude: str, longitude: str) -> Column:
+        distance = distance_km("home.latitude", "home.longitude", latitude, longitude)
+        return F.when(is_on_globe(latitude, longitude), distance)
+
+    misplaced = F.isnull("km") | (F.col("km") > tolerance_km)
+    swapped = misplaced & (km_from_home("longitude", "latitude") <= tolerance_km)
+    located = readings.dropna(subset=["latitude", "longitude"])
+    return (
+        lookup_join(located, registered, ["station_id"], "inner")
+        .withColumn("km", km_from_home("latitude", "longitude"))
+        .groupBy("station_id")
+        .agg(
+            F.count("*").alias("located_readings"),
+            F.count_if(misplaced).alias("misplaced_readings"),
+            F.count_if(swapped).alias("swapped_readings"),
+            F.max("km").alias("max_distance_km"),
+        )
+        .where("misplaced_readings > 0")
+    )

@@ -40,3 +40,8 @@ def humidity_time_out_of_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's history of reported positions, with validity periods."""
     return positions.location_history(load_readings(spark, data_dir))
+
+
+def station_position_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations whose readings put them far from their registered position."""
+    return positions.position_audit(load_readings(spark, data_dir), load_stations(spark, data_dir))

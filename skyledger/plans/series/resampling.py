@@ -81,7 +81,9 @@ def downsample(readings: DataFrame, bucket: timedelta = 6 * HOUR) -> DataFrame:
     buckets = (
         temperature_series(readings)
         .groupBy("station_id", slot("observed_at", bucket).alias("bucket"))
-        .agg(*(F.min(F.struct(order, point))["point"].alias(role) for role, order in orders.items()))
+        .agg(
+            *(F.min(F.struct(order, point))["point"].alias(role) for role, order in orders.items())
+        )
     )
     return buckets.withColumn("point", F.explode(F.array_distinct(F.array(*orders)))).select(
         "station_id",

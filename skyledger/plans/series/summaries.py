@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import weather
 from skyledger.functions.clock import DAY, HOUR, micros_between, shift, slot, slot_start, utc_day
+from skyledger.operators.grouping import sort_aggregate
 from skyledger.operators.ranking import values_at_ranks
 from skyledger.operators.sequences import with_neighbours
 from skyledger.plans.directory import with_local_time
@@ -23,21 +24,21 @@ CLIMATE_PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 PERCENTILE_BAND_CELSIUS = 2.0
 
 
-def daily_summary(readings: DataFrame, stations: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+def daily_summary(
+    readings: DataFrame, stations: DataFrame, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Extremes, means and alerts per station and local day."""
     hottest_first = F.struct(-F.col("temperature"), "observed_at")
-    return (
-        with_local_time(usable_temperatures(readings), stations)
-        .groupBy("station_id", F.to_date("local_time").alias("local_day"))
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.min("temperature").alias("min_temperature"),
-            F.max("temperature").alias("max_temperature"),
-            F.avg("temperature").alias("avg_temperature"),
-            F.min(hottest_first)["observed_at"].alias("hottest_at"),
-            F.avg(weather.plausible_humidity("humidity")).alias("avg_humidity"),
-            F.count_if(weather.is_alert("temperature", rules)).alias("alerts"),
-        )
+    return sort_aggregate(
+        with_local_time(usable_temperatures(readings), stations),
+        ["station_id", "local_day"],
+        F.count("*").alias("reading_count"),
+        F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"),
+        F.avg("temperature").alias("avg_temperature"),
+        F.min(hottest_first)["observed_at"].alias("hottest_at"),
+        F.avg(weather.plausible_humidity("humidity")).alias("avg_humidity"),
+        F.count_if(weather.is_alert("temperature", rules)).alias("alerts"),
     )
 
 
@@ -47,7 +48,7 @@ def hour_of_day_climatology(readings: DataFrame, stations: DataFrame) -> DataFra
     temperature, size = F.col("temperature"), F.col("reading_count")
     counts = (
         with_local_time(distinct_temperatures(readings), stations)
-        .groupBy("station_id", F.hour("local_time").alias("local_hour"), temperature)
+        .groupBy(*keys, temperature)
         .count()
     )
 
@@ -80,7 +81,9 @@ def time_out_of_band(
 
     An observation holds until the next one, but at most `max_hold`, so repeated polls add nothing.
     """
-    series = usable_humidities(readings).groupBy(*OBSERVATION).agg(F.max("humidity").alias("humidity"))
+    series = (
+        usable_humidities(readings).groupBy(*OBSERVATION).agg(F.max("humidity").alias("humidity"))
+    )
     day = F.col("day")
     start = F.greatest("observed_at", slot_start(day, DAY))
     end = F.least("held_until", slot_start(day + 1, DAY))

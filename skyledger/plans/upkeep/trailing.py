@@ -63,7 +63,10 @@ class TrailingBaselines:
             stored.unionByName(arriving)
             .repartition("station_id")
             .groupBy("station_id", "pane")
-            .agg(*(F.sum(name).alias(name) for name in TOTALS), F.bool_or("just_changed").alias("just_changed"))
+            .agg(
+                *(F.sum(name).alias(name) for name in TOTALS),
+                F.bool_or("just_changed").alias("just_changed"),
+            )
             .withColumn("age", age)
             .where(F.col("age") < self._rules.baseline_panes)
         )

@@ -32,24 +32,22 @@ def build_session(
 
 
 @contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the caller's values back."""
+def temporary_settings(
+    spark: SparkSession, settings: Mapping[str, str], override: bool = True
+) -> Iterator[None]:
+    """Apply SQL settings for the length of a block; without `override`, only the unset ones."""
     previous = {key: spark.conf.get(key, None) for key in settings}
+    changed = [key for key in settings if override or previous[key] is None]
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in changed:
+            spark.conf.set(key, settings[key])
         yield
     finally:
-        for key, value in previous.items():
-            if value is None:
+        for key in changed:
+            if previous[key] is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
-
-
-def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
-    """Those of some default settings for which the session has no value of its own."""
-    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+                spark.conf.set(key, previous[key])
 
 
 @contextmanager

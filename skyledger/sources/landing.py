@@ -9,18 +9,19 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import StructType, VariantType
 
 from skyledger import schemas
-from skyledger.functions import column, computed_once
+from skyledger.functions import column, computed_once, with_value
 from skyledger.functions.clock import parse_instant, utc_day
-from skyledger.functions.text import json_number, json_string, whole_json_object
+from skyledger.functions.text import json_number, json_string, whole_json
 from skyledger.schemas import DOUBLE, INT, LANDED_RECORD, LONG, STRING
 from skyledger.session import cached
 from skyledger.storage.folder import Folder
 
 FILES_PER_BATCH = 4
 LINES_PER_FILE = 250_000
+LEAST_LINES_PER_FILE = 10_000
 
 MANIFEST = schemas.columns(file_no=INT, line_no=INT, batch_name=STRING, poller_id=LONG)
 
@@ -48,9 +49,9 @@ def parse_lines(lines: DataFrame, text: str = "value", text_ids_only: bool = Fal
     trusted = quick.isNotNull() & (F.greatest(*(F.abs(quick[name]) for name in NUMBERS)) < math.inf)
     if text_ids_only:
         trusted &= ~quick["station_id"].rlike(LOOKS_LIKE_JSON)
-    record = F.when(trusted, quick).otherwise(_checked_record(F.col(text), text_ids_only))
+    record = F.when(trusted, quick).otherwise(_checked_record(text, text_ids_only))
     return (
-        lines.withColumn("record", computed_once(whole_json_object(text, LANDED_RECORD)))
+        lines.withColumn("record", computed_once(_record(text, LANDED_RECORD)))
         .withColumn("record", computed_once(record))
         .select("record.*", *others)
         .withColumn("timestamp", computed_once(parse_instant("timestamp")))
@@ -59,19 +60,6 @@ def parse_lines(lines: DataFrame, text: str = "value", text_ids_only: bool = Fal
     )
 
 
-def _checked_record(text: Column, text_ids_only: bool) -> Column:
-    """A line's record with its mistyped values as nulls. Variants keep each value's JSON type."""
-    checks = dict.fromkeys(NUMBERS, json_number)
-    if text_ids_only:
-        checks["station_id"] = json_string
-    loose = schemas.columns(**{name: VariantType() if name in checks else STRING for name in LANDED_RECORD.names})
-
-    def checked(record: Column) -> Column:
-        return F.struct(*(checks.get(name, column)(record[name]).alias(name) for name in loose.names))
-
-    return F.transform(F.array(whole_json_object(text, loose)), checked)[0]
-
-
 def read_landed(landing: Folder) -> DataFrame:
     """The observations in all files under a landing folder."""
     return parse_lines(landing.spark.read.options(**LINE_OPTIONS).text(landing.path))
@@ -85,7 +73,7 @@ def stream_landed(landing: Folder, files_per_batch: int = FILES_PER_BATCH) -> Da
 
 def count_files(landing: Folder) -> int:
     """How many files a stream on the landing folder would find now."""
-    return len(landing.spark.read.options(**LINE_OPTIONS).text(landing.path).inputFiles())
+    return landing.spark.read.load(landing.path, "binaryFile", recursiveFileLookup=True).count()
 
 
 def restore_lines(landed_lines: DataFrame, landing: Folder) -> None:
@@ -103,8 +91,11 @@ def land_records(
     is written out of sight and moved into place once it is complete.
     """
     delivery = landing.create() / f"delivery_{delivery_id}"
-    if delivery.exists() or not (files := math.ceil(records.count() / lines_per_file)):
+    if delivery.exists() or not (count := records.count()):
         return
+    # Files are smaller than they could be if that puts idle cores to work.
+    cores = landing.spark.sparkContext.defaultParallelism
+    files = max(math.ceil(count / lines_per_file), min(cores, count // LEAST_LINES_PER_FILE))
     # Hashing the response, not the poll, keeps files even when one poll is huge.
     in_file = Window.partitionBy("file_no").orderBy("batch_name", "response_id")
     numbered = records.withColumn(
@@ -136,12 +127,35 @@ def read_deliveries(landing: Folder) -> DataFrame:
     files = spark.read.text(
         [delivery.path for delivery in deliveries], wholetext=True, recursiveFileLookup=True
     )
-    lines = files.select(
-        delivery_id, file_no, F.posexplode(F.split("value", "\n")).alias("place", "line")
-    ).withColumn("line_no", F.col("place") + 1)
+    lines = (
+        files.select(delivery_id, file_no, F.split("value", "\n").alias("lines"))
+        .select("delivery_id", "file_no", F.posexplode("lines").alias("place", "line"))
+        .withColumn("line_no", F.col("place") + 1)
+    )
     return lines.join(manifests, ["delivery_id", "file_no", "line_no"]).select(
         "delivery_id",
         "poller_id",
         "batch_name",
         F.inline(F.array(F.from_json("line", LANDED_RECORD))),
     )
+
+
+def _checked_record(text: str, text_ids_only: bool) -> Column:
+    """A line's record with its mistyped values as nulls. Variants keep each value's JSON type."""
+    checks = dict.fromkeys(NUMBERS, json_number)
+    if text_ids_only:
+        checks["station_id"] = json_string
+    loose = schemas.columns(
+        **{name: VariantType() if name in checks else STRING for name in LANDED_RECORD.names}
+    )
+
+    def checked(record: Column) -> Column:
+        return F.struct(
+            *(checks.get(name, column)(record[name]).alias(name) for name in loose.names)
+        )
+
+    return with_value(_record(text, loose), checked)
+
+
+def _record(text: str, schema: StructType) -> Column:
+    return whole_json(text, schema.simpleString(), allow_nan=True)

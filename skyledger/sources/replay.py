@@ -1,6 +1,6 @@
 """Play stored readings back in the order in which they landed."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import utc_week, week_start
 from skyledger.storage.folder import Folder
-from skyledger.storage.workspace import short_lived_workspace
+from skyledger.storage.workspace import SCRATCH_OPTIONS, short_lived_workspace
 
 
 def weekly_increments(readings: DataFrame) -> dict[int, DataFrame]:
@@ -19,7 +19,8 @@ def weekly_increments(readings: DataFrame) -> dict[int, DataFrame]:
     weeks = sorted(week for (week,) in readings.select(utc_week("landed_at")).distinct().collect())
     landed_at = F.col("landed_at")
     return {
-        week: readings.where(landed_at >= week_start(F.lit(week))).where(landed_at < week_start(F.lit(week + 1)))
+        week: readings.where(landed_at >= week_start(F.lit(week)))
+        .where(landed_at < week_start(F.lit(week + 1)))
         for week in weeks
     }
 
@@ -31,14 +32,12 @@ class Feed:
     parallel, and the order of parts does not hinge on file modification times.
     """
 
-    def __init__(self, rows: DataFrame, part: Column, workspace: Folder) -> None:
+    def __init__(self, parted: DataFrame, workspace: Folder) -> None:
         self._waiting = workspace / "waiting"
         self._delivered = (workspace / "delivered").create()
-        # The copy is read once, so dictionaries would cost more than they save.
-        plain = {"parquet.enable.dictionary": "false"}
-        self._waiting.write_parquet(rows.withColumn("part", part.cast("long")), "part", **plain)
+        self._waiting.write_parquet(parted, "part", **SCRATCH_OPTIONS)
         self.parts = sorted(int(name.partition("=")[2]) for name in self._waiting.names("part=*"))
-        reader = rows.sparkSession.readStream.schema(rows.schema)
+        reader = parted.sparkSession.readStream.schema(parted.drop("part").schema)
         self.stream = reader.parquet(self._delivered.path, recursiveFileLookup=True)
 
     def deliver(self, part: int) -> None:
@@ -48,7 +47,7 @@ class Feed:
 
 
 @contextmanager
-def feed_of(rows: DataFrame, part: Column) -> Iterator[Feed]:
-    """A feed of `rows` cut by `part`. Its copy of the rows is removed when the block ends."""
+def feed_of(rows: DataFrame, part: Column, columns: Sequence[str] = ("*",)) -> Iterator[Feed]:
+    """A feed of some columns of `rows`, cut by `part`. Its copy is removed when the block ends."""
     with short_lived_workspace(rows.sparkSession, "feed") as workspace:
-        yield Feed(rows, part, workspace)
+        yield Feed(rows.select(*columns, part.cast("long").alias("part")), workspace)

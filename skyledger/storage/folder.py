@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.session import PARQUET_DEFAULTS, temporary_settings, unless_set
+from skyledger.session import PARQUET_DEFAULTS, temporary_settings
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class Folder:
     @cached_property
     def hadoop_path(self):
         """The path as Hadoop's Java API takes it."""
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._hadoop("Path")(self.path)
 
     @cached_property
     def file_system(self):
@@ -47,14 +47,12 @@ class Folder:
         """The sorted names of the entries that match a glob; none if the folder is missing."""
         if not self.exists():
             return []
-        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        entries = self.file_system.listStatus(self.hadoop_path, matching)
+        entries = self.file_system.listStatus(self.hadoop_path, self._hadoop("GlobFilter")(pattern))
         return sorted(entry.getPath().getName() for entry in entries)
 
     def write_parquet(self, rows: DataFrame, partition_by: str | None = None, **options) -> None:
         """Write rows as a new Parquet folder. This fails if the folder exists."""
-        session = rows.sparkSession
-        with temporary_settings(session, unless_set(session, PARQUET_DEFAULTS)):
+        with temporary_settings(rows.sparkSession, PARQUET_DEFAULTS, override=False):
             rows.write.options(**options).parquet(self.path, partitionBy=partition_by)
 
     def mark(self, name: str) -> None:
@@ -65,3 +63,6 @@ class Folder:
         """Rename the folder to a path that must be free."""
         if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
+
+    def _hadoop(self, class_name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")

@@ -69,6 +69,12 @@ class BatchTable:
         """The current rows, optionally with the `batch_id` that brought each."""
         return self._scan(self._data_folders(self._current()), with_batch_id)
 
+    def superseded_paths(self) -> list[str]:
+        """The folders that new readers no longer open, for a retention job to clear away."""
+        written = [folder for write in self._committed() for folder in self._data_folders([write])]
+        current = {folder.path for folder in self._data_folders(self._current())}
+        return [folder.path for folder in written if folder.path not in current]
+
     def _committed(self, pattern: str = "*") -> list[Write]:
         return sorted(map(Write.from_marker, self._markers.names(pattern)))
 
@@ -87,10 +93,20 @@ class BatchTable:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
             return spark.range(1).select(*nulls).limit(0)
         reader = spark.read.schema(StructType(fields)).option("recursiveFileLookup", True)
-        return reader.parquet(*(folder.path for folder in folders))
+        rows = reader.parquet(*(folder.path for folder in folders))
+        if not with_batch_id:
+            return rows
+        # Only compacted files, which mix batches, have the column. The others' folder tells it.
+        of_folder = F.regexp_extract("_metadata.file_path", r".*/batch_(-?\d+)_rev_", 1)
+        return rows.withColumn("batch_id", F.coalesce("batch_id", of_folder.cast("long")))
+
+    def _stage(
+        self, rows: DataFrame, batch_id: int, extent: str, by_day_of: str | None = None
+    ) -> Write:
+        return self._write(rows.select(*self.schema.names), batch_id, extent, by_day_of)
 
-    def _stamp(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias("batch_id"))
+    def _commit(self, write: Write) -> None:
+        self._markers.mark(write.marker_name)
 
     def _write(
         self, rows: DataFrame, batch_id: int, extent: str, by_day_of: str | None = None
@@ -121,7 +137,7 @@ class SnapshotTable(BatchTable):
 
     def stage(self, rows: DataFrame, batch_id: int) -> Write:
         """Write a snapshot's files without showing them to readers."""
-        return self._write(self._stamp(rows, batch_id), batch_id, WHOLE)
+        return self._stage(rows, batch_id, WHOLE)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> bool:
         """Publish a batch's snapshot. Returns False, and writes nothing, for a replayed batch."""
@@ -136,7 +152,7 @@ class SnapshotTable(BatchTable):
 
     def _publish(self, rows: DataFrame, batch_id: int) -> None:
         write = self.stage(rows, batch_id)
-        self._markers.mark(write.marker_name)
+        self._commit(write)
         self._published.append(write)
         if len(self._published) > self._keep:
             expired = self._published.pop(0)
@@ -151,7 +167,7 @@ class AppendLog(BatchTable):
         """Append a batch. Returns False, and writes nothing, for a replayed batch."""
         if self.holds(batch_id):
             return False
-        self._markers.mark(self._write(self._stamp(rows, batch_id), batch_id, PARTIAL).marker_name)
+        self._commit(self._stage(rows, batch_id, PARTIAL))
         return True
 
     def read_batch(self, batch_id: int) -> DataFrame:
@@ -160,8 +176,7 @@ class AppendLog(BatchTable):
 
     def replace(self, rows: DataFrame) -> None:
         """Put `rows` in place of all that is logged so far. Later batches add to them."""
-        batch_id = self.last_batch_id
-        self._markers.mark(self._write(self._stamp(rows, batch_id), batch_id, WHOLE).marker_name)
+        self._commit(self._stage(rows, self.last_batch_id, WHOLE))
 
     def compact(self, by_day_of: str) -> None:
         """Rewrite the log into one folder per UTC day of a timestamp column.
@@ -177,7 +192,7 @@ class AppendLog(BatchTable):
         before, after = logged.count(), self._scan(self._data_folders([compacted])).count()
         if before != after:
             raise RuntimeError(f"compacting {self.folder.path} turned {before} rows into {after}")
-        self._markers.mark(compacted.marker_name)
+        self._commit(compacted)
 
 
 class DailyTable(BatchTable):
@@ -191,8 +206,7 @@ class DailyTable(BatchTable):
         """Replace the days of `rows` at once. Returns False for a replayed batch."""
         if self.holds(batch_id):
             return False
-        write = self._write(self._stamp(rows, batch_id), batch_id, PARTIAL, self._by_day_of)
-        self._markers.mark(write.marker_name)
+        self._commit(self._stage(rows, batch_id, PARTIAL, self._by_day_of))
         return True
 
     def read_days(self, days: Iterable[date | str]) -> DataFrame:

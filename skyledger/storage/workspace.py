@@ -11,6 +11,9 @@ from skyledger.storage.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Scratch files are read once or twice, so building dictionaries costs more than it saves.
+SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -44,5 +47,5 @@ def short_lived_workspace(spark: SparkSession, label: str) -> Iterator[Folder]:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and cut their lineage, by writing them to a workspace as Parquet."""
     table = new_workspace(rows.sparkSession, label) / "rows"
-    table.write_parquet(rows)
+    table.write_parquet(rows, **SCRATCH_OPTIONS)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path)

@@ -52,7 +52,9 @@ def distinct_readings(readings: DataFrame, folder: Folder, max_delay: timedelta
         [
             into_new_table(distinct, folder, "distinct", "update"),
             into_new_table(used.where(~in_range), folder, "set_aside"),
-        ]
+        ],
+        # No output waits for the watermark, so old state can go with the next readings.
+        settings={"spark.sql.streaming.noDataMicroBatches.enabled": "false"},
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.session import cached, temporary_settings, unless_set
+from skyledger.session import cached, temporary_settings
 from skyledger.storage.folder import Folder
 from skyledger.storage.tables import BEFORE_FIRST_BATCH, AppendLog, BatchTable, SnapshotTable
 
@@ -19,7 +19,8 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping that metric exact costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -73,7 +74,11 @@ class Job:
         spark = self._queries[0].rows.sparkSession
         running = []
         try:
-            with temporary_settings(spark, {**_state_defaults(spark), **self._settings}):
+            # A query takes its own copy of the session's settings when it starts.
+            with (
+                temporary_settings(spark, _state_defaults(spark), override=False),
+                temporary_settings(spark, self._settings),
+            ):
                 for query in self._queries:
                     running.append(query.start(**trigger))
             # Waiting on each in turn, briefly, raises the first failure whichever query it hits.
@@ -146,5 +151,5 @@ def landing_clock(batch: DataFrame) -> Column:
 def _state_defaults(spark: SparkSession) -> dict[str, str]:
     # A checkpoint fixes the number of state partitions for good, and adaptive execution cannot
     # merge them, so the fallback follows the size of the cluster.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return unless_set(spark, {**STATE_STORE_DEFAULTS, **partitions})
+    cores = spark.sparkContext.defaultParallelism
+    return {**STATE_STORE_DEFAULTS, "spark.sql.shuffle.partitions": str(cores)}

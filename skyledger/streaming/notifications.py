@@ -20,9 +20,15 @@ from skyledger.streaming.job import Job, carrying_over, checkpoint_of
 
 KEYS = ["station_id", "kind"]
 NOTIFICATIONS = schemas.columns(
-    station_id=STRING, kind=STRING, notified_at=TIMESTAMP, temperature=DOUBLE, suppressed_before=LONG
+    station_id=STRING,
+    kind=STRING,
+    notified_at=TIMESTAMP,
+    temperature=DOUBLE,
+    suppressed_before=LONG,
+)
+WAITS = schemas.columns(
+    station_id=STRING, kind=STRING, notified_at=TIMESTAMP, suppressed_since=LONG
 )
-WAITS = schemas.columns(station_id=STRING, kind=STRING, notified_at=TIMESTAMP, suppressed_since=LONG)
 
 
 def alert_notifications(
@@ -36,7 +42,12 @@ def alert_notifications(
     alerts = (
         usable_temperatures(readings)
         .where(weather.is_alert("temperature", rules))
-        .select("station_id", weather.alert_kind("temperature", rules).alias("kind"), "landed_at", "temperature")
+        .select(
+            "station_id",
+            weather.alert_kind("temperature", rules).alias("kind"),
+            "landed_at",
+            "temperature",
+        )
     )
     log = AppendLog(folder / "notifications", NOTIFICATIONS)
     waits = SnapshotTable(folder / "waits", WAITS)
@@ -49,7 +60,9 @@ def _advance(waits: DataFrame, alerts: DataFrame, wait: timedelta) -> DataFrame:
         F.count("*").alias("alerts"), weather.peak("temperature").alias("temperature")
     )
     # The last notification goes first, so that it is chosen again and its wait carries on.
-    last_notified = waits.select(*KEYS, F.unix_micros("notified_at").alias("moment"), "suppressed_since")
+    last_notified = waits.select(
+        *KEYS, F.unix_micros("notified_at").alias("moment"), "suppressed_since"
+    )
     moments = last_notified.unionByName(landings, allowMissingColumns=True)
     chosen = throttled_moments(moments, KEYS, "moment", micros(wait))
 

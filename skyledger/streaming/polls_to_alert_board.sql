@@ -33,7 +33,9 @@ observations AS (
            try_cast(temperature AS DOUBLE) AS temperature, try_cast(humidity AS DOUBLE) AS humidity
     FROM validated
     WHERE accepted AND observed_at IS NOT NULL
-      AND regexp_full_match(stamp, '\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?')
+      AND regexp_full_match(
+          stamp, '\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?'
+      )
 ),
 freshest AS (
     SELECT station_id, date_trunc('hour', observed_at) AS window_start,

@@ -5,7 +5,7 @@ each week, so every later week also resumes it from its checkpoint.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import TypeVar
 
@@ -18,6 +18,7 @@ from skyledger.plans.ingest.responses import ingest, reject_log
 from skyledger.plans.outputs.inventory import station_inventory
 from skyledger.plans.outputs.store import Outputs
 from skyledger.plans.quality.delivery import LATE_AFTER
+from skyledger.plans.readings import OBSERVATION
 from skyledger.sources import landing
 from skyledger.sources.replay import feed_of
 from skyledger.sources.service import recorded_service
@@ -39,14 +40,22 @@ from skyledger.streaming.recovery import AlertRecovery
 from skyledger.streaming.silence import silent_stations
 
 RESTART_AT = "2024-11-01T00:00:00Z"
-BACKLOG_BATCHES = 3
+BACKLOG_BATCHES = 2
+
+# Playing readings back copies them, so each job is given only the columns that it uses.
+OBSERVATIONS = (*OBSERVATION, "temperature", "humidity", "latitude", "longitude")
+TEMPERATURES = (*OBSERVATION, "temperature", "landed_at")
 
 SomeJob = TypeVar("SomeJob", bound=Job)
 
 
-def replay(readings: DataFrame, make_job: Callable[[DataFrame, Folder], SomeJob]) -> SomeJob:
+def replay(
+    readings: DataFrame,
+    make_job: Callable[[DataFrame, Folder], SomeJob],
+    columns: Sequence[str] = ("*",),
+) -> SomeJob:
     """Play readings through a job that keeps its tables in a new workspace, and return the job."""
-    with feed_of(readings, utc_week("landed_at")) as feed:
+    with feed_of(readings, utc_week("landed_at"), columns) as feed:
         job = make_job(feed.stream, new_workspace(readings.sparkSession, "stream"))
         for week in feed.parts:
             feed.deliver(week)
@@ -91,7 +100,13 @@ def polls_to_alert_board(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = ["critical", "baselines"]
     outputs_job(_backlog(landed), outputs, workspace / "checkpoints", needed).catch_up()
     return alert_board(outputs).select(
-        "station_id", "timestamp", "temperature", "humidity", "severity", "temp_vs_7d", "humidity_vs_7d"
+        "station_id",
+        "timestamp",
+        "temperature",
+        "humidity",
+        "severity",
+        "temp_vs_7d",
+        "humidity_vs_7d",
     )
 
 
@@ -109,12 +124,14 @@ def poll_live_service(spark: SparkSession, data_dir: str, ticks: int = 2) -> Dat
     return landed.withColumnRenamed("delivery_id", "tick").drop("batch_name")
 
 
-def stream_checkpoint_resume(spark: SparkSession, data_dir: str, restart_at: str = RESTART_AT) -> DataFrame:
+def stream_checkpoint_resume(
+    spark: SparkSession, data_dir: str, restart_at: str = RESTART_AT
+) -> DataFrame:
     """What the four outputs hold when the job is stopped midway, and after it has resumed."""
     workspace = new_workspace(spark, "stream")
     after_restart = F.col("landed_at") >= F.lit(restart_at).cast("timestamp")
     phases = []
-    with feed_of(load_readings(spark, data_dir), after_restart) as feed:
+    with feed_of(load_readings(spark, data_dir), after_restart, OBSERVATIONS) as feed:
         for part, phase in enumerate(("stopped", "resumed")):
             outputs = Outputs(workspace / "outputs")
             feed.deliver(part)
@@ -128,7 +145,7 @@ def stream_late_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the punctual readings, then the late ones, and show the minutes that these revised."""
     is_late = F.coalesce(F.col("landed_at") > shift("observed_at", LATE_AFTER), F.lit(False))
     snapshots = []
-    with feed_of(load_readings(spark, data_dir), is_late) as feed:
+    with feed_of(load_readings(spark, data_dir), is_late, TEMPERATURES) as feed:
         job = running.counted_minutes(feed.stream, new_workspace(spark, "stream"))
         for part in (0, 1):
             feed.deliver(part)
@@ -149,43 +166,49 @@ def stream_closed_minute_averages(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's newest observation, upserted from the stream."""
-    return replay(load_readings(spark, data_dir), running.current_conditions).read("conditions")
+    readings, columns = load_readings(spark, data_dir), (*TEMPERATURES, "humidity")
+    return replay(readings, running.current_conditions, columns).read("conditions")
 
 
 def stream_humidity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's out-of-band humidity readings, grouped into dry and humid sessions."""
-    return replay(load_readings(spark, data_dir), running.humidity_sessions).read("sessions")
+    readings = load_readings(spark, data_dir)
+    return replay(readings, running.humidity_sessions, (*OBSERVATION, "humidity")).read("sessions")
 
 
 def stream_area_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly alert counts per area, from the stream enriched by the station directory."""
     job = partial(running.area_alert_counts, stations=load_stations(spark, data_dir))
-    return replay(load_readings(spark, data_dir), job).read("area_counts")
+    return replay(load_readings(spark, data_dir), job, TEMPERATURES).read("area_counts")
 
 
 def stream_alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most one notification per station and kind of alert every six hours."""
-    return replay(load_readings(spark, data_dir), alert_notifications).read("notifications")
+    readings = load_readings(spark, data_dir)
+    return replay(readings, alert_notifications, TEMPERATURES).read("notifications")
 
 
 def stream_alert_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert with the station's first normal reading in the next three hours, if any."""
-    return replay(load_readings(spark, data_dir), AlertRecovery).settle_all()
+    return replay(load_readings(spark, data_dir), AlertRecovery, TEMPERATURES).settle_all()
 
 
 def stream_silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A notice for each time that a station delivered nothing new for three hours."""
-    return replay(load_readings(spark, data_dir), silent_stations).read("notices")
+    readings = load_readings(spark, data_dir)
+    return replay(readings, silent_stations, (*OBSERVATION, "landed_at")).read("notices")
 
 
 def _streamed_output(readings: DataFrame, name: str) -> DataFrame:
     def one_output(stream: DataFrame, folder: Folder) -> Job:
         return outputs_job(stream, Outputs(folder), folder / "checkpoints", [name])
 
-    return replay(readings, one_output).read(name)
+    return replay(readings, one_output, OBSERVATIONS).read(name)
 
 
 def _backlog(folder: Folder) -> DataFrame:
     """Stream landed files, taking more at a time than usual if the backlog is long."""
     files = landing.count_files(folder)
-    return landing.stream_landed(folder, max(landing.FILES_PER_BATCH, math.ceil(files / BACKLOG_BATCHES)))
+    return landing.stream_landed(
+        folder, max(landing.FILES_PER_BATCH, math.ceil(files / BACKLOG_BATCHES))
+    )

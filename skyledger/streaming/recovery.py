@@ -49,10 +49,14 @@ class AlertRecovery(Job):
         self._settled = AppendLog(folder / "settled", RECOVERIES)
         self._recent = SnapshotTable(folder / "recent", RECENT)
         self._settled_at_end = SnapshotTable(folder / "settled_at_end", RECOVERIES)
-        used = usable_temperatures(readings).where(at_most_apart("observed_at", "landed_at", max_delay))
+        used = usable_temperatures(readings).where(
+            at_most_apart("observed_at", "landed_at", max_delay)
+        )
         used = used.select(*RECENT.names, "landed_at")
         checkpoint = checkpoint_of(folder, "settled")
-        super().__init__([carrying_over(used, self._settled, self._recent, checkpoint, self._advance)])
+        super().__init__(
+            [carrying_over(used, self._settled, self._recent, checkpoint, self._advance)]
+        )
 
     def settle_all(self) -> DataFrame:
         """Settle the pending alerts as if the feed had ended, and return every alert's outcome.

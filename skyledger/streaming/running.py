@@ -69,7 +69,10 @@ def area_alert_counts(
 
 
 def humidity_sessions(
-    readings: DataFrame, folder: Folder, rules: Rules = STANDARD_RULES, max_gap: timedelta = 90 * MINUTE
+    readings: DataFrame,
+    folder: Folder,
+    rules: Rules = STANDARD_RULES,
+    max_gap: timedelta = 90 * MINUTE,
 ) -> Job:
     """Keep chains of a station's dry or humid readings, at most `max_gap` apart, in `sessions`.
 

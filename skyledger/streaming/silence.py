@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.functions import never_null
 from skyledger.functions.clock import HOUR, shift, slot
+from skyledger.operators.grouping import sort_aggregate
 from skyledger.plans.readings import OBSERVATION, identified
 from skyledger.schemas import BOOLEAN, STRING, TIMESTAMP
 from skyledger.storage.folder import Folder
@@ -34,7 +36,9 @@ def silent_stations(readings: DataFrame, folder: Folder, patience: timedelta = 3
     notices = AppendLog(folder / "notices", NOTICES)
     last_heard = SnapshotTable(folder / "last_heard", LAST_HEARD)
     advance = partial(_advance, patience=patience)
-    return Job([carrying_over(used, notices, last_heard, checkpoint_of(folder, "notices"), advance)])
+    return Job(
+        [carrying_over(used, notices, last_heard, checkpoint_of(folder, "notices"), advance)]
+    )
 
 
 def _advance(last_heard: DataFrame, batch: DataFrame, patience: timedelta) -> DataFrame:
@@ -65,7 +69,7 @@ def _advance(last_heard: DataFrame, batch: DataFrame, patience: timedelta) -> Da
 
 
 def _last_fresh_per_slot(last_heard: DataFrame, batch: DataFrame, patience: timedelta) -> DataFrame:
-    """A silence cannot fit inside a slot of `patience`, so it starts at a slot's last fresh reading."""
+    """No silence fits inside a slot of `patience`, so only these readings can start one."""
     arriving = batch.select(
         "station_id",
         F.col("landed_at").alias("last_fresh_at"),
@@ -74,11 +78,16 @@ def _last_fresh_per_slot(last_heard: DataFrame, batch: DataFrame, patience: time
     )
     earliest_first = -F.unix_micros("last_fresh_at")
     newest = F.max(F.struct("last_observed_at", earliest_first, "noticed", "last_fresh_at"))
-    before = Window.partitionBy("station_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        last_heard.unionByName(arriving)
-        .groupBy("station_id", slot("last_fresh_at", patience).alias("slot"))
-        .agg(*(newest[name].alias(name) for name in ("last_fresh_at", "last_observed_at", "noticed")))
-        .withColumn("known", F.max("last_observed_at").over(before))
-        .where("known IS NULL OR last_observed_at > known")
+    before = (
+        Window.partitionBy("station_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    # With its keys known not to be null, both users of the result share this aggregation.
+    slots = sort_aggregate(
+        last_heard.where("station_id IS NOT NULL")
+        .unionByName(arriving)
+        .withColumn("slot", never_null(slot("last_fresh_at", patience))),
+        STATION_SLOT,
+        *(newest[name].alias(name) for name in ("last_fresh_at", "last_observed_at", "noticed")),
     )
+    known = F.max("last_observed_at").over(before)
+    return slots.withColumn("known", known).where("known IS NULL OR last_observed_at > known")

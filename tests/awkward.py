@@ -160,7 +160,11 @@ def _lines() -> list[str]:
     text = json.dumps(good)
     records = [
         *({**good, "timestamp": time} for time in ODD_TIMES),
-        *({**good, key: value, "station_id": key} for key in ("temperature", "latitude") for value in ODD_VALUES),
+        *(
+            {**good, key: value, "station_id": key}
+            for key in ("temperature", "latitude")
+            for value in ODD_VALUES
+        ),
         *({**good, "station_id": station} for station in (None, "", " twin ", "🧊", 17, False)),
         *({key: value for key, value in good.items() if key != left_out} for left_out in good),
         {**good, "Temperature": 99, "wind": {"temperature": -40}, "note": "} {" * 3000},
@@ -168,7 +172,17 @@ def _lines() -> list[str]:
     ]
     # Deliberately corrupted lines.
     broken = [text[:cut] for cut in (1, 60, 112, 126, len(text) - 1)]
-    broken += ["", " ", "null", "{}", "disk full", f"[{text}]", text + text, text + " x", text + "}"]
+    broken += [
+        "",
+        " ",
+        "null",
+        "{}",
+        "disk full",
+        f"[{text}]",
+        text + text,
+        text + " x",
+        text + "}",
+    ]
     broken += [text.replace('"', "'"), text.replace("80.0", "eighty")]
     return [text, text, f"\t {text} \r", *map(json.dumps, records), *broken]
 
@@ -185,17 +199,44 @@ def _payload(temperature=33.5, timestamp="2024-11-03T05:30:00+00:00", **feature)
 
 def _responses(dice: random.Random) -> list[tuple]:
     good = _payload(geometry={"coordinates": [-84.5, 39.0]})
-    coordinates = [None, [], [1], [1, None], [None, "2.5", "x"], ["x", 1], [1, True], [[1], 2], "12", {}]
+    coordinates = [
+        None,
+        [],
+        [1],
+        [1, None],
+        [None, "2.5", "x"],
+        ["x", 1],
+        [1, True],
+        [[1], 2],
+        "12",
+        {},
+    ]
     payloads = [
         *(_payload(temperature=value) for value in ODD_VALUES),
         *(_payload(timestamp=time) for time in ODD_TIMES),
-        *(_payload(geometry=geometry) for geometry in (None, {}, [], "point", 0)),
+        *(_payload(geometry=geometry) for geometry in (None, {}, [], "point", "", 0)),
         *(_payload(geometry={"coordinates": value}) for value in coordinates),
         json.dumps(json.loads(good), indent=2),
         # Deliberately corrupted bodies.
-        *(None, "", " ", "null", "[]", "{}", "7", '"text"', "<html></html>", '{"properties": null}'),
+        *(
+            None,
+            "",
+            " ",
+            "null",
+            "[]",
+            "{}",
+            "7",
+            '"text"',
+            "<html></html>",
+            '{"properties": null}',
+        ),
         *(good[:-1], good[:40], good + "]", good + " x", f"{good},{good}", good + good),
         good.replace("temperature", "Temperature"),
+        *(good.replace("33.5", f'33.5, "unitCode": "unit:deg{unit}"') for unit in "CF"),
+        *(
+            good.replace('"layers"', f'"station": "/stations/{name}", "layers"')
+            for name in ("TWIN", "x")
+        ),
     ]
     answers = [(200, payload) for payload in payloads]
     answers += [(dice.choice([None, 304, 399, 400, 404, 503]), good) for _ in range(200)]

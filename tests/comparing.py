@@ -28,7 +28,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal as bags of rows, up to rounding in floating-point columns."""
     assert actual.column_names == expected.column_names
-    assert list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types))
+    assert (
+        list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types))
+    )
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     actual, expected = _in_order(actual.cast(expected.schema)), _in_order(expected)
     for name in expected.column_names:

@@ -13,7 +13,15 @@ def test_ingest_stream_compact_serve_and_rebuild(spark, folder, sample_dir):
     landing, outputs = f"--landing={folder.path}/landing", f"--outputs={folder.path}/outputs"
     alerts = run_sql(plain_sql()["polls_to_alert_board"], sample_dir).num_rows
 
-    main(["ingest", f"--data={sample_dir}", landing, f"--rejects={folder.path}/rejects", "--delivery-id=0"])
+    main(
+        [
+            "ingest",
+            f"--data={sample_dir}",
+            landing,
+            f"--rejects={folder.path}/rejects",
+            "--delivery-id=0",
+        ]
+    )
     main(["stream", landing, outputs, f"--checkpoints={folder.path}/checkpoints", "--once"])
     main(["compact", outputs])
     main(["dashboard", outputs, f"--views={folder.path}/views", "--once"])

@@ -55,7 +55,10 @@ def test_heavy_hitters_stand_out_from_far_more_stations_than_the_sketch_holds(sp
     )
     found = values(sketches.top_alerting_stations(alerts))
     assert {total for _, _, total in found} == {240_000}
-    assert {name: count for name, count, _ in found} == pytest.approx({"flood": 80_000, "above": 500}, abs=240)
+    assert (
+        {name: count for name, count, _ in found}
+        == pytest.approx({"flood": 80_000, "above": 500}, abs=240)
+    )
 
 
 def test_sample_is_full_repeatable_and_unbiased(spark, data_dir):

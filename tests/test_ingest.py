@@ -37,7 +37,9 @@ def landed_lines(folder) -> list[str]:
 
 
 def test_landed_line_has_six_fields_with_nulls_written_out(spark, folder):
-    answers = responses(spark, ("Ö1", 0, 200, payload()), ("B", 0, 503, payload()), ("C", 0, 200, "{}"))
+    answers = responses(
+        spark, ("Ö1", 0, 200, payload()), ("B", 0, 503, payload()), ("C", 0, 200, "{}")
+    )
     rejects = reject_log(folder / "rejects")
     for _ in range(2):
         ingest(answers, folder / "landing", rejects, delivery_id=0)
@@ -52,7 +54,9 @@ def test_landed_line_has_six_fields_with_nulls_written_out(spark, folder):
 
 
 def test_poll_without_accepted_records_lands_nothing(spark, folder):
-    ingest(responses(spark, ("A", 0, 404, None)), folder / "landing", reject_log(folder / "rejects"), 0)
+    ingest(
+        responses(spark, ("A", 0, 404, None)), folder / "landing", reject_log(folder / "rejects"), 0
+    )
     assert (folder / "landing").names() == []
 
 
@@ -116,7 +120,9 @@ def test_failing_station_does_not_stop_the_others(spark, tmp_path):
 
 def test_each_poller_is_due_at_its_own_interval(spark):
     intervals = {1: "5", 2: "30", 3: "22.5", 4: None, 5: "0", 6: "soon"}
-    plan = request_plan(frame(spark, [(n, "A", text, "me") for n, text in intervals.items()], schemas.POLLERS))
+    plan = request_plan(
+        frame(spark, [(n, "A", text, "me") for n, text in intervals.items()], schemas.POLLERS)
+    )
     due = [ordered(due_requests(plan, tick, tick_seconds=15), "poller_id") for tick in range(5)]
     assert due == [[1, 2, 3, 4, 5], [1, 5], [1, 2, 3, 5], [1, 3, 5], [1, 2, 4, 5]]
 
@@ -124,11 +130,17 @@ def test_each_poller_is_due_at_its_own_interval(spark):
 def test_polling_resumes_its_schedule_and_lands_every_poll(spark, folder, caplog):
     settings = [(1, "A,ghost", "15", "me"), (2, "A", "30", "me"), (3, "A", "15", " ")]
     pollers = frame(spark, settings, schemas.POLLERS)
-    recorded = service.recorded_service(responses(spark, ("A", 0, 200, payload(1)), ("A", 1, 200, payload(2))))
+    recorded = service.recorded_service(
+        responses(spark, ("A", 0, 200, payload(1)), ("A", 1, 200, payload(2)))
+    )
     for _ in range(2):
         polling_job(pollers, recorded, folder / "landing", folder).catch_up()
 
     landed = landing.read_deliveries(folder / "landing")
-    assert ordered(landed, "delivery_id", "poller_id", "temperature") == [(0, 1, 2), (0, 2, 2), (1, 1, 2)]
+    assert ordered(landed, "delivery_id", "poller_id", "temperature") == [
+        (0, 1, 2),
+        (0, 2, 2),
+        (1, 1, 2),
+    ]
     assert values(reject_log(folder / "rejects").read(), "station_id") == ["ghost"] * 2
     assert "keep pollers from starting" in caplog.text

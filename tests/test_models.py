@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.catalog import plain_sql
 from skyledger.plans.geo.offsets import station_offsets
-from skyledger.plans.models import climate, forecasts, imputation, station_fits
+from skyledger.plans.models import climate, forecasts, imputation, queries, station_fits
 from skyledger.plans.models.training import TRAINING_CUTOFF
 from skyledger.plans.readings import hourly_temperatures
 from skyledger.sources.tables import load_readings, load_stations
@@ -25,11 +25,12 @@ PREDICTORS = {
 }
 
 
-@pytest.mark.parametrize("name", PREDICTORS)
-def test_model_clearly_beats_the_naive_rule(spark, larger_sample_dir, name):
-    scored = PREDICTORS[name][0](load_readings(spark, larger_sample_dir))
-    assert scored.scored_rows >= 200
-    assert scored.model_error < 0.8 * scored.naive_error
+def test_models_clearly_beat_the_naive_rules(spark, larger_sample_dir):
+    scorecard = queries.model_scorecard(spark, larger_sample_dir).collect()
+    assert len(scorecard) == len(PREDICTORS)
+    for scored in scorecard:
+        assert scored.scored_rows >= 200
+        assert scored.model_error < 0.8 * scored.naive_error
 
 
 @pytest.mark.parametrize("name", PREDICTORS)
@@ -63,14 +64,18 @@ def test_fallback_without_training_data(spark, name, expected):
 def test_unvarying_history_and_a_station_unseen_in_training(spark, name, expected):
     model, prediction, *_ = PREDICTORS[name]
     history = [reading(at(hour), 35) for hour in range(72)]
-    newcomer = [reading(TRAINING_CUTOFF + timedelta(hours=hour), 5, station_id="new") for hour in (23, 24)]
+    newcomer = [
+        reading(TRAINING_CUTOFF + timedelta(hours=hour), 5, station_id="new") for hour in (23, 24)
+    ]
     predicted = model(frame(spark, history + newcomer)).predictions
     assert values(predicted, prediction) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "larger_sample_dir"])
 def test_climate_groups_are_tight(spark, request, tables):
-    groups = climate.climate_groups(load_readings(spark, request.getfixturevalue(tables))).toPandas()
+    groups = climate.climate_groups(
+        load_readings(spark, request.getfixturevalue(tables))
+    ).toPandas()
     features = groups[list(climate.FEATURES)]
     points = (features - features.mean()) / features.std(ddof=0)
     centres = points.groupby(groups["climate_group"]).mean()
@@ -83,7 +88,9 @@ def test_climate_groups_are_tight(spark, request, tables):
 
 def test_identical_climates_form_one_group(spark):
     counts = {"A": 24, "B": 30, "too few": 23}
-    readings = [reading(at(n), 0.1, station_id=name) for name in counts for n in range(counts[name])]
+    readings = [
+        reading(at(n), 0.1, station_id=name) for name in counts for n in range(counts[name])
+    ]
     groups = climate.climate_groups(frame(spark, readings))
     assert ordered(groups, "station_id", "climate_group") == [("A", 0), ("B", 0)]
 
@@ -98,7 +105,14 @@ def test_daily_cycle_matches_a_direct_least_squares_fit(spark, request, tables):
         if len(hours) >= 48 and angle.nunique() >= 12:
             terms = np.column_stack([np.ones(len(hours)), np.cos(angle), np.sin(angle)])
             (base, cos, sin), (squares,), *_ = np.linalg.lstsq(terms, hours["temperature"])
-            fit = [len(hours), base, cos, sin, math.hypot(cos, sin), math.sqrt(squares / len(hours))]
+            fit = [
+                len(hours),
+                base,
+                cos,
+                sin,
+                math.hypot(cos, sin),
+                math.sqrt(squares / len(hours)),
+            ]
             expected[station] = pytest.approx(fit, abs=1e-9)
     assert found and found == expected
 

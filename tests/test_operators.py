@@ -68,7 +68,9 @@ def components_of(nodes, edges) -> set[frozenset]:
 def test_neighbours_do_not_depend_on_the_slots(spark, dice, span):
     series = positions(dice)
     rows = [(key, at(minutes=m), m) for key, minutes in series.items() for m in minutes]
-    found = with_neighbours(frame(spark, rows, "key string, time timestamp, m int"), ["key"], ["time"], ["m"], span)
+    found = with_neighbours(
+        frame(spark, rows, "key string, time timestamp, m int"), ["key"], ["time"], ["m"], span
+    )
     assert values(found.orderBy("key", "m"), "key", "previous.m", "m", "next.m") == [
         (key, *three)
         for key, minutes in series.items()
@@ -99,14 +101,22 @@ def test_runs_do_not_depend_on_the_slots(spark, dice, span, max_minutes):
 
 @pytest.mark.parametrize("width, include_current", [(1, True), (7, True), (7, False), (168, False)])
 def test_trailing_aggregates(spark, dice, width, include_current):
-    cells = {(key, p): dice.choice([None, *range(-5, 5)]) for key, ps in positions(dice).items() for p in ps}
+    cells = {
+        (key, p): dice.choice([None, *range(-5, 5)])
+        for key, ps in positions(dice).items()
+        for p in ps
+    }
 
     def expected(key, p):
         last = p if include_current else p - 1
         window = [v for q in range(width) if (v := cells.get((key, last - q))) is not None]
         return (key, p, *((sum(window), min(window), max(window)) if window else [None] * 3))
 
-    rows = frame(spark, [(*cell, v, v, v) for cell, v in cells.items()], "key string, p long, s int, lo int, hi int")
+    rows = frame(
+        spark,
+        [(*cell, v, v, v) for cell, v in cells.items()],
+        "key string, p long, s int, lo int, hi int",
+    )
     found = trailing_aggregates(rows, ["key"], "p", width, ["s"], ["lo"], ["hi"], include_current)
     assert ordered(found) == [expected(*cell) for cell in cells]
 
@@ -115,9 +125,12 @@ def test_trailing_aggregates(spark, dice, width, include_current):
 def test_sliding_sums_cover_every_window_with_a_value(spark, dice, width):
     rows = [(key, p, dice.randrange(9)) for key, ps in positions(dice).items() for p in ps]
     copies = sorted((key, p + ahead, value) for key, p, value in rows for ahead in range(width))
-    found = sliding_sums(frame(spark, rows, "key string, p long, v int"), ["key"], "p", width, ["v"])
+    found = sliding_sums(
+        frame(spark, rows, "key string, p long, v int"), ["key"], "p", width, ["v"]
+    )
     assert ordered(found) == [
-        (*window, sum(row[2] for row in held)) for window, held in groupby(copies, lambda row: row[:2])
+        (*window, sum(row[2] for row in held))
+        for window, held in groupby(copies, lambda row: row[:2])
     ]
 
 
@@ -128,8 +141,13 @@ def test_sort_position_is_shared_by_ties(spark, dice):
 
 
 def test_values_at_ranks(spark, dice):
-    groups = {key: sorted(dice.randrange(-40, 40) / 4 for _ in range(size)) for key, size in KEY_SIZES.items()}
-    rows = frame(spark, [(key, v) for key, vs in groups.items() for v in vs], "key string, v double")
+    groups = {
+        key: sorted(dice.randrange(-40, 40) / 4 for _ in range(size))
+        for key, size in KEY_SIZES.items()
+    }
+    rows = frame(
+        spark, [(key, v) for key, vs in groups.items() for v in vs], "key string, v double"
+    )
     ranks = {"least": lambda size: F.lit(1), "middle": lambda size: F.ceil(size / 2), "most": F.abs}
     counts = rows.groupBy("key", "v").count()
     found = values_at_ranks(counts, ["key"], "v", F.floor("v"), ranks, {"size": F.col("count")})
@@ -172,7 +190,9 @@ def test_components_of_a_long_chain_a_star_and_scraps(spark, dice, edges_per_tas
     edges = list(zip(chain, chain[1:])) + [(1000, 1000 + leaf) for leaf in range(60)]
     edges += [(dice.randrange(2000, 2100), dice.randrange(2000, 2100)) for _ in range(60)]
     # Random tiles are the worst case: nearly everything is left to the borders.
-    tiled = frame(spark, [(*edge, dice.randrange(50)) for edge in edges], "source long, target long, tile int")
+    tiled = frame(
+        spark, [(*edge, dice.randrange(50)) for edge in edges], "source long, target long, tile int"
+    )
     labelled = values(connected_components(tiled, edges_per_task))
     nodes = {node for edge in edges for node in edge}
     assert len(labelled) == len(nodes)
@@ -191,7 +211,9 @@ def test_nearest_neighbours_at_every_density(spark, dice):
     ]
     expected = {}
     for point in points:
-        others = sorted((great_circle_km(point, other), other[0]) for other in points if other != point)
+        others = sorted(
+            (great_circle_km(point, other), other[0]) for other in points if other != point
+        )
         for rank, (km, other) in enumerate(others[:5], start=1):
             if km <= 100:
                 expected[point[0], rank, other] = km
@@ -202,7 +224,10 @@ def test_nearest_neighbours_at_every_density(spark, dice):
 
 @pytest.mark.parametrize("direct_comparisons", [4096, 3])
 def test_clusters_match_all_pairs(spark, dice, direct_comparisons):
-    points = [*scatter(dice, "wide", 70, 45, 10, 2.5), *scatter(dice, "dateline", 30, -17, 180, 1.2)]
+    points = [
+        *scatter(dice, "wide", 70, 45, 10, 2.5),
+        *scatter(dice, "dateline", 30, -17, 180, 1.2),
+    ]
     # A row of towns so spaced that only their outskirts decide whether they are linked.
     for town in range(8):
         points += scatter(dice, f"town{town}-", 15, 10 + town * 0.53, 20, 0.05)

@@ -58,8 +58,11 @@ def test_panes_give_what_sparks_sliding_window_gives(spark, awkward_dir):
 
 
 def test_tied_cards_go_to_the_first_named_station(spark):
-    readings = frame(spark, [reading(at(0), 20.25, nan, station_id=name) for name in (None, "b", "B")])
-    assert ordered(views.cards(derive.minute_averages(readings), derive.critical_events(readings))) == [
+    readings = frame(
+        spark, [reading(at(0), 20.25, nan, station_id=name) for name in (None, "b", "B")]
+    )
+    cards = views.cards(derive.minute_averages(readings), derive.critical_events(readings))
+    assert ordered(cards) == [
         (1, "Hottest station", "20.2°C", "B"),
         (2, "Coldest station", "20.2°C", "B"),
         (3, "Awaiting data", "—", ""),
@@ -93,7 +96,9 @@ def test_views_of_missing_outputs_are_empty_and_keep_their_columns(spark, folder
 
 
 def test_synthetic_load_is_repeatable_and_in_range(spark):
-    first, again, other = (values(synthetic_history(spark, 500, at(0), seed=seed)) for seed in (1, 1, 2))
+    first, again, other = (
+        values(synthetic_history(spark, 500, at(0), seed=seed)) for seed in (1, 1, 2)
+    )
     assert first == again != other
     assert first[-1][3] == at(seconds=99.8)
     for station, temperature, humidity, *_ in first:

@@ -35,7 +35,9 @@ def test_alert_limits_reach_the_scan(plan_of):
 
 def test_baselines_read_four_columns_and_do_not_copy_readings_per_window(plan_of):
     plan = plan_of("baseline_7d")
-    assert "struct<station_id:string,temperature:double,humidity:double,observed_at:timestamp>" in plan
+    assert (
+        "struct<station_id:string,temperature:double,humidity:double,observed_at:timestamp>" in plan
+    )
     assert "Expand" not in plan
 
 

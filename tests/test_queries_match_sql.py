@@ -17,5 +17,5 @@ def test_query_matches_its_sql(spark, request, tables, name):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL])
-def test_query_without_sql_gives_nothing_for_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).isEmpty()
+def test_query_without_sql_copes_with_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).count() == (3 if name == "model_scorecard" else 0)

@@ -30,7 +30,9 @@ def test_missing_table_reads_as_empty_with_its_columns(folder, kind):
 def test_failed_write_stays_hidden_and_can_be_retried(spark, folder, rows, kind, after_retry):
     table = kind(folder, SCHEMA)
     table.write_batch(rows(1), 0)
-    failing = spark.range(1).select(F.raise_error("lost").cast("int").alias("n"), F.now().alias("time"))
+    failing = spark.range(1).select(
+        F.raise_error("lost").cast("int").alias("n"), F.now().alias("time")
+    )
     with pytest.raises(PySparkException):
         table.write_batch(failing, 1)
     assert ordered(table.read(), "n") == [1]
@@ -45,7 +47,9 @@ def test_reader_takes_the_newest_complete_snapshot(folder, rows):
     table.write_batch(rows(1), 9)
     table.write_batch(rows(2), 10)
     table.stage(rows(3), 11)
-    assert ordered(SnapshotTable(folder, SCHEMA).read(with_batch_id=True), "n", "batch_id") == [(2, 10)]
+    assert ordered(
+        SnapshotTable(folder, SCHEMA).read(with_batch_id=True), "n", "batch_id"
+    ) == [(2, 10)]
 
 
 def test_only_a_writers_own_old_snapshots_are_removed(folder, rows):
@@ -74,7 +78,10 @@ def test_compaction_keeps_equal_rows_and_still_knows_its_batches(folder, rows):
     log.compact(by_day_of="time")
     assert not log.write_batch(rows(2), 1)
     log.write_batch(rows(3), 2)
-    assert (folder / "batch_1_rev_1").names("utc_day=*") == ["utc_day=2024-01-01", "utc_day=2024-01-02"]
+    assert (folder / "batch_1_rev_1").names("utc_day=*") == [
+        "utc_day=2024-01-01",
+        "utc_day=2024-01-02",
+    ]
     logged = ordered(log.read(with_batch_id=True), "n", "batch_id")
     assert logged == [(1, 0), (1, 0), (2, 1), (3, 2), (30, 0)]
 
@@ -83,7 +90,9 @@ def test_compaction_that_loses_rows_is_never_shown(folder, rows, monkeypatch):
     log = AppendLog(folder, SCHEMA)
     log.write_batch(rows(1, 2), 0)
     write = type(folder).write_parquet
-    monkeypatch.setattr(type(folder), "write_parquet", lambda to, all_rows, by: write(to, all_rows.limit(1), by))
+    monkeypatch.setattr(
+        type(folder), "write_parquet", lambda to, all_rows, by: write(to, all_rows.limit(1), by)
+    )
     with pytest.raises(RuntimeError, match="2 rows into 1"):
         log.compact(by_day_of="time")
     assert ordered(log.read(), "n") == [1, 2]
@@ -95,6 +104,7 @@ def test_daily_table_replaces_only_the_days_written(folder, rows):
     table.write_batch(rows(27, 50), 1)
     assert ordered(table.read(), "n") == [1, 27, 50]
     assert ordered(table.read_days(["2024-01-01", "2024-01-09"]), "n") == [1]
+    assert table.superseded_paths() == [f"{folder.path}/batch_0_rev_0/utc_day=2024-01-02"]
 
 
 def test_materialized_rows_live_in_the_shared_folder(spark, rows):

@@ -43,7 +43,9 @@ def inbox(folder) -> Inbox:
 
 
 def rows_of_state(folder: Folder, table_name: str) -> int:
-    return folder.spark.read.load(checkpoint_of(folder, table_name).path, format="statestore").count()
+    return folder.spark.read.load(
+        checkpoint_of(folder, table_name).path, format="statestore"
+    ).count()
 
 
 def one_output(name: str, stream, folder) -> Job:
@@ -78,7 +80,9 @@ def test_crash_just_after_a_write_loses_and_repeats_nothing(
         for place, part in enumerate(feed.parts):
             feed.deliver(part)
             if place == 1:
-                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+                with monkeypatch.context() as patch, pytest.raises(
+                    StreamingQueryException, match="power cut"
+                ):
                     patch.setattr(Folder, "mark", mark_then_crash)
                     make_job(feed.stream, folder).catch_up()
             job = make_job(feed.stream, folder)
@@ -97,9 +101,16 @@ def test_four_files_make_a_micro_batch_and_an_idle_restart_changes_nothing(folde
     def run() -> dict:
         outputs = Outputs(folder)
         outputs_job(stream_landed(landing), outputs, folder / "checkpoints").catch_up()
-        return {name: ordered(getattr(outputs, name).read(True), "batch_id") for name in OUTPUT_NAMES}
-
-    expected = {"critical": [0, 0, 0, 0, 1], "avg": [1] * 5, "humidity": [1], "baselines": [1] * 168}
+        return {
+            name: ordered(getattr(outputs, name).read(True), "batch_id") for name in OUTPUT_NAMES
+        }
+
+    expected = {
+        "critical": [0, 0, 0, 0, 1],
+        "avg": [1] * 5,
+        "humidity": [1],
+        "baselines": [1] * 168,
+    }
     assert run() == expected
     assert run() == expected
 
@@ -107,7 +118,9 @@ def test_four_files_make_a_micro_batch_and_an_idle_restart_changes_nothing(folde
 def test_first_failure_stops_the_whole_job(spark, folder, inbox):
     frame(spark, [reading(at(0))]).write.mode("append").parquet((folder / "inbox").path)
     broken = inbox.stream.withColumn("humidity", F.raise_error("broken output").cast("double"))
-    job = Job([into_new_table(inbox.stream, folder, "sound"), into_new_table(broken, folder, "broken")])
+    job = Job(
+        [into_new_table(inbox.stream, folder, "sound"), into_new_table(broken, folder, "broken")]
+    )
     with pytest.raises(StreamingQueryException, match="broken output"):
         job.run_forever()
     assert spark.streams.active == []

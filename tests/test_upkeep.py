@@ -11,7 +11,9 @@ from tests.rows import at, frame, ordered, reading, values
 
 def test_archive_merge_rewrites_only_touched_days_and_can_be_repeated(spark, folder):
     archive = ObservationArchive(folder)
-    archive.load(frame(spark, [reading(at(0), 1), reading(at(1), 2, landed_at=at(99)), reading(at(30), 3)]))
+    archive.load(
+        frame(spark, [reading(at(0), 1), reading(at(1), 2, landed_at=at(99)), reading(at(30), 3)])
+    )
     arriving = [reading(at(hour), None, landed_at=at(50)) for hour in (0, 1, 2)]
     for _ in range(2):
         archive.merge(frame(spark, arriving))
@@ -25,7 +27,9 @@ def test_archive_merge_rewrites_only_touched_days_and_can_be_repeated(spark, fol
 
 
 def test_trailing_baseline_counts_an_increment_once_and_lets_old_hours_go(spark, folder):
-    first = frame(spark, [reading(at(0), 50), reading(at(1), 10), reading(at(0), 5, station_id="B")])
+    first = frame(
+        spark, [reading(at(0), 50), reading(at(1), 10), reading(at(0), 5, station_id="B")]
+    )
     second = frame(spark, [reading(at(168), 30), reading(at(2), 20, landed_at=at(168))])
     for increment, increment_id in ((first, 0), (second, 1), (second, 1), (first, 0)):
         TrailingBaselines(folder).merge(increment, increment_id)
@@ -46,7 +50,9 @@ def test_attention_counts_add_up_across_increments(spark, folder):
 def test_compacted_alert_log_is_summarized_by_day(spark, folder):
     log = Outputs(folder).critical
     for batch_id, hours in enumerate([(1, 1), (2, 30)]):
-        log.write_batch(critical_events(frame(spark, [reading(at(hour), 35) for hour in hours])), batch_id)
+        log.write_batch(
+            critical_events(frame(spark, [reading(at(hour), 35) for hour in hours])), batch_id
+        )
     assert ordered(compact_alert_log(log)) == [
         (at(0).date(), 3, 1, 2, at(1), at(2)),
         (at(30).date(), 1, 1, 1, at(30), at(30)),
