@@ -22,6 +22,11 @@ STATE_STORE_DEFAULTS = {
     # Keeping that metric exact costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Uploading only changes makes each commit cheap, but a restart has to play them all back.
+LONG_RUN_DEFAULTS = {
+    **STATE_STORE_DEFAULTS,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -64,19 +69,23 @@ class Job:
 
     def catch_up(self) -> None:
         """Process all input that is there now, then stop."""
-        self._run(availableNow=True)
+        self._run(STATE_STORE_DEFAULTS, availableNow=True)
 
     def run_forever(self, every_seconds: float = 0) -> None:
         """Process input as it arrives, until interrupted or until a query fails."""
-        self._run(processingTime=f"{round(every_seconds * 1000)} milliseconds")
+        self._run(LONG_RUN_DEFAULTS, processingTime=f"{round(every_seconds * 1000)} milliseconds")
 
-    def _run(self, **trigger) -> None:
+    def _run(self, defaults: dict[str, str], **trigger) -> None:
         spark = self._queries[0].rows.sparkSession
+        # A checkpoint fixes the number of state partitions for good, and adaptive execution cannot
+        # merge them, so the fallback follows the size of the cluster.
+        cores = spark.sparkContext.defaultParallelism
+        defaults = {**defaults, "spark.sql.shuffle.partitions": str(cores)}
         running = []
         try:
             # A query takes its own copy of the session's settings when it starts.
             with (
-                temporary_settings(spark, _state_defaults(spark), override=False),
+                temporary_settings(spark, defaults, override=False),
                 temporary_settings(spark, self._settings),
             ):
                 for query in self._queries:
@@ -146,10 +155,3 @@ def landing_clock(batch: DataFrame) -> Column:
     """The greatest `landed_at` of a micro-batch, as a constant; null if the batch is empty."""
     latest = batch.agg(F.max(F.unix_micros("landed_at"))).first()[0]
     return F.timestamp_micros(F.lit(latest).cast("long"))
-
-
-def _state_defaults(spark: SparkSession) -> dict[str, str]:
-    # A checkpoint fixes the number of state partitions for good, and adaptive execution cannot
-    # merge them, so the fallback follows the size of the cluster.
-    cores = spark.sparkContext.defaultParallelism
-    return {**STATE_STORE_DEFAULTS, "spark.sql.shuffle.partitions": str(cores)}
