@@ -40,6 +40,11 @@ def slot_start(number: ColumnOrName, span: timedelta) -> Column:
     return F.timestamp_seconds(column(number) * int(span.total_seconds()))
 
 
+def truncate(instant: ColumnOrName, span: timedelta) -> Column:
+    """The start of the tumbling window that holds an instant."""
+    return slot_start(slot(instant, span), span)
+
+
 def shift(instant: ColumnOrName, span: timedelta) -> Column:
     """An instant moved by elapsed time, unaffected by clock changes."""
     return F.timestamp_micros(F.unix_micros(instant) + micros(span))

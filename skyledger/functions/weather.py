@@ -2,6 +2,9 @@
 
 Spark ranks NaN above every number, so a NaN temperature is a heat alert and a NaN humidity is too
 humid. Jobs that must not act on such values first keep only the plausible ones.
+
+Filters that NaN passes test for it by name. Parquet statistics leave NaN out, so a bare comparison
+would be pushed into the scan and skip row groups that hold one.
 """
 
 from functools import reduce
@@ -60,7 +63,7 @@ def plausible_humidity(humidity: ColumnOrName) -> Column:
 def is_alert(temperature: ColumnOrName, rules: Rules = STANDARD_RULES) -> Column:
     """Whether a temperature reaches the heat or the cold limit."""
     temperature = column(temperature)
-    return (temperature >= rules.heat_c) | (temperature <= rules.cold_c)
+    return _at_least(temperature, rules.heat_c) | (temperature <= rules.cold_c)
 
 
 def alert_kind(temperature: ColumnOrName, rules: Rules = STANDARD_RULES) -> Column:
@@ -95,7 +98,7 @@ def peak(temperature: ColumnOrName) -> Column:
 
 def is_out_of_band(humidity: ColumnOrName, rules: Rules = STANDARD_RULES) -> Column:
     """Whether a humidity lies outside the comfortable band."""
-    return ~column(humidity).between(rules.dry_percent, rules.humid_percent)
+    return ~column(humidity).between(rules.dry_percent, rules.humid_percent) | F.isnan(humidity)
 
 
 def humidity_kind(humidity: ColumnOrName, rules: Rules = STANDARD_RULES) -> Column:
@@ -106,8 +109,8 @@ def humidity_kind(humidity: ColumnOrName, rules: Rules = STANDARD_RULES) -> Colu
 
 def has_heat_index(temperature: ColumnOrName, humidity: ColumnOrName) -> Column:
     """Whether it is warm and humid enough for the heat index to be defined."""
-    warm = column(temperature) >= HEAT_INDEX_FROM_CELSIUS
-    return warm & (column(humidity) >= HEAT_INDEX_FROM_PERCENT)
+    warm = _at_least(column(temperature), HEAT_INDEX_FROM_CELSIUS)
+    return warm & _at_least(column(humidity), HEAT_INDEX_FROM_PERCENT)
 
 
 def heat_index(temperature: ColumnOrName, humidity: ColumnOrName) -> Column:
@@ -118,3 +121,7 @@ def heat_index(temperature: ColumnOrName, humidity: ColumnOrName) -> Column:
         for coefficient, heat_power, humidity_power in HEAT_INDEX_TERMS
     )
     return F.when(has_heat_index(temperature, humidity), reduce(add, terms))
+
+
+def _at_least(value: Column, limit: float) -> Column:
+    return (value >= limit) | F.isnan(value)

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.session import runs_in_tasks
@@ -43,7 +43,7 @@ def _contract(edges: DataFrame, edges_per_task: int, seed: int) -> DataFrame:
         return materialize(_label_in_chunks(edges.coalesce(1), edges_per_task), "graph-labels")
 
     # Every node moves to whichever of itself and its neighbours hashes lowest.
-    def by_hash(end: str):
+    def by_hash(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
 
     lower_end = F.least(by_hash("source"), by_hash("target"))

@@ -9,7 +9,7 @@ from skyledger.functions import weather
 from skyledger.functions.clock import HOUR
 from skyledger.operators.sequences import fold_runs, with_neighbours
 from skyledger.plans.directory import with_local_time
-from skyledger.plans.readings import temperature_series, usable_temperatures
+from skyledger.plans.readings import temperature_series, usable_alerts
 from skyledger.rules import STANDARD_RULES, Rules
 
 NORMAL = "Normal"
@@ -66,10 +66,8 @@ def spells(
     readings: DataFrame, stations: DataFrame, rules: Rules = STANDARD_RULES, min_days: int = 3
 ) -> DataFrame:
     """Heat waves and cold spells: at least `min_days` local days in a row with an alert."""
-    alerts = usable_temperatures(readings).where(weather.is_alert("temperature", rules))
     days = (
-        with_local_time(alerts, stations)
-        .withColumn("kind", weather.alert_kind("temperature", rules))
+        with_local_time(usable_alerts(readings, rules), stations)
         .groupBy("station_id", "kind", F.col("local_day").alias("day"))
         .agg(weather.peak("temperature").alias("temperature"))
     )

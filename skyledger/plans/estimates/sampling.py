@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import weather
 from skyledger.functions.clock import utc_day
-from skyledger.plans.readings import OBSERVATION, distinct_temperatures
+from skyledger.plans.readings import OBSERVATION, usable_alerts
 from skyledger.rules import STANDARD_RULES, Rules
 
 
@@ -18,19 +18,19 @@ def stratified_alerts(
     task discard all but its own best candidates before the shuffle.
     """
     stratum, alert = ["severity", "utc_day"], [*OBSERVATION, "temperature"]
+    severity = weather.severity("temperature", rules).alias("severity")
     alerts = (
-        distinct_temperatures(readings)
-        .where(weather.is_alert("temperature", rules))
-        .withColumns(
-            {"severity": weather.severity("temperature", rules), "utc_day": utc_day("observed_at")}
-        )
+        usable_alerts(readings, rules)
+        .select(*alert)
+        .distinct()
+        .select(severity, utc_day("observed_at").alias("utc_day"), *alert)
     )
     draw = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), *alert), *alert)
-    drawn = alerts.withColumn("place", F.row_number().over(draw)).where(
-        F.col("place") <= per_stratum
-    )
     sizes = alerts.groupBy(*stratum).agg(F.count("*").alias("stratum_alerts"))
     weight = F.col("stratum_alerts") / F.least("stratum_alerts", F.lit(per_stratum))
-    return drawn.join(sizes, stratum).select(
-        *stratum, *alert, "stratum_alerts", weight.alias("sample_weight")
+    return (
+        alerts.withColumn("place", F.row_number().over(draw))
+        .where(F.col("place") <= per_stratum)
+        .join(sizes, stratum)
+        .select(*alerts.columns, "stratum_alerts", weight.alias("sample_weight"))
     )

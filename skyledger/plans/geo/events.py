@@ -11,7 +11,7 @@ from skyledger.operators.components import connected_components
 from skyledger.operators.joins import salted_join
 from skyledger.operators.proximity import with_clusters
 from skyledger.plans.directory import placed_stations
-from skyledger.plans.readings import located_temperatures, usable_temperatures
+from skyledger.plans.readings import located, usable_alerts
 from skyledger.rules import STANDARD_RULES, Rules
 from skyledger.storage.workspace import materialize
 
@@ -29,7 +29,7 @@ def alert_clusters(
     A cluster is named after its smallest station id.
     """
     alerting = (
-        _with_kind(usable_temperatures(readings), rules)
+        usable_alerts(readings, rules)
         .select(utc_day("observed_at").alias("utc_day"), "kind", "station_id")
         .distinct()
         .join(placed_stations(stations), "station_id")
@@ -50,15 +50,14 @@ def event_tracks(readings: DataFrame, rules: Rules = STANDARD_RULES) -> DataFram
     kind that touch in space or time, diagonals and longitude 180 included.
     """
     block = ["slot", "row", "col"]
+    row, col = (F.floor(F.col(name) * CELLS_PER_DEGREE) for name in ("latitude", "longitude"))
     blocks = (
-        _with_kind(located_temperatures(readings), rules)
+        located(usable_alerts(readings, rules))
         .groupBy(
             "kind",
             slot("observed_at", TRACK_SLOT).alias("slot"),
-            F.floor(F.col("latitude") * CELLS_PER_DEGREE).cast("int").alias("row"),
-            F.pmod(F.floor(F.col("longitude") * CELLS_PER_DEGREE), F.lit(COLUMNS))
-            .cast("int")
-            .alias("col"),
+            row.cast("int").alias("row"),
+            F.pmod(col, F.lit(COLUMNS)).cast("int").alias("col"),
         )
         .agg(weather.peak("temperature").alias("temperature"))
         .withColumn("node", _block_number(*map(F.col, block)))
@@ -81,11 +80,6 @@ def event_tracks(readings: DataFrame, rules: Rules = STANDARD_RULES) -> DataFram
     )
 
 
-def _with_kind(readings: DataFrame, rules: Rules) -> DataFrame:
-    alerts = readings.where(weather.is_alert("temperature", rules))
-    return alerts.withColumn("kind", weather.alert_kind("temperature", rules))
-
-
 def _block_number(time_slot: Column, row: Column, col: Column) -> Column:
     """A block's kind, slot, row and column as the digits of one number."""
     place = (time_slot * COLUMNS + row) * COLUMNS + F.pmod(col, F.lit(COLUMNS))

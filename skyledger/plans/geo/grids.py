@@ -9,7 +9,7 @@ from skyledger.functions.clock import utc_day
 from skyledger.functions.geo import EARTH_RADIUS_KM, distance_km
 from skyledger.functions.weather import is_alert
 from skyledger.plans.directory import placed_stations
-from skyledger.plans.readings import located_temperatures, usable_temperatures
+from skyledger.plans.readings import located, usable_temperatures
 from skyledger.rules import STANDARD_RULES, Rules
 
 # Cell sizes by zoom level. Each is a multiple of the last, so cells nest.
@@ -22,7 +22,7 @@ def grid_levels(readings: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame
     finest = ZOOM_CELL_DEGREES[-1]
     cell = ["zoom_level", "cell_row", "cell_col", "utc_day"]
     station_cells = (
-        located_temperatures(readings)
+        located(usable_temperatures(readings))
         .groupBy(
             "station_id",
             utc_day("observed_at").alias("utc_day"),
@@ -112,7 +112,7 @@ def grid_fill(readings: DataFrame, steps: int = 5) -> DataFrame:
     """
     keys = ["utc_day", "cell_row", "cell_col"]
     cells = (
-        located_temperatures(readings)
+        located(usable_temperatures(readings))
         .where("latitude < 90")
         .groupBy(
             utc_day("observed_at").alias("utc_day"),

@@ -24,30 +24,20 @@ def neighbour_check(
     readings: DataFrame, stations: DataFrame, min_neighbours: int = 3, tolerance_c: float = 5.0
 ) -> DataFrame:
     """Each station-hour against the median of its neighbours, where enough of them reported."""
-    # A station is also listed as its own neighbour, of rank 0, so one join brings in all means.
-    rank = F.col("neighbour_rank")
-    wanted = (
-        nearest_stations(stations)
-        .withColumn(
-            "neighbour_rank", F.explode(F.when(rank == 1, F.lit([0, 1])).otherwise(F.array(rank)))
-        )
-        .withColumn(
-            "neighbour_id", F.when(rank == 0, F.col("station_id")).otherwise(F.col("neighbour_id"))
-        )
-    )
     means = hourly_temperatures(readings).withColumnRenamed("station_id", "neighbour_id")
-
-    own, *around = (
-        F.max(F.when(rank == place, F.col("temperature"))) for place in range(NEIGHBOURS + 1)
+    own, *others = (
+        F.max(F.when(F.col("neighbour_rank") == rank, F.col("temperature")))
+        for rank in range(NEIGHBOURS + 1)
     )
-    count = F.size("around")
-    lower, upper = (F.get("around", (place / 2).cast("int")) for place in (count - 1, count))
+    count = F.size("others")
+    lower, upper = (F.get("others", (place / 2).cast("int")) for place in (count - 1, count))
+    median = (lower + upper) / 2
     return (
-        means.join(materialize(wanted, "neighbours"), "neighbour_id")
+        means.join(_with_themselves(nearest_stations(stations)), "neighbour_id")
         .groupBy("station_id", "hour")
         .agg(
             own.alias("avg_temperature"),
-            F.sort_array(F.array_compact(F.array(*around))).alias("around"),
+            F.sort_array(F.array_compact(F.array(*others))).alias("others"),
         )
         .where(F.isnotnull("avg_temperature") & (count >= min_neighbours))
         .select(
@@ -55,9 +45,14 @@ def neighbour_check(
             slot_start("hour", HOUR).alias("hour_start"),
             "avg_temperature",
             count.alias("neighbours"),
-            ((lower + upper) / 2).alias("neighbour_median"),
-        )
-        .withColumn(
-            "suspect", F.abs(F.col("avg_temperature") - F.col("neighbour_median")) > tolerance_c
+            median.alias("neighbour_median"),
+            (F.abs(F.col("avg_temperature") - median) > tolerance_c).alias("suspect"),
         )
     )
+
+
+def _with_themselves(nearest: DataFrame) -> DataFrame:
+    """List each station as its own neighbour of rank 0, so that one join brings in all means."""
+    stored = materialize(nearest.drop("distance_km"), "neighbours")
+    as_itself = {"neighbour_rank": F.lit(0), "neighbour_id": F.col("station_id")}
+    return stored.unionByName(stored.where("neighbour_rank = 1").withColumns(as_itself))

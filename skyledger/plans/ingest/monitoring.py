@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import computed_once
-from skyledger.functions.clock import parse_instant
+from skyledger.functions.clock import MINUTE, parse_instant
 from skyledger.functions.text import whole_json
 from skyledger.functions.weather import is_alert
 from skyledger.operators.sequences import fold_runs, with_neighbours
@@ -17,6 +17,9 @@ from skyledger.plans.ingest.responses import validate_responses, was_answered
 from skyledger.rules import STANDARD_RULES, Rules
 from skyledger.session import runs_in_tasks
 
+# Responses are kept for days rather than weeks, so a busy series is cut into shorter slots.
+POLL_SLOT = 15 * MINUTE
+
 JSON_TYPES = {
     dict: "object",
     list: "array",
@@ -41,9 +44,11 @@ def failure_streaks(responses: DataFrame, min_failures: int = 3) -> DataFrame:
         }
     )
     measures = {"unanswered": F.sum, "first_request": F.min, "last_request": F.max}
-    runs = fold_runs(requests, keys, ["polled_at", "response_id"], ["failed"], measures)
+    runs = fold_runs(
+        requests, keys, ["polled_at", "response_id"], ["failed"], measures, span=POLL_SLOT
+    )
     return (
-        with_neighbours(runs, keys, ["started_at", "first_request"], ["started_at"])
+        with_neighbours(runs, keys, ["started_at", "first_request"], ["started_at"], POLL_SLOT)
         .where(F.col("failed") & (F.col("length") >= min_failures))
         .select(
             *keys,
@@ -66,13 +71,8 @@ def misleading_payloads(responses: DataFrame, rules: Rules = STANDARD_RULES) ->
     """
     labels = "struct<properties: struct<station: string, temperature: struct<unitCode: string>>>"
     unit, address = F.col("labels.temperature.unitCode"), F.col("labels.station")
-    checks = {
-        "other_unit": (unit, unit.endswith("degC")),
-        "other_station": (
-            address,
-            F.upper(F.substring_index(address, "/", -1)) == F.upper("station_id"),
-        ),
-    }
+    same_station = F.upper(F.substring_index(address, "/", -1)) == F.upper("station_id")
+    checks = {"other_unit": (unit, unit.endswith("degC")), "other_station": (address, same_station)}
     findings = [
         F.struct(F.lit(name).alias("finding"), stated.alias("stated"), fits.alias("fits"))
         for name, (stated, fits) in checks.items()
@@ -133,18 +133,17 @@ def _tally_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             occurrences.update(fields)
             responses.update(distinct.keys())
             first_seen.update(distinct)
-        if first_seen:
-            yield pd.DataFrame(
-                # A key may hold half a surrogate pair, which UTF-8 cannot.
-                (
-                    path.encode(errors="replace").decode(),
-                    kind,
-                    count,
-                    responses[path, kind],
-                    first_seen[path, kind],
-                )
-                for (path, kind), count in occurrences.items()
-            )
+        tallies = [
+            (_encodable(path), kind, count, responses[path, kind], first_seen[path, kind])
+            for (path, kind), count in occurrences.items()
+        ]
+        if tallies:
+            yield pd.DataFrame(tallies)
+
+
+def _encodable(path: str) -> str:
+    """A JSON key may hold half a surrogate pair, which UTF-8 cannot."""
+    return path.encode(errors="replace").decode()
 
 
 def _fields(payload: str) -> list[tuple[str, str]]:
@@ -153,6 +152,7 @@ def _fields(payload: str) -> list[tuple[str, str]]:
         values = [("$", json.loads(payload, parse_int=float, parse_constant=_refuse_constant))]
     except (ValueError, RecursionError):
         return []
+    # The list grows while it is walked, so containers are opened breadth first.
     for path, value in values:
         if isinstance(value, dict):
             values += [(f"{path}.{key}", member) for key, member in value.items()]

@@ -75,8 +75,6 @@ def reject_log(folder: Folder) -> AppendLog:
 def ingest(responses: DataFrame, landing: Folder, rejects: AppendLog, delivery_id: int) -> None:
     """Land the accepted responses as NDJSON and log the others. A rerun adds nothing."""
     with cached(validate_responses(responses).drop("payload")) as validated:
-        accepted = validated.where("reason IS NULL")
-        land_records(
-            accepted.withColumn("batch_name", batch_name("polled_at")), landing, delivery_id
-        )
+        named = validated.withColumn("batch_name", batch_name("polled_at"))
+        land_records(named.where("reason IS NULL"), landing, delivery_id)
         rejects.write_batch(validated.where("reason IS NOT NULL"), delivery_id)

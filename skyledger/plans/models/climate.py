@@ -30,11 +30,10 @@ def climate_groups(
         .where(F.col("count") >= min_readings)
     )
     climates = materialize(climates.drop("count"), "climates")
-    scales = climates.agg(
-        *(F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)
-    ).first()
-    if scales[0] == [None, None]:
+    if climates.isEmpty():
         return climates.withColumn("climate_group", F.lit(0))
+    moments = [F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES]
+    scales = climates.agg(*moments).first()
 
     def scaled(name: str) -> Column:
         mean, spread = scales[name]

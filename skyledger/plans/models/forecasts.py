@@ -18,7 +18,12 @@ from skyledger.storage.workspace import materialize
 # Weather rarely moves an hourly mean further than this; sensor spikes do.
 ORDINARY_CHANGE_C = 4.0
 
+# The station's usual change at this hour of the day, on its own and as part of a smooth daily
+# cycle; how far the last change strayed from that cycle; and how far the last hour stuck out.
 HOUR_FEATURES = ["same_hour_change", "cycle_change", "last_surprise", "last_spike"]
+
+# Whether the day before alerted, the share of earlier days that did, and how near that day's
+# extremes and its typical range came to a limit.
 DAY_FEATURES = ["was_alerted", "alert_share", "extreme_margin", "typical_margin"]
 
 
@@ -94,7 +99,7 @@ def _hour_examples(readings: DataFrame) -> DataFrame:
             "cycle_change", sum(2 * wave * _past_mean(change * wave, in_order) for wave in waves)
         )
     )
-    return hours.select(
+    examples = hours.select(
         "station_id",
         slot_start(hour, HOUR).alias("hour_start"),
         temperature.alias("actual_temperature"),
@@ -104,7 +109,8 @@ def _hour_examples(readings: DataFrame) -> DataFrame:
         F.lag(change - F.col("cycle_change")).over(in_order).alias("last_surprise"),
         _past_mean(change, same_hour).alias("same_hour_change"),
         (F.col("above_median") - ordinary(F.col("above_median"))).alias("last_spike"),
-    ).where("label IS NOT NULL").fillna(0.0, HOUR_FEATURES)
+    )
+    return examples.where("label IS NOT NULL").fillna(0.0, HOUR_FEATURES)
 
 
 def _day_examples(readings: DataFrame, rules: Rules) -> DataFrame:

@@ -5,7 +5,7 @@ Spark merges the covariances across tasks, so no station's readings are ever gat
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup_join
@@ -33,13 +33,12 @@ def daily_cycle(readings: DataFrame, min_hours: int = 48, min_hours_of_day: int
     )
     station = Window.partitionBy("station_id")
 
-    def average(value):
+    def average(value: Column) -> Column:
         return F.sum(hours * value).over(station) / F.sum(hours).over(station)
 
     cos, sin = F.cos("angle"), F.sin("angle")
-    centred = {
-        name: value - average(value) for name, value in (("c", cos), ("s", sin), ("t", mean))
-    }
+    # With cosine (c), sine (s) and temperature (t) centred, two normal equations are left.
+    centred = {"c": cos - average(cos), "s": sin - average(sin), "t": mean - average(mean)}
     covariances = {a + b: average(F.col(a) * F.col(b)) for a, b in ("cc", "cs", "ss", "ct", "st")}
     solved = (
         profile.withColumns({**centred, "hours_of_day": F.count("*").over(station)})
@@ -83,6 +82,7 @@ def humidity_anomalies(
     used = usable_humidities(usable_temperatures(readings))
     used = used.select(*OBSERVATION, temperature, humidity)
 
+    fits = (F.count("*") >= min_readings) & (F.min(temperature) < F.max(temperature))
     covariance = F.covar_pop(temperature, humidity)
     slope = F.try_divide(covariance, F.var_pop(temperature))
     unexplained = F.var_pop(humidity) - slope * covariance
@@ -90,8 +90,7 @@ def humidity_anomalies(
         used.distinct()
         .groupBy("station_id")
         .agg(
-            ((F.count("*") >= min_readings) & (F.min(temperature) < F.max(temperature)))
-            .alias("fits"),
+            fits.alias("fits"),
             slope.alias("slope"),
             (F.avg(humidity) - slope * F.avg(temperature)).alias("intercept"),
             # Below one point of humidity, a deviation says more about rounding than about weather.

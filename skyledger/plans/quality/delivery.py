@@ -1,5 +1,6 @@
 """Whether readings arrive at all, from whom, and how late."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -94,7 +95,7 @@ def landing_delays(readings: DataFrame, late_after: timedelta = LATE_AFTER) -> D
         }
     )
 
-    def nearest_rank(percent: int):
+    def nearest_rank(percent: int) -> Callable[[Column], Column]:
         return lambda size: F.ceil(size * percent / 100)
 
     def count_where(condition: Column) -> Column:

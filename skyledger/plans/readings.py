@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, slot
 from skyledger.functions.geo import is_on_globe
-from skyledger.functions.weather import is_plausible_humidity, is_plausible_temperature
+from skyledger.functions.weather import alert_kind, is_plausible_humidity, is_plausible_temperature
+from skyledger.rules import Rules
 
 # What identifies an observation. Repeated polls land one observation as many readings.
 OBSERVATION = ("station_id", "observed_at")
@@ -31,9 +32,17 @@ def usable_humidities(readings: DataFrame) -> DataFrame:
     return identified(readings).where(is_plausible_humidity("humidity"))
 
 
-def located_temperatures(readings: DataFrame) -> DataFrame:
-    """Usable temperatures that carry a real position of their own."""
-    return usable_temperatures(readings).where(is_on_globe("latitude", "longitude"))
+def usable_alerts(readings: DataFrame, rules: Rules) -> DataFrame:
+    """Usable temperatures that raise an alert, with its `kind`. The limits reach the scan."""
+    temperature = F.col("temperature")
+    alerting = (temperature >= rules.heat_c) | (temperature <= rules.cold_c)
+    alerts = usable_temperatures(readings).where(alerting)
+    return alerts.withColumn("kind", alert_kind(temperature, rules))
+
+
+def located(readings: DataFrame) -> DataFrame:
+    """Readings that carry a real position of their own."""
+    return readings.where(is_on_globe("latitude", "longitude"))
 
 
 def distinct_temperatures(readings: DataFrame) -> DataFrame:

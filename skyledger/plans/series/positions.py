@@ -10,7 +10,7 @@ from skyledger.operators.joins import lookup_join
 from skyledger.operators.ranking import with_rows_before
 from skyledger.operators.sequences import fold_runs, with_neighbours
 from skyledger.plans.directory import placed_stations
-from skyledger.plans.readings import OBSERVATION, identified
+from skyledger.plans.readings import OBSERVATION, identified, located
 from skyledger.storage.workspace import materialize
 
 
@@ -21,9 +21,9 @@ def location_history(readings: DataFrame) -> DataFrame:
     disagree, the smallest latitude, then longitude, counts.
     """
     keys = ["station_id"]
-    located = identified(readings).where(is_on_globe("latitude", "longitude"))
     position = F.min(F.struct("latitude", "longitude")).alias("position")
-    series = sort_aggregate(located, OBSERVATION, position).select(*OBSERVATION, "position.*")
+    series = sort_aggregate(located(identified(readings)), OBSERVATION, position)
+    series = series.select(*OBSERVATION, "position.*")
     stays = materialize(
         fold_runs(series, keys, ["observed_at"], ["latitude", "longitude"]), "stays"
     )
@@ -58,9 +58,9 @@ def position_audit(
 
     misplaced = F.isnull("km") | (F.col("km") > tolerance_km)
     swapped = misplaced & (km_from_home("longitude", "latitude") <= tolerance_km)
-    located = readings.dropna(subset=["latitude", "longitude"])
+    geocoded = readings.dropna(subset=["latitude", "longitude"])
     return (
-        lookup_join(located, registered, ["station_id"], "inner")
+        lookup_join(geocoded, registered, ["station_id"], "inner")
         .withColumn("km", km_from_home("latitude", "longitude"))
         .groupBy("station_id")
         .agg(

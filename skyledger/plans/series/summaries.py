@@ -1,5 +1,6 @@
 """Summaries of a station by day and by hour of the day."""
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -52,7 +53,7 @@ def hour_of_day_climatology(readings: DataFrame, stations: DataFrame) -> DataFra
         .count()
     )
 
-    def rank(share: float, rounded, count: Column) -> Column:
+    def rank(share: float, rounded: Callable[[Column], Column], count: Column) -> Column:
         return rounded(share * (count - 1)) + 1
 
     def interpolated(name: str, share: float) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.upkeep.archive import ObservationArchive
 from skyledger.plans.upkeep.trailing import TrailingBaselines
-from skyledger.sources.landing import parse_lines
+from skyledger.sources.lines import parse_lines
 from skyledger.sources.replay import weekly_increments
 from skyledger.sources.tables import load_landed_lines, load_readings
 from skyledger.storage.workspace import new_workspace

@@ -7,16 +7,14 @@ large files, and keeps a Parquet manifest that tells which poll each line came f
 import math
 import uuid
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, VariantType
 
 from skyledger import schemas
-from skyledger.functions import column, computed_once, with_value
-from skyledger.functions.clock import parse_instant, utc_day
-from skyledger.functions.text import json_number, json_string, whole_json
-from skyledger.schemas import DOUBLE, INT, LANDED_RECORD, LONG, STRING
+from skyledger.functions.clock import utc_day
+from skyledger.schemas import INT, LANDED_RECORD, LONG, STRING
 from skyledger.session import cached
+from skyledger.sources.lines import parse_lines
 from skyledger.storage.folder import Folder
 
 FILES_PER_BATCH = 4
@@ -29,37 +27,9 @@ MANIFEST = schemas.columns(file_no=INT, line_no=INT, batch_name=STRING, poller_i
 MANIFEST_FOLDER = "_manifest"
 STAGING_FOLDER = "_staging"
 
-NUMBERS = [field.name for field in LANDED_RECORD if field.dataType == DOUBLE]
-LOOKS_LIKE_JSON = r'\A([-\d\[{"]|true|false|NaN|Infinity)'
 LINE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
-def parse_lines(lines: DataFrame, text: str = "value", text_ids_only: bool = False) -> DataFrame:
-    """Turn NDJSON lines into observations under the declared six-field schema.
-
-    `timestamp` becomes the instant `observed_at`; the input's other columns are kept. A line is
-    dropped unless it is one whole JSON object with an ISO-8601 time. A measure or coordinate that
-    is not a JSON number is null, and the rest of its line still counts. A station id that is not
-    a string is taken as its JSON text, or with `text_ids_only` as null.
-    """
-    others = [name for name in lines.columns if name != text]
-    # Nearly all lines are well typed and parse in one go. The rest are read again value by value,
-    # as are lines with NaN or an infinity, which the first parse also takes from quoted text.
-    quick = F.col("record")
-    trusted = quick.isNotNull() & (F.greatest(*(F.abs(quick[name]) for name in NUMBERS)) < math.inf)
-    if text_ids_only:
-        trusted &= ~quick["station_id"].rlike(LOOKS_LIKE_JSON)
-    record = F.when(trusted, quick).otherwise(_checked_record(text, text_ids_only))
-    return (
-        lines.withColumn("record", computed_once(_record(text, LANDED_RECORD)))
-        .withColumn("record", computed_once(record))
-        .select("record.*", *others)
-        .withColumn("timestamp", computed_once(parse_instant("timestamp")))
-        .withColumnRenamed("timestamp", "observed_at")
-        .where("observed_at IS NOT NULL")
-    )
-
-
 def read_landed(landing: Folder) -> DataFrame:
     """The observations in all files under a landing folder."""
     return parse_lines(landing.spark.read.options(**LINE_OPTIONS).text(landing.path))
@@ -96,11 +66,10 @@ def land_records(
     # Files are smaller than they could be if that puts idle cores to work.
     cores = landing.spark.sparkContext.defaultParallelism
     files = max(math.ceil(count / lines_per_file), min(cores, count // LEAST_LINES_PER_FILE))
-    # Hashing the response, not the poll, keeps files even when one poll is huge.
+    # Hashing the response, not the poll, spreads a huge poll over all files.
+    filed = records.withColumn("file_no", F.pmod(F.hash("response_id"), F.lit(files)))
     in_file = Window.partitionBy("file_no").orderBy("batch_name", "response_id")
-    numbered = records.withColumn(
-        "file_no", F.pmod(F.hash("response_id"), F.lit(files))
-    ).withColumn("line_no", F.row_number().over(in_file))
+    numbered = filed.withColumn("line_no", F.row_number().over(in_file))
 
     staged = landing / STAGING_FOLDER / uuid.uuid4().hex
     with cached(numbered):
@@ -138,24 +107,3 @@ def read_deliveries(landing: Folder) -> DataFrame:
         "batch_name",
         F.inline(F.array(F.from_json("line", LANDED_RECORD))),
     )
-
-
-def _checked_record(text: str, text_ids_only: bool) -> Column:
-    """A line's record with its mistyped values as nulls. Variants keep each value's JSON type."""
-    checks = dict.fromkeys(NUMBERS, json_number)
-    if text_ids_only:
-        checks["station_id"] = json_string
-    loose = schemas.columns(
-        **{name: VariantType() if name in checks else STRING for name in LANDED_RECORD.names}
-    )
-
-    def checked(record: Column) -> Column:
-        return F.struct(
-            *(checks.get(name, column)(record[name]).alias(name) for name in loose.names)
-        )
-
-    return with_value(_record(text, loose), checked)
-
-
-def _record(text: str, schema: StructType) -> Column:
-    return whole_json(text, schema.simpleString(), allow_nan=True)

@@ -9,16 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import (
-    DAY,
-    HOUR,
-    MINUTE,
-    at_most_apart,
-    interval,
-    shift,
-    slot,
-    slot_start,
-)
+from skyledger.functions.clock import DAY, HOUR, MINUTE, at_most_apart, interval, shift, truncate
 from skyledger.plans.readings import OBSERVATION, identified, timed
 from skyledger.rules import STANDARD_RULES, Rules
 from skyledger.storage.folder import Folder
@@ -52,9 +43,7 @@ def distinct_readings(readings: DataFrame, folder: Folder, max_delay: timedelta
         [
             into_new_table(distinct, folder, "distinct", "update"),
             into_new_table(used.where(~in_range), folder, "set_aside"),
-        ],
-        # No output waits for the watermark, so old state can go with the next readings.
-        settings={"spark.sql.streaming.noDataMicroBatches.enabled": "false"},
+        ]
     )
 
 
@@ -71,7 +60,7 @@ def closed_minutes(
     """
     span = rules.average_window
     used = timed(readings)
-    in_time = F.col("landed_at") < shift(slot_start(slot("observed_at", span) + 1, span), lateness)
+    in_time = F.col("landed_at") < shift(truncate("observed_at", span), span + lateness)
     # Two branches feed the windows, and the greater watermark counts. That of the readings never
     # moves. That of the ticks, which are landing times that count for nothing, is the clock.
     counted = used.where(in_time).withWatermark("observed_at", NEVER)

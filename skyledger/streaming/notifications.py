@@ -11,7 +11,7 @@ from skyledger.functions import weather
 from skyledger.functions.clock import HOUR, micros
 from skyledger.operators.joins import salted_join
 from skyledger.operators.throttle import throttled_moments
-from skyledger.plans.readings import usable_temperatures
+from skyledger.plans.readings import usable_alerts
 from skyledger.rules import STANDARD_RULES, Rules
 from skyledger.schemas import DOUBLE, LONG, STRING, TIMESTAMP
 from skyledger.storage.folder import Folder
@@ -39,16 +39,7 @@ def alert_notifications(
     Readings must come in the order of `landed_at`. Alerts that land together act as one, and
     suppressed alerts don't extend the wait.
     """
-    alerts = (
-        usable_temperatures(readings)
-        .where(weather.is_alert("temperature", rules))
-        .select(
-            "station_id",
-            weather.alert_kind("temperature", rules).alias("kind"),
-            "landed_at",
-            "temperature",
-        )
-    )
+    alerts = usable_alerts(readings, rules).select(*KEYS, "landed_at", "temperature")
     log = AppendLog(folder / "notifications", NOTIFICATIONS)
     waits = SnapshotTable(folder / "waits", WAITS)
     checkpoint = checkpoint_of(folder, "notifications")

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions import weather
-from skyledger.functions.clock import HOUR, MINUTE, interval, slot, slot_start
+from skyledger.functions.clock import HOUR, MINUTE, interval, truncate
 from skyledger.plans.directory import with_area
-from skyledger.plans.outputs.derive import minute_averages
 from skyledger.plans.readings import timed, usable_humidities, usable_temperatures
 from skyledger.rules import STANDARD_RULES, Rules
 from skyledger.schemas import DOUBLE, STRING, TIMESTAMP
@@ -57,7 +56,7 @@ def area_alert_counts(
     temperature = F.col("temperature")
     counts = (
         with_area(timed(readings), stations)
-        .groupBy("area", slot_start(slot("observed_at", HOUR), HOUR).alias("hour_start"))
+        .groupBy("area", truncate("observed_at", HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("reading_count"),
             F.count_if(temperature >= rules.heat_c).alias("heat_alerts"),
@@ -99,8 +98,11 @@ def humidity_sessions(
 
 def counted_minutes(readings: DataFrame, folder: Folder, rules: Rules = STANDARD_RULES) -> Job:
     """Keep each station-minute's mean temperature, with the count behind it, in `minutes`."""
-    minutes = minute_averages(readings, rules)
-    minutes = minutes.select("station_id", "window_start", "reading_count", "avg_temperature")
+    minutes = (
+        timed(readings)
+        .groupBy("station_id", truncate("observed_at", rules.average_window).alias("window_start"))
+        .agg(F.count("*").alias("reading_count"), F.avg("temperature").alias("avg_temperature"))
+    )
     return Job([into_new_table(minutes, folder, "minutes", "complete")])
 
 

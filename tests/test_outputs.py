@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 
 from skyledger import Rules
 from skyledger.functions.clock import HOUR, MINUTE
+from skyledger.plans.alerts.context import heat_stress
 from skyledger.plans.dashboard import views
 from skyledger.plans.dashboard.refresh import Dashboard, alert_board
 from skyledger.plans.outputs import derive
 from skyledger.plans.outputs.store import Outputs, rebuild
 from skyledger.sources.synthetic import synthetic_history
 from skyledger.sources.tables import load_readings
+from tests.awkward import write_tables
 from tests.comparing import assert_same_table
 from tests.rows import at, frame, ordered, reading, values
 
@@ -104,3 +106,11 @@ def test_synthetic_load_is_repeatable_and_in_range(spark):
     for station, temperature, humidity, *_ in first:
         low, high = (10, 15) if station == "0" else (20, 40)
         assert low <= temperature < high and 35 <= humidity < 75
+
+
+def test_nan_is_found_in_a_file_whose_statistics_leave_it_out(spark, tmp_path):
+    data_dir = write_tables(tmp_path, readings=[reading(at(0), 20, 50), reading(at(1), nan, nan)])
+    readings = load_readings(spark, data_dir)
+    assert derive.critical_events(readings).count() == 1
+    assert derive.humidity_attention(readings).count() == 1
+    assert heat_stress(readings).count() == 1

@@ -28,9 +28,9 @@ def test_analysis_stays_in_the_jvm_and_joins_only_on_keys(plan_of, name):
         assert operator not in plan
 
 
-def test_alert_limits_reach_the_scan(plan_of):
+def test_alert_limits_reach_the_scan_where_nan_is_ruled_out(plan_of):
     pushed = "Or(GreaterThanOrEqual(temperature,32.0),LessThanOrEqual(temperature,-12.0))"
-    assert pushed in plan_of("critical_events")
+    assert pushed in plan_of("heat_and_cold_spells")
 
 
 def test_baselines_read_four_columns_and_do_not_copy_readings_per_window(plan_of):

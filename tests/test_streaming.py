@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.catalog import plain_sql
 from skyledger.functions.clock import HOUR, slot
+from skyledger.operators.joins import lookup_join
 from skyledger.plans.outputs.store import OUTPUT_NAMES, Outputs
 from skyledger.schemas import READINGS
 from skyledger.sources.landing import stream_landed
@@ -138,6 +139,15 @@ def test_job_leaves_the_sessions_settings_as_they_were(spark, folder, inbox):
     assert spark.conf.getAll == before
 
 
+def test_stream_joins_a_directory_that_is_too_large_to_broadcast(spark, folder, inbox):
+    directory = frame(spark, [("A", "Coast")], "station_id string, area string")
+    joined = lookup_join(inbox.stream, directory, ["station_id"], broadcast_limit=0)
+    job = Job([into_new_table(joined.groupBy("area").count(), folder, "areas", "complete")])
+    for hour in (0, 1):
+        inbox.send(job, reading(at(hour)), reading(at(hour)), reading(at(hour), station_id=None))
+    assert ordered(job.read("areas")) == [(None, 2), ("Coast", 4)]
+
+
 def test_distinct_readings_remember_just_as_long_as_a_repeat_can_come(folder, inbox):
     job = bounded.distinct_readings(inbox.stream, folder)
     inbox.send(job, reading(at(0)), reading(at(48), landed_at=at(24)))
