@@ -63,8 +63,8 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         observations = landing.stream_landed(landed, options.files_per_batch)
     else:
         observations = synthetic_stream(spark, options.synthetic)
-    checkpoints = Folder(spark, options.checkpoints)
-    _run(outputs_job(observations, _outputs(spark, options), checkpoints), options.once)
+    job = outputs_job(observations, _outputs(spark, options), Folder(spark, options.checkpoints))
+    _run(job, options.once, options.trigger_seconds)
 
 
 def rebuild(spark: SparkSession, options: Namespace) -> None:
@@ -133,6 +133,7 @@ def build_parser() -> argparse.ArgumentParser:
     source.add_argument("--landing", metavar="FOLDER")
     source.add_argument("--synthetic", type=int, metavar="ROWS_PER_SECOND")
     sub.add_argument("--files-per-batch", type=int, default=landing.FILES_PER_BATCH)
+    sub.add_argument("--trigger-seconds", type=float, default=REFRESH_SECONDS)
 
     source = command(rebuild, "outputs").add_mutually_exclusive_group(required=True)
     source.add_argument("--data", metavar="FOLDER")
@@ -156,14 +157,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
-    options.run(SparkSession.getActiveSession() or build_session(), options)
+    try:
+        options.run(SparkSession.getActiveSession() or build_session(), options)
+    except KeyboardInterrupt:
+        raise SystemExit("stopped") from None
 
 
 def _outputs(spark: SparkSession, options: Namespace) -> store.Outputs:
     return store.Outputs(Folder(spark, options.outputs))
 
 
-def _run(job: Job, once: bool, every_seconds: float = 0) -> None:
+def _run(job: Job, once: bool, every_seconds: float) -> None:
     if once:
         job.catch_up()
     else:

@@ -1,6 +1,6 @@
 """A grid of cubes over Earth-centred coordinates, shared by the spatial searches."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import add
 
@@ -14,9 +14,9 @@ CUBE = tuple(f"cube_{axis}" for axis in AXES)
 SLACK_KM = 1e-8
 
 
-def cube_of(side_km: Column | float) -> dict[str, Column]:
-    """The `CUBE` columns of the point (`x`, `y`, `z`)."""
-    return {cube: F.floor(F.col(axis) / side_km) for cube, axis in zip(CUBE, AXES)}
+def cube_of(side_km: Column | float, point: Sequence[str] = AXES) -> dict[str, Column]:
+    """The `CUBE` columns of a point."""
+    return {cube: F.floor(F.col(axis) / side_km) for cube, axis in zip(CUBE, point)}
 
 
 def bounding_box() -> list[Column]:
@@ -26,16 +26,12 @@ def bounding_box() -> list[Column]:
 
 
 def spread_over_cubes(
-    rows: DataFrame,
-    low: Iterable[str],
-    high: Iterable[str],
-    reach_km: Column | float,
-    side_km: Column | float,
+    rows: DataFrame, point: Sequence[str], reach_km: Column | float, side_km: Column | float
 ) -> DataFrame:
-    """Copy each row into every cube that its box overlaps once it is grown by `reach_km`."""
-    for cube, start, end in zip(CUBE, low, high):
-        first = F.floor((F.col(start) - reach_km) / side_km)
-        last = F.floor((F.col(end) + reach_km) / side_km)
+    """Copy each row into every cube that comes within `reach_km` of its point on all axes."""
+    for cube, axis in zip(CUBE, point):
+        first = F.floor((F.col(axis) - reach_km) / side_km)
+        last = F.floor((F.col(axis) + reach_km) / side_km)
         rows = rows.withColumn(cube, F.explode(F.sequence(first, last)))
     return rows
 

@@ -82,7 +82,7 @@ def _candidates(sites: DataFrame, k: int, max_reach_km: float) -> DataFrame:
     reach_km = F.col("reach_km")
     fitting_level = F.least(F.floor(F.log2(max_reach_km / reach_km)), F.lit(FINEST_LEVEL))
     searches = cubes.spread_over_cubes(
-        reaches.withColumn("level", fitting_level.cast("int")), AXES, AXES, reach_km, side_km
+        reaches.withColumn("level", fitting_level.cast("int")), AXES, reach_km, side_km
     )
     found = placed.select("level", *CUBE, F.struct(*SITE, *AXES, "ids").alias("found"))
     apart_km = cubes.length(F.col(axis) - F.col(f"found.{axis}") for axis in AXES)

@@ -61,24 +61,21 @@ def _links(sites: DataFrame, side_km: float, link_km: float, direct_comparisons:
         "tile": F.xxhash64("a.group", *(F.floor(F.col(f"a.low_{x}") / tile_km) for x in AXES)),
     }
     close = _apart_km("a.sample", "b.sample") <= link_km
+    comparisons = F.col("a.sites") * F.col("b.sites")
 
     links = []
-    pairs = _nearby_boxes(_boxes(sites, side_km), reach_km)
+    pairs = _nearby_boxes(_boxes(sites, side_km), reach_km + side_km)
     for level in range(FINEST_LEVEL + 1):
         box_km = side_km / 2**level
         pairs = pairs.where(_gap_km() <= reach_km).withColumns({**edge, "close": close})
         pairs = materialize(pairs, "cluster-pairs")
-        small = (F.col("a.sites") * F.col("b.sites") <= direct_comparisons) | F.lit(
-            level == FINEST_LEVEL
-        )
         proven = pairs.where("close").select(*edge)
         in_doubt = pairs.where("NOT close").join(proven, ["source", "target"], "anti")
+        small = F.lit(True) if level == FINEST_LEVEL else comparisons <= direct_comparisons
         links += [proven, _close_sites(in_doubt.where(small), sites, box_km, link_km).select(*edge)]
-
-        crowded = in_doubt.where(~small)
-        if crowded.isEmpty():
+        if pairs.where("NOT close").where(~small).isEmpty():
             break
-        pairs = _cut_boxes(crowded, _boxes(sites, box_km / 2))
+        pairs = _cut_boxes(in_doubt.where(~small), _boxes(sites, box_km / 2))
     return reduce(DataFrame.unionByName, links).distinct()
 
 
@@ -94,18 +91,17 @@ def _boxes(sites: DataFrame, side_km: float) -> DataFrame:
     )
 
 
-def _nearby_boxes(boxes: DataFrame, reach_km: float) -> DataFrame:
-    """Every two boxes of a group that may be in reach of each other, once, as `a` and `b`."""
-    lows, highs = ([f"{end}_{axis}" for axis in AXES] for end in ("low", "high"))
+def _nearby_boxes(boxes: DataFrame, apart_km: float) -> DataFrame:
+    """Pairs `a` and `b` of a group's boxes whose low corners may be within `apart_km`."""
+    lows = [f"low_{axis}" for axis in AXES]
     box = F.struct(*boxes.columns)
-    searches = cubes.spread_over_cubes(boxes, lows, highs, reach_km, reach_km)
-    found = cubes.spread_over_cubes(boxes, lows, highs, 0.0, reach_km)
+    searches = cubes.spread_over_cubes(boxes, lows, apart_km, apart_km)
+    found = boxes.withColumns(cubes.cube_of(apart_km, lows))
     return (
         searches.select("group", *CUBE, box.alias("a"))
         .join(found.select("group", *CUBE, box.alias("b")), ["group", *CUBE])
         .where("a.box < b.box")
         .select("a", "b")
-        .distinct()
     )
 
 

@@ -4,6 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.functions.clock import wall_clock
 from skyledger.plans.dashboard import views
@@ -48,8 +49,11 @@ class Dashboard:
         )
 
     def read(self, view_name: str) -> DataFrame:
-        """A view as the last refresh stored it."""
-        return self._tables[view_name].read()
+        """A view as it was last published, by this object or by another process."""
+        if view_name in self._tables:
+            return self._tables[view_name].read()
+        published = SnapshotTable(self._folder / view_name, StructType()).current_paths()
+        return self._folder.spark.read.parquet(*published)
 
     def summary(self) -> DataFrame:
         """Each stored view's number of rows and its newest instant as local time."""

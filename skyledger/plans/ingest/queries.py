@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.plans.ingest import monitoring, pollers, responses
 from skyledger.schemas import LANDED_RECORD
+from skyledger.session import on_all_cores
 from skyledger.sources import landing
 from skyledger.sources.service import recorded_service
 from skyledger.sources.tables import load_landed_lines, load_poll_responses, load_pollers
@@ -41,14 +42,15 @@ def ingest_polls_to_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the valid responses as NDJSON, and read them back with their batch names."""
     workspace = new_workspace(spark, "ingest")
     rejects = responses.reject_log(workspace / "rejects")
-    responses.ingest(load_poll_responses(spark, data_dir), workspace / "landing", rejects, 0)
+    polled = on_all_cores(load_poll_responses(spark, data_dir))
+    responses.ingest(polled, workspace / "landing", rejects, 0)
     landed = landing.read_deliveries(workspace / "landing")
     return landed.select("batch_name", *LANDED_RECORD.names)
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of dropped responses, telling failed fetches from invalid fields."""
-    validated = responses.validate_responses(load_poll_responses(spark, data_dir))
+    validated = responses.validate_responses(on_all_cores(load_poll_responses(spark, data_dir)))
     rejects = responses.reject_log(new_workspace(spark, "ingest") / "rejects")
     rejects.write_batch(validated.where("reason IS NOT NULL"), 0)
     return rejects.read()
@@ -68,14 +70,14 @@ def poll_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path and value type in the payloads, to spot schema drift early."""
-    return monitoring.field_census(load_poll_responses(spark, data_dir))
+    return monitoring.field_census(on_all_cores(load_poll_responses(spark, data_dir)))
 
 
 def misleading_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted responses that are in another unit or about another station."""
-    return monitoring.misleading_payloads(load_poll_responses(spark, data_dir))
+    return monitoring.misleading_payloads(on_all_cores(load_poll_responses(spark, data_dir)))
 
 
 def dropped_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed lines that the streaming job drops, with their place and the reason."""
-    return monitoring.dropped_lines(load_landed_lines(spark, data_dir))
+    return monitoring.dropped_lines(on_all_cores(load_landed_lines(spark, data_dir)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.upkeep.archive import ObservationArchive
 from skyledger.plans.upkeep.trailing import TrailingBaselines
+from skyledger.session import on_all_cores
 from skyledger.sources.lines import parse_lines
 from skyledger.sources.replay import weekly_increments
 from skyledger.sources.tables import load_landed_lines, load_readings
@@ -14,7 +15,8 @@ def observation_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the history, merge the newly landed lines into it, and return it as stored."""
     archive = ObservationArchive(new_workspace(spark, "archive"))
     archive.load(load_readings(spark, data_dir))
-    archive.merge(parse_lines(load_landed_lines(spark, data_dir), "line_text", text_ids_only=True))
+    lines = on_all_cores(load_landed_lines(spark, data_dir))
+    archive.merge(parse_lines(lines, "line_text", text_ids_only=True))
     return archive.read()
 
 

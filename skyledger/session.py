@@ -60,6 +60,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan that would leave cores idle, ahead of costly work on each of its rows.
+
+    JSON text compresses so well that a few small files can hold a great deal of parsing.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Submit independent actions at once, so that one's idle stages don't idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -6,15 +6,17 @@ delivered again finds its marker and is skipped. Nothing is overwritten or renam
 holds on object stores. Each table expects batches from one job, in rising order.
 """
 
+import time
+from collections import deque
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from skyledger.functions.clock import utc_day
+from skyledger.functions.clock import MINUTE, utc_day
 from skyledger.storage.folder import Folder
 
 BEFORE_FIRST_BATCH = -1
@@ -69,10 +71,14 @@ class BatchTable:
         """The current rows, optionally with the `batch_id` that brought each."""
         return self._scan(self._data_folders(self._current()), with_batch_id)
 
+    def current_paths(self) -> list[str]:
+        """The Parquet folders that hold the current rows, for readers of any kind."""
+        return [folder.path for folder in self._data_folders(self._current())]
+
     def superseded_paths(self) -> list[str]:
         """The folders that new readers no longer open, for a retention job to clear away."""
         written = [folder for write in self._committed() for folder in self._data_folders([write])]
-        current = {folder.path for folder in self._data_folders(self._current())}
+        current = set(self.current_paths())
         return [folder.path for folder in written if folder.path not in current]
 
     def _committed(self, pattern: str = "*") -> list[Write]:
@@ -124,16 +130,14 @@ class BatchTable:
 class SnapshotTable(BatchTable):
     """A result that each batch replaces as a whole.
 
-    Of the snapshots that this object has published, the newest `keep` stay for readers that are
-    still busy with them. Snapshots from earlier runs are never touched.
+    A snapshot that this object published stays for `grace` after the next one, so that readers can
+    finish, and is then removed. Snapshots from earlier runs are never touched.
     """
 
-    def __init__(self, folder: Folder, schema: StructType, keep: int = 3) -> None:
-        if keep < 1:
-            raise ValueError("at least the newest snapshot must be kept")
+    def __init__(self, folder: Folder, schema: StructType, grace: timedelta = 10 * MINUTE) -> None:
         super().__init__(folder, schema)
-        self._keep = keep
-        self._published: list[Write] = []
+        self._grace = grace
+        self._published: deque[tuple[Write, float]] = deque()
 
     def stage(self, rows: DataFrame, batch_id: int) -> Write:
         """Write a snapshot's files without showing them to readers."""
@@ -153,9 +157,13 @@ class SnapshotTable(BatchTable):
     def _publish(self, rows: DataFrame, batch_id: int) -> None:
         write = self.stage(rows, batch_id)
         self._commit(write)
-        self._published.append(write)
-        if len(self._published) > self._keep:
-            expired = self._published.pop(0)
+        now = time.monotonic()
+        self._published.append((write, now))
+        while len(self._published) > 1:
+            _, superseded_at = self._published[1]
+            if now - superseded_at <= self._grace.total_seconds():
+                break
+            expired, _ = self._published.popleft()
             for own in (self._markers / expired.marker_name, self.folder / expired.folder_name):
                 own.file_system.delete(own.hadoop_path, True)
 

@@ -1,5 +1,6 @@
 """Wire streams to stored tables, and run the resulting queries as one job."""
 
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ from skyledger.session import cached, temporary_settings
 from skyledger.storage.folder import Folder
 from skyledger.storage.tables import BEFORE_FIRST_BATCH, AppendLog, BatchTable, SnapshotTable
 
-FAILURE_CHECK_SECONDS = 0.2
+FAILURE_CHECK_SECONDS = 0.05
 
 # State is kept on disk, so it may outgrow the heap. These apply unless the session has its own.
 STATE_STORE_DEFAULTS = {
@@ -90,9 +91,7 @@ class Job:
             ):
                 for query in self._queries:
                     running.append(query.start(**trigger))
-            # Waiting on each in turn, briefly, raises the first failure whichever query it hits.
-            while running:
-                running = [q for q in running if not q.awaitTermination(FAILURE_CHECK_SECONDS)]
+            _await_all(running)
         finally:
             for query in running:
                 query.stop()
@@ -155,3 +154,13 @@ def landing_clock(batch: DataFrame) -> Column:
     """The greatest `landed_at` of a micro-batch, as a constant; null if the batch is empty."""
     latest = batch.agg(F.max(F.unix_micros("landed_at"))).first()[0]
     return F.timestamp_micros(F.lit(latest).cast("long"))
+
+
+def _await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for all queries to end, and raise the first failure whichever of them it hits."""
+    while queries:
+        time.sleep(FAILURE_CHECK_SECONDS)
+        ended = [query for query in queries if not query.isActive]
+        for query in ended:
+            query.awaitTermination()
+        queries = [query for query in queries if query not in ended]

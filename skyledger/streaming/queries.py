@@ -1,7 +1,8 @@
 """The streaming jobs, run on a data folder.
 
-Readings are played back one UTC week of `landed_at` at a time. The job catches up and stops after
-each week, so every later week also resumes it from its checkpoint.
+Readings are played back in the order of `landed_at`, in whole UTC weeks. Every micro-batch
+rewrites the snapshots, so a backlog is worked off in a few large batches however long it is. The
+job stops after each of them and is resumed from its checkpoint.
 """
 
 import math
@@ -19,6 +20,7 @@ from skyledger.plans.outputs.inventory import station_inventory
 from skyledger.plans.outputs.store import Outputs
 from skyledger.plans.quality.delivery import LATE_AFTER
 from skyledger.plans.readings import OBSERVATION
+from skyledger.session import on_all_cores
 from skyledger.sources import landing
 from skyledger.sources.replay import feed_of
 from skyledger.sources.service import recorded_service
@@ -53,13 +55,16 @@ def replay(
     readings: DataFrame,
     make_job: Callable[[DataFrame, Folder], SomeJob],
     columns: Sequence[str] = ("*",),
+    batches: int = BACKLOG_BATCHES,
 ) -> SomeJob:
     """Play readings through a job that keeps its tables in a new workspace, and return the job."""
     with feed_of(readings, utc_week("landed_at"), columns) as feed:
         job = make_job(feed.stream, new_workspace(readings.sparkSession, "stream"))
-        for week in feed.parts:
+        weeks_per_batch = math.ceil(len(feed.parts) / batches)
+        for delivered, week in enumerate(feed.parts, start=1):
             feed.deliver(week)
-            job.catch_up()
+            if (len(feed.parts) - delivered) % weeks_per_batch == 0:
+                job.catch_up()
     return job
 
 
@@ -96,7 +101,8 @@ def polls_to_alert_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole system: responses to landed files, to streamed outputs, to the alert table."""
     workspace = new_workspace(spark, "board")
     landed, outputs = workspace / "landing", Outputs(workspace / "outputs")
-    ingest(load_poll_responses(spark, data_dir), landed, reject_log(workspace / "rejects"), 0)
+    polled = on_all_cores(load_poll_responses(spark, data_dir))
+    ingest(polled, landed, reject_log(workspace / "rejects"), 0)
     needed = ["critical", "baselines"]
     outputs_job(_backlog(landed), outputs, workspace / "checkpoints", needed).catch_up()
     return alert_board(outputs).select(

@@ -4,12 +4,13 @@ import pytest
 
 from skyledger.catalog import plain_sql
 from skyledger.cli import main
+from skyledger.plans.dashboard.refresh import Dashboard
 from skyledger.plans.outputs.store import Outputs
 from tests.comparing import run_sql
 from tests.rows import ordered
 
 
-def test_ingest_stream_compact_serve_and_rebuild(spark, folder, sample_dir):
+def test_ingest_stream_compact_serve_and_rebuild(folder, sample_dir):
     landing, outputs = f"--landing={folder.path}/landing", f"--outputs={folder.path}/outputs"
     alerts = run_sql(plain_sql()["polls_to_alert_board"], sample_dir).num_rows
 
@@ -25,9 +26,9 @@ def test_ingest_stream_compact_serve_and_rebuild(spark, folder, sample_dir):
     main(["stream", landing, outputs, f"--checkpoints={folder.path}/checkpoints", "--once"])
     main(["compact", outputs])
     main(["dashboard", outputs, f"--views={folder.path}/views", "--once"])
-    assert spark.read.parquet(f"{folder.path}/views/alerts/batch_*").count() == alerts > 0
-
     stored = Outputs(folder / "outputs")
+    assert Dashboard(stored, folder / "views").read("alerts").count() == alerts > 0
+
     streamed = ordered(stored.critical.read()), ordered(stored.avg.read())
     main(["rebuild", landing, outputs])
     assert (ordered(stored.critical.read()), ordered(stored.avg.read())) == streamed

@@ -1,11 +1,13 @@
 """The sinks under replays and crashes, and the shared scratch space."""
 
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import HOUR
 from skyledger.schemas import INT, TIMESTAMP, columns
 from skyledger.storage import workspace
 from skyledger.storage.tables import AppendLog, DailyTable, SnapshotTable
@@ -52,12 +54,13 @@ def test_reader_takes_the_newest_complete_snapshot(folder, rows):
     ) == [(2, 10)]
 
 
-def test_only_a_writers_own_old_snapshots_are_removed(folder, rows):
+@pytest.mark.parametrize("grace, left", [(timedelta(0), [0, 2, 3]), (HOUR, [0, 1, 2, 3])])
+def test_only_a_writers_own_expired_snapshots_are_removed(folder, rows, grace, left):
     SnapshotTable(folder, SCHEMA).write_batch(rows(0), 0)
-    table = SnapshotTable(folder, SCHEMA, keep=2)
+    table = SnapshotTable(folder, SCHEMA, grace)
     for batch_id in (1, 2, 3):
         table.write_batch(rows(batch_id), batch_id)
-    assert folder.names("batch_*") == ["batch_0_rev_0", "batch_2_rev_0", "batch_3_rev_0"]
+    assert folder.names("batch_*") == [f"batch_{batch_id}_rev_0" for batch_id in left]
 
 
 @pytest.mark.parametrize("kind, in_the_end", [(AppendLog, [5, 6]), (SnapshotTable, [6])])

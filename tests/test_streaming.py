@@ -58,6 +58,8 @@ def one_output(name: str, stream, folder) -> Job:
     [
         ("stream_critical_events", partial(one_output, "critical"), "critical"),
         ("stream_minute_averages", partial(one_output, "avg"), "avg"),
+        ("stream_humidity_attention", partial(one_output, "humidity"), "humidity"),
+        ("stream_baseline_7d", partial(one_output, "baselines"), "baselines"),
         ("stream_distinct_readings", bounded.distinct_readings, "distinct"),
         ("stream_closed_minute_averages", bounded.closed_minutes, "minutes"),
         ("stream_current_conditions", running.current_conditions, "conditions"),
