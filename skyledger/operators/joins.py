@@ -1,13 +1,21 @@
-"""Many-to-one joins in which a single key may account for a large share of the rows."""
+"""Joins in which one key may account for a large share of the left rows. Null keys match.
+
+Adaptive execution splits a skewed join only if the plan around it allows, and it judges by
+compressed size, which hides a flood of identical rows. These joins don't depend on it.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 SALTS = 32
 
+# A key is hot if it has at least one row in this many, which also bounds the number of hot keys.
+HOT_ONE_IN = 200
+HOT_SALTS = 512
+
 
 def lookup_join(
     rows: DataFrame,
@@ -16,27 +24,48 @@ def lookup_join(
     how: str = "left",
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """Add a stored table's columns to `rows`, which may be a stream. Null keys match each other.
+    """Join `rows`, which may be a stream, to a table that is cheap to read twice.
 
-    The table is measured first, so it should be cheap to read twice. It is broadcast if it fits
-    the limit, which leaves `rows` unshuffled, and goes through `salted_join` if it doesn't.
+    The table is measured first. It is broadcast if it fits the limit, which leaves `rows`
+    unshuffled; beyond the limit the join is salted.
     """
     size = table.agg(F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")).first()[0]
     if size <= broadcast_limit:
         return _null_safe_join(rows, F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how)
+    return (salted_join if rows.isStreaming else skew_join)(rows, table, keys, how)
+
+
+def skew_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join to a large table, salting only the hot keys. A first pass over `rows` sketches those."""
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+    sketch = F.call_function("approx_top_k", key, F.lit(HOT_ONE_IN), F.lit(10 * HOT_ONE_IN))
+    frequent, total = rows.agg(sketch, F.count("*")).first()
+    hot = [item for item, count in frequent if count * HOT_ONE_IN >= total]
+    return salted_join(rows, table, keys, how, F.when(key.isin(hot), HOT_SALTS).otherwise(1))
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", salts: int = SALTS
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    salts: Column | int = SALTS,
 ) -> DataFrame:
-    """Join with each key's rows spread over `salts` tasks. Null keys match each other.
+    """Spread each key's rows over `salts` tasks, and copy the table's rows to all of them.
 
-    The salt is the input partition, not a hash of the row, so identical rows are spread too.
+    `salts` may be a function of the keys. A row's salt comes from its input partition, not from
+    its values, so identical rows are spread too.
     """
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return _null_safe_join(spread, copies, [*keys, "_salt"], how).drop("_salt")
+    return _null_safe_join(spread, never_broadcast(copies), [*keys, "_salt"], how).drop("_salt")
+
+
+def never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Have a join shuffle these rows. Spark's size estimates ignore what `explode` multiplies."""
+    return exploded.hint("merge")
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

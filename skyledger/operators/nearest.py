@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.geo import cartesian_km, chord_km, distance_km
 from skyledger.operators import cubes
 from skyledger.operators.cubes import AXES, CUBE, SLACK_KM
-from skyledger.operators.joins import salted_join
+from skyledger.operators.joins import never_broadcast, salted_join
 from skyledger.storage.workspace import materialize
 
 SITE = ("latitude", "longitude")
@@ -87,7 +87,7 @@ def _candidates(sites: DataFrame, k: int, max_reach_km: float) -> DataFrame:
     found = placed.select("level", *CUBE, F.struct(*SITE, *AXES, "ids").alias("found"))
     apart_km = cubes.length(F.col(axis) - F.col(f"found.{axis}") for axis in AXES)
     return (
-        searches.join(found, ["level", *CUBE])
+        searches.join(never_broadcast(found), ["level", *CUBE])
         .where(apart_km <= reach_km)
         .select(
             *SITE,

@@ -18,6 +18,7 @@ from skyledger.functions.geo import cartesian_km, chord_km, distance_km
 from skyledger.operators import cubes
 from skyledger.operators.components import connected_components
 from skyledger.operators.cubes import AXES, CUBE, SLACK_KM
+from skyledger.operators.joins import never_broadcast
 from skyledger.storage.workspace import materialize
 
 SITE = ("latitude", "longitude")
@@ -98,7 +99,7 @@ def _nearby_boxes(boxes: DataFrame, apart_km: float) -> DataFrame:
     searches = cubes.spread_over_cubes(boxes, lows, apart_km, apart_km)
     found = boxes.withColumns(cubes.cube_of(apart_km, lows))
     return (
-        searches.select("group", *CUBE, box.alias("a"))
+        never_broadcast(searches.select("group", *CUBE, box.alias("a")))
         .join(found.select("group", *CUBE, box.alias("b")), ["group", *CUBE])
         .where("a.box < b.box")
         .select("a", "b")

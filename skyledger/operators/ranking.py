@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import never_null
+from skyledger.operators.joins import lookup_join
+from skyledger.storage.workspace import materialize
 
 
 def with_rows_before(
@@ -39,7 +41,8 @@ def with_sort_position(rows: DataFrame, sort_key: Column, band_width: int) -> Da
     ties = keyed.groupBy("_key").count()
     positions = with_rows_before(ties, [], key, F.floor(key / band_width), F.col("count"))
     positions = positions.select("_key", (F.col("rows_before") + 1).alias("sort_position"))
-    return keyed.join(positions, "_key").select("sort_position", *rows.columns)
+    numbered = lookup_join(keyed, materialize(positions, "sort-positions"), ["_key"])
+    return numbered.select("sort_position", *rows.columns)
 
 
 def values_at_ranks(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import never_null, weather
 from skyledger.functions.clock import slot
+from skyledger.operators.joins import skew_join
 from skyledger.operators.sliding import trailing_aggregates
 from skyledger.plans.outputs.derive import TOTALS, mean_from_totals, totals
 from skyledger.plans.readings import OBSERVATION, distinct_temperatures, timed, usable_temperatures
@@ -42,7 +43,7 @@ def alerts_vs_prior_week(readings: DataFrame, rules: Rules = STANDARD_RULES) ->
         panes, ["station_id"], "pane", rules.baseline_panes, sums=TOTALS, include_current=False
     )
     usual_temperature, usual_humidity = map(mean_from_totals, ("temperature", "humidity"))
-    return used.where(alerting).join(weeks, PANE).select(
+    return skew_join(used.where(alerting), weeks, PANE).select(
         *OBSERVATION,
         "temperature",
         "humidity",

@@ -13,7 +13,7 @@ from skyledger.plans.outputs.store import Outputs
 from skyledger.session import run_together
 from skyledger.storage.folder import Folder
 from skyledger.storage.tables import SnapshotTable
-from skyledger.storage.workspace import materialize
+from skyledger.storage.workspace import materialize, scratch_scope
 
 DISPLAY_ZONE = "America/New_York"
 
@@ -38,15 +38,16 @@ class Dashboard:
         """Replace all views from the whole alert log and the newest complete snapshots."""
         alerts, averages = self._outputs.critical.read(), self._outputs.avg.read()
         attention, baselines = self._outputs.humidity.read(), self._outputs.baselines.read()
-        run_together(
-            self._folder.spark,
-            lambda: self._publish_baselines_and_alerts(baselines, alerts),
-            lambda: self._publish("minute_averages", self._window_table(averages)),
-            lambda: self._publish("map_points", views.map_points(averages)),
-            lambda: self._publish("timeline", views.timeline(alerts, self._zone)),
-            lambda: self._publish("attention", views.attention_ranking(attention)),
-            lambda: self._publish("cards", views.cards(averages, alerts)),
-        )
+        with scratch_scope(self._folder.spark):
+            run_together(
+                self._folder.spark,
+                lambda: self._publish_baselines_and_alerts(baselines, alerts),
+                lambda: self._publish("minute_averages", self._window_table(averages)),
+                lambda: self._publish("map_points", views.map_points(averages)),
+                lambda: self._publish("timeline", views.timeline(alerts, self._zone)),
+                lambda: self._publish("attention", views.attention_ranking(attention)),
+                lambda: self._publish("cards", views.cards(averages, alerts)),
+            )
 
     def read(self, view_name: str) -> DataFrame:
         """A view as it was last published, by this object or by another process."""

@@ -1,6 +1,6 @@
 """What the station directory adds to readings: an area, a local time or a registered position."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import utc_day, utc_hour_of_day
@@ -12,6 +12,10 @@ UNKNOWN_AREA = "unknown"
 # IANA names that Java leaves off its list, but that Spark resolves.
 SHORT_ZONE_NAMES = ("EST", "HST", "MST")
 
+# Spark looks up a constant zone once, but one in a column for every row. So this many of the
+# commonest zones are written into the plan.
+CONSTANT_ZONES = 16
+
 
 def placed_stations(stations: DataFrame) -> DataFrame:
     """The id and position of each station that is registered at a real position."""
@@ -27,23 +31,23 @@ def with_area(rows: DataFrame, stations: DataFrame) -> DataFrame:
 
 def with_local_time(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the `local_day` and `local_hour` of `observed_at`, in UTC where no zone is known."""
-    zones = stations.select("station_id", "time_zone")
-    # Spark looks up a constant zone once, but a zone in a column for every row.
-    local = F.when(F.isnull("time_zone"), F.col("observed_at"))
-    for zone in _real_zones(zones):
-        local = local.when(F.col("time_zone") == zone, F.from_utc_timestamp("observed_at", zone))
+    zones = stations.select("station_id", "time_zone").where(_is_iana_zone(stations.sparkSession))
+    commonest = zones.groupBy("time_zone").count().orderBy(F.desc("count")).take(CONSTANT_ZONES)
+    zone = F.col("time_zone")
+    local = F.when(zone.isNull(), F.col("observed_at"))
+    for name, _ in commonest:
+        local = local.when(zone == name, F.from_utc_timestamp("observed_at", name))
     return (
         lookup_join(readings, zones, ["station_id"])
-        .withColumn("_local", local.otherwise(F.col("observed_at")))
+        .withColumn("_local", local.otherwise(F.from_utc_timestamp("observed_at", zone)))
         .withColumns({"local_day": utc_day("_local"), "local_hour": utc_hour_of_day("_local")})
         .drop("time_zone", "_local")
     )
 
 
-def _real_zones(stations: DataFrame) -> list[str]:
-    """The IANA names in use, of some 600 that exist. Spark fails a query on any other name."""
-    java = stations.sparkSession._jvm.java
+def _is_iana_zone(spark: SparkSession) -> Column:
+    """Whether this JVM knows `time_zone` as an IANA name. An unknown one would fail the query."""
+    java = spark._jvm.java
     known = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds()).split(",")
     names = [f"'{name}'" for name in (*known, *SHORT_ZONE_NAMES) if not name.startswith("SystemV/")]
-    in_use = stations.where(f"time_zone IN ({', '.join(names)})").select("time_zone").distinct()
-    return sorted(zone for (zone,) in in_use.collect())
+    return F.expr(f"time_zone IN ({', '.join(names)})")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import utc_day
 from skyledger.functions.geo import EARTH_RADIUS_KM, distance_km
 from skyledger.functions.weather import is_alert
+from skyledger.operators.joins import never_broadcast
 from skyledger.plans.directory import placed_stations
 from skyledger.plans.readings import located, usable_temperatures
 from skyledger.rules import STANDARD_RULES, Rules
@@ -69,7 +70,7 @@ def temperature_surface(
     # Rounding must not carry an estimate outside the values that it is made of.
     estimate = F.least(F.greatest(weighted_mean, F.min("mean")), F.max("mean"))
     return (
-        daily_means.join(weights, "station_id")
+        daily_means.join(never_broadcast(weights), "station_id")
         .groupBy("utc_day", "node_row", "node_col")
         .agg(F.count("*").alias("station_count"), estimate.alias("temperature"))
     )

@@ -13,6 +13,7 @@ from skyledger.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# Unless told otherwise, models learn from what was observed before this and are scored on the rest.
 TRAINING_CUTOFF = datetime(2024, 11, 6, tzinfo=timezone.utc)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DAY, HOUR, micros, micros_between, shift, slot, utc_day
+from skyledger.operators.joins import lookup_join
 from skyledger.operators.ranking import values_at_ranks
 from skyledger.plans.ingest.pollers import listed_stations
 from skyledger.plans.readings import OBSERVATION, identified
@@ -38,13 +39,11 @@ def reporting_gaps(
     )
     gaps = materialize(gaps, "gaps")
     days = F.explode(F.sequence(slot("gap_start", DAY), slot("gap_end", DAY)))
+    landings = used.select("station_id", "landed_at", slot("landed_at", DAY).alias("day"))
     polls = (
-        used.withColumn("day", slot("landed_at", DAY))
-        .join(gaps.withColumn("day", days), ["station_id", "day"])
-        .where(
-            (F.col("landed_at") > shift("gap_start", grace))
-            & (F.col("landed_at") < F.col("gap_end"))
-        )
+        lookup_join(landings, gaps.withColumn("day", days), ["station_id", "day"], "inner")
+        .where(F.col("landed_at") > shift("gap_start", grace))
+        .where(F.col("landed_at") < F.col("gap_end"))
         .groupBy("station_id", "gap_start")
         .count()
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
-from skyledger.operators.joins import salted_join
+from skyledger.operators.joins import skew_join
 from skyledger.schemas import INT, STRING
 from skyledger.session import runs_in_tasks
 
@@ -35,7 +35,7 @@ def recorded_service(responses: DataFrame) -> Service:
     )
 
     def serve(requests: DataFrame) -> DataFrame:
-        answered = salted_join(requests, latest, ["station_id"])
+        answered = skew_join(requests, latest, ["station_id"])
         return answered.select(*requests.columns, "answer.*")
 
     return serve

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Scratch files are read once or twice, so building dictionaries costs more than it saves.
 SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
 
+_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -28,8 +31,14 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 
 def new_workspace(spark: SparkSession, label: str) -> Folder:
-    """Make a fresh folder in the shared folder. It lasts until the application ends."""
-    workspace = (shared_folder(spark) / f"{label}-{uuid.uuid4().hex}").create()
+    """Make a fresh folder in the shared folder.
+
+    It lasts until the application ends, or the `scratch_scope` in which it was made.
+    """
+    name = f"{label}-{uuid.uuid4().hex}"
+    if scope := _scope.get():
+        return (scope / name).create()
+    workspace = (shared_folder(spark) / name).create()
     workspace.file_system.deleteOnExit(workspace.hadoop_path)
     return workspace
 
@@ -42,6 +51,18 @@ def short_lived_workspace(spark: SparkSession, label: str) -> Iterator[Folder]:
         yield workspace
     finally:
         workspace.file_system.delete(workspace.hadoop_path, True)
+        workspace.file_system.cancelDeleteOnExit(workspace.hadoop_path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the workspaces made in a block when it ends, so that a repeating job leaves none."""
+    with short_lived_workspace(spark, "scope") as workspace:
+        outer = _scope.set(workspace)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

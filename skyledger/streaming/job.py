@@ -1,5 +1,6 @@
 """Wire streams to stored tables, and run the resulting queries as one job."""
 
+import threading
 import time
 import uuid
 from collections.abc import Callable, Sequence
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.session import cached, temporary_settings
 from skyledger.storage.folder import Folder
 from skyledger.storage.tables import BEFORE_FIRST_BATCH, AppendLog, BatchTable, SnapshotTable
+from skyledger.storage.workspace import scratch_scope
 
 FAILURE_CHECK_SECONDS = 0.05
 
@@ -29,6 +31,8 @@ LONG_RUN_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Query:
@@ -84,8 +88,9 @@ class Job:
         defaults = {**defaults, "spark.sql.shuffle.partitions": str(cores)}
         running = []
         try:
-            # A query takes its own copy of the session's settings when it starts.
+            # A query copies the session's settings as it starts, so jobs start one at a time.
             with (
+                _starting,
                 temporary_settings(spark, defaults, override=False),
                 temporary_settings(spark, self._settings),
             ):
@@ -143,7 +148,7 @@ def carrying_over(
         if state.holds(batch_id):
             return
         # The state goes last: until it is published, a replay starts from the same old state.
-        with cached(advance(state.read(), batch)) as outcome:
+        with scratch_scope(rows.sparkSession), cached(advance(state.read(), batch)) as outcome:
             log.write_batch(outcome.where("emit"), batch_id)
             state.write_batch(outcome.where("carry"), batch_id)
 

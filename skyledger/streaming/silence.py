@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions import never_null
 from skyledger.functions.clock import HOUR, shift, slot
 from skyledger.operators.grouping import sort_aggregate
+from skyledger.operators.joins import lookup_join
 from skyledger.plans.readings import OBSERVATION, identified
 from skyledger.schemas import BOOLEAN, STRING, TIMESTAMP
 from skyledger.storage.folder import Folder
 from skyledger.storage.tables import AppendLog, SnapshotTable
+from skyledger.storage.workspace import materialize
 from skyledger.streaming.job import Job, carrying_over, checkpoint_of, landing_clock
 
 NOTICES = schemas.columns(
@@ -52,12 +53,14 @@ def _advance(last_heard: DataFrame, batch: DataFrame, patience: timedelta) -> Da
             "carry": next_fresh_at.isNull(),
         }
     )
+    fresh = materialize(fresh, "fresh")
+
     # The next slot's last fresh reading came too late, but an earlier one there may be in time.
-    in_time = (F.col("observed_at") > F.col("last_observed_at")) & (F.col("landed_at") <= notice_at)
+    suspects = fresh.where("suspect").select(*STATION_SLOT, "last_observed_at", "notice_at")
+    by_slot_before = batch.withColumn("slot", slot("landed_at", patience) - 1)
     cleared = (
-        batch.withColumn("slot", slot("landed_at", patience) - 1)
-        .join(fresh.where("suspect"), STATION_SLOT)
-        .where(in_time)
+        lookup_join(by_slot_before, suspects, STATION_SLOT, "inner")
+        .where("observed_at > last_observed_at AND landed_at <= notice_at")
         .groupBy(*STATION_SLOT)
         .count()
     )
@@ -81,13 +84,11 @@ def _last_fresh_per_slot(last_heard: DataFrame, batch: DataFrame, patience: time
     before = (
         Window.partitionBy("station_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     )
-    # With its keys known not to be null, both users of the result share this aggregation.
-    slots = sort_aggregate(
-        last_heard.where("station_id IS NOT NULL")
-        .unionByName(arriving)
-        .withColumn("slot", never_null(slot("last_fresh_at", patience))),
-        STATION_SLOT,
-        *(newest[name].alias(name) for name in ("last_fresh_at", "last_observed_at", "noticed")),
+    both = last_heard.unionByName(arriving).withColumn("slot", slot("last_fresh_at", patience))
+    fields = [newest[name].alias(name) for name in ("last_fresh_at", "last_observed_at", "noticed")]
+    return (
+        sort_aggregate(both, STATION_SLOT, *fields)
+        .withColumn("known", F.max("last_observed_at").over(before))
+        .where("known IS NULL OR last_observed_at > known")
+        .drop("known")
     )
-    known = F.max("last_observed_at").over(before)
-    return slots.withColumn("known", known).where("known IS NULL OR last_observed_at > known")

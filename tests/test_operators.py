@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, MINUTE
 from skyledger.operators.components import connected_components
-from skyledger.operators.joins import lookup_join, upsert
+from skyledger.operators.joins import lookup_join, skew_join, upsert
 from skyledger.operators.nearest import nearest_neighbours
 from skyledger.operators.proximity import with_clusters
 from skyledger.operators.ranking import values_at_ranks, with_sort_position
 from skyledger.operators.sequences import fold_runs, with_neighbours
 from skyledger.operators.sliding import sliding_sums, trailing_aggregates
 from skyledger.operators.throttle import throttled_moments
+from skyledger.session import temporary_settings
 from tests.rows import at, frame, ordered, values
 
 KEY_SIZES = {"busy": 300, "calm": 40, "lone": 1}
@@ -173,11 +174,20 @@ def test_lookup_join_broadcasts_only_a_table_that_fits(spark, capsys, limit, bro
     rows = frame(spark, zip(["hot"] * 50 + ["absent", None]), "key string").repartition(5)
     table = frame(spark, [("hot", 1), (None, 2), ("unused", 3)], "key string, value int")
     joined = lookup_join(rows, table, ["key"], broadcast_limit=limit)
-    joined.explain(extended=True)
-    assert ("strategy=broadcast" in capsys.readouterr().out) == broadcast
+    joined.explain()
+    assert ("BroadcastExchange" in capsys.readouterr().out) == broadcast
     assert ordered(joined) == [(None, 2), ("absent", None)] + [("hot", 1)] * 50
 
 
+def test_skew_join_spreads_identical_rows_over_tasks(spark):
+    rows = spark.range(0, 3000, 1, 16).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    table = spark.range(-1, 3000).selectExpr("CAST(id AS INT) AS key", "id AS value")
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = values(skew_join(rows, table, ["key"]), "key", "value", F.spark_partition_id())
+    assert len(joined) == 3000 and all(key == value for key, value, _ in joined)
+    assert len({task for key, _, task in joined if key == -1}) >= 4
+
+
 def test_upsert(spark):
     stored = frame(spark, [("a", 1), ("b", 1), (None, 1)], "key string, value int")
     changes = frame(spark, [("b", 2), ("c", 2), (None, 2)], "key string, value int")

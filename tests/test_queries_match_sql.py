@@ -3,6 +3,7 @@
 import pytest
 
 from skyledger.catalog import named_queries, plain_sql
+from skyledger.session import run_together
 from tests.comparing import assert_matches_sql
 
 QUERIES = named_queries()
@@ -10,10 +11,17 @@ SQL = plain_sql()
 
 
 @pytest.mark.parametrize("name", SQL)
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+def test_query_matches_its_sql(spark, awkward_dir, sample_dir, empty_dir, name):
+    def check(data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+
+    # Running side by side is quicker, and shows that queries sharing a session don't interfere.
+    run_together(
+        spark,
+        lambda: check(awkward_dir),
+        lambda: check(sample_dir),
+        lambda: check(empty_dir),
+    )
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL])

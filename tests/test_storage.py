@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR
 from skyledger.schemas import INT, TIMESTAMP, columns
+from skyledger.session import run_together
 from skyledger.storage import workspace
 from skyledger.storage.tables import AppendLog, DailyTable, SnapshotTable
 from tests.rows import at, frame, ordered
@@ -123,6 +124,15 @@ def test_short_lived_workspace_is_removed(spark):
     assert not scratch.exists() and workspace.shared_folder(spark).exists()
 
 
+def test_scope_removes_the_scratch_of_all_its_threads_and_nothing_else(spark):
+    before, inside = workspace.new_workspace(spark, "before"), []
+    with workspace.scratch_scope(spark):
+        run_together(spark, lambda: inside.append(workspace.new_workspace(spark, "inside")))
+        assert inside[0].exists()
+    assert not inside[0].exists()
+    assert before.exists() and workspace.new_workspace(spark, "after").exists()
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
