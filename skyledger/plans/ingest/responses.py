@@ -8,7 +8,7 @@ from skyledger.functions import computed_once
 from skyledger.functions.clock import batch_name
 from skyledger.functions.text import is_json_nothing, is_whole_json, json_numeric, whole_json
 from skyledger.schemas import LONG, STRING, TIMESTAMP
-from skyledger.session import cached
+from skyledger.session import cached, run_together
 from skyledger.sources.landing import land_records
 from skyledger.storage.folder import Folder
 from skyledger.storage.tables import AppendLog
@@ -76,5 +76,8 @@ def ingest(responses: DataFrame, landing: Folder, rejects: AppendLog, delivery_i
     """Land the accepted responses as NDJSON and log the others. A rerun adds nothing."""
     with cached(validate_responses(responses).drop("payload")) as validated:
         named = validated.withColumn("batch_name", batch_name("polled_at"))
-        land_records(named.where("reason IS NULL"), landing, delivery_id)
-        rejects.write_batch(validated.where("reason IS NOT NULL"), delivery_id)
+        run_together(
+            landing.spark,
+            lambda: land_records(named.where("reason IS NULL"), landing, delivery_id),
+            lambda: rejects.write_batch(validated.where("reason IS NOT NULL"), delivery_id),
+        )

@@ -76,7 +76,7 @@ def land_records(
         lines = numbered.sortWithinPartitions("file_no", "line_no")
         writer = lines.select("file_no", *LANDED_RECORD.names).write.partitionBy("file_no")
         writer.options(ignoreNullFields=False, maxRecordsPerFile=0).json(staged.path)
-        numbered.select(*MANIFEST.names).write.parquet((staged / MANIFEST_FOLDER).path)
+        (staged / MANIFEST_FOLDER).write_parquet(numbered.select(*MANIFEST.names))
     staged.move_to(delivery)
 
 
