@@ -1,7 +1,7 @@
 """Connected components of a graph whose edges are mostly short, such as cells on a map.
 
 Each tile of the map is first collapsed where it lies. What is left is the much smaller graph of
-the pieces that meet at tile borders. That graph is contracted by joins (Bögeholz, Brand and
+the pieces that meet at tile borders. That graph is shrunk by joins (Bögeholz, Brand and
 Todor, "In-database connected component analysis", 2020) until it is measured to fit in a task.
 The number of steps does not depend on the length of any chain.
 """
@@ -33,11 +33,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         .withColumn("component", F.array_min("pieces"))
     )
     borders = nodes.select(F.col("component").alias("source"), F.explode("pieces").alias("target"))
-    merged = _contract(borders, edges_per_task, seed=0)
+    merged = _shrink(borders, edges_per_task, seed=0)
     return _relabel(nodes.select("node", "component"), "component", merged)
 
 
-def _contract(edges: DataFrame, edges_per_task: int, seed: int) -> DataFrame:
+def _shrink(edges: DataFrame, edges_per_task: int, seed: int) -> DataFrame:
     edges = materialize(edges.where("source <> target").distinct(), "graph-edges")
     if edges.count() <= edges_per_task:
         return materialize(_label_in_chunks(edges.coalesce(1), edges_per_task), "graph-labels")
@@ -54,7 +54,7 @@ def _contract(edges: DataFrame, edges_per_task: int, seed: int) -> DataFrame:
     )
     moves = materialize(moves, "graph-moves")
     smaller = _relabel(_relabel(edges, "source", moves), "target", moves)
-    return _relabel(moves, "component", _contract(smaller, edges_per_task, seed + 1))
+    return _relabel(moves, "component", _shrink(smaller, edges_per_task, seed + 1))
 
 
 def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 Both operators cut a series into slots of time and work inside each slot first. Only what touches
 a slot's edge then meets the rest of its key, at most two rows per slot. So a key's share of that
-second step depends on the length of its history, not on how often it reports. Everything else
-passes through the second step in a lane of its own slot.
+second step depends on the length of its history, not on how often it reports.
+
+What lies inside a slot is final after the first step, and passes through the second in a lane of
+its own. Give a filter on the result as `keep`, and such rows are dropped before that shuffle.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -26,6 +28,7 @@ def with_neighbours(
     order: Sequence[str],
     columns: Sequence[str],
     span: timedelta = SLOT,
+    keep: Column | bool = True,
 ) -> DataFrame:
     """Add the structs `previous` and `next`, holding `columns` of the adjacent rows of the key.
 
@@ -33,21 +36,17 @@ def with_neighbours(
     the struct is null.
     """
     values = F.struct(*columns)
+    sides = {"previous": F.lag(values), "next": F.lead(values)}
     in_slot = Window.partitionBy(*keys, "_slot").orderBy(*order)
     in_lane = Window.partitionBy(*keys, "_lane").orderBy(*order)
-    inside = F.col("previous").isNotNull() & F.col("next").isNotNull()
+    inside = F.isnotnull("previous") & F.isnotnull("next")
     return (
         rows.withColumn("_slot", slot(order[0], span))
-        .withColumns(
-            {"previous": F.lag(values).over(in_slot), "next": F.lead(values).over(in_slot)}
-        )
+        .withColumns({name: side.over(in_slot) for name, side in sides.items()})
+        .where(~inside | keep)
         .withColumn("_lane", F.when(inside, F.col("_slot")))
-        .withColumns(
-            {
-                "previous": F.coalesce("previous", F.lag(values).over(in_lane)),
-                "next": F.coalesce("next", F.lead(values).over(in_lane)),
-            }
-        )
+        .withColumns({name: F.coalesce(name, side.over(in_lane)) for name, side in sides.items()})
+        .where(F.lit(keep))
         .drop("_slot", "_lane")
     )
 
@@ -60,6 +59,7 @@ def fold_runs(
     measures: Mapping[str, Merge] | None = None,
     max_gap: timedelta | None = None,
     span: timedelta = SLOT,
+    keep: Column | bool = True,
 ) -> DataFrame:
     """One row per maximal run of a key's consecutive rows with equal `labels`.
 
@@ -82,26 +82,27 @@ def fold_runs(
         return F.count_if(~F.col("_continues")).over(so_far)
 
     time = F.col(order[0])
+    as_run_of_one = {"started_at": time, "ended_at": time, "length": F.lit(1)}
     in_slot = Window.partitionBy(*keys, "_slot").orderBy(*order)
+    last_in_slot = F.lead(time).over(in_slot).isNull()
     pieces = (
-        rows.withColumns(
-            {"_slot": slot(time, span), "started_at": time, "ended_at": time, "length": F.lit(1)}
-        )
-        .withColumns(
-            {"_continues": continues(in_slot), "_last": F.lead(time).over(in_slot).isNull()}
-        )
+        rows.withColumns({"_slot": slot(time, span), **as_run_of_one})
+        .withColumns({"_continues": continues(in_slot), "_last": last_in_slot})
         .withColumn("_piece", starts_so_far(in_slot))
         .groupBy(*keys, "_slot", "_piece", *labels)
         .agg(*folded, F.max("_last").alias("_last"))
     )
 
     first = F.col("_piece") == 1
+    inside = ~first & ~F.col("_last")
     in_lane = Window.partitionBy(*keys, "_lane").orderBy("_slot", "_piece")
     return (
-        pieces.withColumn("_lane", F.when(~first & ~F.col("_last"), F.col("_slot")))
+        pieces.where(~inside | keep)
+        .withColumn("_lane", F.when(inside, F.col("_slot")))
         .withColumn("_continues", first & continues(in_lane))
         .withColumn("_run", starts_so_far(in_lane))
         .groupBy(*keys, "_lane", "_run", *labels)
         .agg(*folded)
+        .where(F.lit(keep))
         .drop("_lane", "_run")
     )

@@ -26,10 +26,17 @@ def alert_episodes(
     series = temperature_series(readings).withColumns(
         {"kind": weather.alert_kind(temperature, rules), "low": temperature, "high": temperature}
     )
-    extremes = {"low": F.min, "high": F.max}
-    runs = fold_runs(series, ["station_id"], ["observed_at"], ["kind"], extremes, max_gap)
+    runs = fold_runs(
+        series,
+        keys=["station_id"],
+        order=["observed_at"],
+        labels=["kind"],
+        measures={"low": F.min, "high": F.max},
+        max_gap=max_gap,
+        keep=F.isnotnull("kind"),
+    )
     peak = F.when(F.col("kind") == weather.HEAT, F.col("high")).otherwise(F.col("low"))
-    return runs.where("kind IS NOT NULL").select(
+    return runs.select(
         "station_id",
         "kind",
         "started_at",
@@ -43,13 +50,11 @@ def severity_transitions(readings: DataFrame, rules: Rules = STANDARD_RULES) ->
     """Each change of a station's severity, with the level that it left and when that began."""
     severity = F.coalesce(weather.severity("temperature", rules), F.lit(NORMAL))
     series = temperature_series(readings).withColumn("severity", severity)
-    beginnings = (
-        with_neighbours(series, ["station_id"], ["observed_at"], ["severity"])
-        .where(~F.col("severity").eqNullSafe(F.col("previous.severity")))
-        .select(*series.columns)
-    )
+    keys, order = ["station_id"], ["observed_at"]
+    begins = ~F.col("severity").eqNullSafe(F.col("previous.severity"))
+    beginnings = with_neighbours(series, keys, order, ["severity"], keep=begins)
     return (
-        with_neighbours(beginnings, ["station_id"], ["observed_at"], ["severity", "observed_at"])
+        with_neighbours(beginnings.select(series.columns), keys, order, ["severity", "observed_at"])
         .where("previous IS NOT NULL")
         .select(
             "station_id",

@@ -22,28 +22,27 @@ def spikes(
 
     `false_alert` marks a spike that alerts while neither neighbour does.
     """
-    series = with_neighbours(
-        temperature_series(readings),
-        ["station_id"],
-        ["observed_at"],
-        ["observed_at", "temperature"],
-    )
     own, before, after = map(F.col, ("temperature", "previous.temperature", "next.temperature"))
-    sticks_out = (
-        (own - F.greatest(before, after) > jump_c) | (F.least(before, after) - own > jump_c)
+    above, below = own - F.greatest(before, after), F.least(before, after) - own
+    is_spike = (
+        (F.greatest(above, below) > jump_c)
+        & at_most_apart("previous.observed_at", "observed_at", max_gap)
+        & at_most_apart("observed_at", "next.observed_at", max_gap)
+    )
+    found = with_neighbours(
+        temperature_series(readings),
+        keys=["station_id"],
+        order=["observed_at"],
+        columns=["observed_at", "temperature"],
+        keep=is_spike,
     )
     false_alert = is_alert(own, rules) & ~is_alert(before, rules) & ~is_alert(after, rules)
-    return (
-        series.where(at_most_apart("previous.observed_at", "observed_at", max_gap))
-        .where(at_most_apart("observed_at", "next.observed_at", max_gap))
-        .where(sticks_out)
-        .select(
-            *OBSERVATION,
-            own,
-            before.alias("previous_temperature"),
-            after.alias("next_temperature"),
-            false_alert.alias("false_alert"),
-        )
+    return found.select(
+        *OBSERVATION,
+        own,
+        before.alias("previous_temperature"),
+        after.alias("next_temperature"),
+        false_alert.alias("false_alert"),
     )
 
 
@@ -51,10 +50,13 @@ def stuck_sensors(
     readings: DataFrame, min_observations: int = 6, min_span: timedelta = 12 * HOUR
 ) -> DataFrame:
     """Long runs of new observations with one temperature. Repeated polls count once."""
-    runs = fold_runs(temperature_series(readings), ["station_id"], ["observed_at"], ["temperature"])
-    return (
-        runs.withColumnRenamed("length", "observations")
-        .where(F.col("observations") >= min_observations)
-        .where(micros_between("started_at", "ended_at") >= micros(min_span))
-        .select("station_id", "started_at", "ended_at", "temperature", "observations")
+    length, lasted = F.col("length"), micros_between("started_at", "ended_at")
+    runs = fold_runs(
+        temperature_series(readings),
+        keys=["station_id"],
+        order=["observed_at"],
+        labels=["temperature"],
+        keep=(length >= min_observations) & (lasted >= micros(min_span)),
     )
+    observations = length.alias("observations")
+    return runs.select("station_id", "started_at", "ended_at", "temperature", observations)
