@@ -22,8 +22,9 @@ from skyledger.operators.joins import never_broadcast
 from skyledger.storage.workspace import materialize
 
 SITE = ("latitude", "longitude")
+EDGE = ("source", "target", "tile")
 DIRECT_COMPARISONS = 4096
-CUBES_PER_TILE_SIDE = 64
+LINKS_PER_TILE_SIDE = 32
 
 # Boxes are below the precision of the coordinates by now, so cutting them further is useless.
 FINEST_LEVEL = 40
@@ -41,11 +42,8 @@ def with_clusters(
     are linked if they are at most `link_km` apart. Labels are not shared between groups.
     """
     side_km = (chord_km(link_km) - SLACK_KM) / math.sqrt(3)
-    placed = (
-        points.withColumns({**cartesian_km(*SITE), "group": F.to_csv(F.struct(*groups))})
-        .withColumn("node", _box_name(side_km))
-    )
-    placed = materialize(placed, "cluster-points")
+    placed = points.withColumns({**cartesian_km(*SITE), "group": F.to_csv(F.struct(*groups))})
+    placed = materialize(placed.withColumn("node", _box_name(side_km)), "cluster-points")
     sites = placed.select("group", "node", *SITE, *AXES).distinct()
     labels = connected_components(_links(sites, side_km, link_km, direct_comparisons))
     labelled = placed.join(labels, "node", "left")
@@ -55,31 +53,37 @@ def with_clusters(
 def _links(sites: DataFrame, side_km: float, link_km: float, direct_comparisons: int) -> DataFrame:
     """An edge for every two nodes that hold a pair of sites at most `link_km` apart."""
     reach_km = chord_km(link_km) + SLACK_KM
-    tile_km = side_km * CUBES_PER_TILE_SIDE
-    edge = {
-        "source": F.col("a.node"),
-        "target": F.col("b.node"),
-        "tile": F.xxhash64("a.group", *(F.floor(F.col(f"a.low_{x}") / tile_km) for x in AXES)),
-    }
-    close = _apart_km("a.sample", "b.sample") <= link_km
     comparisons = F.col("a.sites") * F.col("b.sites")
-
     links = []
     pairs = _nearby_boxes(_boxes(sites, side_km), reach_km + side_km)
     for level in range(FINEST_LEVEL + 1):
         box_km = side_km / 2**level
-        pairs = pairs.where(_gap_km() <= reach_km).withColumns({**edge, "close": close})
-        pairs = materialize(pairs, "cluster-pairs")
-        proven = pairs.where("close").select(*edge)
-        in_doubt = pairs.where("NOT close").join(proven, ["source", "target"], "anti")
+        pairs = materialize(_as_edges(pairs.where(_gap_km() <= reach_km), link_km), "cluster-pairs")
+        proven, unproven = pairs.where("proven").select(*EDGE), pairs.where("NOT proven")
+        in_doubt = unproven.join(proven, ["source", "target"], "anti")
+
         small = F.lit(True) if level == FINEST_LEVEL else comparisons <= direct_comparisons
-        links += [proven, _close_sites(in_doubt.where(small), sites, box_km, link_km).select(*edge)]
-        if pairs.where("NOT close").where(~small).isEmpty():
+        compared = _close_sites(in_doubt.where(small), sites, box_km, link_km)
+        links += [proven, compared.select(*EDGE)]
+        if unproven.where(~small).isEmpty():
             break
         pairs = _cut_boxes(in_doubt.where(~small), _boxes(sites, box_km / 2))
     return reduce(DataFrame.unionByName, links).distinct()
 
 
+def _as_edges(pairs: DataFrame, link_km: float) -> DataFrame:
+    """Add the edge that boxes `a` and `b` would give, and if their samples have `proven` it."""
+    tile = [F.floor(F.col(f"a.low_{axis}") / (link_km * LINKS_PER_TILE_SIDE)) for axis in AXES]
+    return pairs.withColumns(
+        {
+            "source": F.col("a.node"),
+            "target": F.col("b.node"),
+            "tile": F.xxhash64("a.group", *tile),
+            "proven": _apart_km("a.sample", "b.sample") <= link_km,
+        }
+    )
+
+
 def _box_name(side_km: float) -> Column:
     return F.concat_ws("/", "group", *cubes.cube_of(side_km).values())
 

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 # Spark's default for Parquet, INT96, is slower and has no statistics to skip files by.
 PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Without this, a cached plan keeps every shuffle partition, and each becomes a file when written.
+CACHE_DEFAULTS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 SESSION_DEFAULTS = {
     **PARQUET_DEFAULTS,
     "spark.ui.enabled": "false",
@@ -54,7 +57,8 @@ def temporary_settings(
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that several writes share. Lineage is kept, so lost blocks are recomputed."""
-    rows.persist()
+    with temporary_settings(rows.sparkSession, CACHE_DEFAULTS, override=False):
+        rows.persist()
     try:
         yield rows
     finally:

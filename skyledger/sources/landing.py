@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.clock import utc_day
+from skyledger.operators.joins import never_broadcast
 from skyledger.schemas import INT, LANDED_RECORD, LONG, STRING
 from skyledger.session import cached
 from skyledger.sources.lines import parse_lines
@@ -101,7 +102,7 @@ def read_deliveries(landing: Folder) -> DataFrame:
         .select("delivery_id", "file_no", F.posexplode("lines").alias("place", "line"))
         .withColumn("line_no", F.col("place") + 1)
     )
-    return lines.join(manifests, ["delivery_id", "file_no", "line_no"]).select(
+    return never_broadcast(lines).join(manifests, ["delivery_id", "file_no", "line_no"]).select(
         "delivery_id",
         "poller_id",
         "batch_name",

@@ -94,7 +94,9 @@ class BatchTable:
 
     def _scan(self, folders: list[Folder], with_batch_id: bool = False) -> DataFrame:
         spark = self.folder.spark
-        fields = self.schema.fields + [StructField("batch_id", LongType())] * with_batch_id
+        fields = list(self.schema)
+        if with_batch_id:
+            fields.append(StructField("batch_id", LongType()))
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
             return spark.range(1).select(*nulls).limit(0)

@@ -47,6 +47,7 @@ def alert_notifications(
 
 
 def _advance(waits: DataFrame, alerts: DataFrame, wait: timedelta) -> DataFrame:
+    """Flag the new notifications to emit, and the last of each station and kind to carry."""
     landings = alerts.groupBy(*KEYS, F.unix_micros("landed_at").alias("moment")).agg(
         F.count("*").alias("alerts"), weather.peak("temperature").alias("temperature")
     )

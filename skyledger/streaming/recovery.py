@@ -75,34 +75,43 @@ class AlertRecovery(Job):
     def _outcomes(self, readings: DataFrame, final: Column) -> DataFrame:
         """Flag final alerts, with their recoveries, to emit, and all open readings to carry."""
         alerting = is_alert("temperature", self._rules)
-        normal = F.when(~alerting, F.struct("observed_at", "temperature"))
-        slotted = readings.withColumn("slot", slot("observed_at", self._within))
-        # A recovery lies later in the alert's own slot, or is the first normal of the next slot.
-        # Walking backward, an alert is met before the normal readings of its own instant.
-        backward = (
-            Window.partitionBy("station_id", "slot")
-            .orderBy(F.desc("observed_at"), alerting.desc(), F.desc("temperature"))
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        lent = (
-            slotted.where(~alerting)
-            .groupBy("station_id", (F.col("slot") - 1).alias("slot"))
-            .agg(F.min(normal).alias("first"))
-            .select("station_id", "slot", "first.*")
-        )
-        in_time = at_most_apart("observed_at", "normal.observed_at", self._within)
-        return (
-            slotted.unionByName(lent)
-            .withColumn("normal", F.last(normal, ignorenulls=True).over(backward))
-            .where(F.col("slot") == slot("observed_at", self._within))
-            .withColumns(
-                {
-                    "alert_at": F.col("observed_at"),
-                    "alert_temperature": F.col("temperature"),
-                    "recovered_at": F.when(in_time, F.col("normal.observed_at")),
-                    "recovery_temperature": F.when(in_time, F.col("normal.temperature")),
-                    "emit": alerting & final,
-                    "carry": ~final,
-                }
-            )
+        return _with_next_normal(readings, alerting, self._within).withColumns(
+            {
+                "alert_at": F.col("observed_at"),
+                "alert_temperature": F.col("temperature"),
+                "recovered_at": F.col("normal.observed_at"),
+                "recovery_temperature": F.col("normal.temperature"),
+                "emit": alerting & final,
+                "carry": ~final,
+            }
         )
+
+
+def _with_next_normal(readings: DataFrame, alerting: Column, within: timedelta) -> DataFrame:
+    """Give each alert the struct `normal`: the first normal reading at most `within` after it.
+
+    With slots of that length, it lies later in the alert's own slot or is the first normal reading
+    of the next. So each slot lends that one reading to the slot before.
+    """
+    normal = F.when(~alerting, F.struct("observed_at", "temperature"))
+    own_slot = slot("observed_at", within)
+    lent = (
+        readings.where(~alerting)
+        .groupBy("station_id", (own_slot - 1).alias("slot"))
+        .agg(F.min(normal).alias("first"))
+        .select("station_id", "slot", "first.*")
+    )
+    # Walking backward, an alert is met before the normal readings of its own instant.
+    backward = (
+        Window.partitionBy("station_id", "slot")
+        .orderBy(F.desc("observed_at"), alerting.desc(), F.desc("temperature"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    in_time = at_most_apart("observed_at", "normal.observed_at", within)
+    return (
+        readings.withColumn("slot", own_slot)
+        .unionByName(lent)
+        .withColumn("normal", F.last(normal, ignorenulls=True).over(backward))
+        .where(F.col("slot") == own_slot)
+        .withColumn("normal", F.when(in_time, F.col("normal")))
+    )

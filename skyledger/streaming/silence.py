@@ -37,12 +37,12 @@ def silent_stations(readings: DataFrame, folder: Folder, patience: timedelta = 3
     notices = AppendLog(folder / "notices", NOTICES)
     last_heard = SnapshotTable(folder / "last_heard", LAST_HEARD)
     advance = partial(_advance, patience=patience)
-    return Job(
-        [carrying_over(used, notices, last_heard, checkpoint_of(folder, "notices"), advance)]
-    )
+    checkpoint = checkpoint_of(folder, "notices")
+    return Job([carrying_over(used, notices, last_heard, checkpoint, advance)])
 
 
 def _advance(last_heard: DataFrame, batch: DataFrame, patience: timedelta) -> DataFrame:
+    """Flag the fresh readings that start a new silence to emit, and each last one to carry."""
     next_fresh_at = F.lead("last_fresh_at").over(Window.partitionBy("station_id").orderBy("slot"))
     notice_at = shift("last_fresh_at", patience)
     overdue = F.coalesce(next_fresh_at, landing_clock(batch)) > notice_at

@@ -1,7 +1,8 @@
-"""Compare a Spark result with what DuckDB computes from the same Parquet tables."""
+"""Compare a Spark result with what DuckDB or pandas computes from the same Parquet tables."""
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -10,6 +11,20 @@ from pyspark.sql import DataFrame
 TABLES = ("readings", "landed_lines", "poll_responses", "pollers", "stations")
 
 
+def identified_readings(data_dir: str) -> pd.DataFrame:
+    """The readings that have a station and a time, with their `area` and `utc_day`."""
+    readings = pd.read_parquet(f"{data_dir}/readings.parquet")
+    readings = readings.dropna(subset=["station_id", "observed_at"])
+    areas = pd.read_parquet(f"{data_dir}/stations.parquet").set_index("station_id")["area"]
+    area = readings["station_id"].map(areas).fillna("unknown")
+    return readings.assign(area=area, utc_day=readings["observed_at"].dt.date)
+
+
+def usable_readings(data_dir: str) -> pd.DataFrame:
+    """The identified readings with a plausible temperature."""
+    return identified_readings(data_dir).query("-90 <= temperature <= 60")
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL on a data folder."""
     with duckdb.connect() as database:

@@ -5,6 +5,7 @@ import pytest
 from skyledger.catalog import plain_sql
 from skyledger.cli import main
 from skyledger.plans.dashboard.refresh import Dashboard
+from skyledger.plans.ingest.responses import reject_log
 from skyledger.plans.outputs.store import Outputs
 from tests.comparing import run_sql
 from tests.rows import ordered
@@ -43,3 +44,17 @@ def test_polling_without_a_user_agent_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["poll", "--landing=a", "--state=b", "--service-url=https://obs.example.invalid"])
     assert "--user-agent" in capsys.readouterr().err
+
+
+def test_polling_with_a_blank_user_agent_is_refused(folder):
+    folders = [f"--landing={folder.path}/landing", f"--state={folder.path}"]
+    with pytest.raises(SystemExit, match="nothing to poll"):
+        main(["poll", *folders, "--service-url=https://obs.example.invalid", "--user-agent= "])
+
+
+def test_poll_of_an_unreachable_service_is_logged_as_failed_fetches(folder):
+    folders = [f"--landing={folder.path}/landing", f"--state={folder.path}"]
+    poller = ["--user-agent=me", "--stations=A, B"]
+    main(["poll", *folders, *poller, f"--service-url=file://{folder.path}/nothing", "--once"])
+    rejected = ordered(reject_log(folder / "rejects").read(), "station_id", "reason")
+    assert rejected == [("A", "fetch_failed"), ("B", "fetch_failed")]

@@ -6,15 +6,9 @@ import numpy as np
 import pytest
 
 from skyledger.plans.estimates import queries, sketches
-from tests.comparing import run_sql
+from tests.comparing import identified_readings, usable_readings
 from tests.rows import values
 
-USABLE = "station_id IS NOT NULL AND observed_at IS NOT NULL AND temperature BETWEEN -90 AND 60"
-BY_AREA = """
-    SELECT coalesce(area, 'unknown') AS area, observed_at::DATE AS utc_day, readings.*
-    FROM readings LEFT JOIN stations USING (station_id)
-"""
-
 
 @pytest.fixture(params=["awkward_dir", "larger_sample_dir"])
 def data_dir(request) -> str:
@@ -22,7 +16,7 @@ def data_dir(request) -> str:
 
 
 def test_percentiles_are_within_one_percent_in_rank(spark, data_dir):
-    groups = run_sql(f"{BY_AREA} WHERE {USABLE}", data_dir).to_pandas().groupby(["area", "utc_day"])
+    groups = usable_readings(data_dir).groupby(["area", "utc_day"])
     found = values(queries.approx_temperature_percentiles(spark, data_dir))
     assert len(found) == groups.ngroups
     for area, day, count, *estimates in found:
@@ -34,8 +28,7 @@ def test_percentiles_are_within_one_percent_in_rank(spark, data_dir):
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    sql = f"{BY_AREA} WHERE station_id IS NOT NULL AND observed_at IS NOT NULL"
-    used = run_sql(sql, data_dir).to_pandas()
+    used = identified_readings(data_dir)
     areas = dict(list(used.groupby("area")))
     found = values(queries.approx_distinct_observations_7d(spark, data_dir))
     assert len(found) == used.groupby(["area", "utc_day"]).ngroups
@@ -62,14 +55,11 @@ def test_heavy_hitters_stand_out_from_far_more_stations_than_the_sketch_holds(sp
 
 
 def test_sample_is_full_repeatable_and_unbiased(spark, data_dir):
-    sql = f"""
-        SELECT *, count(*) OVER (
-            PARTITION BY observed_at::DATE, temperature >= 40, temperature >= 32, temperature <= -18
-        ) AS size
-        FROM (SELECT DISTINCT station_id, observed_at, temperature FROM readings WHERE {USABLE})
-        WHERE temperature >= 32 OR temperature <= -12
-    """
-    alerts = run_sql(sql, data_dir).to_pandas()
+    alerts = usable_readings(data_dir).query("temperature >= 32 or temperature <= -12")
+    alerts = alerts[["station_id", "observed_at", "temperature", "utc_day"]].drop_duplicates()
+    temperature = alerts["temperature"]
+    strata = [alerts["utc_day"], temperature >= 40, temperature >= 32, temperature <= -18]
+    alerts["size"] = temperature.groupby(strata).transform("count")
     sample, again = (queries.alert_timeline_sample(spark, data_dir) for _ in range(2))
     assert sample.exceptAll(again).isEmpty()
 

@@ -8,15 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.catalog import plain_sql
+from skyledger.functions.clock import DAY, HOUR
 from skyledger.plans.geo.offsets import station_offsets
 from skyledger.plans.models import climate, forecasts, imputation, queries, station_fits
 from skyledger.plans.models.training import TRAINING_CUTOFF
 from skyledger.plans.readings import hourly_temperatures
 from skyledger.sources.tables import load_readings, load_stations
 from tests import awkward
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, usable_readings
 from tests.rows import at, frame, ordered, reading, values
 
+CUTOFF = awkward.START + 7 * DAY
+
 # Each model with its prediction, its time column and the range that predictions must keep to.
 PREDICTORS = {
     "hour": (forecasts.next_hour_temperature, "predicted_temperature", "hour_start", (-300, 300)),
@@ -33,20 +36,54 @@ def test_models_clearly_beat_the_naive_rules(spark, larger_sample_dir):
         assert scored.model_error < 0.8 * scored.naive_error
 
 
+def test_hour_forecasts_cover_the_held_out_hours_that_follow_an_observed_one(spark, awkward_dir):
+    used = usable_readings(awkward_dir)
+    hours = used.groupby(["station_id", used["observed_at"].dt.floor("h")])
+    means = hours["temperature"].mean().to_dict()
+    scored = forecasts.next_hour_temperature(load_readings(spark, awkward_dir), CUTOFF)
+    assert sorted(values(scored.predictions.drop("predicted_temperature"))) == [
+        (station, hour, mean, means[station, hour - HOUR])
+        for (station, hour), mean in means.items()
+        if hour >= CUTOFF and (station, hour - HOUR) in means
+    ]
+
+
+def test_alert_chances_cover_the_held_out_days_that_follow_an_observed_one(spark, awkward_dir):
+    days = usable_readings(awkward_dir).groupby(["station_id", "utc_day"])["temperature"]
+    alerted = ((days.max() >= 32) | (days.min() <= -12)).to_dict()
+    scored = forecasts.next_day_alert(load_readings(spark, awkward_dir), cutoff=CUTOFF)
+    assert sorted(values(scored.predictions.drop("alert_probability"))) == [
+        (station, day, outcome, alerted[station, day - DAY])
+        for (station, day), outcome in alerted.items()
+        if day >= CUTOFF.date() and (station, day - DAY) in alerted
+    ]
+
+
+def test_imputation_covers_every_observation_that_was_not_trained_on(spark, awkward_dir):
+    expected = []
+    for (station, time), copies in usable_readings(awkward_dir).groupby(
+        ["station_id", "observed_at"]
+    ):
+        humidity = max((value for value in copies["humidity"] if 0 <= value <= 100), default=None)
+        if humidity is None or time >= CUTOFF:
+            expected.append((station, time, copies["temperature"].max(), humidity))
+    predictions = imputation.impute_humidity(load_readings(spark, awkward_dir), CUTOFF).predictions
+    assert ordered(predictions, "station_id", "observed_at", "temperature", "humidity") == expected
+
+
 @pytest.mark.parametrize("name", PREDICTORS)
 def test_prediction_ignores_its_own_outcome_and_all_that_follows(spark, awkward_dir, name):
     model, prediction, time, (low, high) = PREDICTORS[name]
-    cutoff = awkward.START + timedelta(days=7)
-    held_out = F.col("observed_at") >= cutoff
+    held_out = F.col("observed_at") >= CUTOFF
     readings = load_readings(spark, awkward_dir)
     measure = "humidity" if name == "humidity" else "temperature"
     falsified = F.when(held_out & F.col(measure).between(0, 60), 33.0).otherwise(F.col(measure))
 
     def predictions(rows) -> list:
-        predicted = model(rows, cutoff=cutoff).predictions
+        predicted = model(rows, cutoff=CUTOFF).predictions
         assert all(low <= value <= high for value in values(predicted, prediction))
         if name != "humidity":
-            predicted = predicted.where(F.col(time) == (cutoff.date() if name == "day" else cutoff))
+            predicted = predicted.where(F.col(time) == (CUTOFF.date() if name == "day" else CUTOFF))
         return values(predicted.orderBy("station_id", time), prediction)
 
     honest = predictions(readings)

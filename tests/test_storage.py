@@ -133,7 +133,19 @@ def test_scope_removes_the_scratch_of_all_its_threads_and_nothing_else(spark):
     assert before.exists() and workspace.new_workspace(spark, "after").exists()
 
 
+def session_without_a_shared_folder(master: str) -> SimpleNamespace:
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
 def test_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        workspace.shared_folder(session_without_a_shared_folder("yarn"))
+
+
+def test_local_session_falls_back_on_one_temporary_folder():
+    session = session_without_a_shared_folder("local[8]")
+    assert workspace.shared_folder(session).path == workspace.shared_folder(session).path
