@@ -5,12 +5,48 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import bpe, decontamination, quality, simhash, substrings
+from skyledger.llm import (
+    bpe,
+    decontamination,
+    licenses,
+    quality,
+    sharding,
+    simhash,
+    substrings,
+    urls,
+)
 from skyledger.llm.bpe_vocabulary import Vocabulary
+from skyledger.llm.license_texts import BASE_PHRASES
 from skyledger.llm.pu_learning import PUModel
 from skyledger.llm.tables import load_documents, load_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SHARDS = 40
+
+# Host, path and verdict of the crawl's url rules.
+URL_RULES = [
+    ("org", "/", urls.ALLOW),
+    ("example.org", "/es/", urls.BLOCK),
+    ("example.org", "/en/1", urls.BLOCK),
+    ("com", "/fr/", urls.ALLOW),
+    ("com", "/de/", urls.BLOCK),
+]
+
+
+def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 40 shards of nearly equal bytes, cut by language, source, length."""
+    docs = load_table(spark, data_dir, "documents")
+    dimensions = ["lang", "source", F.log1p("n_chars")]
+    manifest = sharding.fit_sharding(docs, dimensions, shards=SHARDS).manifest()
+    return manifest.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
 
 
 def bpe_round_trip(
@@ -35,6 +71,26 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the base phrases stand in each document, and every licence that the scan finds."""
+
+    def joined(labels: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    base = F.filter("findings", lambda finding: finding["label"].isin(*BASE_PHRASES.values()))
+    scanned = licenses.scan_licenses(load_documents(spark, data_dir)).withColumn("base", base)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        joined("base.label").alias("base_labels"),
+        joined("findings.label").alias("labels"),
+        "score",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words stand in a window of a benchmark item, and of which."""
     index = decontamination.build_index(load_documents(spark, data_dir))
@@ -61,6 +117,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host and path, the rule that decides about it, and the verdict."""
+    stated = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = spark.range(1, numPartitions=1).select(F.inline(stated)).toDF("host", "path", "verdict")
+    pages = load_table(spark, data_dir, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, rules).select("row.page_id", "host", "path", "rule", "verdict")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of the others."""
     cut = substrings.remove_repeated_passages(load_documents(spark, data_dir))
