@@ -1,5 +1,7 @@
 """Reading values that people typed or that arrived as loosely typed JSON."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,12 @@ DECIMAL_NUMBER = r"\A[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\z"
 # The look-behind keeps the search linear on long runs of inner white space.
 OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 
+BRACKET_OR_TEXT_BETWEEN = r'[\[\]{}]|(?:[^\[\]{}"]++|"(?:[^"\\]++|\\.)*+")++'
+
+# Keys that wrap a text while it is parsed. They are drawn at random, so no text can supply them.
+_OPENS, _CLOSES = (f"m{secrets.token_hex(6)}" for _ in range(2))
+_UNLIMITED = str(2**31 - 1)
+
 
 def trimmed(text: ColumnOrName) -> Column:
     """Text without Unicode white space at either end; Spark's `trim` strips only spaces."""
@@ -27,15 +35,35 @@ def decimal_number(text: ColumnOrName) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
-def whole_json(text: ColumnOrName, kind: str, allow_nan: bool = False) -> Column:
-    """The value of a text that is exactly one JSON value of the SQL type `kind`; else null."""
-    items = _json_items(text, kind, allow_nan)
-    return with_value(items, lambda found: F.when(F.array_size(found) == 1, found[0]))
+def whole_json(
+    text: ColumnOrName, kind: str, allow_nan: bool = False, depth: int | None = None
+) -> Column:
+    """The value of a text that is exactly one JSON value of the SQL type `kind`; else null.
+
+    Spark gives up on a text that nests over 1,000 deep, and on a repeated key inside a variant.
+    With `depth`, such a text is read again with the containers below that depth emptied, so what
+    nobody asks for cannot spoil the rest.
+    """
+    text = column(text)
+    value = _parse_whole(text, kind, allow_nan)
+    if depth is None:
+        return value
+    shallow = _parse_whole(_emptied_below(text, depth), kind, allow_nan)
+    return F.coalesce(value, F.when(is_whole_json(text, allow_nan), shallow))
 
 
 def is_whole_json(text: ColumnOrName, allow_nan: bool = False) -> Column:
-    """Whether a text is exactly one JSON value of any type. Never null."""
-    return F.array_size(_json_items(text, "string", allow_nan)).eqNullSafe(1)
+    """Whether a text is exactly one JSON value, of any type and any depth. Never null.
+
+    The parser skips it twice. Between the marks it can be nothing but a value with more members
+    after it, and inside an array there can be no such members.
+    """
+    opening, middle = f'{{"marks":{{"{_OPENS}":1,"skip":', f',"{_CLOSES}":1}},"again":['
+    wrapped = F.concat(F.lit(opening), text, F.lit(middle), text, F.lit('],"ended":true}'))
+    schema = f"marks struct<{_OPENS}: int, {_CLOSES}: int>, ended boolean, fault string"
+    options = {**_strictly(allow_nan), "maxNestingDepth": _UNLIMITED}
+    intact = F.struct(F.struct(F.lit(1), F.lit(1)), F.lit(True), F.lit(None).cast("string"))
+    return F.from_json(wrapped, schema, options).eqNullSafe(intact)
 
 
 def json_string(value: ColumnOrName) -> Column:
@@ -62,17 +90,41 @@ def is_json_nothing(value: ColumnOrName) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
 
-def _json_items(text: ColumnOrName, kind: str, allow_nan: bool) -> Column:
-    """The comma-separated JSON values of a text, or null if anything is wrong with it.
+def _parse_whole(text: Column, kind: str, allow_nan: bool) -> Column:
+    """`from_json` alone ignores what follows the first value, and returns parts of a torn one.
 
-    `from_json` alone ignores what follows the first value, and returns parts of a torn one. So the
-    text is wrapped in a document that parses to its end only if the text is whole.
+    So the text is put between two marks, which end up as neighbouring keys only if it is one value.
     """
-    options = {
+    wrapped = F.concat(F.lit(f'{{"marks":{{"{_OPENS}":'), text, F.lit(f',"{_CLOSES}":null}}}}'))
+    schema = f"marks map<string, {kind}>, fault string"
+
+    def unwrap(document: Column) -> Column:
+        are_neighbours = F.map_keys(document["marks"]) == F.lit([_OPENS, _CLOSES])
+        return F.when(are_neighbours & document["fault"].isNull(), document["marks"][_OPENS])
+
+    return with_value(F.from_json(wrapped, schema, _strictly(allow_nan)), unwrap)
+
+
+def _strictly(allow_nan: bool) -> dict[str, str]:
+    return {
         "allowSingleQuotes": "false",
         "allowNonNumericNumbers": str(allow_nan).lower(),
         "columnNameOfCorruptRecord": "fault",
+        "maxNumLen": _UNLIMITED,
     }
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"ended":true}'))
-    document = F.from_json(wrapped, f"items array<{kind}>, ended boolean, fault string", options)
-    return with_value(document, lambda it: F.when(it["ended"] & it["fault"].isNull(), it["items"]))
+
+
+def _emptied_below(text: Column, depth: int) -> Column:
+    """Valid JSON without the contents of the containers that lie inside `depth` others."""
+
+    def progress(level: Column, kept: Column) -> Column:
+        return F.struct(level.alias("level"), kept.alias("kept"))
+
+    def visit(so_far: Column, piece: Column) -> Column:
+        before, kept = so_far["level"], so_far["kept"]
+        after = before + piece.isin("{", "[").cast("int") - piece.isin("}", "]").cast("int")
+        is_shallow = F.least(before, after) <= depth
+        return progress(after, F.when(is_shallow, F.concat(kept, piece)).otherwise(kept))
+
+    pieces = F.regexp_extract_all(text, F.lit(BRACKET_OR_TEXT_BETWEEN), 0)
+    return F.aggregate(pieces, progress(F.lit(0), F.lit("")), visit)["kept"]

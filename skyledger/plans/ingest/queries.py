@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.plans.ingest import monitoring, pollers, responses
+from skyledger.plans.ingest import census, monitoring, pollers, responses
 from skyledger.schemas import LANDED_RECORD
 from skyledger.session import on_all_cores
 from skyledger.sources import landing
@@ -70,7 +70,7 @@ def poll_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path and value type in the payloads, to spot schema drift early."""
-    return monitoring.field_census(on_all_cores(load_poll_responses(spark, data_dir)))
+    return census.field_census(on_all_cores(load_poll_responses(spark, data_dir)))
 
 
 def misleading_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,12 +46,17 @@ def parse_lines(lines: DataFrame, text: str = "value", text_ids_only: bool = Fal
 def _checked_record(text: str, text_ids_only: bool) -> Column:
     """A line's record with its mistyped values as nulls. Variants keep each value's JSON type."""
     checks = dict.fromkeys(NUMBERS, json_number)
-    if text_ids_only:
-        checks["station_id"] = json_string
-    names = LANDED_RECORD.names
-    fields = ", ".join(f"{name}: {'variant' if name in checks else 'string'}" for name in names)
+    names, variants = LANDED_RECORD.names, [*NUMBERS, "station_id"] if text_ids_only else NUMBERS
+    fields = ", ".join(f"{name}: {'variant' if name in variants else 'string'}" for name in names)
+
+    def with_contents(station_id: Column) -> Column:
+        """An id that is a container is taken as its text, so it must not have been emptied."""
+        alone = whole_json(text, "struct<station_id: string>", allow_nan=True)["station_id"]
+        return F.coalesce(F.when(station_id.isin("{}", "[]"), alone), station_id)
+
+    checks["station_id"] = json_string if text_ids_only else with_contents
 
     def checked(record: Column) -> Column:
         return F.struct(*(checks.get(name, column)(record[name]).alias(name) for name in names))
 
-    return with_value(whole_json(text, f"struct<{fields}>", allow_nan=True), checked)
+    return with_value(whole_json(text, f"struct<{fields}>", allow_nan=True, depth=1), checked)

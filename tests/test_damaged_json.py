@@ -10,9 +10,10 @@ from datetime import datetime, timezone
 
 import pytest
 
+from skyledger.plans.ingest import census
 from skyledger.plans.ingest.responses import validate_responses
 from skyledger.sources.lines import parse_lines
-from tests.rows import frame, ordered
+from tests.rows import at, frame, ordered
 
 TIME = "2024-11-03T05:30:00Z"
 LINE = (
@@ -24,6 +25,14 @@ PAYLOAD = (
     '{"timestamp": @, "temperature": {"value": 3.5}, "relativeHumidity": {"value": "60"}}}'
 )
 SCRAPS = [*'{}[],:"\\\' \t\x01-+.0eé/', "null", "NaN", "true", '""', "{}", "[]", '"NaN"', "\\u00e9"]
+# Endings with which a text might close, and open again, whatever a parser has wrapped around it.
+ESCAPES = [
+    *('],"more":[1', '],"items":[1', ',"more":1', ",1", "]}", "}}", '},"more":{"a":1'),
+    *('},"marks":{"a":1', ',"a":null},"b":{"c":1', '],"ended":true}', '},"again":[1'),
+]
+# Valid values that Spark's parsers balk at: repeated keys, great depth, a long number.
+UNWIELDY = ['{"a":1,"a":"]\\"}"}', "[" * 1_100 + "]" * 1_100, "[" * 20_000 + "]" * 20_000]
+UNWIELDY += [f"[{'7' * 2_000}]"]
 MEASURES = ("temperature", "humidity", "latitude", "longitude")
 
 
@@ -42,6 +51,11 @@ def damaged(text: str, count: int = 6000) -> list[str]:
     return sorted(texts)
 
 
+def shallower(text: str) -> str:
+    """Python's parser has a depth limit too."""
+    return text.replace("[" * 19_900 + "]" * 19_900, "").replace("[" * 1_000 + "]" * 1_000, "")
+
+
 def refuse(constant: str) -> None:
     raise ValueError(constant)
 
@@ -58,7 +72,7 @@ def is_numeric(value) -> bool:
 
 def expected_reason(payload: str) -> str | None:
     try:
-        feature = json.loads(payload, parse_int=float, parse_constant=refuse)
+        feature = json.loads(shallower(payload), parse_int=float, parse_constant=refuse)
     except ValueError:
         return "fetch_failed"
     geometry = member(feature, "geometry")
@@ -75,7 +89,11 @@ def expected_reason(payload: str) -> str | None:
 
 
 def test_every_payload_gets_the_right_verdict(spark):
-    payloads = damaged(PAYLOAD)
+    good = PAYLOAD.replace("@", f'"{TIME}"')
+    payloads = damaged(PAYLOAD) + [good + ending for ending in ESCAPES]
+    for value in UNWIELDY:
+        payloads += [good.replace(old, value) for old in ("true", "3.5", "39")]
+        payloads += [good.replace("39", f"39, {value}"), value, value[:-1]]
     rows = frame(spark, [(200, payload) for payload in payloads], "http_status int, payload string")
     verdicts = ordered(validate_responses(rows), "payload", "reason")
     assert len(verdicts) == len(payloads)
@@ -83,10 +101,12 @@ def test_every_payload_gets_the_right_verdict(spark):
 
 
 def test_every_whole_line_is_kept_with_its_numbers(spark):
-    lines, expected = damaged(LINE), {}
+    good = LINE.replace("@", f'"{TIME}"')
+    lines, expected = damaged(LINE) + [good + ending for ending in ESCAPES], {}
+    lines += [good.replace(old, value) for old in ("60", '"x"') for value in UNWIELDY]
     for line in lines:
         try:
-            record = json.loads(line, parse_int=float)
+            record = json.loads(shallower(line), parse_int=float)
         except ValueError:
             continue
         if member(record, "timestamp") == TIME:
@@ -100,3 +120,25 @@ def test_every_whole_line_is_kept_with_its_numbers(spark):
     assert set(ordered(parsed, "observed_at")) == {
         datetime(2024, 11, 3, 5, 30, tzinfo=timezone.utc)
     }
+
+
+def test_an_id_that_is_an_object_survives_another_values_repeated_key(spark):
+    line = f'{{"station_id":{{"a":[1]}},"humidity":{{"a":1,"a":2}},"timestamp":"{TIME}"}}'
+    parsed = parse_lines(frame(spark, [(line,)], "value string"))
+    assert ordered(parsed, "station_id", "humidity") == [('{"a":[1]}', None)]
+
+
+def test_census_reaches_every_depth_and_takes_the_last_of_repeated_keys(spark):
+    depths = [census.VARIANT_LEVELS, census.VARIANT_LEVELS + 1, 2_500]
+    payloads = ["[" * depth + "]" * depth for depth in depths]
+    payloads += ['{"a":{"gone":1},"a":[true,null,"]",-1e3,2]}'] * 2 + ['{"a":1}],"more":[1']
+    schema = "http_status int, polled_at timestamp, payload string"
+    found = census.field_census(frame(spark, [(200, at(0), body) for body in payloads], schema))
+    nested = {"$" + "[]" * level: sum(level < depth for depth in depths) for level in range(2_500)}
+    assert ordered(found.drop("first_polled_at")) == sorted(
+        [
+            *((path, "array", count, count) for path, count in nested.items()),
+            *(("$.a[]", kind, 2, 2) for kind in ("boolean", "null", "string")),
+            *(("$.a[]", "number", 4, 2), ("$.a", "array", 2, 2), ("$", "object", 2, 2)),
+        ]
+    )
