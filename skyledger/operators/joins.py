@@ -4,17 +4,20 @@ Adaptive execution splits a skewed join only if the plan around it allows, and i
 compressed size, which hides a flood of identical rows. These joins don't depend on it.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
-SALTS = 32
 
-# A key is hot if it has at least one row in this many, which also bounds the number of hot keys.
-HOT_ONE_IN = 200
-HOT_SALTS = 512
+# Hot keys are split for at least this many tasks, and for more if the session's shuffles have more.
+LEAST_TASKS = 200
+
+# The most keys that Spark's sketch of frequent items can follow.
+_SKETCH_LIMIT = 1_000_000
 
 
 def lookup_join(
@@ -22,47 +25,65 @@ def lookup_join(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    broadcast_limit: int | None = None,
 ) -> DataFrame:
-    """Join `rows`, which may be a stream, to a table that is cheap to read twice.
+    """Join `rows` to a table that is cheap to read twice.
 
     The table is measured first. It is broadcast if it fits the limit, which leaves `rows`
-    unshuffled; beyond the limit the join is salted.
+    unshuffled; beyond the limit the hot keys are salted. A stream cannot be searched for hot keys,
+    so join its micro-batches instead where it may have any.
     """
-    size = table.agg(F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")).first()[0]
-    if size <= broadcast_limit:
+    limit = BROADCAST_LIMIT_BYTES if broadcast_limit is None else broadcast_limit
+    if _bytes_in_memory(table) <= limit:
         return _null_safe_join(rows, F.broadcast(table), keys, how)
-    return (salted_join if rows.isStreaming else skew_join)(rows, table, keys, how)
+    return (_null_safe_join if rows.isStreaming else skew_join)(rows, table, keys, how)
 
 
 def skew_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join to a large table, salting only the hot keys. A first pass over `rows` sketches those."""
-    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
-    sketch = F.call_function("approx_top_k", key, F.lit(HOT_ONE_IN), F.lit(10 * HOT_ONE_IN))
-    frequent, total = rows.agg(sketch, F.count("*")).first()
-    hot = [item for item, count in frequent if count * HOT_ONE_IN >= total]
-    return salted_join(rows, table, keys, how, F.when(key.isin(hot), HOT_SALTS).otherwise(1))
-
-
-def salted_join(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    salts: Column | int = SALTS,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Spread each key's rows over `salts` tasks, and copy the table's rows to all of them.
+    """Join to a large table, salting only the hot keys. A first pass over `rows` sketches those.
 
-    `salts` may be a function of the keys. A row's salt comes from its input partition, not from
-    its values, so identical rows are spread too.
+    A key with more than one task's share of the rows is spread over as many tasks as it has shares,
+    and only its rows of the table are copied. A row's salt is a hash of the columns `spread_by`;
+    without any, it comes from the row's input partition, which spreads identical rows too.
     """
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    key, tasks = key_hash(rows, keys), min(task_count(rows), _SKETCH_LIMIT // 10)
+    sketch = F.call_function("approx_top_k", key, F.lit(tasks), F.lit(10 * tasks))
+    frequent, total = rows.agg(sketch, F.count("*")).first()
+    share = max(total / tasks, 1)
+    hot = {item: math.ceil(count / share) for item, count in frequent if count > share}
+    if not hot:
+        return _null_safe_join(rows, table, keys, how)
+    salts = pieces_of(key, hot)
+    lot = F.xxhash64(*spread_by) if spread_by else F.spark_partition_id()
+    spread = rows.withColumn("_salt", F.pmod(lot, salts).cast("int"))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return _null_safe_join(spread, never_broadcast(copies), [*keys, "_salt"], how).drop("_salt")
 
 
+def task_count(rows: DataFrame) -> int:
+    """The number of tasks among which a hot key should be shared."""
+    return max(LEAST_TASKS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys as `rows` types them, so that it agrees on both sides of a join."""
+    return F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+
+
+def pieces_of(key: Column, hot: Mapping[int, int]) -> Column:
+    """The number that `hot` gives for a hashed key, or else 1."""
+    if not hot:
+        return F.lit(1)
+    pieces = F.expr(f"map({', '.join(f'{item}L, {count}' for item, count in hot.items())})")
+    return F.when(key.isin(list(hot)), pieces[key]).otherwise(1)
+
+
 def never_broadcast(exploded: DataFrame) -> DataFrame:
     """Have a join shuffle these rows. Spark's size estimates ignore what `explode` multiplies."""
     return exploded.hint("merge")
@@ -77,6 +98,17 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     return both.groupBy(*keys).agg(winner).select("_winner.*")
 
 
+def _bytes_in_memory(table: DataFrame) -> int:
+    """Only columns of varying width are read. A stored table's row count is in its metadata."""
+    size = F.count("*") * 8 * (1 + len(table.columns))
+    for field in table.schema:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            size += F.zeroifnull(F.sum(F.octet_length(field.name)))
+        elif not isinstance(field.dataType, T.AtomicType):
+            size += F.zeroifnull(F.sum(F.octet_length(F.to_json(field.name))))
+    return table.agg(size).collect()[0][0]
+
+
 def _null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_matched_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

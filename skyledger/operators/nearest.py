@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.geo import cartesian_km, chord_km, distance_km
 from skyledger.operators import cubes
 from skyledger.operators.cubes import AXES, CUBE, SLACK_KM
-from skyledger.operators.joins import never_broadcast, salted_join
+from skyledger.operators.joins import never_broadcast, skew_join
 from skyledger.storage.workspace import materialize
 
 SITE = ("latitude", "longitude")
@@ -45,7 +45,7 @@ def nearest_neighbours(points: DataFrame, key: str, k: int, radius_km: float) ->
     )
     others = F.filter("nearest", lambda answer: answer["neighbour_id"] != F.col(key))
     return (
-        salted_join(points, answers, SITE, "inner")
+        skew_join(points, answers, SITE, "inner", spread_by=[key])
         .select(key, F.posexplode(F.slice(others, 1, k)).alias("place", "answer"))
         .select(
             key,
@@ -74,7 +74,7 @@ def _candidates(sites: DataFrame, k: int, max_reach_km: float) -> DataFrame:
         .where(F.col("points") > k)
     )
     reaches = (
-        salted_join(placed, full_cubes, ["level", *CUBE])
+        skew_join(placed, never_broadcast(full_cubes), ["level", *CUBE], spread_by=SITE)
         .groupBy(*SITE, *AXES)
         .agg(F.least(F.min(_far_corner_km()) + SLACK_KM, F.lit(max_reach_km)).alias("reach_km"))
     )

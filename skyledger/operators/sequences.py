@@ -2,7 +2,7 @@
 
 Both operators cut a series into slots of time and work inside each slot first. Only what touches
 a slot's edge then meets the rest of its key, at most two rows per slot. So a key's share of that
-second step depends on the length of its history, not on how often it reports.
+second step is the number of its slots, not of its rows.
 
 What lies inside a slot is final after the first step, and passes through the second in a lane of
 its own. Give a filter on the result as `keep`, and such rows are dropped before that shuffle.
@@ -14,20 +14,18 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import HOUR, at_most_apart, slot
+from skyledger.functions.clock import at_most_apart
+from skyledger.operators.slots import Slots
 
 Merge = Callable[[str], Column]
 
-# Short enough to split the busiest station finely, long enough to condense an hourly one.
-SLOT = 6 * HOUR
-
 
 def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     columns: Sequence[str],
-    span: timedelta = SLOT,
+    slots: Slots = Slots(),
     keep: Column | bool = True,
 ) -> DataFrame:
     """Add the structs `previous` and `next`, holding `columns` of the adjacent rows of the key.
@@ -41,7 +39,7 @@ def with_neighbours(
     in_lane = Window.partitionBy(*keys, "_lane").orderBy(*order)
     inside = F.isnotnull("previous") & F.isnotnull("next")
     return (
-        rows.withColumn("_slot", slot(order[0], span))
+        rows.withColumn("_slot", slots.start(keys, order[0]))
         .withColumns({name: side.over(in_slot) for name, side in sides.items()})
         .where(~inside | keep)
         .withColumn("_lane", F.when(inside, F.col("_slot")))
@@ -58,7 +56,7 @@ def fold_runs(
     labels: Sequence[str],
     measures: Mapping[str, Merge] | None = None,
     max_gap: timedelta | None = None,
-    span: timedelta = SLOT,
+    slots: Slots = Slots(),
     keep: Column | bool = True,
 ) -> DataFrame:
     """One row per maximal run of a key's consecutive rows with equal `labels`.
@@ -86,7 +84,7 @@ def fold_runs(
     in_slot = Window.partitionBy(*keys, "_slot").orderBy(*order)
     last_in_slot = F.lead(time).over(in_slot).isNull()
     pieces = (
-        rows.withColumns({"_slot": slot(time, span), **as_run_of_one})
+        rows.withColumns({"_slot": slots.start(keys, order[0]), **as_run_of_one})
         .withColumns({"_continues": continues(in_slot), "_last": last_in_slot})
         .withColumn("_piece", starts_so_far(in_slot))
         .groupBy(*keys, "_slot", "_piece", *labels)

@@ -12,21 +12,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LANES = 360
+from skyledger.operators.joins import task_count
 
 
 def throttled_moments(
-    rows: DataFrame, keys: Sequence[str], moment: str, wait: int, lanes: int = LANES
+    rows: DataFrame, keys: Sequence[str], moment: str, wait: int, lanes: int | None = None
 ) -> DataFrame:
-    """Per key, the ascending array `chosen` of the whole-number moments that get through."""
+    """A row with the keys and `chosen` for each whole-number moment that gets through.
+
+    By default there are as many lanes as there are tasks to share a busy key.
+    """
     in_order = F.sort_array(F.collect_list(moment))
-    lane = F.floor(F.pmod(moment, F.lit(wait)) / (wait / lanes))
+    lane = F.floor(F.pmod(moment, F.lit(wait)) / (wait / (lanes or task_count(rows))))
     return (
         rows.groupBy(*keys, lane)
         .agg(_contenders(in_order, wait).alias("contenders"))
-        .select(*keys, F.explode("contenders").alias(moment))
+        .select(*keys, F.explode_outer("contenders").alias(moment))
         .groupBy(*keys)
         .agg(_walk(in_order, wait).alias("chosen"))
+        .withColumn("chosen", F.explode_outer("chosen"))
     )
 
 
@@ -34,13 +38,16 @@ def _contenders(lane: Column, wait: int) -> Column:
     """A lane's moments that open a period, or that first follow another contender's wait."""
 
     def visit(so_far: Column, moment: Column) -> Column:
-        kept = so_far["kept"]
+        waiting = F.filter(so_far["waiting"], lambda other: other + wait > moment)
         next_period = moment - F.pmod(moment, F.lit(wait)) + wait
-        next_wait_over = F.array_min(F.filter(kept, lambda other: other + wait > moment)) + wait
-        with_moment = _progress(F.array_append(kept, moment), F.least(next_period, next_wait_over))
+        with_moment = _progress(
+            F.array_append(so_far["kept"], moment),
+            F.array_append(waiting, moment),
+            F.least(next_period, F.array_min(waiting) + wait),
+        )
         return F.when(moment < so_far["due"], so_far).otherwise(with_moment)
 
-    start = _progress(_no_moments(), F.lit(None).cast("long"))
+    start = _progress(_no_moments(), _no_moments(), F.lit(None).cast("long"))
     return F.aggregate(lane, start, visit, lambda so_far: so_far["kept"])
 
 
@@ -52,8 +59,8 @@ def _walk(moments: Column, wait: int) -> Column:
     return F.aggregate(moments, _no_moments(), visit)
 
 
-def _progress(kept: Column, due: Column) -> Column:
-    return F.struct(kept.alias("kept"), due.alias("due"))
+def _progress(kept: Column, waiting: Column, due: Column) -> Column:
+    return F.struct(kept.alias("kept"), waiting.alias("waiting"), due.alias("due"))
 
 
 def _no_moments() -> Column:

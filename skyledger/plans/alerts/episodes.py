@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import weather
 from skyledger.functions.clock import HOUR
 from skyledger.operators.sequences import fold_runs, with_neighbours
+from skyledger.operators.slots import Slots
 from skyledger.plans.directory import with_local_time
 from skyledger.plans.readings import temperature_series, usable_alerts
 from skyledger.rules import STANDARD_RULES, Rules
@@ -33,6 +34,7 @@ def alert_episodes(
         labels=["kind"],
         measures={"low": F.min, "high": F.max},
         max_gap=max_gap,
+        slots=Slots.fitting(readings),
         keep=F.isnotnull("kind"),
     )
     peak = F.when(F.col("kind") == weather.HEAT, F.col("high")).otherwise(F.col("low"))
@@ -50,11 +52,12 @@ def severity_transitions(readings: DataFrame, rules: Rules = STANDARD_RULES) ->
     """Each change of a station's severity, with the level that it left and when that began."""
     severity = F.coalesce(weather.severity("temperature", rules), F.lit(NORMAL))
     series = temperature_series(readings).withColumn("severity", severity)
-    keys, order = ["station_id"], ["observed_at"]
+    keys, order, slots = ["station_id"], ["observed_at"], Slots.fitting(readings)
     begins = ~F.col("severity").eqNullSafe(F.col("previous.severity"))
-    beginnings = with_neighbours(series, keys, order, ["severity"], keep=begins)
+    beginnings = with_neighbours(series, keys, order, ["severity"], slots, keep=begins)
+    beginnings = beginnings.select(series.columns)
     return (
-        with_neighbours(beginnings.select(series.columns), keys, order, ["severity", "observed_at"])
+        with_neighbours(beginnings, keys, order, ["severity", "observed_at"], slots)
         .where("previous IS NOT NULL")
         .select(
             "station_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import weather
 from skyledger.functions.clock import HOUR, slot, slot_start, utc_day
 from skyledger.operators.components import connected_components
-from skyledger.operators.joins import salted_join
+from skyledger.operators.joins import skew_join
 from skyledger.operators.proximity import with_clusters
 from skyledger.plans.directory import placed_stations
 from skyledger.plans.readings import located, usable_alerts
@@ -34,11 +34,11 @@ def alert_clusters(
         .distinct()
         .join(placed_stations(stations), "station_id")
     )
-    members = with_clusters(alerting, ["utc_day", "kind"], link_km)
+    members = materialize(with_clusters(alerting, ["utc_day", "kind"], link_km), "members")
     clusters = members.groupBy("cluster").agg(
         F.min("station_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return salted_join(members, clusters, ["cluster"]).select(
+    return skew_join(members, clusters, ["cluster"], spread_by=["station_id"]).select(
         "utc_day", "kind", "station_id", "cluster_id", "cluster_size"
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, slot_start
+from skyledger.operators.joins import skew_join
 from skyledger.operators.nearest import nearest_neighbours
 from skyledger.plans.directory import placed_stations
 from skyledger.plans.readings import hourly_temperatures
@@ -24,7 +25,6 @@ def neighbour_check(
     readings: DataFrame, stations: DataFrame, min_neighbours: int = 3, tolerance_c: float = 5.0
 ) -> DataFrame:
     """Each station-hour against the median of its neighbours, where enough of them reported."""
-    means = hourly_temperatures(readings).withColumnRenamed("station_id", "neighbour_id")
     own, *others = (
         F.max(F.when(F.col("neighbour_rank") == rank, F.col("temperature")))
         for rank in range(NEIGHBOURS + 1)
@@ -33,7 +33,7 @@ def neighbour_check(
     lower, upper = (F.get("others", (place / 2).cast("int")) for place in (count - 1, count))
     median = (lower + upper) / 2
     return (
-        means.join(_with_themselves(nearest_stations(stations)), "neighbour_id")
+        neighbour_means(readings, stations)
         .groupBy("station_id", "hour")
         .agg(
             own.alias("avg_temperature"),
@@ -51,6 +51,16 @@ def neighbour_check(
     )
 
 
+def neighbour_means(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """The hourly mean temperatures of each station's neighbours, and its own at rank 0.
+
+    All stations on one spot have the same few neighbours, so those are hot keys.
+    """
+    means = hourly_temperatures(readings).withColumnRenamed("station_id", "neighbour_id")
+    pairs = _with_themselves(nearest_stations(stations))
+    return skew_join(pairs, means, ["neighbour_id"], "inner", spread_by=["station_id"])
+
+
 def _with_themselves(nearest: DataFrame) -> DataFrame:
     """List each station as its own neighbour of rank 0, so that one join brings in all means."""
     stored = materialize(nearest.drop("distance_km"), "neighbours")

@@ -1,10 +1,5 @@
-"""Watch the feed for lasting outages, drifting or misleading payloads, and unreadable lines."""
+"""Watch the feed for lasting outages, misleading payloads and unreadable lines."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,23 +8,13 @@ from skyledger.functions.clock import MINUTE, parse_instant
 from skyledger.functions.text import whole_json
 from skyledger.functions.weather import is_alert
 from skyledger.operators.sequences import fold_runs, with_neighbours
-from skyledger.plans.ingest.responses import validate_responses, was_answered
+from skyledger.operators.slots import Slots
+from skyledger.plans.ingest.responses import FEATURE_DEPTH, validate_responses, was_answered
 from skyledger.rules import STANDARD_RULES, Rules
-from skyledger.session import runs_in_tasks
 
 # Responses are kept for days rather than weeks, so a busy series is cut into shorter slots.
 POLL_SLOT = 15 * MINUTE
 
-JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
-TALLY = "field_path string, json_type string, occurrences long, responses long, polled_at long"
-
 
 def failure_streaks(responses: DataFrame, min_failures: int = 3) -> DataFrame:
     """Runs of consecutive failed requests per poller and station, and when each recovered."""
@@ -44,11 +29,11 @@ def failure_streaks(responses: DataFrame, min_failures: int = 3) -> DataFrame:
         }
     )
     measures = {"unanswered": F.sum, "first_request": F.min, "last_request": F.max}
-    runs = fold_runs(
-        requests, keys, ["polled_at", "response_id"], ["failed"], measures, span=POLL_SLOT
-    )
+    slots = Slots.fitting(responses, keys, "polled_at", POLL_SLOT)
+    order = ["polled_at", "response_id"]
+    runs = fold_runs(requests, keys, order, ["failed"], measures, slots=slots)
     return (
-        with_neighbours(runs, keys, ["started_at", "first_request"], ["started_at"], POLL_SLOT)
+        with_neighbours(runs, keys, ["started_at", "first_request"], ["started_at"], slots)
         .where(F.col("failed") & (F.col("length") >= min_failures))
         .select(
             *keys,
@@ -70,6 +55,7 @@ def misleading_payloads(responses: DataFrame, rules: Rules = STANDARD_RULES) ->
     per `finding`, with what the payload `stated` and whether the landed value raises an alert.
     """
     labels = "struct<properties: struct<station: string, temperature: struct<unitCode: string>>>"
+    feature = whole_json("payload", labels, depth=FEATURE_DEPTH)
     unit, address = F.col("labels.temperature.unitCode"), F.col("labels.station")
     same_station = F.upper(F.substring_index(address, "/", -1)) == F.upper("station_id")
     checks = {"other_unit": (unit, unit.endswith("degC")), "other_station": (address, same_station)}
@@ -80,7 +66,7 @@ def misleading_payloads(responses: DataFrame, rules: Rules = STANDARD_RULES) ->
     return (
         validate_responses(responses)
         .where("reason IS NULL")
-        .withColumn("labels", computed_once(whole_json("payload", labels)["properties"]))
+        .withColumn("labels", computed_once(feature["properties"]))
         .select("response_id", "station_id", "temperature", F.inline(F.array(*findings)))
         .where("NOT fits")
         .withColumn("raises_alert", is_alert("temperature", rules))
@@ -90,7 +76,7 @@ def misleading_payloads(responses: DataFrame, rules: Rules = STANDARD_RULES) ->
 
 def dropped_lines(landed_lines: DataFrame) -> DataFrame:
     """The landed lines that give no observation, each with the `reason`."""
-    record = whole_json("line_text", "struct<timestamp: string>", allow_nan=True)
+    record = whole_json("line_text", "struct<timestamp: string>", allow_nan=True, depth=1)
     reason = (
         F.when(F.isnull("record"), "not_a_json_object")
         .when(F.isnull("record.timestamp"), "no_time")
@@ -101,65 +87,3 @@ def dropped_lines(landed_lines: DataFrame) -> DataFrame:
         .select("file_name", "line_no", "landed_at", reason.alias("reason"), "line_text")
         .where("reason IS NOT NULL")
     )
-
-
-def field_census(responses: DataFrame) -> DataFrame:
-    """Count each path and JSON type, at any depth, in the payloads of answered requests.
-
-    Spark's functions cannot walk a tree of unknown depth in one pass, so tasks tally their own
-    payloads in Python. Only the tallies are shuffled.
-    """
-    payloads = responses.where(was_answered() & F.col("payload").isNotNull())
-    return (
-        payloads.select("payload", F.unix_micros("polled_at").alias("polled_at"))
-        .mapInPandas(_tally_fields, TALLY)
-        .groupBy("field_path", "json_type")
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("responses").alias("responses"),
-            F.timestamp_micros(F.min("polled_at")).alias("first_polled_at"),
-        )
-    )
-
-
-@runs_in_tasks
-def _tally_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        occurrences, responses, first_seen = Counter(), Counter(), {}
-        newest_first = batch.sort_values("polled_at", ascending=False)
-        for payload, polled_at in newest_first.itertuples(index=False):
-            fields = _fields(payload)
-            distinct = dict.fromkeys(fields, polled_at)
-            occurrences.update(fields)
-            responses.update(distinct.keys())
-            first_seen.update(distinct)
-        tallies = [
-            (_encodable(path), kind, count, responses[path, kind], first_seen[path, kind])
-            for (path, kind), count in occurrences.items()
-        ]
-        if tallies:
-            yield pd.DataFrame(tallies)
-
-
-def _encodable(path: str) -> str:
-    """A JSON key may hold half a surrogate pair, which UTF-8 cannot."""
-    return path.encode(errors="replace").decode()
-
-
-def _fields(payload: str) -> list[tuple[str, str]]:
-    """The path and type of every value in a JSON text; none if it isn't one."""
-    try:
-        values = [("$", json.loads(payload, parse_int=float, parse_constant=_refuse_constant))]
-    except (ValueError, RecursionError):
-        return []
-    # The list grows while it is walked, so containers are opened breadth first.
-    for path, value in values:
-        if isinstance(value, dict):
-            values += [(f"{path}.{key}", member) for key, member in value.items()]
-        elif isinstance(value, list):
-            values += [(f"{path}[]", element) for element in value]
-    return [(path, JSON_TYPES[type(value)]) for path, value in values]
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")

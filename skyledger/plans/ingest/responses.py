@@ -1,5 +1,7 @@
 """The ingest job: validate GeoJSON responses, land the good ones and account for the rest."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,12 @@ from skyledger.functions.clock import batch_name
 from skyledger.functions.text import is_json_nothing, is_whole_json, json_numeric, whole_json
 from skyledger.schemas import LONG, STRING, TIMESTAMP
 from skyledger.session import cached, run_together
-from skyledger.sources.landing import land_records
+from skyledger.sources.landing import land_records, writer_id
 from skyledger.storage.folder import Folder
 from skyledger.storage.tables import AppendLog
 
+log = logging.getLogger(__name__)
+
 FETCH_FAILED = "fetch_failed"
 INVALID_FIELDS = "invalid_fields"
 
@@ -30,6 +34,7 @@ FEATURE = """struct<
         relativeHumidity: struct<value: variant>
     >
 >"""
+FEATURE_DEPTH = 3
 
 
 def was_answered() -> Column:
@@ -59,7 +64,7 @@ def validate_responses(responses: DataFrame) -> DataFrame:
     body = F.when(was_answered(), F.col("payload"))
     reason = F.when(valid, None).when(is_whole_json(body), INVALID_FIELDS).otherwise(FETCH_FAILED)
     return (
-        responses.withColumn("feature", computed_once(whole_json(body, FEATURE)))
+        responses.withColumn("feature", computed_once(whole_json(body, FEATURE, depth=FEATURE_DEPTH)))
         .withColumns({name: json_numeric(value) for name, value in values.items()})
         .withColumn("timestamp", F.col("feature.properties.timestamp"))
         .withColumn("reason", computed_once(reason))
@@ -72,12 +77,25 @@ def reject_log(folder: Folder) -> AppendLog:
     return AppendLog(folder, REJECTS)
 
 
-def ingest(responses: DataFrame, landing: Folder, rejects: AppendLog, delivery_id: int) -> None:
-    """Land the accepted responses as NDJSON and log the others. A rerun adds nothing."""
+def ingest(
+    responses: DataFrame,
+    landing: Folder,
+    rejects: AppendLog,
+    delivery_id: int,
+    writer: str | None = None,
+) -> None:
+    """Land the accepted responses as NDJSON, keep the others in `rejects`, and log the counts.
+
+    A rerun by the same `writer` adds nothing. By default, the writer is whoever keeps `rejects`.
+    """
+    writer = writer or writer_id(rejects.folder)
     with cached(validate_responses(responses).drop("payload")) as validated:
         named = validated.withColumn("batch_name", batch_name("polled_at"))
-        run_together(
+        *_, counts = run_together(
             landing.spark,
-            lambda: land_records(named.where("reason IS NULL"), landing, delivery_id),
+            lambda: land_records(named.where("reason IS NULL"), landing, writer, delivery_id),
             lambda: rejects.write_batch(validated.where("reason IS NOT NULL"), delivery_id),
+            lambda: dict(validated.groupBy("reason").count().collect()),
         )
+    outcomes = (counts.get(reason, 0) for reason in (None, INVALID_FIELDS, FETCH_FAILED))
+    log.info("delivery %d: %d landed, %d invalid, %d failed", delivery_id, *outcomes)

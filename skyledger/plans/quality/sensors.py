@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import HOUR, at_most_apart, micros, micros_between
 from skyledger.functions.weather import is_alert
 from skyledger.operators.sequences import fold_runs, with_neighbours
+from skyledger.operators.slots import Slots
 from skyledger.plans.readings import OBSERVATION, temperature_series
 from skyledger.rules import STANDARD_RULES, Rules
 
@@ -34,6 +35,7 @@ def spikes(
         keys=["station_id"],
         order=["observed_at"],
         columns=["observed_at", "temperature"],
+        slots=Slots.fitting(readings),
         keep=is_spike,
     )
     false_alert = is_alert(own, rules) & ~is_alert(before, rules) & ~is_alert(after, rules)
@@ -56,6 +58,7 @@ def stuck_sensors(
         keys=["station_id"],
         order=["observed_at"],
         labels=["temperature"],
+        slots=Slots.fitting(readings),
         keep=(length >= min_observations) & (lasted >= micros(min_span)),
     )
     observations = length.alias("observations")

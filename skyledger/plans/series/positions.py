@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import HOUR, slot
 from skyledger.functions.geo import distance_km, is_on_globe
 from skyledger.operators.grouping import sort_aggregate
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.ranking import with_rows_before
 from skyledger.operators.sequences import fold_runs, with_neighbours
+from skyledger.operators.slots import Slots
 from skyledger.plans.directory import placed_stations
 from skyledger.plans.readings import OBSERVATION, identified, located
 from skyledger.storage.workspace import materialize
@@ -20,16 +20,16 @@ def location_history(readings: DataFrame) -> DataFrame:
     Returning to an earlier position starts a new version. Where the readings of one observation
     disagree, the smallest latitude, then longitude, counts.
     """
-    keys = ["station_id"]
+    keys, slots = ["station_id"], Slots.fitting(readings)
     position = F.min(F.struct("latitude", "longitude")).alias("position")
     series = sort_aggregate(located(identified(readings)), OBSERVATION, position)
     series = series.select(*OBSERVATION, "position.*")
     stays = materialize(
-        fold_runs(series, keys, ["observed_at"], ["latitude", "longitude"]), "stays"
+        fold_runs(series, keys, ["observed_at"], ["latitude", "longitude"], slots=slots), "stays"
     )
     start = F.col("started_at")
-    numbered = with_rows_before(stays, keys, start, slot(start, HOUR), weight=F.lit(1))
-    return with_neighbours(numbered, keys, ["started_at"], ["started_at"]).select(
+    numbered = with_rows_before(stays, keys, start, slots.start(keys, "started_at"), F.lit(1))
+    return with_neighbours(numbered, keys, ["started_at"], ["started_at"], slots).select(
         "station_id",
         (F.col("rows_before") + 1).cast("int").alias("version_no"),
         "latitude",

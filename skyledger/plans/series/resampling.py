@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, micros, slot, slot_start
+from skyledger.operators.joins import task_count
 from skyledger.operators.sliding import trailing_aggregates
+from skyledger.operators.slots import Slots
 from skyledger.plans.readings import hourly_temperatures, temperature_series, usable_temperatures
 
+# One wrong date can open a gap of millions of hours. Such a gap is filled by many tasks.
+HOURS_PER_BLOCK = 10_000
+
 
 def rolling_averages(readings: DataFrame, span: timedelta = HOUR) -> DataFrame:
     """For each observation, the mean and range of the station's readings in the `span` up to it."""
@@ -22,6 +27,7 @@ def rolling_averages(readings: DataFrame, span: timedelta = HOUR) -> DataFrame:
             F.max("temperature").alias("max_temperature"),
         )
     )
+    slots = Slots.fitting(readings, span=span)
     windows = trailing_aggregates(
         instants,
         ["station_id"],
@@ -30,6 +36,7 @@ def rolling_averages(readings: DataFrame, span: timedelta = HOUR) -> DataFrame:
         sums=["reading_count", "temperature_sum"],
         minima=["min_temperature"],
         maxima=["max_temperature"],
+        pieces=slots.pieces(["station_id"]) if slots.busy else None,
     )
     return windows.select(
         "station_id",
@@ -48,15 +55,21 @@ def fill_hours(readings: DataFrame, max_bridged_hours: int = 6) -> DataFrame:
     """
     in_order = Window.partitionBy("station_id").orderBy("hour")
     temperature, step, steps = F.col("temperature"), F.col("step"), F.col("steps")
-    hours = (
-        hourly_temperatures(readings)
-        .withColumns(
-            {
-                "steps": F.coalesce(F.lead("hour").over(in_order) - F.col("hour"), F.lit(1)),
-                "rise": F.lead(temperature).over(in_order) - temperature,
-            }
-        )
-        .withColumn("step", F.explode(F.sequence(F.lit(0), steps - 1)))
+    stretches = hourly_temperatures(readings).withColumns(
+        {
+            "steps": F.coalesce(F.lead("hour").over(in_order) - F.col("hour"), F.lit(1)),
+            "rise": F.lead(temperature).over(in_order) - temperature,
+            "block": F.lit(0).cast("long"),
+        }
+    )
+    block, size = F.col("block"), F.lit(HOURS_PER_BLOCK).cast("long")
+    further = (
+        stretches.where(steps > size)
+        .withColumn("block", F.explode(F.sequence(size, steps - 1, size)))
+        .repartition(task_count(readings), "station_id", "hour", "block")
+    )
+    hours = stretches.unionByName(further).withColumn(
+        "step", F.explode(F.sequence(block, F.least(block + size, steps) - 1))
     )
     observed, bridged = step == 0, steps - 1 <= max_bridged_hours
     on_the_line = temperature + F.col("rise") * step / steps

@@ -12,6 +12,7 @@ from skyledger.functions.clock import DAY, HOUR, micros_between, shift, slot, sl
 from skyledger.operators.grouping import sort_aggregate
 from skyledger.operators.ranking import values_at_ranks
 from skyledger.operators.sequences import with_neighbours
+from skyledger.operators.slots import Slots
 from skyledger.plans.directory import with_local_time
 from skyledger.plans.readings import (
     OBSERVATION,
@@ -85,11 +86,11 @@ def time_out_of_band(
     series = (
         usable_humidities(readings).groupBy(*OBSERVATION).agg(F.max("humidity").alias("humidity"))
     )
-    day = F.col("day")
+    day, slots = F.col("day"), Slots.fitting(readings)
     start = F.greatest("observed_at", slot_start(day, DAY))
     end = F.least("held_until", slot_start(day + 1, DAY))
     periods = (
-        with_neighbours(series, ["station_id"], ["observed_at"], ["observed_at"])
+        with_neighbours(series, ["station_id"], ["observed_at"], ["observed_at"], slots)
         .withColumn("held_until", F.least("next.observed_at", shift("observed_at", max_hold)))
         .withColumn("day", F.explode(F.sequence(slot("observed_at", DAY), slot("held_until", DAY))))
         .withColumn("held", micros_between(start, end))

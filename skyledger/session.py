@@ -74,13 +74,14 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Submit independent actions at once, so that one's idle stages don't idle the cluster."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of independent actions, run at once so that none leaves the cluster idle."""
+    # Set here once, these are not unset by one action while another still relies on them.
+    shared = temporary_settings(spark, {**PARQUET_DEFAULTS, **CACHE_DEFAULTS}, override=False)
+    with shared, ThreadPoolExecutor(len(actions)) as pool:
         inheriting = inheritable_thread_target(spark)
         running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
-        for action in running:
-            action.result()
+        return [action.result() for action in running]
 
 
 def runs_in_tasks(function: Callable) -> Callable:

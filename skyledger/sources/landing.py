@@ -1,20 +1,24 @@
 """The landing folder: NDJSON files that ingest writes and the streaming job reads.
 
 A file per poll would mean millions of tiny files. A delivery therefore packs its records into few
-large files, and keeps a Parquet manifest that tells which poll each line came from.
+large files, and keeps a Parquet manifest that tells which run of a file's lines each poll brought.
+
+A delivery is named after its writer as well as its number, so writers can share one folder.
 """
 
 import math
 import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from skyledger import schemas
+from skyledger.functions import with_value
 from skyledger.functions.clock import utc_day
-from skyledger.operators.joins import never_broadcast
+from skyledger.operators.joins import lookup_join
 from skyledger.schemas import INT, LANDED_RECORD, LONG, STRING
-from skyledger.session import cached
+from skyledger.session import run_together
 from skyledger.sources.lines import parse_lines
 from skyledger.storage.folder import Folder
 
@@ -22,13 +26,16 @@ FILES_PER_BATCH = 4
 LINES_PER_FILE = 250_000
 LEAST_LINES_PER_FILE = 10_000
 
-MANIFEST = schemas.columns(file_no=INT, line_no=INT, batch_name=STRING, poller_id=LONG)
+POLL = ("batch_name", "poller_id")
+RUN = schemas.columns(batch_name=STRING, poller_id=LONG, first_line=LONG, lines=LONG)
+MANIFEST = schemas.columns(file_no=INT, runs=ArrayType(RUN))
 
 # Spark's file sources skip names that start with an underscore.
 MANIFEST_FOLDER = "_manifest"
 STAGING_FOLDER = "_staging"
 
 LINE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+JSON_OPTIONS = {"ignoreNullFields": "false", "maxRecordsPerFile": "0"}
 
 
 def read_landed(landing: Folder) -> DataFrame:
@@ -42,69 +49,97 @@ def stream_landed(landing: Folder, files_per_batch: int = FILES_PER_BATCH) -> Da
     return parse_lines(reader.text(landing.create().path))
 
 
-def count_files(landing: Folder) -> int:
-    """How many files a stream on the landing folder would find now."""
-    return landing.spark.read.load(landing.path, "binaryFile", recursiveFileLookup=True).count()
-
-
 def restore_lines(landed_lines: DataFrame, landing: Folder) -> None:
     """Lay a table of raw lines out as a new landing folder, with one subfolder per landing day."""
     by_day = landed_lines.select("line_text", utc_day("landed_at").alias("landed_on"))
     by_day.hint("rebalance", "landed_on").write.partitionBy("landed_on").text(landing.path)
 
 
+def writer_id(state: Folder) -> str:
+    """The id of whoever numbers deliveries by the state in this folder; made on first use."""
+    ids = state / "_writer"
+    if not ids.names():
+        ids.mark(uuid.uuid4().hex)
+    return ids.names()[0]
+
+
 def land_records(
-    records: DataFrame, landing: Folder, delivery_id: int, lines_per_file: int = LINES_PER_FILE
+    records: DataFrame,
+    landing: Folder,
+    writer: str,
+    delivery_id: int,
+    lines_per_file: int = LINES_PER_FILE,
 ) -> None:
-    """Land records as one delivery, unless it has landed before or there are none.
+    """Land records as one delivery, unless this writer has landed it before or there are none.
 
-    `records` has the six landed fields, `response_id`, `batch_name` and `poller_id`. The delivery
-    is written out of sight and moved into place once it is complete.
+    `records` has the six landed fields, `response_id`, `batch_name` and `poller_id`, and should be
+    cheap to read again. The delivery is written out of sight and moved into place once complete.
     """
-    delivery = landing.create() / f"delivery_{delivery_id}"
+    delivery = landing.create() / f"delivery_{writer}_{delivery_id}"
     if delivery.exists() or not (count := records.count()):
         return
     # Files are smaller than they could be if that puts idle cores to work.
     cores = landing.spark.sparkContext.defaultParallelism
     files = max(math.ceil(count / lines_per_file), min(cores, count // LEAST_LINES_PER_FILE))
-    # Hashing the response, not the poll, spreads a huge poll over all files.
-    filed = records.withColumn("file_no", F.pmod(F.hash("response_id"), F.lit(files)))
-    in_file = Window.partitionBy("file_no").orderBy("batch_name", "response_id")
-    numbered = filed.withColumn("line_no", F.row_number().over(in_file))
-
+    # Hashing the response as well as the poll spreads a huge poll over all files.
+    filed = records.withColumn("file_no", F.pmod(F.hash("response_id", *POLL), F.lit(files)))
+    in_order = filed.repartition(files, "file_no").sortWithinPartitions("file_no", *POLL)
+    lines = in_order.select("file_no", *LANDED_RECORD.names).write.partitionBy("file_no")
+
+    so_far = F.sum("lines").over(Window.partitionBy("file_no").orderBy(*POLL))
+    manifest = (
+        filed.groupBy("file_no", *POLL)
+        .agg(F.count("*").alias("lines"))
+        .withColumn("first_line", so_far - F.col("lines") + 1)
+        .groupBy("file_no")
+        .agg(F.collect_list(F.struct(*RUN.names)).alias("runs"))
+    )
     staged = landing / STAGING_FOLDER / uuid.uuid4().hex
-    with cached(numbered):
-        lines = numbered.sortWithinPartitions("file_no", "line_no")
-        writer = lines.select("file_no", *LANDED_RECORD.names).write.partitionBy("file_no")
-        writer.options(ignoreNullFields=False, maxRecordsPerFile=0).json(staged.path)
-        (staged / MANIFEST_FOLDER).write_parquet(numbered.select(*MANIFEST.names))
-    staged.move_to(delivery)
+    run_together(
+        landing.spark,
+        lambda: lines.options(**JSON_OPTIONS).json((staged / "lines").path),
+        lambda: (staged / "manifest").write_parquet(manifest),
+    )
+    (staged / "manifest").move_to(staged / "lines" / MANIFEST_FOLDER)
+    (staged / "lines").move_to(delivery)
+    staged.file_system.delete(staged.hadoop_path, False)
 
 
 def read_deliveries(landing: Folder) -> DataFrame:
-    """Each line that `land_records` wrote: its delivery, poller, batch name and six fields."""
+    """Each line that `land_records` wrote: its writer, delivery, poll and six fields.
+
+    Whole files are joined to their manifest rows, and only then taken apart into lines.
+    """
     spark = landing.spark
-    deliveries = [landing / name for name in landing.names("delivery_*")]
-    path = F.col("_metadata.file_path")
-    delivery_id = F.regexp_extract(path, r".*/delivery_(\d+)/", 1).cast("long").alias("delivery_id")
-    file_no = F.regexp_extract(path, r".*/file_no=(\d+)/", 1).cast("int").alias("file_no")
+    deliveries = [landing / name for name in landing.names("delivery_*_*")]
 
+    def from_path(pattern: str, kind: str, name: str) -> Column:
+        return F.regexp_extract("_metadata.file_path", f".*/{pattern}/", 1).cast(kind).alias(name)
+
+    delivery = [
+        from_path(r"delivery_([^/]+)_\d+", "string", "writer"),
+        from_path(r"delivery_[^/]+_(\d+)", "long", "delivery_id"),
+    ]
     manifests = (
         spark.read.schema(MANIFEST)
-        .parquet(*((delivery / MANIFEST_FOLDER / "*.parquet").path for delivery in deliveries))
-        .select("*", delivery_id)
+        .parquet(*((folder / MANIFEST_FOLDER / "*.parquet").path for folder in deliveries))
+        .select("*", *delivery)
     )
     files = spark.read.text(
-        [delivery.path for delivery in deliveries], wholetext=True, recursiveFileLookup=True
-    )
-    lines = (
-        files.select(delivery_id, file_no, F.split("value", "\n").alias("lines"))
-        .select("delivery_id", "file_no", F.posexplode("lines").alias("place", "line"))
-        .withColumn("line_no", F.col("place") + 1)
-    )
-    return never_broadcast(lines).join(manifests, ["delivery_id", "file_no", "line_no"]).select(
-        "delivery_id",
-        "poller_id",
-        "batch_name",
-        F.inline(F.array(F.from_json("line", LANDED_RECORD))),
+        [folder.path for folder in deliveries], wholetext=True, recursiveFileLookup=True
+    ).select("value", *delivery, from_path(r"file_no=(\d+)", "int", "file_no"))
+
+    def cut_into_runs(lines: Column) -> Column:
+        return F.transform(
+            "runs",
+            lambda run: run.withField("lines", F.slice(lines, run["first_line"], run["lines"])),
+        )
+
+    runs = F.inline(with_value(F.split("value", "\n"), cut_into_runs))
+    record = F.inline(F.array(F.from_json("line", LANDED_RECORD)))
+    return (
+        lookup_join(files, manifests, ["writer", "delivery_id", "file_no"], "inner")
+        .select("writer", "delivery_id", runs)
+        .withColumn("line", F.explode("lines"))
+        .select("writer", "delivery_id", "poller_id", "batch_name", record)
     )

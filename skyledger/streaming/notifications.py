@@ -3,13 +3,13 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions import weather
 from skyledger.functions.clock import HOUR, micros
-from skyledger.operators.joins import salted_join
+from skyledger.operators.joins import never_broadcast, skew_join
 from skyledger.operators.throttle import throttled_moments
 from skyledger.plans.readings import usable_alerts
 from skyledger.rules import STANDARD_RULES, Rules
@@ -56,15 +56,27 @@ def _advance(waits: DataFrame, alerts: DataFrame, wait: timedelta) -> DataFrame:
         *KEYS, F.unix_micros("notified_at").alias("moment"), "suppressed_since"
     )
     moments = last_notified.unionByName(landings, allowMissingColumns=True)
-    chosen = throttled_moments(moments, KEYS, "moment", micros(wait))
+
+    # An alert's notification is less than one wait before it: in its own period or the one before.
+    def period_of(name: str) -> Column:
+        return F.col(name) - F.pmod(name, F.lit(micros(wait)))
+
+    in_reach = F.array(period_of("chosen"), period_of("chosen") + micros(wait))
+    periods = (
+        throttled_moments(moments, KEYS, "moment", micros(wait))
+        .withColumn("period", F.explode(in_reach))
+        .groupBy(*KEYS, "period")
+        .agg(F.min("chosen").alias("earlier"), F.max("chosen").alias("later"))
+    )
+    moments = moments.withColumn("period", period_of("moment"))
 
     moment = F.col("moment")
     notifies = moment == F.col("notified")
     suppressed = F.when(notifies, F.zeroifnull("suppressed_since")).otherwise(F.col("alerts"))
     in_order = Window.partitionBy(*KEYS).orderBy("notified")
     return (
-        salted_join(moments, chosen, KEYS)
-        .withColumn("notified", F.array_max(F.filter("chosen", lambda other: other <= moment)))
+        skew_join(moments, never_broadcast(periods), [*KEYS, "period"], spread_by=["moment"])
+        .withColumn("notified", F.expr("IF(later <= moment, later, earlier)"))
         .groupBy(*KEYS, "notified")
         .agg(
             F.max(F.when(notifies, F.col("temperature"))).alias("temperature"),

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.clock import DAY, HOUR, at_most_apart, shift, slot
+from skyledger.functions.clock import DAY, HOUR, at_most_apart, shift
 from skyledger.functions.weather import is_alert
+from skyledger.operators.slots import Slots
 from skyledger.plans.readings import usable_temperatures
 from skyledger.rules import STANDARD_RULES, Rules
 from skyledger.schemas import DOUBLE, STRING, TIMESTAMP
@@ -70,12 +71,12 @@ class AlertRecovery(Job):
     def _advance(self, recent: DataFrame, batch: DataFrame) -> DataFrame:
         last_chance = shift("observed_at", self._within + self._max_delay)
         final = F.coalesce(last_chance < landing_clock(batch), F.lit(False))
-        return self._outcomes(recent.unionByName(batch.drop("landed_at")).distinct(), final)
+        return self._outcomes(recent.unionByName(batch.drop("landed_at")), final)
 
     def _outcomes(self, readings: DataFrame, final: Column) -> DataFrame:
         """Flag final alerts, with their recoveries, to emit, and all open readings to carry."""
-        alerting = is_alert("temperature", self._rules)
-        return _with_next_normal(readings, alerting, self._within).withColumns(
+        alerting, slots = is_alert("temperature", self._rules), Slots.fitting(readings)
+        return _with_next_normal(readings.distinct(), alerting, self._within, slots).withColumns(
             {
                 "alert_at": F.col("observed_at"),
                 "alert_temperature": F.col("temperature"),
@@ -87,18 +88,26 @@ class AlertRecovery(Job):
         )
 
 
-def _with_next_normal(readings: DataFrame, alerting: Column, within: timedelta) -> DataFrame:
+def _with_next_normal(
+    readings: DataFrame, alerting: Column, within: timedelta, slots: Slots
+) -> DataFrame:
     """Give each alert the struct `normal`: the first normal reading at most `within` after it.
 
-    With slots of that length, it lies later in the alert's own slot or is the first normal reading
-    of the next. So each slot lends that one reading to the slot before.
+    It lies later in the alert's own slot, or is the first normal reading after that slot. So each
+    slot borrows that one reading.
     """
     normal = F.when(~alerting, F.struct("observed_at", "temperature"))
-    own_slot = slot("observed_at", within)
+    own_slot = slots.start(["station_id"], "observed_at")
+    later_slots = (
+        Window.partitionBy("station_id")
+        .orderBy(F.desc("slot"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     lent = (
-        readings.where(~alerting)
-        .groupBy("station_id", (own_slot - 1).alias("slot"))
-        .agg(F.min(normal).alias("first"))
+        readings.groupBy("station_id", own_slot.alias("slot"))
+        .agg(F.min(normal).alias("first"), F.bool_or(alerting).alias("has_alerts"))
+        .withColumn("first", F.min("first").over(later_slots))
+        .where("has_alerts AND first IS NOT NULL")
         .select("station_id", "slot", "first.*")
     )
     # Walking backward, an alert is met before the normal readings of its own instant.

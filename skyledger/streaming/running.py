@@ -11,11 +11,19 @@ from skyledger.functions.clock import HOUR, MINUTE, interval, truncate
 from skyledger.plans.directory import with_area
 from skyledger.plans.readings import timed, usable_humidities, usable_temperatures
 from skyledger.rules import STANDARD_RULES, Rules
-from skyledger.schemas import DOUBLE, STRING, TIMESTAMP
+from skyledger.schemas import DOUBLE, LONG, STRING, TIMESTAMP
 from skyledger.storage.folder import Folder
 from skyledger.storage.tables import SnapshotTable
 from skyledger.streaming.job import Job, checkpoint_of, into_new_table, into_table
 
+AREA_COUNTS = schemas.columns(
+    area=STRING,
+    hour_start=TIMESTAMP,
+    reading_count=LONG,
+    heat_alerts=LONG,
+    cold_alerts=LONG,
+    alert_share=DOUBLE,
+)
 CONDITIONS = schemas.columns(
     station_id=STRING,
     observed_at=TIMESTAMP,
@@ -52,19 +60,31 @@ def current_conditions(readings: DataFrame, folder: Folder, rules: Rules = STAND
 def area_alert_counts(
     readings: DataFrame, folder: Folder, stations: DataFrame, rules: Rules = STANDARD_RULES
 ) -> Job:
-    """Keep readings and alerts per area and UTC hour in `area_counts`."""
-    temperature = F.col("temperature")
-    counts = (
-        with_area(timed(readings), stations)
-        .groupBy("area", truncate("observed_at", HOUR).alias("hour_start"))
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.count_if(temperature >= rules.heat_c).alias("heat_alerts"),
-            F.count_if(temperature <= rules.cold_c).alias("cold_alerts"),
+    """Keep readings and alerts per area and UTC hour in `area_counts`.
+
+    Each micro-batch is counted by station first, so the join to the directory has no hot key, and
+    is then added to the stored counts.
+    """
+    table = SnapshotTable(folder / "area_counts", AREA_COUNTS)
+    counts = {
+        "reading_count": F.count("*"),
+        "heat_alerts": F.count_if(F.col("temperature") >= rules.heat_c),
+        "cold_alerts": F.count_if(F.col("temperature") <= rules.cold_c),
+    }
+
+    def add(batch: DataFrame) -> DataFrame:
+        hours = batch.groupBy("station_id", truncate("observed_at", HOUR).alias("hour_start"))
+        counted = hours.agg(*(count.alias(name) for name, count in counts.items()))
+        return (
+            with_area(counted, stations)
+            .unionByName(table.read(), allowMissingColumns=True)
+            .groupBy("area", "hour_start")
+            .agg(*(F.sum(name).alias(name) for name in counts))
+            .withColumn("alert_share", F.expr("(heat_alerts + cold_alerts) / reading_count"))
         )
-        .withColumn("alert_share", F.expr("(heat_alerts + cold_alerts) / reading_count"))
-    )
-    return Job([into_new_table(counts, folder, "area_counts", "complete")])
+
+    checkpoint = checkpoint_of(folder, "area_counts")
+    return Job([into_table(timed(readings), table, checkpoint, finish=add)])
 
 
 def humidity_sessions(

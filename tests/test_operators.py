@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from itertools import combinations, groupby
 
 import pytest
@@ -15,9 +16,12 @@ from skyledger.operators.proximity import with_clusters
 from skyledger.operators.ranking import values_at_ranks, with_sort_position
 from skyledger.operators.sequences import fold_runs, with_neighbours
 from skyledger.operators.sliding import sliding_sums, trailing_aggregates
+from skyledger.operators.slots import Slots
 from skyledger.operators.throttle import throttled_moments
+from skyledger.plans.geo.neighbours import neighbour_means
+from skyledger.plans.series.resampling import HOURS_PER_BLOCK, fill_hours
 from skyledger.session import temporary_settings
-from tests.rows import at, frame, ordered, values
+from tests.rows import at, frame, ordered, reading, values
 
 KEY_SIZES = {"busy": 300, "calm": 40, "lone": 1}
 POINTS = "id string, latitude double, longitude double"
@@ -69,9 +73,9 @@ def components_of(nodes, edges) -> set[frozenset]:
 def test_neighbours_do_not_depend_on_the_slots(spark, dice, span):
     series = positions(dice)
     rows = [(key, at(minutes=m), m) for key, minutes in series.items() for m in minutes]
-    found = with_neighbours(
-        frame(spark, rows, "key string, time timestamp, m int"), ["key"], ["time"], ["m"], span
-    )
+    rows = frame(spark, rows, "key string, time timestamp, m int")
+    slots = Slots.fitting(rows, ["key"], "time", span, rows_per_task=45)
+    found = with_neighbours(rows, ["key"], ["time"], ["m"], slots)
     assert values(found.orderBy("key", "m"), "key", "previous.m", "m", "next.m") == [
         (key, *three)
         for key, minutes in series.items()
@@ -94,14 +98,29 @@ def test_runs_do_not_depend_on_the_slots(spark, dice, span, max_minutes):
 
     series = frame(spark, rows, "key string, time timestamp, label string, m long")
     max_gap = max_minutes and max_minutes * MINUTE
-    found = fold_runs(series, ["key"], ["time"], ["label"], {"m": F.sum}, max_gap, span)
+    slots = Slots.fitting(series, ["key"], "time", span, rows_per_task=9)
+    found = fold_runs(series, ["key"], ["time"], ["label"], {"m": F.sum}, max_gap, slots)
     assert ordered(found, "key", "started_at", "label", "ended_at", "length", "m") == [
         (*run[0][:3], run[-1][1], len(run), sum(row[3] for row in run)) for run in runs
     ]
 
 
-@pytest.mark.parametrize("width, include_current", [(1, True), (7, True), (7, False), (168, False)])
-def test_trailing_aggregates(spark, dice, width, include_current):
+@pytest.mark.parametrize("busy_rows", [4_000, 40_000])
+def test_the_busiest_key_is_cut_as_finely_as_its_size_needs(spark, busy_rows):
+    rows = spark.range(busy_rows + 100).selectExpr(
+        "if(id < 100, 'calm', 'busy') AS key", "timestamp_millis(id * 7919 % 21600000) AS time"
+    )
+    slots = Slots.fitting(rows, ["key"], "time", rows_per_task=1_000)
+    sizes = values(rows.groupBy("key", slots.start(["key"], "time")).count(), "key", "count")
+    assert ("calm", 100) in sizes
+    assert 500 < max(size for _, size in sizes) < 1_500
+
+
+@pytest.mark.parametrize(
+    "width, include_current, busy_pieces",
+    [(1, True, 0), (7, True, 0), (7, False, 0), (168, False, 0), (7, False, 3), (168, True, 20)],
+)
+def test_trailing_aggregates(spark, dice, width, include_current, busy_pieces):
     cells = {
         (key, p): dice.choice([None, *range(-5, 5)])
         for key, ps in positions(dice).items()
@@ -118,7 +137,9 @@ def test_trailing_aggregates(spark, dice, width, include_current):
         [(*cell, v, v, v) for cell, v in cells.items()],
         "key string, p long, s int, lo int, hi int",
     )
-    found = trailing_aggregates(rows, ["key"], "p", width, ["s"], ["lo"], ["hi"], include_current)
+    pieces = F.expr(f"if(key = 'busy', {busy_pieces}, 1)") if busy_pieces else None
+    aggregates = ["s"], ["lo"], ["hi"]
+    found = trailing_aggregates(rows, ["key"], "p", width, *aggregates, include_current, pieces)
     assert ordered(found) == [expected(*cell) for cell in cells]
 
 
@@ -166,7 +187,8 @@ def test_throttle_matches_a_walk_over_all_moments(spark, dice, wait, lanes):
             if moment >= chosen[key][-1] + wait:
                 chosen[key].append(moment)
     rows = frame(spark, [(key, m) for key, ms in series.items() for m in ms], "key string, m long")
-    assert dict(values(throttled_moments(rows, ["key"], "m", wait, lanes))) == chosen
+    found = ordered(throttled_moments(rows, ["key"], "m", wait, lanes))
+    assert found == [(key, moment) for key, moments in chosen.items() for moment in moments]
 
 
 @pytest.mark.parametrize("limit, broadcast", [(10_000, True), (10, False)])
@@ -188,6 +210,34 @@ def test_skew_join_spreads_identical_rows_over_tasks(spark):
     assert len({task for key, _, task in joined if key == -1}) >= 4
 
 
+def test_join_without_hot_keys_copies_nothing(spark, capsys):
+    skew_join(spark.range(3000), spark.range(3000), ["id"]).explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
+def test_neighbours_of_a_crowded_spot_are_spread_over_tasks(spark, dice):
+    places = [(f"same{n}", 40.0, -80.0) for n in range(400)] + scatter(dice, "s", 800, 30, 10, 2)
+    readings = frame(spark, [reading(at(0), station_id=name) for name, _, _ in places])
+    stations = frame(spark, places, "station_id string, latitude double, longitude double")
+    means = neighbour_means(readings, stations)
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    with temporary_settings(spark, settings):
+        joined = values(means, "neighbour_id", F.spark_partition_id())
+    assert len({task for neighbour, task in joined if neighbour == "same0"}) > 5
+    assert max(Counter(task for _, task in joined).values()) < 300
+
+
+def test_a_gap_of_decades_is_filled_by_several_tasks(spark):
+    last = 30 * HOURS_PER_BLOCK
+    filled = fill_hours(frame(spark, [reading(at(0)), reading(at(last))]))
+    assert values(filled.agg(F.count("*"), F.count_distinct("hour_start"))) == [(last + 1,) * 2]
+    assert max(values(filled.groupBy(F.spark_partition_id()).count(), "count")) < last / 5
+
+
 def test_upsert(spark):
     stored = frame(spark, [("a", 1), ("b", 1), (None, 1)], "key string, value int")
     changes = frame(spark, [("b", 2), ("c", 2), (None, 2)], "key string, value int")
