@@ -83,7 +83,7 @@ def week_start(number: ColumnOrName) -> Column:
 def wall_clock(instant: ColumnOrName, zone: Column | str) -> Column:
     """What a clock in `zone` (an IANA name, or a column of them) showed at an instant."""
     local_micros = F.unix_micros(F.from_utc_timestamp(instant, zone))
-    return F.timestamp_add("MICROSECOND", local_micros, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    return F.timestamp_add("MICROSECOND", local_micros, _local_epoch())
 
 
 def batch_name(polled_at: ColumnOrName) -> Column:
@@ -109,3 +109,14 @@ def parse_instant(text: ColumnOrName) -> Column:
         text.rlike(ISO_DATE_TIME), completed
     )
     return spelled_out.try_cast("timestamp")
+
+
+def as_instant(time: ColumnOrName, sql_type: str) -> Column:
+    """An instant from a `timestamp`, an ISO-8601 `string`, or a `timestamp_ntz` taken as UTC."""
+    if sql_type == "timestamp_ntz":
+        return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _local_epoch(), column(time)))
+    return parse_instant(time) if sql_type == "string" else column(time)
+
+
+def _local_epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'")

@@ -1,11 +1,14 @@
 """The dashboard's datasets, run on a data folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.dashboard import views
 from skyledger.plans.dashboard.refresh import DISPLAY_ZONE, Dashboard
 from skyledger.plans.outputs import derive
 from skyledger.plans.outputs.store import Outputs, rebuild
+from skyledger.session import run_together
 from skyledger.sources.tables import load_readings
 from skyledger.storage.workspace import materialize, new_workspace
 
@@ -24,7 +27,11 @@ def alerts_vs_freshest_baseline(spark: SparkSession, data_dir: str) -> DataFrame
     """The alert table: each alert against its station's freshest baseline, newest first."""
     readings = load_readings(spark, data_dir)
     alerts = derive.critical_events(readings).drop("alert_reason", "heat_index_c")
-    freshest = materialize(derive.freshest_baselines(readings), "freshest")
+    alerts, freshest = run_together(
+        spark,
+        partial(materialize, alerts, "alerts"),
+        partial(materialize, derive.freshest_baselines(readings), "freshest"),
+    )
     return views.with_deviations(views.newest_first(alerts, "timestamp"), freshest)
 
 

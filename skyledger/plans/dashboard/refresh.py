@@ -4,12 +4,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
+from skyledger import schemas
 from skyledger.functions.clock import wall_clock
 from skyledger.plans.dashboard import views
 from skyledger.plans.outputs.derive import freshest
 from skyledger.plans.outputs.store import Outputs
+from skyledger.schemas import DOUBLE, INT, LOCAL_TIME, LONG, STRING, TIMESTAMP, columns
 from skyledger.session import run_together
 from skyledger.storage.folder import Folder
 from skyledger.storage.tables import SnapshotTable
@@ -18,6 +20,46 @@ from skyledger.storage.workspace import materialize, scratch_scope
 DISPLAY_ZONE = "America/New_York"
 
 
+def _ranked(rows: StructType, **more: DataType) -> StructType:
+    return columns(sort_position=LONG, **{field.name: field.dataType for field in rows}, **more)
+
+
+_LOCAL_WINDOW = {"window_start_local": LOCAL_TIME, "window_end_local": LOCAL_TIME}
+
+VIEWS = {
+    "alerts": _ranked(
+        schemas.ALERTS,
+        avg_temperature_7d=DOUBLE,
+        avg_humidity_7d=DOUBLE,
+        temp_vs_7d=DOUBLE,
+        humidity_vs_7d=DOUBLE,
+        timestamp_local=LOCAL_TIME,
+    ),
+    "attention": _ranked(schemas.HUMIDITY_ATTENTION),
+    "baselines": _ranked(schemas.BASELINES, **_LOCAL_WINDOW),
+    "cards": columns(card=INT, label=STRING, value=STRING, detail=STRING),
+    "map_points": columns(
+        station_id=STRING,
+        window_start=TIMESTAMP,
+        lon_lat=ArrayType(DOUBLE),
+        avg_temperature=DOUBLE,
+        avg_humidity=DOUBLE,
+        temp_color=DOUBLE,
+        fill_color=ArrayType(INT),
+    ),
+    "minute_averages": _ranked(schemas.MINUTE_AVERAGES, **_LOCAL_WINDOW),
+    "timeline": columns(
+        station_id=STRING,
+        temperature=DOUBLE,
+        humidity=DOUBLE,
+        timestamp=TIMESTAMP,
+        severity=STRING,
+        alert_reason=STRING,
+        timestamp_local=LOCAL_TIME,
+    ),
+}
+
+
 def alert_board(outputs: Outputs) -> DataFrame:
     """The whole alert log, each alert with its deviation from the station's freshest baseline."""
     baselines = materialize(freshest(outputs.baselines.read()), "freshest")
@@ -27,12 +69,15 @@ def alert_board(outputs: Outputs) -> DataFrame:
 class Dashboard:
     """Seven views of the outputs, each stored as a snapshot table in a subfolder of `folder`.
 
-    The views of an output that is missing are empty, and have all their columns.
+    A view that is not yet published, or whose output is missing, is empty and has all its columns.
     """
 
     def __init__(self, outputs: Outputs, folder: Folder, zone: str = DISPLAY_ZONE) -> None:
         self._outputs, self._folder, self._zone = outputs, folder, zone
-        self._tables: dict[str, SnapshotTable] = {}
+        self._tables = {
+            name: SnapshotTable(folder / name, schema, pointer=True)
+            for name, schema in VIEWS.items()
+        }
 
     def refresh(self) -> None:
         """Replace all views from the whole alert log and the newest complete snapshots."""
@@ -51,17 +96,14 @@ class Dashboard:
 
     def read(self, view_name: str) -> DataFrame:
         """A view as it was last published, by this object or by another process."""
-        if view_name in self._tables:
-            return self._tables[view_name].read()
-        published = SnapshotTable(self._folder / view_name, StructType()).current_paths()
-        return self._folder.spark.read.parquet(*published)
+        return self._tables[view_name].read()
 
     def summary(self) -> DataFrame:
         """Each stored view's number of rows and its newest instant as local time."""
         return reduce(DataFrame.unionByName, map(self._summary_of, sorted(self._tables)))
 
     def _publish(self, name: str, view: DataFrame) -> None:
-        self._tables.setdefault(name, SnapshotTable(self._folder / name, view.schema)).replace(view)
+        self._tables[name].replace(view)
 
     def _publish_baselines_and_alerts(self, baselines: DataFrame, alerts: DataFrame) -> None:
         self._publish("baselines", self._window_table(freshest(baselines)))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import display
-from skyledger.functions.clock import HOUR, micros, wall_clock
+from skyledger.functions.clock import HOUR, as_instant, micros, wall_clock
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.ranking import with_sort_position
 
@@ -16,8 +16,13 @@ COUNTS_PER_BAND = 1024
 
 
 def with_local_times(rows: DataFrame, zone: str, *instants: str) -> DataFrame:
-    """Add `<name>_local`, the wall-clock time in an IANA `zone`, for each named instant."""
-    return rows.withColumns({f"{name}_local": wall_clock(name, zone) for name in instants})
+    """Add `<name>_local`, the wall-clock time in an IANA `zone`, for each of `instants` present.
+
+    Text and times without a zone are taken as UTC, and text that is no ISO-8601 time gives null.
+    """
+    kinds = dict(rows.dtypes)
+    present = {name: as_instant(name, kinds[name]) for name in instants if name in kinds}
+    return rows.withColumns({f"{name}_local": wall_clock(at, zone) for name, at in present.items()})
 
 
 def newest_first(rows: DataFrame, instant: str) -> DataFrame:
@@ -42,8 +47,12 @@ def with_deviations(alerts: DataFrame, freshest: DataFrame) -> DataFrame:
 
 
 def timeline(alerts: DataFrame, zone: str) -> DataFrame:
-    """Alerts on a local wall-clock axis."""
-    return with_local_times(alerts, zone, "timestamp").drop("latitude", "longitude", "heat_index_c")
+    """Alerts on a local wall-clock axis. A `timestamp` without a zone is taken as local already."""
+    if dict(alerts.dtypes)["timestamp"] == "timestamp_ntz":
+        placed = alerts.withColumn("timestamp_local", F.col("timestamp"))
+    else:
+        placed = with_local_times(alerts, zone, "timestamp")
+    return placed.dropna(subset="timestamp_local").drop("latitude", "longitude", "heat_index_c")
 
 
 def map_points(averages: DataFrame) -> DataFrame:

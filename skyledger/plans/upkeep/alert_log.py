@@ -1,10 +1,17 @@
 """Keep the alert log readable as it grows, and tell what it holds."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import utc_day
-from skyledger.storage.tables import AppendLog
+from skyledger.storage.tables import DAY_FOLDER, AppendLog
+
+
+def alerts_of_days(log: AppendLog, first: date, last: date) -> DataFrame:
+    """The alerts of some UTC days. Of a compacted log, only those days' files are opened."""
+    return log.read_by_day("timestamp").where(F.col(DAY_FOLDER).between(first, last))
 
 
 def compact_alert_log(log: AppendLog) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import types as T
 BOOLEAN = T.BooleanType()
 DOUBLE = T.DoubleType()
 INT = T.IntegerType()
+LOCAL_TIME = T.TimestampNTZType()
 LONG = T.LongType()
 STRING = T.StringType()
 TIMESTAMP = T.TimestampType()

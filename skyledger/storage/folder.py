@@ -1,5 +1,7 @@
 """A folder on any file system that the session's Hadoop configuration can reach."""
 
+import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -48,7 +50,11 @@ class Folder:
         if not self.exists():
             return []
         entries = self.file_system.listStatus(self.hadoop_path, self._hadoop("GlobFilter")(pattern))
-        return sorted(entry.getPath().getName() for entry in entries)
+        # Joined in the JVM, the paths come over in one call instead of three calls each.
+        sequences = getattr(self.spark._jvm, "scala.collection.immutable.ArraySeq")
+        paths = sequences.unsafeWrapArray(self._hadoop("FileUtil").stat2Paths(entries))
+        joined = paths.mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def write_parquet(self, rows: DataFrame, partition_by: str | None = None, **options) -> None:
         """Write rows as a new Parquet folder. This fails if the folder exists."""
@@ -59,10 +65,22 @@ class Folder:
         """Add an empty file, failing if it exists. This is atomic even on object stores."""
         self.file_system.create((self / name).hadoop_path, False).close()
 
+    def put_text(self, name: str, text: str) -> None:
+        """Write a small file, or replace it in one step where the file system can."""
+        draft, target = (self / f"_{uuid.uuid4().hex}").hadoop_path, (self / name).hadoop_path
+        self._write_text(draft, text)
+        if not self.file_system.rename(draft, target):
+            self._write_text(target, text)
+            self.file_system.delete(draft, False)
+
     def move_to(self, target: "Folder") -> None:
         """Rename the folder to a path that must be free."""
         if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def _write_text(self, hadoop_path, text: str) -> None:
+        with closing(self.file_system.create(hadoop_path, True)) as stream:
+            stream.write(text.encode())
+
     def _hadoop(self, class_name: str):
         return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")

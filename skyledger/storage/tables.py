@@ -2,8 +2,14 @@
 
 Every write goes to a new subfolder and then leaves a marker in `_commits`. Readers follow the
 markers alone, so they never see a write that is under way or that crashed, and a batch that is
-delivered again finds its marker and is skipped. Nothing is overwritten or renamed, so this also
-holds on object stores. Each table expects batches from one job, in rising order.
+delivered again finds its marker and is skipped. No data or marker is overwritten or renamed, so
+this also holds on object stores. Each table expects batches from one job, in rising order.
+
+The markers of appended batches are filed in pages by batch id, and only the pages from the last
+whole write on are opened. So a compacted log opens as quickly after a year as after a minute.
+
+A table made with `pointer=True` also keeps the text file `_current`, which names its current
+subfolders one to a line, for readers that have neither this package nor Spark.
 """
 
 import time
@@ -26,6 +32,10 @@ DAY_FOLDER = "utc_day"
 WHOLE = "whole"
 PARTIAL = "partial"
 
+# The batch ids in a page of markers, and in each page within it.
+PAGE_SIZES = (65_536, 256)
+POINTER_FILE = "_current"
+
 
 @dataclass(frozen=True, order=True)
 class Write:
@@ -52,19 +62,25 @@ class Write:
 class BatchTable:
     """What the three kinds of table share. One that was never written reads as empty."""
 
-    def __init__(self, folder: Folder, schema: StructType) -> None:
+    def __init__(self, folder: Folder, schema: StructType, pointer: bool = False) -> None:
         self.folder = folder
         self.schema = schema
+        self._keeps_pointer = pointer
         self._markers = folder / "_commits"
 
     @property
     def last_batch_id(self) -> int:
         """The greatest batch id stored, or `BEFORE_FIRST_BATCH`."""
-        return max((write.batch_id for write in self._committed()), default=BEFORE_FIRST_BATCH)
+        return max((write.batch_id for write in self._current()), default=BEFORE_FIRST_BATCH)
+
+    @property
+    def was_replaced(self) -> bool:
+        """Whether `replace` has put in rows that no numbered batch accounts for."""
+        return (self._markers / "replaced").exists()
 
     def holds(self, batch_id: int) -> bool:
         """Whether a batch is stored, on its own or as part of a later whole write."""
-        writes = self._committed(f"{{{batch_id}.*,*.{WHOLE}}}")
+        writes = self._marked([self._markers]) + self._appended(batch_id)
         return any(write.batch_id >= batch_id for write in writes)
 
     def read(self, with_batch_id: bool = False) -> DataFrame:
@@ -77,17 +93,32 @@ class BatchTable:
 
     def superseded_paths(self) -> list[str]:
         """The folders that new readers no longer open, for a retention job to clear away."""
-        written = [folder for write in self._committed() for folder in self._data_folders([write])]
+        writes = self._marked([self._markers, *self._pages_from(BEFORE_FIRST_BATCH)])
+        written = [folder for write in writes for folder in self._data_folders([write])]
         current = set(self.current_paths())
         return [folder.path for folder in written if folder.path not in current]
 
-    def _committed(self, pattern: str = "*") -> list[Write]:
-        return sorted(map(Write.from_marker, self._markers.names(pattern)))
-
     def _current(self) -> list[Write]:
-        writes = self._committed()
-        wholes = [place for place, write in enumerate(writes) if write.extent == WHOLE]
-        return writes[max(wholes, default=0) :]
+        writes = self._marked([self._markers])
+        wholes = [write for write in writes if write.extent == WHOLE]
+        base = max(wholes, default=Write(BEFORE_FIRST_BATCH, 0, PARTIAL))
+        writes += self._marked(self._pages_from(base.batch_id))
+        return sorted(write for write in writes if write >= base)
+
+    def _appended(self, batch_id: int) -> list[Write]:
+        return self._marked([self._page_of(batch_id)], f"{batch_id}.*")
+
+    def _marked(self, folders: Iterable[Folder], pattern: str = "*.*") -> list[Write]:
+        return sorted(Write.from_marker(name) for held in folders for name in held.names(pattern))
+
+    def _page_of(self, batch_id: int) -> Folder:
+        return self._markers / "/".join(["pages", *(str(batch_id // size) for size in PAGE_SIZES)])
+
+    def _pages_from(self, batch_id: int) -> list[Folder]:
+        pages = [self._markers / "pages"]
+        for first in (batch_id // size for size in PAGE_SIZES):
+            pages = [page / name for page in pages for name in page.names() if int(name) >= first]
+        return pages
 
     def _data_folders(self, writes: Iterable[Write]) -> list[Folder]:
         return [self.folder / write.folder_name for write in writes]
@@ -113,8 +144,23 @@ class BatchTable:
     ) -> Write:
         return self._write(rows.select(*self.schema.names), batch_id, extent, by_day_of)
 
-    def _commit(self, write: Write) -> None:
-        self._markers.mark(write.marker_name)
+    def _commit(self, write: Write, is_replacement: bool = False) -> None:
+        if is_replacement and not self.was_replaced:
+            self._markers.mark("replaced")
+        markers = self._markers if write.extent == WHOLE else self._page_of(write.batch_id)
+        markers.mark(write.marker_name)
+        self._update_pointer()
+
+    def _is_replayed(self, batch_id: int) -> bool:
+        """Whether a batch is stored. If so, its writer may have died before moving the pointer."""
+        if is_held := self.holds(batch_id):
+            self._update_pointer()
+        return is_held
+
+    def _update_pointer(self) -> None:
+        if self._keeps_pointer:
+            lines = "".join(f"{write.folder_name}\n" for write in self._current())
+            self.folder.put_text(POINTER_FILE, lines)
 
     def _write(
         self, rows: DataFrame, batch_id: int, extent: str, by_day_of: str | None = None
@@ -136,8 +182,14 @@ class SnapshotTable(BatchTable):
     finish, and is then removed. Snapshots from earlier runs are never touched.
     """
 
-    def __init__(self, folder: Folder, schema: StructType, grace: timedelta = 10 * MINUTE) -> None:
-        super().__init__(folder, schema)
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType,
+        grace: timedelta = 10 * MINUTE,
+        pointer: bool = False,
+    ) -> None:
+        super().__init__(folder, schema, pointer)
         self._grace = grace
         self._published: deque[tuple[Write, float]] = deque()
 
@@ -147,18 +199,18 @@ class SnapshotTable(BatchTable):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> bool:
         """Publish a batch's snapshot. Returns False, and writes nothing, for a replayed batch."""
-        if self.holds(batch_id):
+        if self._is_replayed(batch_id):
             return False
         self._publish(rows, batch_id)
         return True
 
     def replace(self, rows: DataFrame) -> None:
-        """Publish new contents without using up a batch id, so a stream can carry on after it."""
-        self._publish(rows, self.last_batch_id)
+        """Publish new contents without using up a batch id."""
+        self._publish(rows, self.last_batch_id, is_replacement=True)
 
-    def _publish(self, rows: DataFrame, batch_id: int) -> None:
+    def _publish(self, rows: DataFrame, batch_id: int, is_replacement: bool = False) -> None:
         write = self.stage(rows, batch_id)
-        self._commit(write)
+        self._commit(write, is_replacement)
         now = time.monotonic()
         self._published.append((write, now))
         while len(self._published) > 1:
@@ -175,18 +227,27 @@ class AppendLog(BatchTable):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> bool:
         """Append a batch. Returns False, and writes nothing, for a replayed batch."""
-        if self.holds(batch_id):
+        if self._is_replayed(batch_id):
             return False
         self._commit(self._stage(rows, batch_id, PARTIAL))
         return True
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch appended."""
-        return self._scan(self._data_folders(self._committed(f"{batch_id}.*.{PARTIAL}")))
+        return self._scan(self._data_folders(self._appended(batch_id)))
+
+    def read_by_day(self, by_day_of: str) -> DataFrame:
+        """The current rows with `utc_day`. A filter on it skips the other days' compacted files."""
+        folders = self._data_folders(self._current())
+        compacted = [folder for folder in folders[:1] if folder.names(f"{DAY_FOLDER}=*")]
+        rows = self._scan(folders[len(compacted) :]).withColumn(DAY_FOLDER, utc_day(by_day_of))
+        for folder in compacted:
+            rows = folder.spark.read.schema(rows.schema).parquet(folder.path).unionByName(rows)
+        return rows
 
     def replace(self, rows: DataFrame) -> None:
         """Put `rows` in place of all that is logged so far. Later batches add to them."""
-        self._commit(self._stage(rows, self.last_batch_id, WHOLE))
+        self._commit(self._stage(rows, self.last_batch_id, WHOLE), is_replacement=True)
 
     def compact(self, by_day_of: str) -> None:
         """Rewrite the log into one folder per UTC day of a timestamp column.
@@ -214,7 +275,7 @@ class DailyTable(BatchTable):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> bool:
         """Replace the days of `rows` at once. Returns False for a replayed batch."""
-        if self.holds(batch_id):
+        if self._is_replayed(batch_id):
             return False
         self._commit(self._stage(rows, batch_id, PARTIAL, self._by_day_of))
         return True

@@ -44,21 +44,38 @@ class Query:
     write: Callable[[DataFrame, int], None]
     mode: str = "append"
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start the query, or resume it from its checkpoint."""
+    def check(self) -> None:
+        """Refuse a table whose rows are not just those that the checkpoint accounts for."""
+        self._refuse_rebuilt_table()
         # A new checkpoint counts batches from 0 again, and the table would skip them as replays.
-        if not self.checkpoint.exists() and self.table.last_batch_id != BEFORE_FIRST_BATCH:
+        is_written = self.table.last_batch_id != BEFORE_FIRST_BATCH
+        if is_written and not (self.checkpoint / "offsets").names():
             raise ValueError(
                 f"{self.table.folder.path} holds streamed batches but {self.checkpoint.path} is "
                 "missing; restore the checkpoint or stream into a new folder"
             )
-        writer = self.rows.writeStream.foreachBatch(self.write).trigger(**trigger)
+
+    def start(self, **trigger) -> StreamingQuery:
+        """Start the query, or resume it from its checkpoint."""
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            self._refuse_rebuilt_table()
+            self.write(batch, batch_id)
+
+        writer = self.rows.writeStream.foreachBatch(write).trigger(**trigger)
         return writer.start(
             outputMode=self.mode,
             queryName=f"{self.table.folder.name}_{uuid.uuid4().hex[:8]}",
             checkpointLocation=self.checkpoint.path,
         )
 
+    def _refuse_rebuilt_table(self) -> None:
+        if self.table.was_replaced:
+            raise ValueError(
+                f"{self.table.folder.path} was rebuilt, and a stream would repeat or discard its "
+                "rows; stream into a new folder with new checkpoints"
+            )
+
 
 class Job:
     """Queries that run side by side and stand or fall together."""
@@ -81,6 +98,8 @@ class Job:
         self._run(LONG_RUN_DEFAULTS, processingTime=f"{round(every_seconds * 1000)} milliseconds")
 
     def _run(self, defaults: dict[str, str], **trigger) -> None:
+        for query in self._queries:
+            query.check()
         spark = self._queries[0].rows.sparkSession
         # A checkpoint fixes the number of state partitions for good, and adaptive execution cannot
         # merge them, so the fallback follows the size of the cluster.

@@ -1,5 +1,7 @@
 """The commands, chained through folders as an operator would run them."""
 
+from pathlib import Path
+
 import pytest
 
 from skyledger.catalog import plain_sql
@@ -32,9 +34,21 @@ def test_ingest_stream_compact_serve_and_rebuild(folder, sample_dir):
 
     streamed = ordered(stored.critical.read()), ordered(stored.avg.read())
     main(["rebuild", landing, outputs])
+    with pytest.raises(ValueError, match="was rebuilt"):
+        main(["stream", landing, outputs, f"--checkpoints={folder.path}/checkpoints", "--once"])
     assert (ordered(stored.critical.read()), ordered(stored.avg.read())) == streamed
 
 
+def test_streaming_into_rebuilt_outputs_is_refused_and_changes_nothing(folder, sample_dir):
+    outputs = f"--outputs={folder.path}/outputs"
+    main(["rebuild", f"--data={sample_dir}", outputs])
+    files = sorted(Path(folder.path, "outputs").rglob("*"))
+    folders = [f"--landing={folder.path}/landing", f"--checkpoints={folder.path}/checkpoints"]
+    with pytest.raises(ValueError, match="was rebuilt.*stream into a new folder"):
+        main(["stream", outputs, *folders, "--once"])
+    assert sorted(Path(folder.path, "outputs").rglob("*")) == files
+
+
 def test_query_writes_its_result(spark, folder, sample_dir):
     main(["query", "headline_metrics", f"--data={sample_dir}", f"--out={folder.path}/cards"])
     assert spark.read.parquet(f"{folder.path}/cards").count() == 4

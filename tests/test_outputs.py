@@ -1,6 +1,7 @@
 """The four outputs and the dashboard, on rows small enough to check by hand."""
 
 from math import isnan, nan
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from skyledger import Rules
 from skyledger.functions.clock import HOUR, MINUTE
 from skyledger.plans.alerts.context import heat_stress
 from skyledger.plans.dashboard import views
-from skyledger.plans.dashboard.refresh import Dashboard, alert_board
+from skyledger.plans.dashboard.refresh import VIEWS, Dashboard, alert_board
 from skyledger.plans.outputs import derive
 from skyledger.plans.outputs.store import Outputs, rebuild
 from skyledger.sources.synthetic import synthetic_history
@@ -97,6 +98,29 @@ def test_views_of_missing_outputs_are_empty_and_keep_their_columns(spark, folder
     assert "fill_color" in dashboard.read("map_points").columns
 
 
+def test_views_read_as_empty_before_the_first_refresh_and_whole_after_it(spark, folder):
+    outputs = Outputs(folder / "outputs")
+    reader = Dashboard(outputs, folder / "views")
+    assert ordered(reader.summary()) == [(name, 0, None) for name in sorted(VIEWS)]
+
+    rebuild(frame(spark, [*MORNING, reading(at(0), humidity=10)]), outputs)
+    Dashboard(outputs, folder / "views").refresh()
+    for name in VIEWS:
+        snapshot = Path(folder.path, "views", name, "_current").read_text().strip()
+        written = spark.read.parquet(f"{folder.path}/views/{name}/{snapshot}")
+        assert written.dtypes == reader.read(name).dtypes
+        assert values(reader.read(name))
+
+
+def test_local_times_from_text_and_from_times_without_a_zone(spark):
+    naive, local = at(0).replace(tzinfo=None), at(5.5).replace(tzinfo=None)
+    rows = [("2024-01-01T01:00+01:00", naive), ("soon", None)]
+    times = frame(spark, rows, "text string, timestamp timestamp_ntz")
+    shown = views.with_local_times(times, "Asia/Kolkata", "text", "timestamp", "absent")
+    assert values(shown.drop("text", "timestamp")) == [(local, local), (None, None)]
+    assert values(views.timeline(times, "Asia/Kolkata"), "timestamp_local") == [naive]
+
+
 def test_synthetic_load_is_repeatable_and_in_range(spark):
     first, again, other = (
         values(synthetic_history(spark, 500, at(0), seed=seed)) for seed in (1, 1, 2)

@@ -3,6 +3,8 @@
 import pytest
 
 from skyledger.catalog import named_queries
+from skyledger.operators import joins
+from skyledger.storage.folder import Folder
 
 QUERIES = named_queries()
 ANALYSES = [
@@ -45,3 +47,18 @@ def test_baselines_read_four_columns_and_do_not_copy_readings_per_window(plan_of
 def test_top_rows_are_chosen_before_the_shuffle(plan_of, name):
     plan = plan_of(name)
     assert "WindowGroupLimit" in plan and ", Partial" in plan
+
+
+def test_alert_table_scans_the_history_twice_even_without_broadcasts(
+    plan_of, monkeypatch, sample_dir
+):
+    write, scans = Folder.write_parquet, []
+
+    def count_scans(folder: Folder, rows, **options) -> None:
+        scans.extend(name for name in rows.inputFiles() if sample_dir in name)
+        write(folder, rows, **options)
+
+    monkeypatch.setattr(Folder, "write_parquet", count_scans)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    assert "readings.parquet" not in plan_of("alerts_vs_freshest_baseline")
+    assert len(scans) == 2

@@ -1,18 +1,27 @@
 """The sinks under replays and crashes, and the shared scratch space."""
 
+import threading
 from datetime import timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR
+from skyledger.plans.outputs.derive import critical_events
+from skyledger.plans.outputs.store import Outputs
+from skyledger.plans.quality.cleaning import screen, verdict
+from skyledger.plans.upkeep.alert_log import alerts_of_days
 from skyledger.schemas import INT, TIMESTAMP, columns
-from skyledger.session import run_together
+from skyledger.session import PARQUET_DEFAULTS, run_together, temporary_settings
+from skyledger.sources.tables import load_readings
 from skyledger.storage import workspace
+from skyledger.storage.folder import Folder
 from skyledger.storage.tables import AppendLog, DailyTable, SnapshotTable
-from tests.rows import at, frame, ordered
+from tests.rows import at, frame, ordered, reading, values
 
 SCHEMA = columns(n=INT, time=TIMESTAMP)
 
@@ -90,6 +99,65 @@ def test_compaction_keeps_equal_rows_and_still_knows_its_batches(folder, rows):
     assert logged == [(1, 0), (1, 0), (2, 1), (3, 2), (30, 0)]
 
 
+def test_compacted_log_opens_without_listing_its_history(folder, rows, monkeypatch):
+    log = AppendLog(folder, SCHEMA)
+    log.write_batch(rows(1), 40_000)
+    log.compact(by_day_of="time")
+    log.write_batch(rows(2), 70_000)
+    for page in range(40_000 // 256):
+        (markers := Path(folder.path, f"_commits/pages/0/{page}")).mkdir()
+        for batch_id in range(256 * page, 256 * (page + 1)):
+            (markers / f"{batch_id}.0.partial").touch()
+
+    names, listed = Folder.names, []
+    monkeypatch.setattr(Folder, "names", lambda *held: listed.append(held) or names(*held))
+    assert ordered(log.read(), "n") == [1, 2]
+    assert sum(len(names(held[0])) for held in listed) < 200
+    assert log.holds(5) and log.holds(70_000) and not log.holds(69_999)
+
+
+def test_one_day_of_a_compacted_log_prunes_the_other_folders(spark, folder, capsys):
+    log = Outputs(folder).critical
+    for batch_id, hours in enumerate([(1, 25, 49), (2, 26)]):
+        log.compact(by_day_of="timestamp")
+        log.write_batch(critical_events(frame(spark, [reading(at(h), 35) for h in hours])), batch_id)
+    day = alerts_of_days(log, at(24).date(), at(24).date())
+    assert ordered(day, "timestamp") == [at(25), at(26)]
+    day.explain("formatted")
+    assert "PartitionFilters: [isnotnull(utc_day" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("kind, current", [(AppendLog, [1, 2]), (SnapshotTable, [2])])
+def test_pandas_finds_the_current_rows_through_the_pointer(folder, rows, kind, current):
+    for batch_id in (0, 1):
+        kind(folder, SCHEMA, pointer=True).write_batch(rows(batch_id + 1), batch_id)
+    names = Path(folder.path, "_current").read_text().split()
+    assert list(pd.concat(pd.read_parquet(Path(folder.path, name)) for name in names).n) == current
+
+
+def test_parallel_writes_all_keep_the_timestamp_format(spark, folder, rows):
+    [setting], first_done = PARQUET_DEFAULTS, threading.Event()
+    with temporary_settings(spark, PARQUET_DEFAULTS):
+        spark.conf.unset(setting)
+        _, seen = run_together(
+            spark,
+            lambda: (folder / "first").write_parquet(rows(1)) or first_done.set(),
+            lambda: first_done.wait(60) and spark.conf.get(setting, None),
+        )
+        assert (seen, spark.conf.get(setting, None)) == (PARQUET_DEFAULTS[setting], None)
+
+
+def test_clean_and_quarantined_readings_are_stored_unchanged(spark, folder, awkward_dir):
+    readings = load_readings(spark, awkward_dir)
+    screen(readings, folder)
+    judged = readings.withColumn("verdict", verdict())
+    clean = SnapshotTable(folder / "clean", readings.schema).read()
+    quarantine = SnapshotTable(folder / "quarantine", judged.schema).read()
+    stored = clean.withColumn("verdict", F.lit("clean")).union(quarantine)
+    assert stored.exceptAll(judged).isEmpty() and judged.exceptAll(stored).isEmpty()
+    assert not clean.isEmpty() and "clean" not in values(quarantine, "verdict")
+
+
 def test_compaction_that_loses_rows_is_never_shown(folder, rows, monkeypatch):
     log = AppendLog(folder, SCHEMA)
     log.write_batch(rows(1, 2), 0)
