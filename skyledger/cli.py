@@ -18,7 +18,7 @@ from skyledger.plans.outputs import store
 from skyledger.plans.upkeep.alert_log import compact_alert_log
 from skyledger.session import build_session
 from skyledger.sources import landing
-from skyledger.sources.service import http_service
+from skyledger.sources.service import CONNECTIONS, http_service
 from skyledger.sources.synthetic import synthetic_stream
 from skyledger.sources.tables import load_poll_responses, load_pollers, load_readings
 from skyledger.storage.folder import Folder
@@ -43,7 +43,7 @@ def poll(spark: SparkSession, options: Namespace) -> None:
         http_service(options.connections),
         Folder(spark, options.landing),
         Folder(spark, options.state),
-        options.tick_seconds,
+        0 if options.once else options.tick_seconds,
         options.service_url,
     )
     _run(job, options.once, options.tick_seconds)
@@ -123,10 +123,10 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--stations", help="that poller's comma-separated station ids")
     sub.add_argument("--poll-seconds", help="that poller's interval (default: 60)")
     sub.add_argument("--tick-seconds", type=float, default=TICK_SECONDS)
-    sub.add_argument("--connections", type=int, default=4)
+    sub.add_argument("--connections", type=int, default=CONNECTIONS, help="requests open at once")
 
     sub = command(ingest, "data", "landing", "rejects")
-    sub.add_argument("--delivery-id", type=int, required=True, help="an id is landed only once")
+    sub.add_argument("--delivery-id", type=int, required=True, help="lands once per --rejects")
 
     sub = command(stream, "outputs", "checkpoints", repeats=True)
     source = sub.add_mutually_exclusive_group(required=True)

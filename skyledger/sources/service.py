@@ -4,9 +4,12 @@ A service takes requests with `station_id`, `url` and `user_agent`, and returns
 with `response_id`, `http_status`, `fetch_error` and `payload` added.
 """
 
+import math
+import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from http.client import HTTPException
 
 import pandas as pd
@@ -20,7 +23,10 @@ from skyledger.schemas import INT, STRING
 from skyledger.session import runs_in_tasks
 
 Service = Callable[[DataFrame], DataFrame]
+Answer = tuple[int | None, str | None, str | None]
 
+CONNECTIONS = 32
+CONNECTIONS_PER_TASK = 32
 TIMEOUT_SECONDS = 15.0
 MEDIA_TYPE = "application/geo+json"
 
@@ -41,27 +47,48 @@ def recorded_service(responses: DataFrame) -> Service:
     return serve
 
 
-def http_service(connections: int = 4, timeout_seconds: float = TIMEOUT_SECONDS) -> Service:
-    """Ask the live service from `connections` tasks, which bounds the load that it sees."""
+def http_service(
+    connections: int = CONNECTIONS, timeout_seconds: float = TIMEOUT_SECONDS
+) -> Service:
+    """Ask the live service with at most `connections` requests open, which bounds its load.
 
-    def fetch_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    A request that has a `polled_at` is not made before that time.
+    """
+    tasks = math.ceil(connections / CONNECTIONS_PER_TASK)
+
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            calls = zip(batch["url"], batch["user_agent"])
-            answers = [fetch(url, user_agent, timeout_seconds) for url, user_agent in calls]
+            calls = zip(batch.pop("not_before"), batch["url"], batch["user_agent"])
+            answers = fetch_all(calls, connections // tasks, timeout_seconds)
             yield batch.join(pd.DataFrame(answers, batch.index, ANSWER.names, dtype=object))
 
     def serve(requests: DataFrame) -> DataFrame:
         numbered = requests.withColumn("response_id", F.xxhash64(*requests.columns))
-        spread = numbered.repartition(connections, "response_id")
-        return spread.mapInPandas(fetch_all, StructType(numbered.schema.fields + ANSWER.fields))
+        due = F.unix_micros("polled_at") / 1e6 if "polled_at" in requests.columns else F.lit(0.0)
+        return (
+            numbered.withColumn("not_before", due)
+            .repartition(tasks, "response_id")
+            .sortWithinPartitions("not_before")
+            .mapInPandas(answer, StructType(numbered.schema.fields + ANSWER.fields))
+        )
 
     return serve
 
 
+def fetch_all(
+    calls: Iterable[tuple[float, str, str]], threads: int, timeout_seconds: float
+) -> list[Answer]:
+    """Start each (epoch second, url, user agent) on time. A hanging one holds up only a thread."""
+    with ThreadPoolExecutor(threads) as pool:
+        started = []
+        for not_before, url, user_agent in calls:
+            time.sleep(max(0.0, not_before - time.time()))
+            started.append(pool.submit(fetch, url, user_agent, timeout_seconds))
+        return [call.result() for call in started]
+
+
 @runs_in_tasks
-def fetch(
-    url: str, user_agent: str, timeout_seconds: float
-) -> tuple[int | None, str | None, str | None]:
+def fetch(url: str, user_agent: str, timeout_seconds: float) -> Answer:
     """Make one attempt, and give (status, error, body) whatever happens."""
     try:
         request = urllib.request.Request(

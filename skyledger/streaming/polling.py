@@ -1,29 +1,65 @@
-"""The polling job: ask the observation service at each poller's interval, and land every poll."""
+"""The polling job: ask the observation service at each poller's interval, and land every poll.
 
-from datetime import datetime, timezone
+Each poller's next due time is stored. A micro-batch, or tick, reads the clock and takes on all the
+polls that fall due before the next tick, and the service holds each request back until its time.
+So an interval may be shorter than a tick, and need not be a multiple of one.
+"""
 
-from pyspark.sql import DataFrame
+import time
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger import schemas
 from skyledger.plans.ingest.pollers import SERVICE_URL, report_faults, request_plan
 from skyledger.plans.ingest.responses import ingest, reject_log
-from skyledger.schemas import POLL_RESPONSES
+from skyledger.schemas import LONG, POLL_RESPONSES, TIMESTAMP
+from skyledger.session import run_together
+from skyledger.sources.landing import writer_id
 from skyledger.sources.service import Service
 from skyledger.storage.folder import Folder
-from skyledger.storage.tables import AppendLog
+from skyledger.storage.tables import AppendLog, SnapshotTable
 from skyledger.streaming.job import Job, Query, checkpoint_of
 
 TICK_SECONDS = 15.0
 
+SCHEDULE = schemas.columns(poller_id=LONG, due_at=TIMESTAMP)
+
+# Three centuries stand for any longer interval, which keeps due times within a timestamp's range.
+_NEVER_SECONDS = 1e10
+
 
-def due_requests(plan: DataFrame, tick: int, tick_seconds: float) -> DataFrame:
-    """The requests of the pollers whose interval ran out since the last tick; all at tick 0.
+def due_requests(plan: DataFrame, schedule: DataFrame, now: float, until: float) -> DataFrame:
+    """The requests of the polls due from `now` to `until` (epoch seconds), with their `polled_at`.
 
-    An interval shorter than a tick is stretched to one.
+    A new or overdue poller is asked at once, and only once, since the service has nothing but its
+    latest value; then it falls back into its rhythm. An interval of zero or less means every tick.
     """
-    interval = F.greatest("poll_seconds", F.lit(tick_seconds))
-    now, before = (F.floor(ticks * tick_seconds / interval) for ticks in (tick, tick - 1))
-    return plan.where(now > before)
+    now, until = (F.lit(round(seconds * 1e6)).cast("long") for seconds in (now, until))
+    due = F.coalesce(F.unix_micros("due_at"), now)
+    first = F.greatest(due, now)
+    second = _next_beat(due, first)
+    later = F.when(second <= until, F.sequence(second, until, _interval())).otherwise(F.array())
+    return (
+        plan.join(schedule, "poller_id", "left")
+        .where(due <= until)
+        .withColumn("polled_at", F.explode(F.array_prepend(later, first)))
+        .select(*plan.columns, F.timestamp_micros("polled_at").alias("polled_at"))
+    )
+
+
+def advance_schedule(plan: DataFrame, schedule: DataFrame, asked: DataFrame) -> DataFrame:
+    """The schedule once the requests in `asked` have been made."""
+    moment = F.unix_micros("polled_at")
+    polls = asked.groupBy("poller_id").agg(F.min(moment).alias("first"), F.max(moment).alias("last"))
+    next_due = _next_beat(F.coalesce(F.unix_micros("due_at"), "first"), F.col("last"))
+    return (
+        plan.where("list_position = 1")
+        .join(schedule, "poller_id", "left")
+        .join(polls, "poller_id", "left")
+        .select("poller_id", F.coalesce(F.timestamp_micros(next_due), "due_at").alias("due_at"))
+    )
 
 
 def polling_job(
@@ -33,24 +69,45 @@ def polling_job(
     folder: Folder,
     tick_seconds: float = TICK_SECONDS,
     service_url: str = SERVICE_URL,
+    clock: Callable[[], float] = time.time,
 ) -> Job:
     """A job with one micro-batch per tick; run it with `run_forever(tick_seconds)`.
 
     The service only ever gives its latest value, so a poll cannot be repeated. Its answers are
     therefore stored in `responses` first, and ingested from there. `folder` also gets the tables
-    `rejects` and `faults`.
+    `schedule`, `rejects` and `faults`. Jobs with different folders may share `landing`.
     """
     report_faults(pollers, folder / "faults")
     plan = request_plan(pollers, service_url)
     responses = AppendLog(folder / "responses", POLL_RESPONSES)
+    schedule = SnapshotTable(folder / "schedule", SCHEDULE)
+    rejects = reject_log(folder / "rejects")
+    checkpoint = checkpoint_of(folder, "responses")
 
     def poll(_: DataFrame, tick: int) -> None:
-        requests = due_requests(plan, tick, tick_seconds)
-        if requests.isEmpty():
-            return
-        now = F.lit(datetime.now(timezone.utc))
-        responses.write_batch(service(requests.withColumn("polled_at", now)), tick)
-        ingest(responses.read_batch(tick), landing, reject_log(folder / "rejects"), tick)
+        if not responses.holds(tick):
+            now = clock()
+            requests = due_requests(plan, schedule.read(), now, now + tick_seconds)
+            if requests.isEmpty():
+                return
+            responses.write_batch(service(requests), tick)
+        answers = responses.read_batch(tick)
+        run_together(
+            landing.spark,
+            lambda: ingest(answers, landing, rejects, tick, writer_id(checkpoint)),
+            lambda: schedule.write_batch(advance_schedule(plan, schedule.read(), answers), tick),
+        )
 
     ticks = pollers.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
-    return Job([Query(ticks, responses, checkpoint_of(folder, "responses"), poll)])
+    return Job([Query(ticks, responses, checkpoint, poll)])
+
+
+def _interval() -> Column:
+    """A poller's interval in microseconds; null if it does not pause."""
+    seconds = F.least("poll_seconds", F.lit(_NEVER_SECONDS))
+    return F.when(seconds > 0, F.ceil(seconds * 1e6))
+
+
+def _next_beat(origin: Column, moment: Column) -> Column:
+    """The first time after `moment` that is a whole number of intervals from `origin`."""
+    return moment - F.pmod(moment - origin, _interval()) + _interval()

@@ -1,11 +1,12 @@
 """The streaming jobs, run on a data folder.
 
-Readings are played back in the order of `landed_at`, in whole UTC weeks. Every micro-batch
-rewrites the snapshots, so a backlog is worked off in a few large batches however long it is. The
-job stops after each of them and is resumed from its checkpoint.
+Readings are played back in the order of `landed_at`, one UTC week to a micro-batch however long
+the history is. The job stops after each micro-batch and is resumed from its checkpoint.
 """
 
+import itertools
 import math
+import time
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import TypeVar
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import shift, utc_week
 from skyledger.plans.dashboard.refresh import alert_board
+from skyledger.plans.ingest.pollers import request_plan
 from skyledger.plans.ingest.responses import ingest, reject_log
 from skyledger.plans.outputs.inventory import station_inventory
 from skyledger.plans.outputs.store import Outputs
@@ -42,7 +44,7 @@ from skyledger.streaming.recovery import AlertRecovery
 from skyledger.streaming.silence import silent_stations
 
 RESTART_AT = "2024-11-01T00:00:00Z"
-BACKLOG_BATCHES = 2
+REHEARSAL_TICK_SECONDS = 300.0
 
 # Playing readings back copies them, so each job is given only the columns that it uses.
 OBSERVATIONS = (*OBSERVATION, "temperature", "humidity", "latitude", "longitude")
@@ -55,16 +57,13 @@ def replay(
     readings: DataFrame,
     make_job: Callable[[DataFrame, Folder], SomeJob],
     columns: Sequence[str] = ("*",),
-    batches: int = BACKLOG_BATCHES,
 ) -> SomeJob:
     """Play readings through a job that keeps its tables in a new workspace, and return the job."""
     with feed_of(readings, utc_week("landed_at"), columns) as feed:
         job = make_job(feed.stream, new_workspace(readings.sparkSession, "stream"))
-        weeks_per_batch = math.ceil(len(feed.parts) / batches)
-        for delivered, week in enumerate(feed.parts, start=1):
+        for week in feed.parts:
             feed.deliver(week)
-            if (len(feed.parts) - delivered) % weeks_per_batch == 0:
-                job.catch_up()
+            job.catch_up()
     return job
 
 
@@ -88,23 +87,28 @@ def stream_baseline_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     return _streamed_output(load_readings(spark, data_dir), "baselines")
 
 
-def stream_four_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_four_outputs(
+    spark: SparkSession, data_dir: str, files_per_batch: int = landing.FILES_PER_BATCH
+) -> DataFrame:
     """Stream the landed lines, as files, into all four outputs; one row per station in them."""
     workspace = new_workspace(spark, "stream")
     outputs = Outputs(workspace / "outputs")
     landing.restore_lines(load_landed_lines(spark, data_dir), workspace / "landing")
-    outputs_job(_backlog(workspace / "landing"), outputs, workspace / "checkpoints").catch_up()
+    observations = landing.stream_landed(workspace / "landing", files_per_batch)
+    outputs_job(observations, outputs, workspace / "checkpoints").catch_up()
     return station_inventory(outputs).drop("freshest_avg_temperature")
 
 
-def polls_to_alert_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def polls_to_alert_board(
+    spark: SparkSession, data_dir: str, files_per_batch: int = landing.FILES_PER_BATCH
+) -> DataFrame:
     """The whole system: responses to landed files, to streamed outputs, to the alert table."""
     workspace = new_workspace(spark, "board")
     landed, outputs = workspace / "landing", Outputs(workspace / "outputs")
     polled = on_all_cores(load_poll_responses(spark, data_dir))
     ingest(polled, landed, reject_log(workspace / "rejects"), 0)
-    needed = ["critical", "baselines"]
-    outputs_job(_backlog(landed), outputs, workspace / "checkpoints", needed).catch_up()
+    observations, needed = landing.stream_landed(landed, files_per_batch), ["critical", "baselines"]
+    outputs_job(observations, outputs, workspace / "checkpoints", needed).catch_up()
     return alert_board(outputs).select(
         "station_id",
         "timestamp",
@@ -116,18 +120,21 @@ def polls_to_alert_board(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def poll_live_service(spark: SparkSession, data_dir: str, ticks: int = 2) -> DataFrame:
-    """Rehearse the polling job for some ticks on recorded responses, and return what it landed.
+def poll_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse the polling job on recorded responses, and return what it landed.
 
+    A clock that never waits runs until the slowest poller has been asked a second time.
     `python -m skyledger poll` runs the same job against the live service until it is stopped.
     """
-    workspace = new_workspace(spark, "polling")
+    workspace, pollers = new_workspace(spark, "polling"), load_pollers(spark, data_dir)
     service = recorded_service(load_poll_responses(spark, data_dir))
-    job = polling_job(load_pollers(spark, data_dir), service, workspace / "landing", workspace)
-    for _ in range(ticks):
+    landed, tick = workspace / "landing", REHEARSAL_TICK_SECONDS
+    clock = itertools.count(math.floor(time.time()), tick).__next__
+    job = polling_job(pollers, service, landed, workspace, tick, clock=clock)
+    longest = request_plan(pollers).agg(F.max("poll_seconds")).first()[0] or 0
+    for _ in range(max(1, math.ceil(longest / tick))):
         job.catch_up()
-    landed = landing.read_deliveries(workspace / "landing")
-    return landed.withColumnRenamed("delivery_id", "tick").drop("batch_name")
+    return landing.read_deliveries(landed).withColumnRenamed("delivery_id", "tick").drop("writer")
 
 
 def stream_checkpoint_resume(
@@ -210,11 +217,3 @@ def _streamed_output(readings: DataFrame, name: str) -> DataFrame:
         return outputs_job(stream, Outputs(folder), folder / "checkpoints", [name])
 
     return replay(readings, one_output, OBSERVATIONS).read(name)
-
-
-def _backlog(folder: Folder) -> DataFrame:
-    """Stream landed files, taking more at a time than usual if the backlog is long."""
-    files = landing.count_files(folder)
-    return landing.stream_landed(
-        folder, max(landing.FILES_PER_BATCH, math.ceil(files / BACKLOG_BATCHES))
-    )

@@ -2,18 +2,25 @@
 
 import io
 import json
+import logging
+import threading
+import time
 import urllib.error
 import urllib.request
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from skyledger import schemas
 from skyledger.functions.clock import batch_name
-from skyledger.plans.ingest.pollers import poll_requests, request_plan
+from skyledger.plans.ingest.pollers import poll_requests
 from skyledger.plans.ingest.responses import ingest, reject_log, validate_responses
 from skyledger.sources import landing, service
-from skyledger.streaming.polling import due_requests, polling_job
+from skyledger.storage.folder import Folder
+from skyledger.storage.tables import AppendLog
+from skyledger.streaming.polling import polling_job
+from skyledger.streaming.queries import poll_live_service
 from tests.rows import at, frame, ordered, values
 
 
@@ -60,14 +67,17 @@ def test_poll_without_accepted_records_lands_nothing(spark, folder):
     assert (folder / "landing").names() == []
 
 
-def test_batch_names_survive_packing_into_several_files(spark, folder):
+def test_batch_names_survive_packing_into_several_files(spark, folder, capsys):
     answers = responses(spark, *((f"S{n}", n % 7, 200, payload(n)) for n in range(100)))
     records = validate_responses(answers).withColumn("batch_name", batch_name("polled_at"))
-    landing.land_records(records, folder, delivery_id=3, lines_per_file=20)
-    assert landing.count_files(folder) >= 5
-    assert ordered(landing.read_deliveries(folder), "temperature", "batch_name") == [
+    landing.land_records(records, folder, "me", delivery_id=3, lines_per_file=20)
+    assert len(list(Path(folder.path).rglob("*.json"))) >= 5
+    delivered = landing.read_deliveries(folder)
+    assert ordered(delivered, "temperature", "batch_name") == [
         (n, f"batch_20240101T0{n % 7}0000000000Z") for n in range(100)
     ]
+    delivered.explain()
+    assert "Generate" not in capsys.readouterr().out.partition("Join")[2]
 
 
 def test_last_of_repeated_keys_counts(spark):
@@ -118,29 +128,85 @@ def test_failing_station_does_not_stop_the_others(spark, tmp_path):
     assert gone[1] is None and "URLError" in gone[2]
 
 
-def test_each_poller_is_due_at_its_own_interval(spark):
-    intervals = {1: "5", 2: "30", 3: "22.5", 4: None, 5: "0", 6: "soon"}
-    plan = request_plan(
-        frame(spark, [(n, "A", text, "me") for n, text in intervals.items()], schemas.POLLERS)
-    )
-    due = [ordered(due_requests(plan, tick, tick_seconds=15), "poller_id") for tick in range(5)]
-    assert due == [[1, 2, 3, 4, 5], [1, 5], [1, 2, 3, 5], [1, 3, 5], [1, 2, 4, 5]]
+def test_hanging_station_delays_no_other_and_none_is_asked_early(monkeypatch):
+    asked_at, last_asked = {}, threading.Event()
+
+    def fetch(url, user_agent, timeout_seconds):
+        asked_at[url] = time.time()
+        if url == "last":
+            last_asked.set()
+        return last_asked.wait(timeout_seconds) if url == "hanging" else url
+
+    monkeypatch.setattr(service, "fetch", fetch)
+    due = time.time() + 0.2
+    calls = [(0, "hanging", "me"), (0, "next", "me"), (due, "last", "me")]
+    assert service.fetch_all(calls, threads=2, timeout_seconds=15) == [True, "next", "last"]
+    assert asked_at["last"] >= due
+
+
+def poll_at(seconds, settings, landed, state, tick_seconds=15):
+    """Run one tick of a newly started polling job, so many seconds after midnight."""
+    spark = state.spark
+    answers = [("A", 0, 200, payload(1)), ("A", 1, 200, payload(2)), ("B", 0, 200, payload(3))]
+    recorded = service.recorded_service(responses(spark, *answers, ("odd", 0, 200, "{}")))
+    pollers, now = frame(spark, settings, schemas.POLLERS), at(seconds=seconds)
+    polling_job(pollers, recorded, landed, state, tick_seconds, clock=now.timestamp).catch_up()
+
+
+def test_each_poller_is_asked_on_time_also_after_a_slow_tick(folder):
+    intervals = {1: "5", 2: "22.5", 3: "600", 4: None, 5: "0", 6: "soon", 7: "1e999"}
+    settings = [(poller, "A", interval, "me") for poller, interval in intervals.items()]
+    for seconds in (0, 25, 588):
+        poll_at(seconds, settings, folder / "landing", folder, tick_seconds=25)
+
+    asked = {}
+    stored = AppendLog(folder / "responses", schemas.POLL_RESPONSES).read()
+    for poller, polled_at in ordered(stored, "poller_id", "polled_at"):
+        asked.setdefault(poller, []).append((polled_at - at(0)).total_seconds())
+    assert asked == {
+        1: [*range(0, 51, 5), 588, *range(590, 611, 5)],
+        2: [0, 22.5, 45, 588, 607.5],
+        3: [0, 600],
+        4: [0, 588, 600],
+        5: [0, 25, 588],
+        7: [0],
+    }
+    assert landing.read_landed(folder / "landing").count() == stored.count()
+
+
+def test_pollers_share_a_landing_folder_and_only_a_replayed_tick_adds_nothing(folder, monkeypatch):
+    landed, move = folder / "landing", Folder.move_to
+
+    def land_then_crash(source: Folder, target: Folder) -> None:
+        move(source, target)
+        if target.name.startswith("delivery_"):
+            raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Folder, "move_to", land_then_crash)
+        poll_at(0, [(1, "A", None, "me")], landed, folder / "first")
+    # This run replays tick 0, and then finds the next poll due.
+    poll_at(70, [(1, "A", None, "me")], landed, folder / "first")
+    poll_at(0, [(1, "B", None, "me")], landed, folder / "second")
+    poll_at(0, [(1, "B", None, "me")], landed, folder / "second with new state")
+    delivered = ordered(landing.read_deliveries(landed), "delivery_id", "station_id")
+    assert delivered == [(0, "A"), (0, "B"), (0, "B"), (1, "A")]
+
+
+def test_each_poll_reports_its_counts_and_keeps_its_rejects(folder, caplog):
+    caplog.set_level(logging.INFO, "skyledger")
+    settings = [(1, "A,ghost,odd,A,A,ghost", None, "me"), (3, "A", "15", " ")]
+    poll_at(0, settings, folder / "landing", folder)
+    assert values(landing.read_landed(folder / "landing"), "temperature") == [2] * 3
+    assert ordered(reject_log(folder / "rejects").read(), "station_id") == ["ghost", "ghost", "odd"]
+    assert "3 landed, 1 invalid, 2 failed" in caplog.text
+    assert "keep pollers from starting" in caplog.text
 
 
-def test_polling_resumes_its_schedule_and_lands_every_poll(spark, folder, caplog):
-    settings = [(1, "A,ghost", "15", "me"), (2, "A", "30", "me"), (3, "A", "15", " ")]
-    pollers = frame(spark, settings, schemas.POLLERS)
-    recorded = service.recorded_service(
-        responses(spark, ("A", 0, 200, payload(1)), ("A", 1, 200, payload(2)))
-    )
-    for _ in range(2):
-        polling_job(pollers, recorded, folder / "landing", folder).catch_up()
-
-    landed = landing.read_deliveries(folder / "landing")
-    assert ordered(landed, "delivery_id", "poller_id", "temperature") == [
-        (0, 1, 2),
-        (0, 2, 2),
-        (1, 1, 2),
-    ]
-    assert values(reject_log(folder / "rejects").read(), "station_id") == ["ghost"] * 2
-    assert "keep pollers from starting" in caplog.text
+def test_rehearsal_lands_every_poll_of_the_longest_interval(spark, folder):
+    settings = [(1, "A", "15", "me"), (2, "A", "22.5", "me"), (3, "A", "600", "me")]
+    (folder / "pollers.parquet").write_parquet(frame(spark, settings, schemas.POLLERS))
+    (folder / "poll_responses.parquet").write_parquet(responses(spark, ("A", 0, 200, payload())))
+    polls = poll_live_service(spark, folder.path).select("poller_id", "batch_name")
+    assert polls.count() == polls.distinct().count()
+    assert ordered(polls.groupBy("poller_id").count()) == [(1, 41), (2, 27), (3, 2)]

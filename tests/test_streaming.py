@@ -11,12 +11,12 @@ from skyledger.catalog import plain_sql
 from skyledger.functions.clock import HOUR, slot
 from skyledger.operators.joins import lookup_join
 from skyledger.plans.outputs.store import OUTPUT_NAMES, Outputs
-from skyledger.schemas import READINGS
+from skyledger.schemas import LANDED_LINES, READINGS
 from skyledger.sources.landing import stream_landed
 from skyledger.sources.replay import feed_of
-from skyledger.sources.tables import load_readings
+from skyledger.sources.tables import load_readings, load_stations
 from skyledger.storage.folder import Folder
-from skyledger.streaming import bounded, running
+from skyledger.streaming import bounded, queries, running
 from skyledger.streaming.job import Job, checkpoint_of, into_new_table
 from skyledger.streaming.notifications import alert_notifications
 from skyledger.streaming.outputs import outputs_job
@@ -64,6 +64,7 @@ def one_output(name: str, stream, folder) -> Job:
         ("stream_closed_minute_averages", bounded.closed_minutes, "minutes"),
         ("stream_current_conditions", running.current_conditions, "conditions"),
         ("stream_humidity_sessions", running.humidity_sessions, "sessions"),
+        ("stream_area_alert_counts", running.area_alert_counts, "area_counts"),
         ("stream_alert_notifications", alert_notifications, "notifications"),
         ("stream_alert_recovery", AlertRecovery, "settled"),
         ("stream_silent_stations", silent_stations, "notices"),
@@ -73,6 +74,8 @@ def test_crash_just_after_a_write_loses_and_repeats_nothing(
     spark, folder, awkward_dir, monkeypatch, query, make_job, table
 ):
     mark = Folder.mark
+    if table == "area_counts":
+        make_job = partial(make_job, stations=load_stations(spark, awkward_dir))
 
     def mark_then_crash(markers: Folder, name: str) -> None:
         mark(markers, name)
@@ -118,6 +121,16 @@ def test_four_files_make_a_micro_batch_and_an_idle_restart_changes_nothing(folde
     assert run() == expected
 
 
+def test_named_query_takes_nine_files_in_three_micro_batches(spark, folder, monkeypatch):
+    line = '{"temperature": 33, "timestamp": "2024-01-01T00:00:00Z"}'
+    lines = frame(spark, [(f"{day}.json", 1, at(days=day), line) for day in range(9)], LANDED_LINES)
+    (folder / "landed_lines.parquet").write_parquet(lines)
+    monkeypatch.setattr(queries, "new_workspace", lambda *_: folder)
+    queries.stream_four_outputs(spark, folder.path)
+    alerts = Outputs(folder / "outputs").critical.read(with_batch_id=True)
+    assert ordered(alerts, "batch_id") == [0] * 4 + [1] * 4 + [2]
+
+
 def test_first_failure_stops_the_whole_job(spark, folder, inbox):
     frame(spark, [reading(at(0))]).write.mode("append").parquet((folder / "inbox").path)
     broken = inbox.stream.withColumn("humidity", F.raise_error("broken output").cast("double"))
