@@ -5,15 +5,28 @@ negatives is the risk of calling the unlabelled negative, less `prior` times tha
 positives negative. That estimate is unbiased but can fall below zero, which is how a model
 overfits; it is held at zero as in Kiryo et al., "Positive-Unlabeled Learning with Non-Negative
 Risk Estimator", 2017.
+
+The prior and the risk are those of *all* unlabelled rows. A pass over them for each of hundreds of
+steps would be too slow, so steps are taken on a pilot sample whose risk and gradient a few passes
+correct to the true ones (Shamir, Srebro and Zhang's approximate Newton method, 2014).
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
-STEPS = 400
-LEARNING_RATE = 0.1
-WEIGHT_DECAY = 1e-3
+# Sums the whole numbers that a function makes of a feature table, over all the unlabelled rows.
+Total = Callable[[Callable[[np.ndarray], np.ndarray]], np.ndarray]
+
+PASSES = 3
+PILOT_STEPS, PILOT_RATE = 400, 0.1
+CORRECTED_STEPS, CORRECTED_RATE = 100, 0.02
+# The fewer the positives, the more of the good rows lie outside their range by chance.
+WEIGHT_DECAY, WEIGHT_DECAY_PER_EXAMPLE = 1e-3, 2.0
+# A correction holds only near the weights for which it was measured, so steps are pulled to those.
+PULL = 1e-2
 
 # A feature counts once it is this many spreads from the positives' median.
 USUAL_SPREADS = 2.0
@@ -21,6 +34,10 @@ LEAST_SPREAD = 0.01
 
 # The prior is not taken as certain, so that there is always something to learn about negatives.
 PRIOR_RANGE = (0.01, 0.99)
+PRIOR_THRESHOLDS = 200
+
+# Sums are in multiples of this, so they don't depend on the order in which rows are added.
+_UNIT = 2.0**-20
 
 
 @dataclass(frozen=True)
@@ -34,72 +51,108 @@ class PUModel:
 
     def score(self, features: np.ndarray) -> np.ndarray:
         """From 0 to 1; higher means likelier to be positive."""
-        return _sigmoid((_inputs(features, self.centre, self.spread) * self.weights).sum(axis=1))
+        return _sigmoid(_row_by_row(_inputs(features, self.centre, self.spread), self.weights))
 
 
-def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> PUModel:
-    """Fit to two feature tables whose rows are in random order; estimate `prior` unless given.
+def fit(
+    positives: np.ndarray, pilot: np.ndarray, total: Total, prior: float | None = None
+) -> PUModel:
+    """Fit to positives and to the unlabelled rows behind `total`; estimate `prior` unless given.
 
-    With fewer than two examples of either kind nothing speaks against any input, and all get the
-    same score: the prior if it is given, or else the highest prior that could be estimated.
+    `pilot` is a sample of those rows, and both tables are in random order. With fewer than two
+    examples in either, nothing speaks against any input, and all get the same score: the prior if
+    it is given, or else the highest prior that could be estimated.
     """
     width = positives.shape[1]
-    if min(len(positives), len(unlabelled)) < 2:
+    if min(len(positives), len(pilot)) < 2:
         prior = float(np.clip(1.0 if prior is None else prior, *PRIOR_RANGE))
         weights = np.append(np.zeros(2 * width), np.log(prior / (1 - prior)))
         return PUModel(np.zeros(width), np.ones(width), weights, prior)
     low, centre, high = np.quantile(positives, [0.16, 0.5, 0.84], axis=0)
     spread = np.maximum((high - low) / 2, LEAST_SPREAD)
-    positives, unlabelled = (_inputs(rows, centre, spread) for rows in (positives, unlabelled))
-    prior = _estimate_prior(positives, unlabelled) if prior is None else prior
-    return PUModel(centre, spread, _minimise_risk(positives, unlabelled, prior), prior)
+    to_inputs = partial(_inputs, centre=centre, spread=spread)
+    positives, pilot = to_inputs(positives), to_inputs(pilot)
+
+    def mean_of_all(per_row: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        def in_units(features: np.ndarray) -> np.ndarray:
+            units = np.rint(per_row(to_inputs(features)) / _UNIT).astype(np.int64)
+            return np.append(units.sum(axis=0), len(features))
+
+        sums = total(in_units)
+        return sums[:-1] * _UNIT / sums[-1]
+
+    prior = _estimate_prior(positives, pilot, mean_of_all) if prior is None else prior
+    weights = _minimise_risk(positives, pilot, prior)
+    for _ in range(PASSES):
+        true_loss = mean_of_all(partial(_losses, weights=weights))
+        weights = _minimise_risk(positives, pilot, prior, (weights, true_loss))
+    return PUModel(centre, spread, weights, prior)
 
 
-def _estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
-    """Best-bin estimation (Garg et al., 2021), on scores from models that did not see the rows.
+def _estimate_prior(positives: np.ndarray, pilot: np.ndarray, mean_of_all: Callable) -> float:
+    """Best-bin estimation (Garg et al., 2021), with each positive scored by a model blind to it.
 
     Above a score that only positives reach, the share of the unlabelled is `prior` times the
     share of the positives. The score with the least upper confidence bound on that ratio is used.
     """
     halves = slice(0, None, 2), slice(1, None, 2)
-    models = [_minimise_risk(positives[half], unlabelled[half], 0.5) for half in reversed(halves)]
-    known, mixed = (
-        np.sort(np.concatenate([rows[half, :-1] @ model[:-1] for half, model in zip(halves, models)]))
-        for rows in (positives, unlabelled)
-    )
-    known_above, mixed_above = (1 - np.searchsorted(s, known) / len(s) for s in (known, mixed))
-    doubt = sum(np.sqrt(np.log(40) / (2 * len(scores))) for scores in (known, mixed))
+    models = [_minimise_risk(positives[half], pilot[half], 0.5) for half in reversed(halves)]
+    models = [np.append(weights[:-1], 0) for weights in models]
+    known = np.concatenate([_row_by_row(positives[half], w) for half, w in zip(halves, models)])
+    thresholds = np.quantile(known, np.linspace(0, 1, PRIOR_THRESHOLDS), method="lower")
+
+    def reaches(inputs: np.ndarray) -> np.ndarray:
+        return np.mean([_row_by_row(inputs, w)[:, None] >= thresholds for w in models], axis=0)
+
+    known_above, mixed_above = (known[:, None] >= thresholds).mean(axis=0), mean_of_all(reaches)
+    doubt = 2 * np.sqrt(np.log(40) / (2 * len(known)))
     best = np.argmin((mixed_above + doubt) / known_above)
     return float(np.clip(mixed_above[best] / known_above[best], *PRIOR_RANGE))
 
 
-def _minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+def _minimise_risk(
+    positives: np.ndarray,
+    pilot: np.ndarray,
+    prior: float,
+    measured: tuple[np.ndarray, np.ndarray] | None = None,
+) -> np.ndarray:
     """Adam on the non-negative risk with the sigmoid loss, which tolerates some wrong positives.
 
-    All weights but the bias stay at or below zero: being unlike the positives is never a merit.
+    `measured` has weights to start from, and the mean of `_losses` at them over all unlabelled
+    rows. All weights but the bias stay at or below zero: being unlike the positives is no merit.
     """
-    weights, momentum, scale = np.zeros((3, positives.shape[1]))
-    for step in range(1, STEPS + 1):
-        positive_score, positive_slope = _mean_score(positives, weights)
-        mixed_score, mixed_slope = _mean_score(unlabelled, weights)
-        negative_slope = mixed_slope - prior * positive_slope
-        if mixed_score >= prior * positive_score:
-            gradient = negative_slope - prior * positive_slope
+    start, momentum, scale = np.zeros((3, positives.shape[1]))
+    steps, rate, pull, error = PILOT_STEPS, PILOT_RATE, 0.0, np.zeros(1 + len(start))
+    if measured:
+        steps, rate, pull, start = CORRECTED_STEPS, CORRECTED_RATE, PULL, measured[0]
+        error = measured[1] - _mean_loss(pilot, start)
+    weights, decay = start.copy(), WEIGHT_DECAY + WEIGHT_DECAY_PER_EXAMPLE / len(positives)
+    for step in range(1, steps + 1):
+        on_positives = prior * _mean_loss(positives, weights)
+        on_negatives = _mean_loss(pilot, weights) + error - on_positives
+        if on_negatives[0] + error[1:] @ (weights - start) >= 0:
+            gradient = on_negatives[1:] - on_positives[1:]
         else:
-            gradient = -negative_slope
-        gradient[:-1] += WEIGHT_DECAY * weights[:-1]
+            gradient = -on_negatives[1:]
+        gradient += pull * (weights - start) + decay * np.append(weights[:-1], 0)
         momentum += 0.1 * (gradient - momentum)
         scale += 0.01 * (gradient**2 - scale)
-        pace = LEARNING_RATE * (1 - step / STEPS) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
+        pace = rate * (1 - step / steps) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
         weights -= pace * momentum / (1 - 0.9**step)
         weights[:-1] = np.minimum(weights[:-1], 0)
     return weights
 
 
-def _mean_score(inputs: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-    """The sigmoid loss of calling these rows negative, and its gradient."""
+def _losses(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each row, the sigmoid loss of calling it negative, followed by that loss's gradient."""
+    scores = _sigmoid(_row_by_row(inputs, weights))[:, None]
+    return np.hstack([scores, scores * (1 - scores) * inputs])
+
+
+def _mean_loss(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The mean of `_losses`, without building them."""
     scores = _sigmoid(inputs @ weights)
-    return scores.mean(), (scores * (1 - scores)) @ inputs / len(inputs)
+    return np.append(scores.sum(), (scores * (1 - scores)) @ inputs) / len(inputs)
 
 
 def _inputs(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
@@ -108,5 +161,10 @@ def _inputs(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.
     return np.column_stack([np.log1p(beyond), np.ones(len(features))])
 
 
+def _row_by_row(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """`inputs @ weights`, rounded the same way for a row whichever rows surround it."""
+    return (inputs * weights).sum(axis=1)
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)

@@ -1,17 +1,19 @@
 """A quality classifier that needs no examples of bad text.
 
-It learns from documents known to be good and from the corpus as it is (`pu_learning`). Tasks
-measure the whole texts; only the measures of a bounded sample reach the fit. Scoring is one pass
-over the corpus, without a shuffle.
+It learns from documents known to be good and from the whole corpus as it is (`pu_learning`). Every
+text is measured once, and the fit then passes over those measures a few times. No text is shuffled.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import pu_learning
-from skyledger.llm.batches import map_columns
+from skyledger.llm.arrays import pack_strings, unpack_strings
+from skyledger.llm.batches import map_columns, map_partitions
 from skyledger.llm.pu_learning import PUModel
 from skyledger.llm.text_features import FEATURES, text_features
 from skyledger.storage.workspace import materialize
@@ -19,61 +21,75 @@ from skyledger.storage.workspace import materialize
 SAMPLE_ROWS = 10_000
 KEEP_FROM = 0.7
 
-_LOTS = 2**53
+_MEASURE = np.dtype("<f4")
+
+
+def measure_documents(docs: DataFrame) -> DataFrame:
+    """A stored table with one row per input row: `doc_id`, and its text's packed `features`.
+
+    A null text is measured as the empty one. Null ids and repeated rows pass through as they are.
+    """
+    measured = map_columns(docs.select("doc_id", "text"), ["text"], _measure, "features binary")
+    return materialize(measured, "text-features")
 
 
 def fit_quality_model(
-    docs: DataFrame,
+    measured: DataFrame,
     trusted: DataFrame,
     sample_rows: int = SAMPLE_ROWS,
     prior: float | None = None,
 ) -> PUModel:
-    """Learn what sets the documents whose `doc_id` is in `trusted` apart from the rest of `docs`.
+    """Learn what sets the documents whose `doc_id` is in `trusted` apart from all `measured` ones.
 
-    At most `sample_rows` trusted and as many unlabelled documents are used, drawn by a hash, so
-    the model does not depend on the order or partitioning of the rows. `prior` is the share of
-    good documents in `docs`, and is estimated unless given. Null, repeated and unknown ids in
-    `trusted` are ignored. With fewer than two trusted documents, the model passes every text.
+    At most `sample_rows` trusted documents are used, and a pilot sample of that size. Both are
+    drawn by a hash, so the model does not depend on the order or partitioning of the rows. `prior`
+    is the share of good documents in the corpus, and is estimated from all of it unless given.
+    Null, repeated and unknown ids in `trusted` are ignored. With fewer than two trusted documents,
+    the model passes every text.
     """
-    ids = trusted.select("doc_id").dropna().distinct()
-    chosen = ids.orderBy(F.xxhash64("doc_id")).limit(sample_rows).withColumn("trusted", F.lit(True))
-    lot = F.pmod(F.xxhash64(F.lit("unlabelled"), "doc_id", "text"), F.lit(_LOTS)) / _LOTS
-    is_drawn = F.col("lot") < sample_rows / max(docs.count(), 1)
-    sample = (
-        docs.select("doc_id", "text", lot.alias("lot"))
-        .join(F.broadcast(chosen), "doc_id", "left")
-        .where(F.col("trusted") | is_drawn)
-    )
-    measured = map_columns(sample, ["text"], _measure, "features array<double>")
-    measured = materialize(measured, "quality-sample")
 
-    def table(rows: DataFrame) -> np.ndarray:
-        lists = rows.orderBy("lot").limit(sample_rows).toArrow()["features"].combine_chunks()
-        return lists.flatten().to_numpy().reshape(-1, len(FEATURES))
+    def sample(rows: DataFrame, draw: str) -> np.ndarray:
+        drawn = rows.orderBy(F.xxhash64(F.lit(draw), "doc_id", "features")).limit(sample_rows)
+        return _table(drawn.toArrow()["features"].combine_chunks())
 
-    return pu_learning.fit(table(measured.where("trusted")), table(measured.where(is_drawn)), prior)
+    def total(function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        def add_up(batches):
+            for batch in batches:
+                sums = function(_table(batch["features"]))
+                yield np.arange(len(sums)), sums
 
+        parts = map_partitions(measured.select("features"), add_up, "place long, part long")
+        return np.array([part for _, part in sorted(parts.groupBy("place").sum("part").collect())])
 
-def score_documents(docs: DataFrame, model: PUModel) -> DataFrame:
-    """One row per input row: `doc_id` and a `score` from 0 to 1 that depends on the text alone.
+    positives = measured.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi")
+    return pu_learning.fit(sample(positives, "trusted"), sample(measured, "pilot"), total, prior)
 
-    A null text scores as the empty one. Null ids and repeated rows pass through as they are.
-    """
-    return _with_score(docs.select("doc_id", "text"), model)
+
+def score_documents(measured: DataFrame, model: PUModel) -> DataFrame:
+    """`doc_id` and a `score` from 0 to 1, which depends on the text alone, for every row."""
+    return map_columns(
+        measured, ["features"], lambda features: [model.score(_table(features))], "score double"
+    )
 
 
 def drop_low_quality(docs: DataFrame, model: PUModel, keep_from: float = KEEP_FROM) -> DataFrame:
-    """The rows that score `keep_from` or more, unchanged."""
-    scored = _with_score(docs.select(F.struct("*").alias("row"), "text"), model)
-    return scored.where(F.col("score") >= keep_from).select("row.*")
+    """The rows that score `keep_from` or more, unchanged. A null text scores as the empty one.
 
+    Texts are measured on the way, which is cheaper than shuffling them to their stored measures.
+    """
 
-def _with_score(rows: DataFrame, model: PUModel) -> DataFrame:
     def score(texts: pa.Array) -> list[np.ndarray]:
-        return [model.score(text_features(texts))]
+        return [model.score(_table(*_measure(texts)))]
+
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    scored = map_columns(rows, ["text"], score, "score double")
+    return scored.where(F.col("score") >= keep_from).select("row.*")
+
 
-    return map_columns(rows, ["text"], score, "score double")
+def _measure(texts: pa.Array) -> list[pa.Array]:
+    offsets = np.arange(len(texts) + 1) * len(FEATURES) * _MEASURE.itemsize
+    return [pack_strings(text_features(texts).astype(_MEASURE).tobytes(), offsets)]
 
 
-def _measure(texts: pa.Array) -> list[list[np.ndarray]]:
-    return [list(text_features(texts))]
+def _table(features: pa.Array) -> np.ndarray:
+    return unpack_strings(features)[0].view(_MEASURE).reshape(-1, len(FEATURES)).astype(float)

@@ -1,6 +1,7 @@
 """The corpus operators applied to the tables of a data folder, with texts reduced to digests."""
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,9 +108,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether it was held out of the fit."""
-    docs = load_documents(spark, data_dir)
-    model = fit_to_labels(docs, load_table(spark, data_dir, "labels"))
-    return quality.score_documents(docs, model).select(
+    measured = quality.measure_documents(load_documents(spark, data_dir))
+    model = fit_to_labels(measured, load_table(spark, data_dir, "labels"))
+    return quality.score_documents(measured, model).select(
         "doc_id",
         _is_held_out().alias("held_out"),
         "score",
@@ -134,15 +135,21 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def plain_sql(name: str) -> str:
+    """DuckDB SQL that states the result of a query directly, over the tables as views."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def load_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The byte-level vocabulary in a folder, by default the one that `TOKENIZER_DIR` names."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return Vocabulary.from_file(os.path.join(folder, TOKENIZER_FILE))
 
 
-def fit_to_labels(docs: DataFrame, labels: DataFrame) -> PUModel:
+def fit_to_labels(measured: DataFrame, labels: DataFrame) -> PUModel:
     """A quality model that trusts the documents labelled 1, except for a held-out quarter."""
-    return quality.fit_quality_model(docs, labels.where((F.col("quality") == 1) & ~_is_held_out()))
+    trusted = labels.where((F.col("quality") == 1) & ~_is_held_out())
+    return quality.fit_quality_model(measured, trusted)
 
 
 def _is_held_out() -> Column:

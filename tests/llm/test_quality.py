@@ -1,6 +1,7 @@
 """The positive-unlabelled classifier, on held-out labels and on mixtures with a known prior."""
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -18,7 +19,8 @@ def tables(spark, sample_dir):
 
 @pytest.fixture(scope="module")
 def model(tables):
-    return queries.fit_to_labels(*tables)
+    docs, labels = tables
+    return queries.fit_to_labels(quality.measure_documents(docs), labels)
 
 
 def test_held_out_accuracy(spark, larger_sample_dir):
@@ -37,7 +39,7 @@ def test_neither_held_out_labels_nor_row_order_reach_the_model(tables, model):
     docs, labels = tables
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     flipped = F.when(held_out, 1 - F.col("quality")).otherwise(F.col("quality"))
-    shuffled = docs.select("doc_id", "text").repartition(5)
+    shuffled = quality.measure_documents(docs.repartition(5))
     refit = queries.fit_to_labels(shuffled, labels.withColumn("quality", flipped))
     assert np.array_equal(refit.weights, model.weights)
 
@@ -48,18 +50,28 @@ def test_the_prior_and_the_classes_of_a_mixture_are_recovered(prior):
     is_positive = draw.random(4_000) < prior
     mixture = draw.normal(size=(4_000, 6))
     mixture[~is_positive, draw.integers(2, size=(~is_positive).sum())] += 7
-    model = pu_learning.fit(draw.normal(size=(1_000, 6)), mixture)
+    model = pu_learning.fit(draw.normal(size=(1_000, 6)), mixture[:500], lambda f: f(mixture))
     assert model.prior == pytest.approx(prior, abs=0.04)
     assert ((model.score(mixture) >= 0.7) == is_positive).mean() > 0.98
 
 
+def test_the_prior_is_that_of_all_rows_even_if_the_pilot_is_unlike_them():
+    draw = np.random.default_rng(0)
+    mixture = draw.normal(size=(10_000, 3))
+    mixture[:2_000, 0] += 9
+    half_negative = mixture[1_700:2_300]
+    model = pu_learning.fit(draw.normal(size=(1_000, 3)), half_negative, lambda f: f(mixture))
+    assert model.prior == pytest.approx(0.8, abs=0.02)
+
+
 def test_odd_rows_are_scored_by_their_text_alone(spark, model):
     docs = documents(spark, odd_documents())
-    scores = quality.score_documents(docs, model).collect()
-    assert [row.doc_id for row in scores] == [doc_id for doc_id, _ in odd_documents()]
+    scores = quality.score_documents(quality.measure_documents(docs), model).collect()
+    assert Counter(row.doc_id for row in scores) == Counter(row[0] for row in odd_documents())
     assert all(0 <= row.score <= 1 for row in scores)
-    by_text = {(text or "", row.score) for (_, text), row in zip(odd_documents(), scores)}
-    assert len(by_text) == len(dict(by_text)) and dict(by_text)["spam " * 300] < 0.7
+    null, empty, spam = (dict(scores)[doc_id] for doc_id in (1, 2, 2**63 - 1))
+    assert null == empty and spam < 0.7
+    assert len({row.score for row in scores if row.doc_id == 6}) == 1
 
     kept = quality.drop_low_quality(docs, model)
     assert kept.columns == docs.columns
@@ -68,11 +80,12 @@ def test_odd_rows_are_scored_by_their_text_alone(spark, model):
 
 def test_fitting_on_odd_rows_with_a_small_bound(spark):
     docs = documents(spark, odd_documents())
-    assert np.isfinite(quality.fit_quality_model(docs, docs, sample_rows=6).weights).all()
+    fitted = quality.fit_quality_model(quality.measure_documents(docs), docs, sample_rows=6)
+    assert np.isfinite(fitted.weights).all()
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "a b"), (2, None)]])
 def test_without_trusted_documents_everything_stays(spark, rows):
     docs = documents(spark, rows)
-    kept = quality.drop_low_quality(docs, quality.fit_quality_model(docs, docs.limit(0)))
-    assert bag(kept) == bag(docs)
+    fitted = quality.fit_quality_model(quality.measure_documents(docs), docs.limit(0))
+    assert bag(quality.drop_low_quality(docs, fitted)) == bag(docs)
