@@ -2,11 +2,16 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the shared
 checkpoint folder and read again, so a lost executor never costs more than the current stage.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger import build_session
 from skyledger.llm import bpe, decontamination, quality, simhash, substrings
 from skyledger.llm.queries import fit_to_labels, load_vocabulary
 from skyledger.llm.tables import load_documents, load_table
@@ -18,7 +23,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null text is judged as an empty one, and without usable labels every document stays.
     """
-    return quality.drop_low_quality(docs, fit_to_labels(docs, load_table(spark, sf_dir, "labels")))
+    model = fit_to_labels(quality.measure_documents(docs), load_table(spark, sf_dir, "labels"))
+    return quality.drop_low_quality(docs, model)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             (results / name).write_parquet(stage(spark, docs, sf_dir))
         docs = spark.read.parquet((results / name).path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into token ids.")
+    parser.add_argument("data", help="the folder with documents, labels and benchmark")
+    parser.add_argument("out", help="a new folder for the result")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.out)
