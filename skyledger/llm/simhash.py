@@ -101,7 +101,10 @@ def near_links(
     searches = trees.select("nodes", "parents", F.col("nodes").alias("probes"))
     if not split.isEmpty():
         searches = searches.union(visits.where("asker > part").select(*searches.columns))
-    return map_partitions(searches, partial(_link, radius=radius), "source long, target long")
+    # Which spanning forest a task finds depends on the order of its rows. Stored, the edges cannot
+    # become a mixture of two attempts' when an executor is lost.
+    links = map_partitions(searches, partial(_link, radius=radius), "source long, target long")
+    return materialize(links, "near-links")
 
 
 def shard_masks(fingerprints: int, radius: int) -> list[int]:
@@ -127,11 +130,11 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     shingles = np.where(lengths > 0, words.counts - lengths + 1, 0)
     starts, owners = arrays.ranges(words.first[:-1], shingles), arrays.owners_of(shingles)
     hashes = arrays.digests(words.phrases(starts, starts + lengths[owners]))
-    votes = [
-        np.bincount(owners * 256 + byte, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
+    tallies = (
+        np.bincount(owners * 256 + byte, minlength=256 * len(texts)).reshape(-1, 256)
         for byte in hashes.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    ]
-    majority = 2 * np.hstack(votes) > shingles[:, None]
+    )
+    majority = 2 * np.hstack([tally @ _BITS_OF_BYTE for tally in tallies]) > shingles[:, None]
     return [np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()]
 
 

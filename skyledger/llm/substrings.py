@@ -79,8 +79,10 @@ def repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """
     texts = docs.select(document_key(), "text")
     crowded, packing = _tune(texts.select("text"), width)
+    # What a task settles by itself depends on the order of its rows. A task that is run again,
+    # after its executor was lost, must send each bucket just what it sent the first time.
     sent = map_partitions(
-        texts,
+        texts.sortWithinPartitions("key.text_hash", "key.doc_id"),
         partial(_dispatch, width=width, crowded=crowded, packing=packing),
         f"{_SPAN}, bucket long, repeated boolean, packed binary",
     )
@@ -161,7 +163,8 @@ def _count(batches, width: int, packing: Packing):
         numbers = distinct.indices.to_numpy()
         repeated = batch["repeated"].to_numpy(zero_copy_only=False)
         unpacked = pa.array(map(unpack, distinct.dictionary.to_pylist()), pa.large_binary())
-        strings, starts, ends = _repeated_windows(unpacked, np.bincount(numbers, 1 + repeated), width)
+        copies = np.bincount(numbers, 1 + repeated)
+        strings, starts, ends = _repeated_windows(unpacked, copies, width)
 
         found = np.bincount(strings, minlength=len(unpacked))
         counts = np.where(repeated, 0, found[numbers])
@@ -215,5 +218,6 @@ def _cut(texts: pa.Array, spans: pa.ListArray):
 
     stretches = np.diff(np.column_stack([cut_from, cut_to]).ravel(), prepend=0, append=len(data))
     stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
-    kept = arrays.pack_strings(data[stays], offsets - arrays.offsets_of(per_text(cut_to - cut_from)))
+    cut_before = arrays.offsets_of(per_text(cut_to - cut_from))
+    kept = arrays.pack_strings(data[stays], offsets - cut_before)
     return pc.if_else(texts.is_valid(), kept, None), words.counts, per_text(ends - starts)
