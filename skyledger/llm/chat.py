@@ -41,7 +41,7 @@ TOOL_CALLS = "array<struct<id: string, name: string, arguments: string>>"
 TURNS_PER_PART = 128
 MESSAGES_PER_PIECE = 2_048
 
-_EVENT = "struct<step: int, kind: string, call_id: string, message: string, problems: array<string>>"
+_EVENT = "step: int, kind: string, call_id: string, message: string, problems: array<string>"
 
 
 def link_tool_calls(log: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
@@ -122,7 +122,8 @@ def _events(log: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
     content = ["text", "role", *optional]
     rows = log.withColumns(absent).select("conv_id", "turn", *content).distinct()
     rows = rows.withColumn("content", F.xxhash64(F.to_json(F.struct(*content))))
-    unfolded = map_columns(rows, content, partial(_unfold, schemas), f"events array<{_EVENT}>")
+    unfold = partial(_unfold, schemas)
+    unfolded = map_columns(rows, content, unfold, f"events array<struct<{_EVENT}>>")
     unplaced = F.expr("IF(conv_id IS NULL OR turn IS NULL, array('unplaced'), array())")
     return unfolded.select("conv_id", "turn", "content", F.inline("events")).select(
         "conv_id",

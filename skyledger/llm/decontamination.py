@@ -20,6 +20,7 @@ from skyledger.llm.arrays import merge_spans
 from skyledger.llm.batches import DOCUMENT_KEY, chunks, document_key, keyed_rows, map_partitions
 from skyledger.llm.postings import Segment, invert
 from skyledger.llm.words import ALPHANUMERIC_LOWERED, split_words
+from skyledger.operators.joins import lookup_join
 from skyledger.storage.folder import Folder
 from skyledger.storage.workspace import materialize, new_workspace
 
@@ -84,10 +85,10 @@ def find_matches(
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     blocks = max(1, math.ceil((size or 0) / block_bytes))
-    found = []
+    found, broadcast = [], index.sparkSession.sparkContext.broadcast
     for block in range(blocks):
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        windows = index.sparkSession.sparkContext.broadcast(vars(_Windows.of(share.toArrow(), width)))
+        windows = broadcast(vars(_Windows.of(share.toArrow(), width)))
         matches = map_partitions(
             index,
             partial(_search, shared_windows=windows, slack=slack),
@@ -128,9 +129,12 @@ def contamination_report(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, slack: int = 0
 ) -> DataFrame:
-    """The rows without any match, unchanged. An empty benchmark keeps them all."""
+    """The rows without any match, unchanged. An empty benchmark keeps them all.
+
+    The texts are shuffled only if the list of matched documents is too large to broadcast.
+    """
     matched = find_matches(build_index(docs), benchmark, width, slack).select("key").distinct()
-    return keyed_rows(docs).join(matched.hint("shuffle_hash"), "key", "left_anti").select("row.*")
+    return lookup_join(keyed_rows(docs), matched, ["key"], "left_anti").select("row.*")
 
 
 @dataclass(frozen=True)

@@ -124,7 +124,9 @@ class _Scanner:
                     latest[diagonal] = _Match(end - LONG_MATCH_WORDS, end, template_end - end)
                     matches[wording].append(latest[diagonal])
         chains = [
-            self._finding(wording, chain) for wording in matches for chain in _chain(matches[wording])
+            self._finding(wording, chain)
+            for wording, its_matches in matches.items()
+            for chain in _chain(its_matches)
         ]
         score = max((finding.coverage for finding in found + chains), default=0.0)
         found += _best_apart([one for one in chains if one.coverage >= self.least_coverage])

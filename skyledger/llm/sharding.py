@@ -116,7 +116,8 @@ def _cut_cells(points: DataFrame, cells: dict[int, int], dimensions: int) -> dic
             widths = [(high >> _TIE_BITS) - (low >> _TIE_BITS) for low, high in zip(lows, highs)]
             widest = widths.index(max(widths))
             wanted = -(-weight * (cells[cell] // 2) // cells[cell])
-            sought[cell], weights[cell] = _Median(widest, lows[widest], highs[widest], wanted), weight
+            sought[cell] = _Median(widest, lows[widest], highs[widest], wanted)
+            weights[cell] = weight
     while sought:
         narrowed = {}
         for cell, low, high, before, weight in _median_bins(points, sought).collect():

@@ -91,7 +91,8 @@ def _match_by_probing(
         longest_host=longest_host,
     )
     inputs = {"address": F.concat("host", "path"), "host_bytes": F.octet_length("host")}
-    return map_columns(located.withColumns(inputs), list(inputs), probe, "rule string, verdict string")
+    asked = located.withColumns(inputs)
+    return map_columns(asked, list(inputs), probe, "rule string, verdict string")
 
 
 def _probe(

@@ -42,10 +42,13 @@ def transcripts(spark, rows, schema=LOG, **sizes):
 
 def steps(row):
     """Each message in short: `>id` for a call, `<id` for a result, or else its text."""
-    return [
-        f">{m['tool_call']['id']}" if "tool_call" in m else f"<{m['id']}" if "id" in m else m["content"]
-        for m in json.loads(row.transcript)["messages"]
-    ]
+
+    def in_short(message):
+        if "tool_call" in message:
+            return f">{message['tool_call']['id']}"
+        return f"<{message['id']}" if "id" in message else message["content"]
+
+    return list(map(in_short, json.loads(row.transcript)["messages"]))
 
 
 def test_a_scrambled_log_becomes_one_canonical_transcript(spark):
@@ -88,14 +91,14 @@ def test_random_dependencies_are_put_in_topological_order(spark):
 
 
 def test_every_fault_is_named_and_no_message_is_lost(spark):
-    a, answer = needing("a"), result(0, 1, "a")
+    a, b, answer = needing("a"), needing("b", "a"), result(0, 1, "a")
     cases = {
         "unknown_tool": [calls(0, 0, ("a", None, None)), answer],
         "malformed_arguments": [calls(0, 0, ("a", "add", "{")), answer],
         "invalid_arguments: $.terms required": [calls(0, 0, None, ("a", "add", None)), answer],
         "cyclic_reference": [calls(0, 0, needing("a", "a")), answer],
         "unknown_reference": [calls(0, 0, needing("a", "z")), answer],
-        "forward_reference": [calls(0, 0, needing("b", "a")), result(0, 1, "b"), calls(0, 2, a), answer],
+        "forward_reference": [calls(0, 0, b), result(0, 1, "b"), calls(0, 2, a), answer],
         "duplicate_call": [calls(0, 0, a), answer, calls(0, 2, a)],
         "duplicate_result": [calls(0, 0, a), answer, result(0, 1, "a", "again")],
         "missing_result": [calls(0, 0, needing(None))],
@@ -126,8 +129,9 @@ def test_empty_table(spark):
     "arguments, breaches",
     [
         ('{"terms": [1, 2.0, {"$ref": "a"}], "mode": "exact"}', []),
-        ('{"terms": [true, 1.5, 10]}', ["$.terms[0] type", "$.terms[1] type", "$.terms[2] maximum"]),
-        ('{"terms": [], "mode": "x", "y": 1}', ["$.terms minItems", "$.mode enum", "$.y unexpected"]),
+        ('{"terms": [true, 1.5]}', ["$.terms[0] type", "$.terms[1] type"]),
+        ('{"terms": [9, 10], "y": 1}', ["$.terms[1] maximum", "$.y unexpected"]),
+        ('{"terms": [], "mode": "x"}', ["$.terms minItems", "$.mode enum"]),
         ("[]", ["$ type"]),
     ],
 )

@@ -25,7 +25,8 @@ def base_places(doc_id, text):
         if word == phrase[0] and words[at : at + len(phrase)] == phrase
     ]
     starts, labels = [at for at, _ in found], ",".join(sorted({label for _, label in found}))
-    return doc_id, len(words), len(found), min(starts, default=None), max(starts, default=None), labels
+    first, last = min(starts, default=None), max(starts, default=None)
+    return doc_id, len(words), len(found), first, last, labels
 
 
 def scanned(spark, *texts):
@@ -59,8 +60,9 @@ def test_query_matches_direct_search(spark, larger_sample_dir, folder):
 
 
 def test_each_licence_is_told_from_its_relatives_inside_a_comment(spark):
-    texts = [f"{prose(1, 30)}\n{text}".replace("\n", "\n// ").upper() for text in TEMPLATES.values()]
-    found = [[(f.label, f.start, f.coverage) for f in row.findings] for row in scanned(spark, *texts)]
+    comments = [text.replace("\n", "\n// ").upper() for text in TEMPLATES.values()]
+    rows = scanned(spark, *(prose(1, 30) + comment for comment in comments))
+    found = [[(f.label, f.start, f.coverage) for f in row.findings] for row in rows]
     assert found == [[(label, 30, 1.0)] for label in TEMPLATES]
 
 

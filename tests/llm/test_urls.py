@@ -42,7 +42,8 @@ def frames(spark, addresses, rules):
 def test_query_matches_brute_force(spark, larger_sample_dir, folder):
     rows = stored(spark, larger_sample_dir, "pages", "page_id", "url")
     rows += [(None, url) for url in ODD_URLS] * 2
-    (folder / "pages.parquet").write_parquet(spark.createDataFrame(rows, "page_id long, url string"))
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    (folder / "pages.parquet").write_parquet(pages)
     expected = Counter((page_id, *judge(url, queries.URL_RULES)) for page_id, url in rows)
     assert bag(queries.url_verdicts(spark, folder.path)) == expected
 
