@@ -106,7 +106,7 @@ def _tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for payload, copies, polled_at in batch.itertuples(index=False):
             counts = Counter(_fields(_outline(payload)))
-            tallies = [(field, count * copies, copies, polled_at) for field, count in counts.items()]
+            tallies = [(field, n * copies, copies, polled_at) for field, n in counts.items()]
             for start in range(0, len(tallies), TALLIES_PER_BATCH):
                 yield pd.DataFrame(tallies[start : start + TALLIES_PER_BATCH])
 

@@ -62,9 +62,10 @@ def validate_responses(responses: DataFrame) -> DataFrame:
         & (F.isnotnull("longitude") | is_json_nothing(values["longitude"]))
     )
     body = F.when(was_answered(), F.col("payload"))
+    feature = whole_json(body, FEATURE, depth=FEATURE_DEPTH)
     reason = F.when(valid, None).when(is_whole_json(body), INVALID_FIELDS).otherwise(FETCH_FAILED)
     return (
-        responses.withColumn("feature", computed_once(whole_json(body, FEATURE, depth=FEATURE_DEPTH)))
+        responses.withColumn("feature", computed_once(feature))
         .withColumns({name: json_numeric(value) for name, value in values.items()})
         .withColumn("timestamp", F.col("feature.properties.timestamp"))
         .withColumn("reason", computed_once(reason))

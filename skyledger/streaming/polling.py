@@ -52,7 +52,8 @@ def due_requests(plan: DataFrame, schedule: DataFrame, now: float, until: float)
 def advance_schedule(plan: DataFrame, schedule: DataFrame, asked: DataFrame) -> DataFrame:
     """The schedule once the requests in `asked` have been made."""
     moment = F.unix_micros("polled_at")
-    polls = asked.groupBy("poller_id").agg(F.min(moment).alias("first"), F.max(moment).alias("last"))
+    ends = F.min(moment).alias("first"), F.max(moment).alias("last")
+    polls = asked.groupBy("poller_id").agg(*ends)
     next_due = _next_beat(F.coalesce(F.unix_micros("due_at"), "first"), F.col("last"))
     return (
         plan.where("list_position = 1")

@@ -120,7 +120,8 @@ def test_one_day_of_a_compacted_log_prunes_the_other_folders(spark, folder, caps
     log = Outputs(folder).critical
     for batch_id, hours in enumerate([(1, 25, 49), (2, 26)]):
         log.compact(by_day_of="timestamp")
-        log.write_batch(critical_events(frame(spark, [reading(at(h), 35) for h in hours])), batch_id)
+        alerts = critical_events(frame(spark, [reading(at(hour), 35) for hour in hours]))
+        log.write_batch(alerts, batch_id)
     day = alerts_of_days(log, at(24).date(), at(24).date())
     assert ordered(day, "timestamp") == [at(25), at(26)]
     day.explain("formatted")
