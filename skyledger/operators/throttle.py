@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.joins import task_count
 
+# A lane with no more moments than this in an average period is not worth thinning out.
+SPARSE_MOMENTS = 4
+
 
 def throttled_moments(
     rows: DataFrame, keys: Sequence[str], moment: str, wait: int, lanes: int | None = None
@@ -48,7 +51,9 @@ def _contenders(lane: Column, wait: int) -> Column:
         return F.when(moment < so_far["due"], so_far).otherwise(with_moment)
 
     start = _progress(_no_moments(), _no_moments(), F.lit(None).cast("long"))
-    return F.aggregate(lane, start, visit, lambda so_far: so_far["kept"])
+    periods = (F.element_at(lane, -1) - lane[0]) / wait + 1
+    thinned = F.aggregate(lane, start, visit, lambda so_far: so_far["kept"])
+    return F.when(F.size(lane) <= SPARSE_MOMENTS * periods, lane).otherwise(thinned)
 
 
 def _walk(moments: Column, wait: int) -> Column:

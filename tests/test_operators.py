@@ -178,7 +178,7 @@ def test_values_at_ranks(spark, dice):
     ]
 
 
-@pytest.mark.parametrize("wait, lanes", [(60, 1), (60, 7), (25, 5), (10, 360)])
+@pytest.mark.parametrize("wait, lanes", [(60, 1), (60, 3), (60, 7), (25, 2), (25, 5), (10, 360)])
 def test_throttle_matches_a_walk_over_all_moments(spark, dice, wait, lanes):
     series = positions(dice)
     chosen = {key: moments[:1] for key, moments in series.items()}
