@@ -2,10 +2,15 @@
 
 Equal fingerprints are folded into one first. The rest are dealt into shards by blocks of their
 bits, in such a way that any two within the radius share a shard (Manku et al., 2007), so a probe
-visits a few small trees instead of all. A shard too large for one tree is split into several, and
-these trees are broadcast to the shard's other parts. Tasks emit a spanning forest, never all pairs.
+visits a few small trees instead of all. Tasks emit a spanning forest, never all pairs.
+
+A shard too large for one tree is split into several, which are first searched on their own. Such a
+shard is mostly one crowd of near copies, and that already connects nearly all of it. Its trees are
+then broadcast to the few *strays* outside its largest component, and a stray stops asking once it
+has found that component. No link between components is missed, since each has a stray at one end.
 """
 
+from collections.abc import Sequence
 from functools import partial
 from itertools import combinations
 
@@ -29,8 +34,9 @@ RADIUS = 4
 # Shards are made to average at most the first size, and are split above the second.
 MEAN_SHARD_NODES = 64
 TREE_NODES = 512
-NODES_PER_SEARCH = 2**17
+NODES_PER_SEARCH = 2**13
 
+_SHARD = ("mask", "bits")
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 
@@ -54,12 +60,7 @@ def near_duplicate_groups(
         stamped.groupBy("fingerprint").agg(F.min(claim).alias("claim")), "distinct-fingerprints"
     )
     links = near_links(distinct.select("fingerprint"), radius, tree_nodes)
-    components = connected_components(links.withColumn("tile", F.xxhash64("source")))
-    members = materialize(
-        distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        .withColumn("component", F.coalesce("component", "fingerprint")),
-        "fingerprint-components",
-    )
+    members = _with_components(distinct, links)
     leaders = members.groupBy("component").agg(F.min("claim")["key"].alias("leader"))
     led = skew_join(members.drop("claim"), leaders, ["component"]).drop("component")
     return skew_join(stamped, led, ["fingerprint"])
@@ -82,29 +83,22 @@ def near_links(
     masks = shard_masks(distinct.count(), radius)
     shards = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks))
     dealt = distinct.select("fingerprint", F.posexplode(shards).alias("mask", "bits"))
-    shard = ["mask", "bits"]
-    sizes = dealt.groupBy(*shard).agg(F.ceil(F.count("*") / tree_nodes).alias("parts"))
+    sizes = dealt.groupBy(*_SHARD).agg(F.ceil(F.count("*") / tree_nodes).alias("parts"))
     split = materialize(sizes.where("parts > 1"), "split-shards")
     parts = (
-        lookup_join(dealt, split, shard)
-        .groupBy(*shard, F.pmod(F.xxhash64("fingerprint"), "parts").alias("part"))
+        lookup_join(dealt, split, _SHARD)
+        .groupBy(*_SHARD, F.pmod(F.xxhash64("mask", "fingerprint"), "parts").alias("part"))
         .agg(F.collect_list("fingerprint").alias("nodes"))
         .where("size(nodes) > 1 OR part IS NOT NULL")
     )
     tree_columns = "mask int, bits long, part long, nodes array<long>, parents array<int>"
     trees = materialize(map_partitions(parts, _grow, tree_columns), "shard-trees")
-
-    shared = trees.where("part IS NOT NULL")
-    askers = shared.select(*shard, F.col("part").alias("asker"), F.col("nodes").alias("probes"))
-    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    visits = lookup_join(askers.repartition(tasks, *shard, "asker"), shared, shard, "inner")
-    searches = trees.select("nodes", "parents", F.col("nodes").alias("probes"))
-    if not split.isEmpty():
-        searches = searches.union(visits.where("asker > part").select(*searches.columns))
-    # Which spanning forest a task finds depends on the order of its rows. Stored, the edges cannot
-    # become a mixture of two attempts' when an executor is lost.
-    links = map_partitions(searches, partial(_link, radius=radius), "source long, target long")
-    return materialize(links, "near-links")
+    in_own_tree = trees.selectExpr("*", "nodes AS probes", "nodes AS strays", "0L AS crowd")
+    links = _search(in_own_tree, radius)
+    if split.isEmpty():
+        return links
+    visits = _visits_of_strays(trees.where("part IS NOT NULL"), links, tree_nodes)
+    return links.union(_search(visits, radius))
 
 
 def shard_masks(fingerprints: int, radius: int) -> list[int]:
@@ -123,6 +117,43 @@ def shard_masks(fingerprints: int, radius: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _visits_of_strays(trees: DataFrame, links: DataFrame, block_size: int) -> DataFrame:
+    """Each tree of a split shard, once for each block of the shard's strays (`probes`).
+
+    `crowd` names the shard's largest component, and `strays` are the tree's nodes outside it.
+    """
+    nodes = trees.select(*_SHARD, "part", F.explode("nodes").alias("fingerprint"))
+    nodes = _with_components(nodes, links)
+    crowds = nodes.groupBy(*_SHARD, "component").count().groupBy(*_SHARD)
+    crowds = crowds.agg(
+        F.max_by("component", "count").alias("crowd"),
+        F.ceil((F.sum("count") - F.max("count")) / block_size).alias("blocks"),
+    )
+    strays = lookup_join(nodes, materialize(crowds, "crowds"), _SHARD).where("component <> crowd")
+    gathered, block = F.collect_list("fingerprint"), F.pmod(F.xxhash64("fingerprint"), "blocks")
+    of_parts = strays.groupBy(*_SHARD, "part").agg(gathered.alias("strays"))
+    trees = materialize(trees.join(of_parts, [*_SHARD, "part"], "left"), "split-trees")
+    askers = strays.groupBy(*_SHARD, "crowd", block.alias("block")).agg(gathered.alias("probes"))
+    # A block is small but has much work, so Spark is kept from merging the partitions.
+    cores = trees.sparkSession.sparkContext.defaultParallelism
+    return lookup_join(askers.repartition(cores, *_SHARD, "block"), trees, _SHARD, "inner")
+
+
+def _search(searches: DataFrame, radius: int) -> DataFrame:
+    # Which spanning forest a task finds depends on the order of its rows. Stored, the edges cannot
+    # become a mixture of two attempts' when an executor is lost.
+    searches = searches.select("nodes", "parents", "crowd", "strays", "probes")
+    links = map_partitions(searches, partial(_link, radius=radius), "source long, target long")
+    return materialize(links, "near-links")
+
+
+def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
+    components = connected_components(links.withColumn("tile", F.xxhash64("source")))
+    rows = rows.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rows = rows.withColumn("component", F.coalesce("component", "fingerprint"))
+    return materialize(rows, "components")
+
+
 def _fingerprints(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """Set each bit that is set in more than half of the hashes of a text's shingles."""
     words = split_words(texts, BETWEEN_BLANKS_LOWERED)
@@ -146,19 +177,34 @@ def _grow(batches):
 
 
 def _link(batches, radius: int):
+    """Probe the trees. A probe that has reached a crowd asks no more of that crowd's trees."""
+    crowd, arrived = None, []
     for batch in _bounded(batches):
-        (values, sizes), (probes, counts) = _flat(batch["nodes"]), _flat(batch["probes"])
-        forest = BKForest(values, _flat(batch["parents"])[0], sizes)
-        distinct, numbers = np.unique(np.concatenate([probes, values]), return_inverse=True)
-        groups = np.arange(len(distinct))
-        for asking, found in forest.search(probes, arrays.owners_of(counts), radius):
-            sources, targets = groups[numbers[asking]], groups[numbers[len(probes) + found]]
-            if (new := sources != targets).any():
-                merged = label_edges(pd.DataFrame({"source": sources[new], "target": targets[new]}))
-                groups[merged["node"].to_numpy()] = merged["component"].to_numpy()
-                groups = groups[groups]
-        linked = groups != np.arange(len(distinct))
-        yield distinct[linked], distinct[groups[linked]]
+        for start, count in zip(*arrays.runs(batch["crowd"].to_numpy())):
+            if batch["crowd"][start] != crowd:
+                crowd, arrived = batch["crowd"][start], []
+            *edges, arrived = _probe(batch.slice(start, count), radius, arrived)
+            yield edges
+
+
+def _probe(searches: pa.RecordBatch, radius: int, arrived: Sequence[int]):
+    """The sources and targets of a spanning forest, and the probes that are now in the crowd."""
+    (values, sizes), (probes, counts) = _flat(searches["nodes"]), _flat(searches["probes"])
+    forest = BKForest(values, _flat(searches["parents"])[0], sizes)
+    distinct, numbers = np.unique(np.concatenate([probes, values]), return_inverse=True)
+    of_probes, of_values = np.split(numbers, [len(probes)])
+    asks = ~np.isin(probes, arrived)
+    of_askers, groups = of_probes[asks], np.arange(len(distinct))
+    for asking, found in forest.search(probes[asks], arrays.owners_of(counts)[asks], radius):
+        sources, targets = groups[of_askers[asking]], groups[of_values[found]]
+        if (new := sources != targets).any():
+            merged = label_edges(pd.DataFrame({"source": sources[new], "target": targets[new]}))
+            groups[merged["node"].to_numpy()] = merged["component"].to_numpy()
+            groups = groups[groups]
+    linked = groups != np.arange(len(distinct))
+    in_crowd = groups[of_values[~np.isin(values, searches["strays"].flatten())]]
+    has_arrived = ~asks | np.isin(groups[of_probes], in_crowd)
+    return distinct[linked], distinct[groups[linked]], np.unique(probes[has_arrived])
 
 
 def _bounded(batches):

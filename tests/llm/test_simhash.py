@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -77,8 +78,12 @@ def test_empty_table(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).isEmpty()
 
 
-def test_split_shards_lose_no_link_and_emit_few(spark):
-    values = clustered(900, lambda draw: draw.randint(1, 6)).tolist()
+def test_split_shards_lose_no_link_and_emit_few(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "NODES_PER_SEARCH", 20)
+    # Beside the crowds there are many small groups that all share one shard.
+    draw, free = random.Random(1), [bit for bit in range(64) if bit % 5][:24]
+    sparse = {sum(draw.getrandbits(1) << bit for bit in free) for _ in range(900)}
+    values = list(sparse.union(clustered(900, lambda draw: draw.randint(1, 6)).tolist()))
     distinct = spark.createDataFrame([(value,) for value in values], "fingerprint long")
     links = simhash.near_links(distinct, radius=4, tree_nodes=16).collect()
     pairs = near_pairs(values, 4)
@@ -86,6 +91,14 @@ def test_split_shards_lose_no_link_and_emit_few(spark):
     assert len(links) < len(pairs) / 2
 
 
+def test_a_stray_stops_at_one_crowd_but_still_looks_for_another(monkeypatch):
+    monkeypatch.setattr(simhash, "NODES_PER_SEARCH", 1)
+    trees = {"nodes": [[1], [2], [4]], "parents": [[0]] * 3, "crowd": [1, 1, 4]}
+    searches = pa.record_batch({**trees, "strays": [[0]] * 3, "probes": [[0]] * 3})
+    edges = [sorted(edge) for ends in simhash._link([searches], 4) for edge in zip(*ends)]
+    assert edges == [[0, 1], [0, 4]]
+
+
 @pytest.mark.parametrize("radius", [0, 4, 9])
 def test_trees_find_exactly_what_is_within_the_radius(radius):
     values, sizes = clustered(500, lambda draw: draw.randint(1, 8)), np.array([1, 299, 200])
