@@ -6,19 +6,21 @@ bytes. Documents with the same value are ordered by a hash, so a cut can pass th
 group of copies of any size.
 
 All cells of a level are cut together. Spark sums bytes into a histogram per cell, and the bin that
-holds the median is histogrammed again until it is light enough. No rows are shuffled for this, and
-only one row per cell is collected.
+holds the median is histogrammed again until it is light enough. Only bins are shuffled and
+collected, and their number does not grow with the corpus.
 """
 
 import json
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from skyledger.llm.arrays import runs
 from skyledger.operators.ranking import with_rows_before
 from skyledger.storage.folder import Folder
 from skyledger.storage.workspace import materialize
@@ -26,14 +28,18 @@ from skyledger.storage.workspace import materialize
 # What a document takes in a shard beside its text.
 RECORD_BYTES = 16
 
-BINS = 4_096
+# The bins of one pass are shared among its cells, within these limits for each cell.
+BINS_PER_PASS = 2**15
+BINS_PER_CELL = (8, 2**11)
 # A cut may miss the median by half this share of its cell's bytes.
 TOLERANCE = 0.001
 ROWS_PER_SORT = 50_000
 
 # A coordinate is a place on the dimension's grid, followed by the bits that break ties.
 _GRID_BITS, _TIE_BITS = 24, 38
-_UNCUT = {"dimension": 0, "last": 2**62, "step": 0}
+_END = 2 ** (_GRID_BITS + _TIE_BITS)
+_UNCUT = {"dimension": 0, "last": _END, "step": 0}
+_UNSOUGHT = {"dimension": 0, "low": _END, "high": _END}
 
 
 @dataclass(frozen=True)
@@ -42,7 +48,7 @@ class Sharding:
 
     dimensions: Sequence[Column | str]
     ranges: list[tuple[float, float]]
-    levels: list[list[dict]]
+    levels: list[dict[int, dict]]
     shards: int
     points: DataFrame
     rows: int
@@ -54,16 +60,16 @@ class Sharding:
         """
         bands = max(64, self.rows // (self.shards * ROWS_PER_SORT))
         band = F.expr(f"tie DIV {2**_TIE_BITS // bands + 1}")
-        shard = _descend(self.levels).alias("shard")
-        placed = self.points.select("doc_id", "size", "text_crc32", "tie", shard)
+        columns = "doc_id", "size", "text_crc32", "tie", F.col("cell").alias("shard")
+        placed = materialize(_descend(self.points, self.levels).select(*columns), "shards")
         slotted = with_rows_before(placed, ["shard"], F.struct("tie", "doc_id"), band, F.lit(1))
         return slotted.select(*placed.drop("tie").columns, F.col("rows_before").alias("slot"))
 
     def write(self, docs: DataFrame, folder: Folder) -> None:
         """Write documents to `shard=<n>` in a new folder. `shard` replaces a column so named."""
         points = _on_grid(_describe(docs, self.dimensions, F.struct("*").alias("row")), self.ranges)
-        row = F.col("row").withField("shard", _descend(self.levels))
-        placed = points.select(row.alias("row")).select("row.*")
+        row = F.col("row").withField("shard", F.col("cell"))
+        placed = _descend(points, self.levels).select(row.alias("row")).select("row.*")
         folder.write_parquet(placed.hint("rebalance", "shard"), partition_by="shard")
 
 
@@ -83,71 +89,87 @@ def fit_sharding(
     if (target_bytes is None) == (shards is None) or (target_bytes or shards or 0) < 1:
         raise ValueError("give either target_bytes or shards, as a positive number")
     described = materialize(_describe(docs, dimensions, "doc_id"), "shard-points")
-    extents = _extents("values", len(dimensions))
-    rows, total, lows, highs = described.agg(F.count("*"), F.sum("size"), *extents).first()
-    ranges = [(low or 0.0, high or 0.0) for low, high in zip(lows, highs)]
+    extents = [F.struct(*ends) for ends in zip(*_extents("values", len(dimensions)))]
+    [(rows, total, *extents)] = described.agg(F.count("*"), F.sum("size"), *extents).collect()
+    ranges = [(low or 0.0, high or 0.0) for low, high in extents]
     shards = shards or max(1, math.ceil((total or 0) / target_bytes))
 
-    points, levels, cells = _on_grid(described, ranges), [], {0: shards}
-    while max(cells.values()) > 1:
-        cuts = _cut_cells(points.withColumn("cell", _descend(levels)), cells, len(dimensions))
-        levels.append([cuts.get(cell, _UNCUT) for cell in range(max(cells) + 1)])
-        for cell, count in list(cells.items()):
-            cells |= {cell: count // 2, cell + count // 2: count - count // 2}
+    points, levels = _on_grid(described, ranges), []
+    spanned = next((number for number, (low, high) in enumerate(ranges) if low < high), 0)
+    cells = {0: _Cell(shards, spanned, 0, _END)} if shards > 1 else {}
+    while cells:
+        cuts, cells = _cut_cells(_descend(points, levels), cells, len(dimensions))
+        levels.append(cuts)
     return Sharding(dimensions, ranges, levels, shards, points, rows)
 
 
 @dataclass(frozen=True)
-class _Median:
-    """A median that lies `wanted` bytes into the coordinates from `low` to `high`."""
+class _Cell:
+    """A cell that is to become `shards`, and whose median lies from `low` to `high`."""
 
+    shards: int
     dimension: int
     low: int
     high: int
-    wanted: int
-
-
-def _cut_cells(points: DataFrame, cells: dict[int, int], dimensions: int) -> dict[int, dict]:
-    """For each cell of several shards, the `last` coordinate of its lower half."""
-    totals = points.groupBy("cell").agg(F.sum("size"), *_extents("coordinates", dimensions))
-    sought, weights, cuts = {}, {}, {}
-    for cell, weight, lows, highs in totals.collect():
-        if cells[cell] > 1:
-            widths = [(high >> _TIE_BITS) - (low >> _TIE_BITS) for low, high in zip(lows, highs)]
-            widest = widths.index(max(widths))
-            wanted = -(-weight * (cells[cell] // 2) // cells[cell])
-            sought[cell] = _Median(widest, lows[widest], highs[widest], wanted)
-            weights[cell] = weight
-    while sought:
+
+    @classmethod
+    def around(cls, lows: np.ndarray, highs: np.ndarray, shards: int) -> "_Cell":
+        """The cell of some bins, to be cut across its widest dimension."""
+        low, high = lows.min(axis=0), highs.max(axis=0)
+        widest = int(np.argmax((high >> _TIE_BITS) - (low >> _TIE_BITS)))
+        return cls(shards, widest, int(low[widest]), int(high[widest]))
+
+
+def _cut_cells(
+    points: DataFrame, cells: dict[int, _Cell], dimensions: int
+) -> tuple[dict[int, dict], dict[int, _Cell]]:
+    """The `last` coordinate of each cell's lower half, and the halves that must be cut again."""
+    cuts, halves = {}, {}
+    while cells:
         narrowed = {}
-        for cell, low, high, before, weight in _median_bins(points, sought).collect():
-            median = _Median(sought[cell].dimension, low, high, sought[cell].wanted - before)
-            if low < high and weight > TOLERANCE * weights[cell]:
-                narrowed[cell] = median
-            else:
-                last = high if 2 * median.wanted >= weight else low - 1
-                cuts[cell] = {"dimension": median.dimension, "last": last, "step": cells[cell] // 2}
-        sought = narrowed
-    return cuts
-
-
-def _median_bins(points: DataFrame, sought: dict[int, _Median]) -> DataFrame:
-    """Per cell, the bin that holds the median: its ends, the bytes before it and those in it."""
-    medians = [asdict(sought[cell]) if cell in sought else None for cell in range(max(sought) + 1)]
-    kind = "array<struct<dimension: int, low: long, high: long, wanted: long>>"
-    bins = (
-        points.withColumn("median", F.get(_constant(medians, kind), "cell"))
-        .selectExpr("cell", "size", "median.*", "coordinates[median.dimension] AS at")
-        .where("at BETWEEN low AND high")
-        .groupBy("cell", "wanted", F.expr(f"(at - low) DIV ((high - low) DIV {BINS} + 1)"))
-        .agg(F.min("at").alias("low"), F.max("at").alias("high"), F.sum("size").alias("weight"))
-    )
-    so_far = F.sum("weight").over(Window.partitionBy("cell").orderBy("low"))
-    return (
-        bins.withColumn("before", so_far - F.col("weight"))
-        .where("wanted BETWEEN before + 1 AND before + weight")
-        .select("cell", "low", "high", "before", "weight")
+        for number, weights, lows, highs in _histograms(points, cells, dimensions):
+            cell, totals = cells[number], np.cumsum(weights)
+            step = cell.shards // 2
+            wanted = totals[-1] * (step / cell.shards)
+            at = int(np.searchsorted(totals, wanted))
+            low, high = int(lows[at, cell.dimension]), int(highs[at, cell.dimension])
+            if low < high and weights[at] > TOLERANCE * totals[-1]:
+                narrowed[number] = replace(cell, low=low, high=high)
+                continue
+            last = high if totals[at] - wanted <= weights[at] / 2 else low - 1
+            cuts[number] = {"dimension": cell.dimension, "last": last, "step": step}
+            is_lower = highs[:, cell.dimension] <= last
+            sides = {number: (is_lower, step), number + step: (~is_lower, cell.shards - step)}
+            for first, (bins, shards) in sides.items():
+                if shards > 1 and bins.any():
+                    halves[first] = _Cell.around(lows[bins], highs[bins], shards)
+        cells = narrowed
+    return cuts, halves
+
+
+def _histograms(points: DataFrame, cells: dict[int, _Cell], dimensions: int) -> Iterator[tuple]:
+    """Per cell, its bins in ascending order: their bytes, and their ends in every dimension.
+
+    What lies below or above the stretch that is being searched makes one bin each.
+    """
+    bins = int(np.clip(BINS_PER_PASS // len(cells), *BINS_PER_CELL))
+    stretches = {number: asdict(cell) for number, cell in cells.items()}
+    sought = _of_cell(stretches, _UNSOUGHT, "dimension: int, low: long, high: long")
+    place = f"least((at - low) DIV ((high - low) DIV {bins} + 1), {bins})"
+    lows, highs = _extents("coordinates", dimensions)
+    table = (
+        points.withColumn("sought", sought)
+        .selectExpr("*", "sought.*", "coordinates[sought.dimension] AS at")
+        .groupBy("cell", F.expr(f"IF(at >= low, {place}, -1)"))
+        .agg(F.sum("size"), *lows, *highs)
+        .toArrow()
     )
+    rows = np.column_stack(table.columns)
+    rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
+    for start, count in zip(*runs(rows[:, 0])):
+        own = rows[start : start + count]
+        if (number := int(own[0, 0])) in cells:
+            yield number, own[:, 2], *np.hsplit(own[:, 3:], 2)
 
 
 def _describe(docs: DataFrame, dimensions: Sequence[Column | str], kept: Column | str) -> DataFrame:
@@ -177,20 +199,23 @@ def _on_grid(described: DataFrame, ranges: list[tuple[float, float]]) -> DataFra
     return described.withColumn("coordinates", F.array(*coordinates))
 
 
-def _descend(levels: list[list[dict]]) -> Column:
-    """The cell that a row's `coordinates` reach."""
-
-    def cross(cell: Column, cuts: Column) -> Column:
-        is_upper = F.col("coordinates")[cuts[cell]["dimension"]] > cuts[cell]["last"]
-        return cell + F.when(is_upper, cuts[cell]["step"]).otherwise(0)
-
-    tree = _constant(levels, "array<array<struct<dimension: int, last: long, step: int>>>")
-    return F.aggregate(tree, F.lit(0), cross)
+def _descend(points: DataFrame, levels: list[dict[int, dict]]) -> DataFrame:
+    """Add the `cell` that each row's `coordinates` reach."""
+    points = points.withColumn("cell", F.lit(0))
+    for cuts in levels:
+        cut = _of_cell(cuts, _UNCUT, "dimension: int, last: long, step: int")
+        is_upper = F.col("coordinates")[cut["dimension"]] > cut["last"]
+        step = F.when(is_upper, cut["step"]).otherwise(0)
+        points = points.withColumn("cell", F.col("cell") + step)
+    return points
 
 
-def _extents(name: str, dimensions: int) -> list[Column]:
-    return [F.array(*(end(F.col(name)[d]) for d in range(dimensions))) for end in (F.min, F.max)]
+def _extents(name: str, dimensions: int) -> list[list[Column]]:
+    return [[end(F.col(name)[d]) for d in range(dimensions)] for end in (F.min, F.max)]
 
 
-def _constant(value: list, kind: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), kind)
+def _of_cell(values: dict[int, dict], default: dict, fields: str) -> Column:
+    """Look a row's `cell` up in a constant table."""
+    cells = range(max(values, default=0) + 2)
+    table = F.lit(json.dumps([values.get(cell, default) for cell in cells]))
+    return F.from_json(table, f"array<struct<{fields}>>")[F.least("cell", F.lit(cells[-1]))]

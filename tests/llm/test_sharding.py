@@ -52,6 +52,12 @@ def test_a_hot_source_of_equal_texts_is_split_to_the_target_size(spark, folder):
     assert bag(written, "doc_id", "shard") == Counter((row.doc_id, row.shard) for row in manifest)
 
 
+def test_a_deep_tree_of_thousands_of_shards(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "'' AS text", "id % 1000 AS age")
+    manifest = fit_sharding(docs, ["age", "doc_id"], shards=3_000).manifest()
+    assert bag(manifest.groupBy("shard").count(), "count") == {(10,): 3_000}
+
+
 def test_each_cut_takes_the_widest_dimension(spark):
     rows = [(n, "", f"s{n % 2}", float(n // 2)) for n in range(400)]
     fitted = fit_sharding(spark.createDataFrame(rows, SCHEMA), ["age", "source"], shards=4)
