@@ -27,7 +27,7 @@ TICK_SECONDS = 15.0
 SCHEDULE = schemas.columns(poller_id=LONG, due_at=TIMESTAMP)
 
 # Three centuries stand for any longer interval, which keeps due times within a timestamp's range.
-_NEVER_SECONDS = 1e10
+NEVER_SECONDS = 1e10
 
 
 def due_requests(plan: DataFrame, schedule: DataFrame, now: float, until: float) -> DataFrame:
@@ -105,7 +105,7 @@ def polling_job(
 
 def _interval() -> Column:
     """A poller's interval in microseconds; null if it does not pause."""
-    seconds = F.least("poll_seconds", F.lit(_NEVER_SECONDS))
+    seconds = F.least("poll_seconds", F.lit(NEVER_SECONDS))
     return F.when(seconds > 0, F.ceil(seconds * 1e6))
 
 

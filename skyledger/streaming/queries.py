@@ -39,7 +39,7 @@ from skyledger.streaming import bounded, running
 from skyledger.streaming.job import Job
 from skyledger.streaming.notifications import alert_notifications
 from skyledger.streaming.outputs import outputs_job
-from skyledger.streaming.polling import polling_job
+from skyledger.streaming.polling import NEVER_SECONDS, polling_job
 from skyledger.streaming.recovery import AlertRecovery
 from skyledger.streaming.silence import silent_stations
 
@@ -131,7 +131,8 @@ def poll_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
     landed, tick = workspace / "landing", REHEARSAL_TICK_SECONDS
     clock = itertools.count(math.floor(time.time()), tick).__next__
     job = polling_job(pollers, service, landed, workspace, tick, clock=clock)
-    longest = request_plan(pollers).agg(F.max("poll_seconds")).first()[0] or 0
+    repeating = request_plan(pollers).where(F.col("poll_seconds") < NEVER_SECONDS)
+    longest = repeating.agg(F.max("poll_seconds")).first()[0] or 0
     for _ in range(max(1, math.ceil(longest / tick))):
         job.catch_up()
     return landing.read_deliveries(landed).withColumnRenamed("delivery_id", "tick").drop("writer")
