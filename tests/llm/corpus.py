@@ -29,7 +29,7 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
         (2, ""),
         (3, " \t\n\x0b\x0c\r "),
         (4, "one"),
-        (5, "Ünï code İSTANBUL 中文 😀 nul\x00byte \x1c\x85 é"),
+        (5, "Ünï\u00a0code İSTANBUL 中文 😀 nul\x00byte \x1c\x85 e\u0301"),
         (6, prose(6, 60)),
         (6, prose(6, 60)),
         (7, prose(7, 50)),

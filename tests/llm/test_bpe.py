@@ -59,7 +59,7 @@ def test_odd_rows(spark, library, vocabulary, rows):
 
 def test_blanks_contractions_special_tokens_and_any_character(spark, library, vocabulary):
     draw = random.Random(0)
-    parts = [*" \n\t\x1c\x85\xa0 　'sStd1².!é中꟎₝", "  ", "'ll", "'re", "the"]
+    parts = [*" \n\t\x1c\x85\xa0\u2003\u3000'sStd1².!é中\ua7ce\u209d", "  ", "'ll", "'re", "the"]
     parts += ["<|endoftext|>", "<|", "\n\n", "aaaa", "===="]
 
     def part():

@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from skyledger.llm import bpe, queries
 from skyledger.storage.workspace import materialize
-from tests.llm.corpus import bag, odd_documents, prose, stored, with_clashes
+from tests.llm.corpus import bag, odd_documents, prose, with_clashes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
