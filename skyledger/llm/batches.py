@@ -25,7 +25,8 @@ def document_key() -> Column:
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """Each document's `key`, and all of its columns inside `row`, where no name can clash."""
-    return docs.select(document_key(), F.struct("*").alias("row"))
+    # Stored keys have nullable fields. A join that cast this one would lose its partitioning.
+    return docs.select(document_key().cast(DOCUMENT_KEY).alias("key"), F.struct("*").alias("row"))
 
 
 def chunks(

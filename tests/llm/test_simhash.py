@@ -65,11 +65,13 @@ def test_odd_rows(spark):
     assert found == Counter(brute_force(odd_documents()))
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, capsys):
     text, other, unnamed = prose(1, 3_000), prose(2, 50), prose(3, 50)
     rows = [(9, text), (4, text.upper() + " more"), (None, text), (5, other), (5, other)]
     docs = documents(spark, [*rows, (None, unnamed), (None, unnamed), (7, None), (6, " ")])
     kept = simhash.drop_near_duplicates(docs)
+    kept.explain()
+    assert "Exchange" not in capsys.readouterr().out.partition("Join")[0]
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id", "text") == Counter([rows[1], (5, other), (None, unnamed), (6, " ")])
 
