@@ -49,7 +49,10 @@ def fit_quality_model(
     """
 
     def sample(rows: DataFrame, draw: str) -> np.ndarray:
-        drawn = rows.orderBy(F.xxhash64(F.lit(draw), "doc_id", "features")).limit(sample_rows)
+        lot = F.xxhash64(F.lit(draw), "doc_id", "features")
+        # Without this cut, every partition would send its own best rows to one task.
+        has_a_chance = lot / 2.0**64 + 0.5 <= (2 * sample_rows + 100) / max(rows.count(), 1)
+        drawn = rows.where(has_a_chance).orderBy(lot).limit(sample_rows)
         return _table(drawn.toArrow()["features"].combine_chunks())
 
     def total(function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
