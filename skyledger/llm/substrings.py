@@ -113,10 +113,11 @@ def _tune(texts: DataFrame, width: int) -> tuple[np.ndarray, Packing]:
 
     counts = map_partitions(sample, grams, "gram long").groupBy("gram").count()
     frequent = counts.where(F.col("count") >= CROWDED_IN_SAMPLE).orderBy(F.desc("count"))
-    examples = map_partitions(sample, strings, "string binary").orderBy(F.xxhash64("string"))
+    few = sample.sample(SAMPLED_DOCUMENTS / wanted, seed=1)
+    examples = map_partitions(few, strings, "string binary").orderBy(F.xxhash64("string"))
     return (
-        np.array([row.gram for row in frequent.limit(MOST_CROWDED_GRAMS).collect()], np.int64),
-        Packing.fit([bytes(row.string) for row in examples.limit(PACKING_SAMPLES).collect()]),
+        frequent.limit(MOST_CROWDED_GRAMS).toArrow()["gram"].to_numpy(),
+        Packing.fit(examples.limit(PACKING_SAMPLES).toArrow()["string"].to_pylist()),
     )
 
 
