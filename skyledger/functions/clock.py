@@ -112,10 +112,17 @@ def parse_instant(text: ColumnOrName) -> Column:
 
 
 def as_instant(time: ColumnOrName, sql_type: str) -> Column:
-    """An instant from a `timestamp`, an ISO-8601 `string`, or a `timestamp_ntz` taken as UTC."""
-    if sql_type == "timestamp_ntz":
-        return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _local_epoch(), column(time)))
-    return parse_instant(time) if sql_type == "string" else column(time)
+    """An instant from a `timestamp`, an ISO-8601 `string`, or a `timestamp_ntz` or `date` in UTC.
+
+    A value of any other type is no time, and gives null.
+    """
+    if sql_type in ("timestamp_ntz", "date"):
+        # `timestamp_diff` would pass through the session's zone, which moves the hours it skips.
+        since_epoch = column(time).cast("timestamp_ntz") - _local_epoch()
+        return F.timestamp_seconds(since_epoch.cast("decimal(19, 6)"))
+    if sql_type == "string":
+        return parse_instant(time)
+    return column(time) if sql_type == "timestamp" else F.lit(None).cast("timestamp")
 
 
 def _local_epoch() -> Column:

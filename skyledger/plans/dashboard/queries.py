@@ -1,5 +1,6 @@
 """The dashboard's datasets, run on a data folder."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,13 @@ from skyledger.plans.dashboard import views
 from skyledger.plans.dashboard.refresh import DISPLAY_ZONE, Dashboard
 from skyledger.plans.outputs import derive
 from skyledger.plans.outputs.store import Outputs, rebuild
-from skyledger.session import run_together
-from skyledger.sources.tables import load_readings
+from skyledger.session import on_all_cores, run_together
+from skyledger.sources.lines import with_stated_time
+from skyledger.sources.tables import load_landed_lines, load_readings
 from skyledger.storage.workspace import materialize, new_workspace
 
+TIME_COLUMNS = ("timestamp", "landed_at", "window_start")
+
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, zone: str = DISPLAY_ZONE) -> DataFrame:
     """Store the four outputs, publish all seven views from them, and summarize the views."""
@@ -78,6 +82,17 @@ def minute_averages_view(spark: SparkSession, data_dir: str, zone: str = DISPLAY
     )
 
 
+def localize_time_columns(
+    spark: SparkSession,
+    data_dir: str,
+    zone: str = DISPLAY_ZONE,
+    columns: Sequence[str] = TIME_COLUMNS,
+) -> DataFrame:
+    """The landed objects' times on a local clock: null if unreadable, and skipped if absent."""
+    objects = with_stated_time(on_all_cores(load_landed_lines(spark, data_dir)), "line_text")
+    return views.with_local_times(objects, zone, *columns).drop("landed_at", "line_text")
+
+
 def humidity_attention_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attention table and bars: stations by their count of out-of-band humidity readings."""
     attention = derive.humidity_attention(load_readings(spark, data_dir))

@@ -43,6 +43,13 @@ def parse_lines(lines: DataFrame, text: str = "value", text_ids_only: bool = Fal
     )
 
 
+def with_stated_time(lines: DataFrame, text: str = "value") -> DataFrame:
+    """The lines that are whole JSON objects, with `timestamp` as written, or null if no string."""
+    record = whole_json(text, "struct<timestamp: variant>", allow_nan=True, depth=1)
+    objects = lines.withColumn("timestamp", computed_once(record)).dropna(subset="timestamp")
+    return objects.withColumn("timestamp", json_string("timestamp.timestamp"))
+
+
 def _checked_record(text: str, text_ids_only: bool) -> Column:
     """A line's record with its mistyped values as nulls. Variants keep each value's JSON type."""
     checks = dict.fromkeys(NUMBERS, json_number)
