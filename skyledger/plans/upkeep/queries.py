@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.upkeep.archive import ObservationArchive
+from skyledger.plans.upkeep.retention import DAYS_TO_KEEP, HistoryStore
 from skyledger.plans.upkeep.trailing import TrailingBaselines
 from skyledger.session import on_all_cores
 from skyledger.sources.lines import parse_lines
@@ -26,3 +27,13 @@ def trailing_baseline_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     for week, increment in weekly_increments(load_readings(spark, data_dir)).items():
         baselines.merge(increment, week)
     return baselines.read()
+
+
+def history_retention(
+    spark: SparkSession, data_dir: str, days_to_keep: int = DAYS_TO_KEEP
+) -> DataFrame:
+    """Store the history, fold its expired readings into hourly summaries, and return the store."""
+    store = HistoryStore(new_workspace(spark, "history"))
+    store.add(load_readings(spark, data_dir), 0)
+    store.expire(days_to_keep)
+    return store.read()

@@ -14,7 +14,7 @@ subfolders one to a line, for readers that have neither this package nor Spark.
 
 import time
 from collections import deque
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -60,7 +60,7 @@ class Write:
 
 
 class BatchTable:
-    """What the three kinds of table share. One that was never written reads as empty."""
+    """What all kinds of table share. One that was never written reads as empty."""
 
     def __init__(self, folder: Folder, schema: StructType, pointer: bool = False) -> None:
         self.folder = folder
@@ -293,3 +293,59 @@ class DailyTable(BatchTable):
             for day in folder.names(f"{DAY_FOLDER}=*")
         }
         return list(newest.values())
+
+
+@dataclass(frozen=True)
+class DayPart:
+    """The rows that one batch brought for one UTC day."""
+
+    batch_id: int
+    folder: Folder
+
+    @property
+    def day(self) -> str:
+        return self.folder.name.removeprefix(f"{DAY_FOLDER}=")
+
+    def is_before(self, day: date) -> bool:
+        """Compared as numbers, since Spark has years that Python's dates lack."""
+        return tuple(map(int, self.day.rsplit("-", 2))) < (day.year, day.month, day.day)
+
+
+class DailyLog(BatchTable):
+    """A log whose batches are laid out by UTC day, so that days can be let go one by one."""
+
+    def __init__(self, folder: Folder, schema: StructType, by_day_of: str) -> None:
+        super().__init__(folder, schema)
+        self._by_day_of = by_day_of
+        self._own: list[DayPart] = []
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> bool:
+        """Append a batch. Returns False, and writes nothing, for a replayed batch."""
+        if batch_id <= self.last_batch_id:
+            if self.holds(batch_id):
+                return False
+            raise ValueError(f"{self.folder.path} is past batch {batch_id}; batch ids must rise")
+        write = self._stage(rows, batch_id, PARTIAL, self._by_day_of)
+        self._commit(write)
+        self._own += self._parts_of(write)
+        return True
+
+    def parts(self, first_batch_id: int = BEFORE_FIRST_BATCH) -> list[DayPart]:
+        """The days of the batches from `first_batch_id` on. Earlier batches are not listed."""
+        writes = self._marked(self._pages_from(first_batch_id))
+        wanted = (write for write in writes if write.batch_id >= first_batch_id)
+        return [part for write in wanted for part in self._parts_of(write)]
+
+    def read_parts(self, parts: Iterable[DayPart]) -> DataFrame:
+        """The rows of some parts. No other files are listed or opened."""
+        return self._scan([part.folder for part in parts])
+
+    def remove_own(self, is_unwanted: Callable[[DayPart], bool]) -> None:
+        """Delete the unwanted parts that this object wrote. Earlier runs' are never touched."""
+        for own in list(filter(is_unwanted, self._own)):
+            own.folder.file_system.delete(own.folder.hadoop_path, True)
+            self._own.remove(own)
+
+    def _parts_of(self, write: Write) -> list[DayPart]:
+        batch = self.folder / write.folder_name
+        return [DayPart(write.batch_id, batch / day) for day in batch.names(f"{DAY_FOLDER}=*")]
