@@ -18,6 +18,7 @@ from skyledger.rules import STANDARD_RULES, Rules
 
 # Means cannot be merged, so whatever is merged later carries these instead.
 TOTALS = ("temperature_sum", "temperature_count", "humidity_sum", "humidity_count")
+POSITION = ("latitude", "longitude")
 
 
 def critical_events(observations: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -108,14 +109,16 @@ def mean_from_totals(measure: str) -> Column:
 
 
 def first_known_position() -> list[Column]:
-    """Aggregates for the earliest observed latitude and, independently, longitude.
+    """Aggregates for the earliest observed latitude and, independently, longitude."""
+    return [first_known(name)[name].alias(name) for name in POSITION]
+
+
+def first_known(name: str) -> Column:
+    """Aggregate for a column's earliest observed value, in a struct behind its `observed_at`.
 
     Ties go to the smallest value, so the result does not depend on the order of arrival.
     """
-    return [
-        F.min(F.when(F.isnotnull(name), F.struct("observed_at", name)))[name].alias(name)
-        for name in ("latitude", "longitude")
-    ]
+    return F.min(F.when(F.isnotnull(name), F.struct("observed_at", name)))
 
 
 def window_bounds(first_slot: Column, slots: int, span: timedelta) -> dict[str, Column]:

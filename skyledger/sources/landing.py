@@ -43,9 +43,14 @@ def read_landed(landing: Folder) -> DataFrame:
     return parse_lines(landing.spark.read.options(**LINE_OPTIONS).text(landing.path))
 
 
-def stream_landed(landing: Folder, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A stream of the observations in files as they land, at most `files_per_batch` at a time."""
-    reader = landing.spark.readStream.options(**LINE_OPTIONS, maxFilesPerTrigger=files_per_batch)
+def stream_landed(landing: Folder, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+    """A stream of the observations in files as they land, at most `files_per_batch` at a time.
+
+    With None, a micro-batch takes all the files that are waiting.
+    """
+    reader = landing.spark.readStream.options(**LINE_OPTIONS)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return parse_lines(reader.text(landing.create().path))
 
 

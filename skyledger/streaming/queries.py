@@ -18,7 +18,11 @@ from skyledger.functions.clock import shift, utc_week
 from skyledger.plans.dashboard.refresh import alert_board
 from skyledger.plans.ingest.pollers import request_plan
 from skyledger.plans.ingest.responses import ingest, reject_log
-from skyledger.plans.outputs.inventory import station_inventory
+from skyledger.plans.outputs.inventory import (
+    control_totals,
+    growth_since_backfill,
+    station_inventory,
+)
 from skyledger.plans.outputs.store import Outputs
 from skyledger.plans.quality.delivery import LATE_AFTER
 from skyledger.plans.readings import OBSERVATION
@@ -34,16 +38,17 @@ from skyledger.sources.tables import (
     load_stations,
 )
 from skyledger.storage.folder import Folder
-from skyledger.storage.workspace import new_workspace
+from skyledger.storage.workspace import materialize, new_workspace
 from skyledger.streaming import bounded, running
 from skyledger.streaming.job import Job
 from skyledger.streaming.notifications import alert_notifications
-from skyledger.streaming.outputs import outputs_job
+from skyledger.streaming.outputs import backfill, outputs_job
 from skyledger.streaming.polling import NEVER_SECONDS, polling_job
 from skyledger.streaming.recovery import AlertRecovery
 from skyledger.streaming.silence import silent_stations
 
 RESTART_AT = "2024-11-01T00:00:00Z"
+BACKFILL_UNTIL = "2024-11-15T00:00:00Z"
 REHEARSAL_TICK_SECONDS = 300.0
 
 # Playing readings back copies them, so each job is given only the columns that it uses.
@@ -99,6 +104,31 @@ def stream_four_outputs(
     return station_inventory(outputs).drop("freshest_avg_temperature")
 
 
+def backfill_then_stream(
+    spark: SparkSession,
+    data_dir: str,
+    backfill_until: str = BACKFILL_UNTIL,
+    files_per_batch: int = landing.FILES_PER_BATCH,
+) -> DataFrame:
+    """Backfill the four outputs, let the stream carry them on, and account for both stages.
+
+    The backfill takes all readings and the lines landed before `backfill_until`. The other lines
+    then land in the same folder, beside the backfilled files.
+    """
+    workspace, lines = new_workspace(spark, "backfill"), load_landed_lines(spark, data_dir)
+    landed, checkpoints = workspace / "landing", workspace / "checkpoints"
+    outputs = Outputs(workspace / "outputs")
+    is_earlier = F.col("landed_at") < F.lit(backfill_until).cast("timestamp")
+
+    landing.restore_lines(lines.where(is_earlier), landed / "earlier")
+    backfill(load_readings(spark, data_dir), landed, outputs, checkpoints)
+    backfilled = materialize(control_totals(outputs), "backfilled")
+
+    landing.restore_lines(lines.where(~is_earlier), landed / "later")
+    outputs_job(landing.stream_landed(landed, files_per_batch), outputs, checkpoints).catch_up()
+    return growth_since_backfill(backfilled, outputs)
+
+
 def polls_to_alert_board(
     spark: SparkSession, data_dir: str, files_per_batch: int = landing.FILES_PER_BATCH
 ) -> DataFrame:
