@@ -1,16 +1,20 @@
 """The ingest jobs, run on a data folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.plans.ingest import census, monitoring, pollers, responses
 from skyledger.schemas import LANDED_RECORD
-from skyledger.session import on_all_cores
+from skyledger.session import on_all_cores, run_together
 from skyledger.sources import landing
 from skyledger.sources.service import recorded_service
 from skyledger.sources.tables import load_landed_lines, load_poll_responses, load_pollers
 from skyledger.storage.workspace import new_workspace
 
+WRITERS = 2
+
 
 def poller_setting_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pollers that cannot start, with each setting at fault."""
@@ -48,6 +52,26 @@ def ingest_polls_to_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.select("batch_name", *LANDED_RECORD.names)
 
 
+def shared_landing_poll_report(
+    spark: SparkSession, data_dir: str, writers: int = WRITERS
+) -> DataFrame:
+    """Land all polls in one shared folder, and report what became of each poll's requests.
+
+    The pollers are dealt to `writers` ingest jobs that run at once. Each has its own state and
+    numbers its deliveries from 0; they share nothing but the landing folder.
+    """
+    workspace, polled = new_workspace(spark, "ingest"), load_poll_responses(spark, data_dir)
+    landed = workspace / "landing"
+    rejects = [responses.reject_log(workspace / f"rejects_{writer}") for writer in range(writers)]
+
+    def deliver(writer: int) -> None:
+        own = polled.where(F.pmod(F.hash("poller_id"), F.lit(writers)) == writer)
+        responses.ingest(on_all_cores(own), landed, rejects[writer], 0)
+
+    run_together(spark, *(partial(deliver, writer) for writer in range(writers)))
+    return responses.poll_report(polled, landed, rejects)
+
+
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of dropped responses, telling failed fetches from invalid fields."""
     validated = responses.validate_responses(on_all_cores(load_poll_responses(spark, data_dir)))

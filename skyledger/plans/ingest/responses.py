@@ -1,6 +1,8 @@
 """The ingest job: validate GeoJSON responses, land the good ones and account for the rest."""
 
 import logging
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from skyledger.functions.clock import batch_name
 from skyledger.functions.text import is_json_nothing, is_whole_json, json_numeric, whole_json
 from skyledger.schemas import LONG, STRING, TIMESTAMP
 from skyledger.session import cached, run_together
-from skyledger.sources.landing import land_records, writer_id
+from skyledger.sources.landing import land_records, read_deliveries, writer_id
 from skyledger.storage.folder import Folder
 from skyledger.storage.tables import AppendLog
 
@@ -100,3 +102,29 @@ def ingest(
         )
     outcomes = (counts.get(reason, 0) for reason in (None, INVALID_FIELDS, FETCH_FAILED))
     log.info("delivery %d: %d landed, %d invalid, %d failed", delivery_id, *outcomes)
+
+
+def poll_report(responses: DataFrame, landing: Folder, rejects: Sequence[AppendLog]) -> DataFrame:
+    """Per poll in `responses`: its requests, and how many landed, were invalid and failed.
+
+    The last three are counted from the landed files and the writers' reject tables, so they add
+    up to the requests only if nothing was lost or doubled. A poll that landed nothing has no
+    `batch_name`.
+    """
+    poll = "poller_id", "polled_at", batch_name("polled_at").alias("batch_name")
+    outcomes = ("requests", "landed", INVALID_FIELDS, FETCH_FAILED)
+    landed = read_deliveries(landing)
+    entries = [
+        responses.select(*poll, F.lit("requests").alias("outcome")),
+        landed.select("poller_id", "batch_name", F.lit("landed").alias("outcome")),
+        *(table.read().select(*poll, F.col("reason").alias("outcome")) for table in rejects),
+    ]
+    counts = [F.count_if(F.col("outcome") == name).alias(name) for name in outcomes]
+    name_if_landed = F.when(F.col("landed") > 0, F.col("batch_name")).alias("batch_name")
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
+        .groupBy("poller_id", "batch_name")
+        .agg(F.max("polled_at").alias("polled_at"), *counts)
+        .where("requests > 0")
+        .select("poller_id", "polled_at", *outcomes, name_if_landed)
+    )

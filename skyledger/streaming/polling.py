@@ -6,14 +6,15 @@ So an interval may be shorter than a tick, and need not be a multiple of one.
 """
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.plans.ingest.pollers import SERVICE_URL, report_faults, request_plan
-from skyledger.plans.ingest.responses import ingest, reject_log
+from skyledger.plans.ingest.responses import ingest, poll_report, reject_log
 from skyledger.schemas import LONG, POLL_RESPONSES, TIMESTAMP
 from skyledger.session import run_together
 from skyledger.sources.landing import writer_id
@@ -80,9 +81,8 @@ def polling_job(
     """
     report_faults(pollers, folder / "faults")
     plan = request_plan(pollers, service_url)
-    responses = AppendLog(folder / "responses", POLL_RESPONSES)
+    responses, rejects = _logs(folder)
     schedule = SnapshotTable(folder / "schedule", SCHEDULE)
-    rejects = reject_log(folder / "rejects")
     checkpoint = checkpoint_of(folder, "responses")
 
     def poll(_: DataFrame, tick: int) -> None:
@@ -103,6 +103,17 @@ def polling_job(
     return Job([Query(ticks, responses, checkpoint, poll)])
 
 
+def polling_report(landing: Folder, folders: Sequence[Folder]) -> DataFrame:
+    """What became of every poll by the polling jobs that keep their tables in `folders`."""
+    responses, rejects = zip(*map(_logs, folders))
+    asked = reduce(DataFrame.unionByName, (log.read() for log in responses))
+    return poll_report(asked, landing, rejects)
+
+
+def _logs(folder: Folder) -> tuple[AppendLog, AppendLog]:
+    return AppendLog(folder / "responses", POLL_RESPONSES), reject_log(folder / "rejects")
+
+
 def _interval() -> Column:
     """A poller's interval in microseconds; null if it does not pause."""
     seconds = F.least("poll_seconds", F.lit(NEVER_SECONDS))

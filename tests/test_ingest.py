@@ -15,7 +15,7 @@ from pyspark.errors import StreamingQueryException
 from skyledger import schemas
 from skyledger.functions.clock import batch_name
 from skyledger.plans.ingest.pollers import poll_requests
-from skyledger.plans.ingest.responses import ingest, reject_log, validate_responses
+from skyledger.plans.ingest.responses import ingest, poll_report, reject_log, validate_responses
 from skyledger.sources import landing, service
 from skyledger.storage.folder import Folder
 from skyledger.storage.tables import AppendLog
@@ -67,6 +67,25 @@ def test_poll_without_accepted_records_lands_nothing(spark, folder):
     assert (folder / "landing").names() == []
 
 
+def test_report_keeps_simultaneous_polls_apart_and_ignores_replays(spark, folder):
+    bodies = {1: [payload(), payload(), "{}"], 2: [payload(), None], 3: ["<html>"]}
+    rows = [
+        (10 * poller + number, poller, at(0), "A", 200, None, body)
+        for poller, answers in bodies.items()
+        for number, body in enumerate(answers)
+    ]
+    polled = frame(spark, rows, schemas.POLL_RESPONSES)
+    rejects = {poller: reject_log(folder / f"rejects_{poller}") for poller in bodies}
+    for poller in (*bodies, 1):
+        ingest(polled.where(f"poller_id = {poller}"), folder / "landing", rejects[poller], 0)
+    name = "batch_20240101T000000000000Z"
+    assert ordered(poll_report(polled, folder / "landing", list(rejects.values()))) == [
+        (1, at(0), 3, 2, 1, 0, name),
+        (2, at(0), 2, 1, 0, 1, name),
+        (3, at(0), 1, 0, 0, 1, None),
+    ]
+
+
 def test_batch_names_survive_packing_into_several_files(spark, folder, capsys):
     answers = responses(spark, *((f"S{n}", n % 7, 200, payload(n)) for n in range(100)))
     records = validate_responses(answers).withColumn("batch_name", batch_name("polled_at"))
