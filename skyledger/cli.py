@@ -7,7 +7,7 @@ import time
 from argparse import Namespace
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
 from skyledger.catalog import named_queries
@@ -16,6 +16,7 @@ from skyledger.plans.ingest import responses
 from skyledger.plans.ingest.pollers import request_plan
 from skyledger.plans.outputs import store
 from skyledger.plans.upkeep.alert_log import compact_alert_log
+from skyledger.plans.upkeep.retention import DAYS_TO_KEEP, HistoryStore
 from skyledger.session import build_session
 from skyledger.sources import landing
 from skyledger.sources.service import CONNECTIONS, http_service
@@ -23,8 +24,9 @@ from skyledger.sources.synthetic import synthetic_stream
 from skyledger.sources.tables import load_poll_responses, load_pollers, load_readings
 from skyledger.storage.folder import Folder
 from skyledger.streaming.job import Job
+from skyledger.streaming.outputs import backfill as backfill_outputs
 from skyledger.streaming.outputs import outputs_job
-from skyledger.streaming.polling import TICK_SECONDS, polling_job
+from skyledger.streaming.polling import TICK_SECONDS, polling_job, polling_report
 
 REFRESH_SECONDS = 5.0
 
@@ -56,6 +58,19 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     responses.ingest(recorded, Folder(spark, options.landing), rejects, options.delivery_id)
 
 
+def report(spark: SparkSession, options: Namespace) -> None:
+    """Report each poll's landed, invalid and failed requests."""
+    states = [Folder(spark, path) for path in options.state]
+    _write_or_show(polling_report(Folder(spark, options.landing), states), options.out)
+
+
+def backfill(spark: SparkSession, options: Namespace) -> None:
+    """Fill new outputs from history and the files landed so far, for `stream` to carry on."""
+    landed, checkpoints = Folder(spark, options.landing), Folder(spark, options.checkpoints)
+    history = load_readings(spark, options.data)
+    backfill_outputs(history, landed, _outputs(spark, options), checkpoints)
+
+
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Keep alerts, minute averages, humidity attention and baselines up to date."""
     if options.landing:
@@ -83,6 +98,14 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     print("No longer read:", *alert_log.superseded_paths(), sep="\n")
 
 
+def retain(spark: SparkSession, options: Namespace) -> None:
+    """Add readings to the stored history, and fold the expired ones into hourly summaries."""
+    history = HistoryStore(Folder(spark, options.store))
+    history.add(load_readings(spark, options.data), options.batch_id)
+    history.expire(options.days_to_keep)
+    print("No longer read:", *history.superseded_paths(), sep="\n")
+
+
 def dashboard(spark: SparkSession, options: Namespace) -> None:
     """Publish the dashboard's datasets from the stored outputs."""
     board = Dashboard(_outputs(spark, options), Folder(spark, options.views), options.zone)
@@ -94,11 +117,7 @@ def dashboard(spark: SparkSession, options: Namespace) -> None:
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query on a data folder."""
-    result = named_queries()[options.name](spark, options.data)
-    if options.out:
-        result.write.parquet(options.out)
-    else:
-        result.show(truncate=False)
+    _write_or_show(named_queries()[options.name](spark, options.data), options.out)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -128,6 +147,12 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(ingest, "data", "landing", "rejects")
     sub.add_argument("--delivery-id", type=int, required=True, help="lands once per --rejects")
 
+    sub = command(report, "landing")
+    sub.add_argument("--state", required=True, nargs="+", metavar="FOLDER", help="of each `poll`")
+    sub.add_argument("--out", metavar="FOLDER", help="write Parquet here instead of a preview")
+
+    command(backfill, "data", "landing", "outputs", "checkpoints")
+
     sub = command(stream, "outputs", "checkpoints", repeats=True)
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--landing", metavar="FOLDER")
@@ -141,6 +166,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(compact, "outputs")
 
+    sub = command(retain, "data", "store")
+    sub.add_argument("--batch-id", type=int, required=True, help="rising; each is stored once")
+    sub.add_argument("--days-to-keep", type=int, default=DAYS_TO_KEEP)
+
     sub = command(dashboard, "outputs", "views", repeats=True)
     sub.add_argument("--zone", default=DISPLAY_ZONE, help="IANA zone of the local times")
     sub.add_argument("--refresh-seconds", type=float, default=REFRESH_SECONDS)
@@ -167,6 +196,13 @@ def _outputs(spark: SparkSession, options: Namespace) -> store.Outputs:
     return store.Outputs(Folder(spark, options.outputs))
 
 
+def _write_or_show(result: DataFrame, path: str | None) -> None:
+    if path:
+        result.write.parquet(path)
+    else:
+        result.show(truncate=False)
+
+
 def _run(job: Job, once: bool, every_seconds: float) -> None:
     if once:
         job.catch_up()

@@ -9,7 +9,8 @@ from skyledger.cli import main
 from skyledger.plans.dashboard.refresh import Dashboard
 from skyledger.plans.ingest.responses import reject_log
 from skyledger.plans.outputs.store import Outputs
-from tests.comparing import run_sql
+from skyledger.plans.upkeep.retention import HistoryStore
+from tests.comparing import assert_matches_sql, run_sql
 from tests.rows import ordered
 
 
@@ -49,6 +50,23 @@ def test_streaming_into_rebuilt_outputs_is_refused_and_changes_nothing(folder, s
     assert sorted(Path(folder.path, "outputs").rglob("*")) == files
 
 
+def test_stream_carries_on_backfilled_outputs(folder, sample_dir):
+    data, landing = f"--data={sample_dir}", f"--landing={folder.path}/landing"
+    job = [landing, f"--outputs={folder.path}/outputs", f"--checkpoints={folder.path}/checkpoints"]
+    main(["backfill", data, *job])
+    main(["ingest", data, landing, f"--rejects={folder.path}/rejects", "--delivery-id=0"])
+    main(["stream", *job, "--once"])
+    stated = (plain_sql()[name] for name in ("critical_events", "polls_to_alert_board"))
+    alerts = sum(run_sql(sql, sample_dir).num_rows for sql in stated)
+    assert Outputs(folder / "outputs").critical.read().count() == alerts
+
+
+def test_retention_can_be_repeated(folder, sample_dir):
+    for _ in range(2):
+        main(["retain", f"--data={sample_dir}", f"--store={folder.path}", "--batch-id=0"])
+    assert_matches_sql(HistoryStore(folder).read(), plain_sql()["history_retention"], sample_dir)
+
+
 def test_query_writes_its_result(spark, folder, sample_dir):
     main(["query", "headline_metrics", f"--data={sample_dir}", f"--out={folder.path}/cards"])
     assert spark.read.parquet(f"{folder.path}/cards").count() == 4
@@ -72,3 +90,7 @@ def test_poll_of_an_unreachable_service_is_logged_as_failed_fetches(folder):
     main(["poll", *folders, *poller, f"--service-url=file://{folder.path}/nothing", "--once"])
     rejected = ordered(reject_log(folder / "rejects").read(), "station_id", "reason")
     assert rejected == [("A", "fetch_failed"), ("B", "fetch_failed")]
+
+    main(["report", *folders, f"--out={folder.path}/report"])
+    report = folder.spark.read.parquet(f"{folder.path}/report").drop("polled_at")
+    assert ordered(report) == [(1, 2, 0, 0, 2, None)]
