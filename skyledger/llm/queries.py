@@ -127,9 +127,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses to repeated passages, and a digest of the others."""
+    """How many words each document loses to repeated passages, and a digest of the others.
+
+    A null text has no words, and so the digest of the empty text.
+    """
     cut = substrings.remove_repeated_passages(load_documents(spark, data_dir))
-    kept_words = F.trim(F.regexp_replace("row.text", r"\s{2,}|[\t-\r]", " "))
+    kept = F.coalesce("row.text", F.lit(""))
+    kept_words = F.trim(F.regexp_replace(kept, r"\s{2,}|[\t-\r]", " "))
     return cut.select(
         "row.doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )

@@ -1,16 +1,39 @@
 """The corpus queries that plain SQL can state must return exactly what that SQL returns."""
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from skyledger.llm import queries
 from tests.comparing import assert_same_table
+from tests.llm.corpus import DOCUMENTS, odd_documents, prose
 
+ODD_ITEMS = [(1, None), (2, ""), (3, "ONE!"), (9, prose(7, 12)), (10, prose(7, 12))]
 
+# These addresses are made up for the test.
+ODD_URLS = [None, "", "org/", "://", "x://ORG", "x://a.Example.org/es/?q#f", "x://com/de/"]
+
+ODD_TABLES = {
+    "documents": (odd_documents(), DOCUMENTS),
+    "benchmark": (ODD_ITEMS, "item_id long, text string"),
+    "pages": (list(enumerate(ODD_URLS)), "page_id long, url string"),
+}
+
+
+@pytest.fixture(scope="module")
+def odd_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    for name, (rows, schema) in ODD_TABLES.items():
+        pq.write_table(spark.createDataFrame(rows, schema).toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("tables", ["larger_sample_dir", "odd_dir"])
 @pytest.mark.parametrize("name", ["benchmark_contamination", "substring_dedup", "url_verdicts"])
-def test_query_matches_its_sql(spark, larger_sample_dir, name):
+def test_query_matches_its_sql(spark, request, name, tables):
+    data_dir = request.getfixturevalue(tables)
     with duckdb.connect() as database:
-        for table in ("documents", "benchmark", "pages"):
-            database.read_parquet(f"{larger_sample_dir}/{table}.parquet").create_view(table)
+        for table in ODD_TABLES:
+            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         stated = database.sql(queries.plain_sql(name)).to_arrow_table()
-    assert_same_table(getattr(queries, name)(spark, larger_sample_dir).toArrow(), stated)
+    assert_same_table(getattr(queries, name)(spark, data_dir).toArrow(), stated)
