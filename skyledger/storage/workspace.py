@@ -2,12 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.session import temporary_settings
 from skyledger.storage.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -15,6 +16,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Scratch files are read once or twice, so building dictionaries costs more than it saves.
 SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
 
+# Otherwise a shuffle's files stay on the executors until its plan is garbage-collected.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -70,3 +74,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     table = new_workspace(rows.sparkSession, label) / "rows"
     table.write_parquet(rows, **SCRATCH_OPTIONS)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`materialize` a step's result, and free the scratch tables and shuffle files behind it."""
+    table = new_workspace(spark, label) / "rows"
+    with scratch_scope(spark), temporary_settings(spark, FREE_SHUFFLE_FILES):
+        rows = step()
+        table.write_parquet(rows, **SCRATCH_OPTIONS)
+    return spark.read.schema(rows.schema).parquet(table.path)

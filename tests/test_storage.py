@@ -202,6 +202,19 @@ def test_scope_removes_the_scratch_of_all_its_threads_and_nothing_else(spark):
     assert before.exists() and workspace.new_workspace(spark, "after").exists()
 
 
+def test_a_materialized_step_keeps_only_its_result(spark):
+    scratch = []
+
+    def step():
+        numbers = workspace.materialize(spark.range(10), "numbers")
+        scratch.extend(numbers.inputFiles())
+        return numbers.groupBy((F.col("id") % 2).alias("parity")).count()
+
+    result = workspace.materialize_step(spark, step, "parities")
+    assert scratch and not any(Folder(spark, path).exists() for path in scratch)
+    assert sorted(result.collect()) == [(0, 5), (1, 5)]
+
+
 def session_without_a_shared_folder(master: str) -> SimpleNamespace:
     folders = [None]
     context = SimpleNamespace(
