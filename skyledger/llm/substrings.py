@@ -31,8 +31,7 @@ from skyledger.llm.batches import (
 )
 from skyledger.llm.superkmers import Minimisers, Packing
 from skyledger.llm.words import BETWEEN_BLANKS, gram_hashes, split_words
-from skyledger.session import temporary_settings
-from skyledger.storage.workspace import materialize
+from skyledger.storage.workspace import materialize, materialize_step
 
 WINDOW_WORDS = 35
 
@@ -47,9 +46,6 @@ PACKING_SAMPLE_BYTES = 1_024
 # How much text a task keeps of the strings that it knows to be repeated.
 SETTLED_BYTES = 16 * 2**20
 
-# The buckets' shuffle files are the job's largest use of disk, and are not read a second time.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 _SPAN = f"key {DOCUMENT_KEY}, start int, end int"
 
 
@@ -88,8 +84,8 @@ def repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     )
     buckets = sent.repartition("bucket").sortWithinPartitions("bucket")
     spans = map_partitions(buckets, partial(_count, width=width, packing=packing), _SPAN)
-    with temporary_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
-        return materialize(spans, "repeated-spans")
+    # The buckets' shuffle files are the job's largest use of disk, and are not read a second time.
+    return materialize_step(docs.sparkSession, lambda: spans, "repeated-spans")
 
 
 def _tune(texts: DataFrame, width: int) -> tuple[np.ndarray, Packing]:
