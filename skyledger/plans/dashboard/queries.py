@@ -4,11 +4,14 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.functions.weather import is_alert
 from skyledger.plans.dashboard import views
 from skyledger.plans.dashboard.refresh import DISPLAY_ZONE, Dashboard
 from skyledger.plans.outputs import derive
 from skyledger.plans.outputs.store import Outputs, rebuild
+from skyledger.rules import STANDARD_RULES
 from skyledger.session import on_all_cores, run_together
 from skyledger.sources.lines import with_stated_time
 from skyledger.sources.tables import load_landed_lines, load_readings
@@ -47,8 +50,9 @@ def freshest_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four cards: hottest, coldest and most humid station-minute, and the alert count."""
-    readings = load_readings(spark, data_dir)
-    return views.cards(derive.minute_averages(readings), derive.critical_events(readings))
+    alert_count = F.count_if(is_alert("temperature", STANDARD_RULES))
+    minutes = derive.minute_averages(load_readings(spark, data_dir), alert_count=alert_count)
+    return views.cards_of_minutes(minutes)
 
 
 def station_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +74,8 @@ def alert_timeline(spark: SparkSession, data_dir: str, zone: str = DISPLAY_ZONE)
 def minute_averages_view(spark: SparkSession, data_dir: str, zone: str = DISPLAY_ZONE) -> DataFrame:
     """The averages table and temperature bars: station-minutes in local time, newest first."""
     averages = derive.minute_averages(load_readings(spark, data_dir))
-    ordered = views.newest_first(averages, "window_start")
+    shown = materialize(averages.drop(*derive.POSITION, "reading_count"), "minute-averages")
+    ordered = views.newest_first(shown, "window_start")
     return views.with_local_times(ordered, zone, "window_start", "window_end").select(
         "sort_position",
         "station_id",

@@ -82,18 +82,25 @@ def map_centroid(averages: DataFrame) -> DataFrame:
 
 def cards(averages: DataFrame, alerts: DataFrame) -> DataFrame:
     """The hottest, coldest and most humid station-minute and the alert count: always four rows."""
-    records = F.array(
-        _record_card(1, "Hottest station", "avg_temperature", "°C", highest=True),
-        _record_card(2, "Coldest station", "avg_temperature", "°C", highest=False),
-        _record_card(3, "Highest humidity", "avg_humidity", "%", highest=True),
-    )
-    alert_count = alerts.agg(
+    counted = alerts.agg(F.count("*").alias("alert_count"))
+    return cards_of_minutes(averages.unionByName(counted, allowMissingColumns=True))
+
+
+def cards_of_minutes(minutes: DataFrame) -> DataFrame:
+    """The `cards`, in one pass over station-minutes that carry their own `alert_count`."""
+    alerts_card = F.struct(
         F.lit(4).alias("card"),
         F.lit("Active alerts").alias("label"),
-        F.count("*").cast("string").alias("value"),
+        F.zeroifnull(F.sum("alert_count")).cast("string").alias("value"),
         F.lit("stations crossing thresholds").alias("detail"),
     )
-    return averages.agg(records.alias("cards")).select(F.inline("cards")).unionByName(alert_count)
+    all_cards = F.array(
+        _record_card(1, "Hottest station", "avg_temperature", "°C", highest=True),
+        _record_card(2, "Coldest station", "avg_temperature", "°C", highest=False),
+        _record_card(3, "Highest humidity", "avg_humidity", "%", highest=True),
+        alerts_card,
+    )
+    return minutes.agg(all_cards.alias("cards")).select(F.inline("cards"))
 
 
 def _record_card(card: int, label: str, measure: str, unit: str, highest: bool) -> Column:

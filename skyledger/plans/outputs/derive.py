@@ -37,8 +37,13 @@ def critical_events(observations: DataFrame, rules: Rules = STANDARD_RULES) -> D
     )
 
 
-def minute_averages(observations: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Mean temperature and humidity, position and `reading_count` per station and minute."""
+def minute_averages(
+    observations: DataFrame, rules: Rules = STANDARD_RULES, **further: Column
+) -> DataFrame:
+    """Mean temperature and humidity, position and `reading_count` per station and minute.
+
+    `further` names more aggregates of the readings, to be computed in the same pass.
+    """
     span = rules.average_window
     minutes = sort_aggregate(
         timed(observations).withColumn("minute", slot("observed_at", span)),
@@ -47,6 +52,7 @@ def minute_averages(observations: DataFrame, rules: Rules = STANDARD_RULES) -> D
         F.avg("temperature").alias("avg_temperature"),
         F.avg("humidity").alias("avg_humidity"),
         F.count("*").alias("reading_count"),
+        *(aggregate.alias(name) for name, aggregate in further.items()),
     )
     return minutes.withColumns(window_bounds(F.col("minute"), 1, span)).drop("minute")
 

@@ -49,16 +49,24 @@ def test_top_rows_are_chosen_before_the_shuffle(plan_of, name):
     assert "WindowGroupLimit" in plan and ", Partial" in plan
 
 
-def test_alert_table_scans_the_history_twice_even_without_broadcasts(
-    plan_of, monkeypatch, sample_dir
+@pytest.mark.parametrize(
+    "name, stored, direct",
+    [
+        ("alerts_vs_freshest_baseline", 2, 0),
+        ("minute_averages_view", 1, 0),
+        ("headline_metrics", 0, 1),
+    ],
+)
+def test_scans_of_the_history_stay_few_even_without_broadcasts(
+    plan_of, monkeypatch, sample_dir, name, stored, direct
 ):
     write, scans = Folder.write_parquet, []
 
     def count_scans(folder: Folder, rows, **options) -> None:
-        scans.extend(name for name in rows.inputFiles() if sample_dir in name)
+        scans.extend(path for path in rows.inputFiles() if sample_dir in path)
         write(folder, rows, **options)
 
     monkeypatch.setattr(Folder, "write_parquet", count_scans)
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
-    assert "readings.parquet" not in plan_of("alerts_vs_freshest_baseline")
-    assert len(scans) == 2
+    assert plan_of(name).count("readings.parquet") == direct
+    assert len(scans) == stored
