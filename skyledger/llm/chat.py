@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import tool_json
 from skyledger.llm.batches import map_columns
 from skyledger.operators.joins import lookup_join, skew_join
-from skyledger.storage.workspace import materialize
+from skyledger.storage.workspace import materialize, materialize_step
 
 ROLES = ("system", "user", "assistant", "tool")
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string>>"
@@ -41,6 +41,7 @@ TOOL_CALLS = "array<struct<id: string, name: string, arguments: string>>"
 TURNS_PER_PART = 128
 MESSAGES_PER_PIECE = 2_048
 
+_CONTENT = ("text", "role", "tool_calls", "tool_call_id")
 _EVENT = "step: int, kind: string, call_id: string, message: string, problems: array<string>"
 
 
@@ -49,12 +50,87 @@ def link_tool_calls(log: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame
 
     `schemas` has the JSON Schema of each tool's arguments. A row's text and each of its calls are
     messages of their own; a faulty reference adds a row without a message. A null text is empty,
-    null arguments are `{}`, rows repeated whole count once, and rows that share a turn are ordered
-    by a hash of their content.
+    null arguments are `{}`, a row repeated whole repeats its messages at the same places, and rows
+    that share a turn are ordered by a hash of their content.
+
+    Only the rows with tool use are joined and stored. The others come straight from the log.
     """
     for schema in schemas.values():
         tool_json.check_schema(schema)
-    events = materialize(_events(log, schemas), "chat-events")
+    rows = _with_content_hash(log)
+    uses_tools = F.expr("role <=> 'tool' OR tool_calls IS NOT NULL AND size(tool_calls) > 0")
+    link = partial(_tool_messages, rows.where(uses_tools), schemas)
+    linked = materialize_step(log.sparkSession, link, "tool-messages")
+    messages = linked.unionByName(_plain_messages(rows.where(~uses_tools)))
+    is_known = F.col("role").isin(*ROLES).eqNullSafe(True)
+    of_row = F.array(
+        F.when(~is_known, "unknown_role"),
+        F.when(F.isnull("conv_id") | F.isnull("place.turn"), "unplaced"),
+    )
+    problems = F.array_compact(F.concat("problems", of_row))
+    return messages.select("conv_id", "place", "message", problems.alias("problems"))
+
+
+def format_transcripts(
+    messages: DataFrame,
+    turns_per_part: int = TURNS_PER_PART,
+    messages_per_piece: int = MESSAGES_PER_PIECE,
+) -> DataFrame:
+    """Gather linked messages: `conv_id`, `part`, `piece`, `n_messages`, `transcript`, `problems`.
+
+    No row grows without bound. A conversation goes on in a new part every `turns_per_part` turns.
+    A part that still has too many messages, because so many share a turn or have none, is dealt
+    into pieces, each call with its result. Rows without a conversation or turn gather under null,
+    and repeated messages count once. The messages are counted first, and then shuffled once.
+    """
+    part = ["conv_id", "part"]
+    parted = messages.withColumn("part", F.floor(F.col("place.turn") / turns_per_part))
+
+    def crowded_parts(rows: DataFrame) -> DataFrame:
+        sizes = rows.groupBy(*part).agg(F.ceil(F.count("*") / messages_per_piece).alias("pieces"))
+        return materialize(sizes.where("pieces > 1"), "crowded-parts")
+
+    with_repeats = lookup_join(parted, crowded_parts(parted), part, "left_semi")
+    crowded = crowded_parts(with_repeats.select(*part, "place").distinct())
+    piece = F.pmod(F.col("place.content"), F.coalesce("pieces", F.lit(1)))
+    placed = F.when(F.isnotnull("message"), F.struct("place", "message"))
+    in_order = F.sort_array(F.collect_set(placed))["message"]
+    return (
+        lookup_join(parted, crowded, part)
+        .groupBy(*part, piece.alias("piece"))
+        .agg(
+            F.size(F.collect_set(placed)).cast("long").alias("n_messages"),
+            F.format_string('{"messages":[%s]}', F.array_join(in_order, ",")).alias("transcript"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),
+        )
+    )
+
+
+def _with_content_hash(log: DataFrame) -> DataFrame:
+    optional = {"tool_calls": TOOL_CALLS, "tool_call_id": "string"}
+    absent = {name: F.lit(None).cast(optional[name]) for name in optional.keys() - set(log.columns)}
+    content = F.xxhash64(F.to_json(F.struct(*_CONTENT))).alias("content")
+    return log.withColumns(absent).select("conv_id", "turn", *_CONTENT, content)
+
+
+def _plain_messages(rows: DataFrame) -> DataFrame:
+    # As a scalar function, this is left out of any plan that only counts the messages.
+    @F.arrow_udf("string")
+    def serialise(roles: pa.Array, texts: pa.Array) -> pa.Array:
+        return pa.array(map(_message, roles.to_pylist(), texts.to_pylist()), pa.string())
+
+    return rows.select(
+        "conv_id",
+        "role",
+        F.struct("turn", "content", F.lit(0).alias("step")).alias("place"),
+        serialise("role", "text").alias("message"),
+        F.array().alias("problems"),
+    )
+
+
+def _tool_messages(rows: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
+    """The messages of rows with calls or results, each first result moved behind its call."""
+    events = materialize(_events(rows, schemas), "chat-events")
     has_id = F.expr("conv_id IS NOT NULL AND call_id IS NOT NULL")
     identity = ["conv_id", "call_id"]
 
@@ -80,74 +156,37 @@ def link_tool_calls(log: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame
     after_call = F.col("call").withField("step", F.col("call.step") + 1)
     return linked.select(
         "conv_id",
+        "role",
         F.when(answers, after_call).otherwise(F.col("place")).alias("place"),
         "message",
         F.array_compact(F.array_append("problems", problem)).alias("problems"),
     ).where("message IS NOT NULL OR size(problems) > 0")
 
 
-def format_transcripts(
-    messages: DataFrame,
-    turns_per_part: int = TURNS_PER_PART,
-    messages_per_piece: int = MESSAGES_PER_PIECE,
-) -> DataFrame:
-    """Gather linked messages: `conv_id`, `part`, `piece`, `n_messages`, `transcript`, `problems`.
-
-    No row grows without bound. A conversation goes on in a new part every `turns_per_part` turns.
-    A part that still has too many messages, because so many share a turn or have none, is dealt
-    into pieces, each call with its result. Rows without a conversation or turn gather under null.
-    """
-    part = ["conv_id", "part"]
-    parted = messages.withColumn("part", F.floor(F.col("place.turn") / turns_per_part))
-    parted = materialize(parted, "chat-messages")
-    sizes = parted.groupBy(*part).agg(F.ceil(F.count("*") / messages_per_piece).alias("pieces"))
-    crowded = materialize(sizes.where("pieces > 1"), "crowded-parts")
-    piece = F.pmod(F.col("place.content"), F.coalesce("pieces", F.lit(1)))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "message")))["message"]
-    return (
-        lookup_join(parted, crowded, part)
-        .groupBy(*part, piece.alias("piece"))
-        .agg(
-            F.count("message").alias("n_messages"),
-            F.format_string('{"messages":[%s]}', F.array_join(in_order, ",")).alias("transcript"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),
-        )
-    )
+def _events(rows: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
+    """The texts, calls, results and references to other rows' calls that the rows hold."""
+    unfold = partial(_unfold, schemas)
+    unfolded = map_columns(rows, _CONTENT, unfold, f"role string, events array<struct<{_EVENT}>>")
+    place = "turn", "content", "step"
+    events = unfolded.select("conv_id", "role", "turn", "content", F.inline("events"))
+    return events.withColumn("place", F.struct(*place)).drop(*place)
 
 
-def _events(log: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
-    """The texts, calls, results and references to other rows' calls that the log's rows hold."""
-    optional = {"tool_calls": TOOL_CALLS, "tool_call_id": "string"}
-    absent = {name: F.lit(None).cast(optional[name]) for name in optional.keys() - set(log.columns)}
-    content = ["text", "role", *optional]
-    rows = log.withColumns(absent).select("conv_id", "turn", *content).distinct()
-    rows = rows.withColumn("content", F.xxhash64(F.to_json(F.struct(*content))))
-    unfold = partial(_unfold, schemas)
-    unfolded = map_columns(rows, content, unfold, f"events array<struct<{_EVENT}>>")
-    unplaced = F.expr("IF(conv_id IS NULL OR turn IS NULL, array('unplaced'), array())")
-    return unfolded.select("conv_id", "turn", "content", F.inline("events")).select(
-        "conv_id",
-        F.struct("turn", "content", "step").alias("place"),
-        "kind",
-        "call_id",
-        "message",
-        F.concat("problems", unplaced).alias("problems"),
-    )
+def _unfold(schemas, texts: pa.Array, roles: pa.Array, *tool_use: pa.Array) -> list:
+    rows = zip(*(column.to_pylist() for column in (texts, roles, *tool_use)))
+    return [roles, [list(_row_events(schemas, *row)) for row in rows]]
 
 
-def _unfold(schemas: Mapping[str, Mapping], *columns: pa.Array) -> list[list]:
-    rows = zip(*(column.to_pylist() for column in columns))
-    return [[list(_row_events(schemas, *row)) for row in rows]]
+def _message(role: str | None, text: str | None, **fields) -> str:
+    return tool_json.canonical({"role": role, "content": text or "", **fields})
 
 
 def _row_events(schemas, text, role, calls, answered_id) -> Iterator[tuple]:
-    message = {"role": role, "content": text or ""}
-    faults = [] if role in ROLES else ["unknown_role"]
     calls = [call for call in calls or () if call is not None]
     if role == "tool":
-        yield 0, "result", answered_id, tool_json.canonical(message | {"id": answered_id}), faults
+        yield 0, "result", answered_id, _message(role, text, id=answered_id), []
     elif text or not calls:
-        yield 0, "text", None, tool_json.canonical(message), faults
+        yield 0, "text", None, _message(role, text), []
 
     checked = [_check_call(call, schemas) for call in calls]
     ids = [call["id"] for call in calls]
@@ -156,7 +195,7 @@ def _row_events(schemas, text, role, calls, answered_id) -> Iterator[tuple]:
     own = set(ids)
     for rank, number in enumerate(order + stuck):
         arguments, problems = checked[number]
-        problems = faults + problems + ["cyclic_reference"] * (rank >= len(order))
+        problems = problems + ["cyclic_reference"] * (rank >= len(order))
         call = {"id": ids[number], "name": calls[number]["name"], "arguments": arguments}
         text = tool_json.canonical({"role": role, "tool_call": call})
         # Calls take the odd steps, which leaves room for each one's result.

@@ -121,6 +121,12 @@ def test_no_transcript_grows_without_bound(spark):
     assert [text for _, texts in parts for text in texts] == list(map(str, range(250)))
 
 
+def test_repeats_do_not_cut_a_short_conversation_into_pieces(spark):
+    rows = [(1, 0, "user", "hi", None, None), calls(1, 1, needing("a")), result(1, 2, "a")]
+    [row] = transcripts(spark, rows * 50, messages_per_piece=3)
+    assert (steps(row), row.n_messages, row.problems) == (["hi", ">a", "<a"], 3, [])
+
+
 def test_empty_table(spark):
     assert not transcripts(spark, [], TURNS)
 
