@@ -52,17 +52,9 @@ def near_duplicate_groups(
     Its leader has the smallest id; a null id leads only where there is no other. Texts without
     words, null ones too, have fingerprint 0 and link like any other.
     """
-    stamp = partial(_fingerprints, shingle_words=shingle_words)
-    stamped = map_columns(docs.select(document_key(), "text"), ["text"], stamp, "fingerprint long")
-    stamped = materialize(stamped, "fingerprints")
-    claim = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")
-    distinct = materialize(
-        stamped.groupBy("fingerprint").agg(F.min(claim).alias("claim")), "distinct-fingerprints"
-    )
-    links = near_links(distinct.select("fingerprint"), radius, tree_nodes)
-    members = _with_components(distinct, links)
-    leaders = members.groupBy("component").agg(F.min("claim")["key"].alias("leader"))
-    led = skew_join(members.drop("claim"), leaders, ["component"]).drop("component")
+    stamped = _stamp(docs, shingle_words)
+    members = materialize(_members(stamped, radius, tree_nodes), "components")
+    led = skew_join(members.drop("claim"), _leaders(members), ["component"]).drop("component")
     return skew_join(stamped, led, ["fingerprint"])
 
 
@@ -70,8 +62,8 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
     """The leader of each group, with all of its columns; once, even if its row is repeated."""
-    groups = near_duplicate_groups(docs, shingle_words, radius)
-    leaders = groups.where("key = leader").select("key").distinct()
+    members = _members(_stamp(docs, shingle_words), radius, TREE_NODES)
+    leaders = _leaders(members).select(F.col("leader").alias("key"))
     once = keyed_rows(docs).join(leaders.hint("shuffle_hash"), "key", "left_semi")
     return once.dropDuplicates(["key"]).select("row.*")
 
@@ -117,13 +109,33 @@ def shard_masks(fingerprints: int, radius: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _stamp(docs: DataFrame, shingle_words: int) -> DataFrame:
+    stamp = partial(_fingerprints, shingle_words=shingle_words)
+    stamped = map_columns(docs.select(document_key(), "text"), ["text"], stamp, "fingerprint long")
+    return materialize(stamped, "fingerprints")
+
+
+def _members(stamped: DataFrame, radius: int, tree_nodes: int) -> DataFrame:
+    """Each distinct `fingerprint`, its `component`, and its documents' best `claim` to lead it."""
+    claim = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")
+    distinct = materialize(
+        stamped.groupBy("fingerprint").agg(F.min(claim).alias("claim")), "distinct-fingerprints"
+    )
+    links = near_links(distinct.select("fingerprint"), radius, tree_nodes)
+    return _with_components(distinct, links)
+
+
+def _leaders(members: DataFrame) -> DataFrame:
+    return members.groupBy("component").agg(F.min("claim")["key"].alias("leader"))
+
+
 def _visits_of_strays(trees: DataFrame, links: DataFrame, block_size: int) -> DataFrame:
     """Each tree of a split shard, once for each block of the shard's strays (`probes`).
 
     `crowd` names the shard's largest component, and `strays` are the tree's nodes outside it.
     """
     nodes = trees.select(*_SHARD, "part", F.explode("nodes").alias("fingerprint"))
-    nodes = _with_components(nodes, links)
+    nodes = materialize(_with_components(nodes, links), "components")
     crowds = nodes.groupBy(*_SHARD, "component").count().groupBy(*_SHARD)
     crowds = crowds.agg(
         F.max_by("component", "count").alias("crowd"),
@@ -150,8 +162,7 @@ def _search(searches: DataFrame, radius: int) -> DataFrame:
 def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
     components = connected_components(links.withColumn("tile", F.xxhash64("source")))
     rows = rows.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rows = rows.withColumn("component", F.coalesce("component", "fingerprint"))
-    return materialize(rows, "components")
+    return rows.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
