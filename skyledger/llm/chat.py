@@ -27,12 +27,13 @@ from collections.abc import Iterator, Mapping
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import tool_json
 from skyledger.llm.batches import map_columns
 from skyledger.operators.joins import lookup_join, skew_join
+from skyledger.operators.ranking import with_rows_before
 from skyledger.storage.workspace import materialize, materialize_step
 
 ROLES = ("system", "user", "assistant", "tool")
@@ -41,6 +42,9 @@ TOOL_CALLS = "array<struct<id: string, name: string, arguments: string>>"
 TURNS_PER_PART = 128
 MESSAGES_PER_PIECE = 2_048
 
+# The rows of one turn are numbered in 2**10 bands, so that no task sorts a flooded turn alone.
+_BAND_BITS = 10
+
 _CONTENT = ("text", "role", "tool_calls", "tool_call_id")
 _EVENT = "step: int, kind: string, call_id: string, message: string, problems: array<string>"
 
@@ -78,25 +82,26 @@ def format_transcripts(
 ) -> DataFrame:
     """Gather linked messages: `conv_id`, `part`, `piece`, `n_messages`, `transcript`, `problems`.
 
-    No row grows without bound. A conversation goes on in a new part every `turns_per_part` turns.
-    A part that still has too many messages, because so many share a turn or have none, is dealt
-    into pieces, each call with its result. Rows without a conversation or turn gather under null,
-    and repeated messages count once. The messages are counted first, and then shuffled once.
+    No row grows without bound. A conversation goes on in a new part every `turns_per_part` turns,
+    and a part in a new piece every `messages_per_piece` messages, or one message later where that
+    keeps a call with its result. Joined by ascending `part` and `piece`, the transcripts give the
+    whole conversation in order. Rows without a conversation or turn gather under null, and repeated
+    messages count once. The cuts are found from places alone, before the messages are gathered.
     """
     part = ["conv_id", "part"]
-    parted = messages.withColumn("part", F.floor(F.col("place.turn") / turns_per_part))
-
-    def crowded_parts(rows: DataFrame) -> DataFrame:
-        sizes = rows.groupBy(*part).agg(F.ceil(F.count("*") / messages_per_piece).alias("pieces"))
-        return materialize(sizes.where("pieces > 1"), "crowded-parts")
-
-    with_repeats = lookup_join(parted, crowded_parts(parted), part, "left_semi")
-    crowded = crowded_parts(with_repeats.select(*part, "place").distinct())
-    piece = F.pmod(F.col("place.content"), F.coalesce("pieces", F.lit(1)))
+    parted = messages.withColumns(
+        {"part": F.floor(F.col("place.turn") / turns_per_part), "band": _band()}
+    )
+    sizes = parted.groupBy(*part).count()
+    crowded = materialize(sizes.where(F.col("count") > messages_per_piece), "crowded-parts")
+    places = lookup_join(parted, crowded, part, "left_semi").select(*part, "place").distinct()
+    starts = materialize(_piece_starts(places, messages_per_piece), "piece-starts")
+    begun = F.filter("starts", lambda start: start["place"] <= F.col("place"))
+    piece = F.coalesce(F.array_max(begun["piece"]), F.lit(0))
     placed = F.when(F.isnotnull("message"), F.struct("place", "message"))
     in_order = F.sort_array(F.collect_set(placed))["message"]
     return (
-        lookup_join(parted, crowded, part)
+        lookup_join(parted, starts, [*part, "band"])
         .groupBy(*part, piece.alias("piece"))
         .agg(
             F.size(F.collect_set(placed)).cast("long").alias("n_messages"),
@@ -106,6 +111,35 @@ def format_transcripts(
     )
 
 
+def _band() -> Column:
+    """A number that ascends with `place` inside a part: the turn, then the content's high bits."""
+    turn = F.coalesce("place.turn", F.lit(0)).cast("decimal(19, 0)")
+    return turn * 2**_BAND_BITS + F.shiftright("place.content", 64 - _BAND_BITS)
+
+
+def _piece_starts(places: DataFrame, messages_per_piece: int) -> DataFrame:
+    """Per part and band, `starts`: the band's first `place` in each `piece` after piece 0."""
+    # Structs are equal even where their fields are null, so unplaced rows are numbered too.
+    key = F.struct("conv_id", "part").alias("key")
+    # A call's odd step and its result's even one make one block, which is never cut.
+    block = "place.turn", "place.content", F.expr("(place.step + 1) DIV 2")
+    blocks = (
+        places.groupBy(key, *block)
+        .agg(F.min("place.step").alias("step"), F.count("*").alias("size"))
+        .select("key", F.struct("turn", "content", "step").alias("place"), "size")
+        .withColumn("band", _band())
+    )
+    return (
+        with_rows_before(blocks, ["key"], F.col("place"), F.col("band"), F.col("size"))
+        .withColumn("piece", F.floor(F.col("rows_before") / messages_per_piece))
+        .where("piece > 0")
+        .groupBy("key.conv_id", "key.part", "band", "piece")
+        .agg(F.min("place").alias("place"))
+        .groupBy("conv_id", "part", "band")
+        .agg(F.collect_list(F.struct("place", "piece")).alias("starts"))
+    )
+
+
 def _with_content_hash(log: DataFrame) -> DataFrame:
     optional = {"tool_calls": TOOL_CALLS, "tool_call_id": "string"}
     absent = {name: F.lit(None).cast(optional[name]) for name in optional.keys() - set(log.columns)}

@@ -121,6 +121,32 @@ def test_no_transcript_grows_without_bound(spark):
     assert [text for _, texts in parts for text in texts] == list(map(str, range(250)))
 
 
+def test_pieces_joined_in_order_equal_the_unsplit_transcript(spark):
+    # Made-up logs: a chain of calls, floods on one turn or none, and one row of many calls.
+    rows = []
+    for n in range(-10, 50):
+        earlier = [f"c{n - 1}"] * (n > -10)
+        rows += [(1, 2 * n, "user", f"q{n}", None, None), result(1, 900, f"c{n}")]
+        rows.append(calls(1, 2 * n + 1, needing(f"c{n}", *earlier), text=f"a{n}"))
+    floods = (2, 5), (2, None), (None, 0), (None, None), (3, 2**63 - 1)
+    rows += [result(conv_id, turn, f"r{n}") for conv_id, turn in floods for n in range(300)]
+    rows += [(2, turn, "user", str(turn), None, None) for turn in range(10)]
+    rows.append(calls(4, 0, *(needing(f"c{n}") for n in range(30)), needing("last", "nowhere")))
+    rows += [result(4, 1, f"c{n}") for n in range(30)]
+
+    found = transcripts(spark, rows + rows[::3], messages_per_piece=7)
+    unsplit = transcripts(spark, rows)
+    assert sum(row.n_messages for row in found) == sum(row.n_messages for row in unsplit)
+    for whole in unsplit:
+        pieces = sorted((row for row in found if row[:2] == whole[:2]), key=lambda row: row.piece)
+        assert [step for row in pieces for step in steps(row)] == steps(whole)
+        assert [row.piece for row in pieces] == list(range(len(pieces)))
+        assert all(1 <= row.n_messages <= 8 for row in pieces)
+        assert not any(steps(row)[-1].startswith(">c") for row in pieces)
+        assert sorted({problem for row in pieces for problem in row.problems}) == whole.problems
+    assert all(("unknown_reference" in row.problems) == (">last" in steps(row)) for row in found)
+
+
 def test_repeats_do_not_cut_a_short_conversation_into_pieces(spark):
     rows = [(1, 0, "user", "hi", None, None), calls(1, 1, needing("a")), result(1, 2, "a")]
     [row] = transcripts(spark, rows * 50, messages_per_piece=3)
