@@ -1,5 +1,7 @@
 """What the licence scan looks for by default: tell-tale phrases, and common licences' wording."""
 
+from importlib import resources
+
 # Phrases that show some claim to rights without naming its exact terms, with their labels.
 BASE_PHRASES = {
     "cc by": "cc-by",
@@ -87,3 +89,55 @@ TEMPLATES = {
         non-commercial, and by any means.
     """,
 }
+
+_BSD_LIABILITY = """
+    IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+    INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO,
+    PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+    INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+    LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+    SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
+_ISC_WARRANTY = """
+    THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+    SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+    AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+    WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+    NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE
+    OF THIS SOFTWARE.
+"""
+
+_MIT_WARRANTY = """
+    THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING
+    BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+    NONINFRINGEMENT. IN NO EVENT SHALL THE {parties} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+    LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+    CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+
+_UNLICENSE_REST = f"""
+    In jurisdictions that recognize copyright laws, the author or authors of this software dedicate
+    any and all copyright interest in the software to the public domain. We make this dedication for
+    the benefit of the public at large and to the detriment of our heirs and successors. We intend
+    this dedication to be an overt act of relinquishment in perpetuity of all present and future
+    rights to this software under copyright law.
+    {_MIT_WARRANTY.format(parties="AUTHORS")}
+    For more information, please refer to <http://unlicense.org/>
+"""
+
+
+def _published(label: str) -> str:
+    file = resources.files(__package__) / "license_files" / f"{label}.txt"
+    return file.read_text(encoding="utf-8")
+
+
+# Each licence from its first word to its last. Blank lines separate its clauses.
+WHOLE_TEXTS = {
+    **{label: _published(label) for label in ("apache-2.0", "gpl-2.0", "gpl-3.0", "mpl-2.0")},
+    "bsd-2-clause": TEMPLATES["bsd-2-clause"] + _BSD_LIABILITY,
+    "bsd-3-clause": TEMPLATES["bsd-3-clause"] + _BSD_LIABILITY,
+    "isc": TEMPLATES["isc"] + _ISC_WARRANTY,
+    "mit": TEMPLATES["mit"] + _MIT_WARRANTY.format(parties="AUTHORS OR COPYRIGHT HOLDERS"),
+    "unlicense": TEMPLATES["unlicense"] + _UNLICENSE_REST,
+}

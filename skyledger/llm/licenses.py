@@ -4,9 +4,11 @@ Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower
 marks and line breaks don't matter. All phrases and templates go into one suffix automaton, and
 streaming a text through it gives the longest match that ends at each word. A phrase must be matched
 whole. Long matches of a template are chained, in the order of both texts, so a licence is still
-found with a name put in or a clause left out.
+found with a name put in or a clause left out. A licence has two templates: its grant or file
+notice, and its whole text.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.llm.arrays import offsets_of, owners_of, ranges, runs
 from skyledger.llm.batches import map_columns
-from skyledger.llm.license_texts import PHRASES, TEMPLATES
+from skyledger.llm.license_texts import PHRASES, TEMPLATES, WHOLE_TEXTS
 from skyledger.llm.suffix_automaton import SuffixAutomaton
 from skyledger.llm.words import ALPHANUMERIC_LOWERED, split_words
 
@@ -29,20 +31,28 @@ LONG_MATCH_WORDS = 5
 LONGEST_GAP_WORDS = 40
 LEAST_COVERAGE = 0.6
 
+# Fewer words, such as a heading or a stock legal phrase, do not identify a licence.
+LEAST_CLAUSE_WORDS = 20
+
 FINDING = (
     "struct<label: string, start: long, end: long, coverage: double,"
-    " covered: array<struct<start: long, end: long>>>"
+    " covered: array<struct<start: long, end: long>>, whole_coverage: double>"
 )
 
 
 class Finding(NamedTuple):
-    """Words `start` to `end` of a document, and the share and spans of the wording they cover."""
+    """Words `start` to `end` of a document, and the share and spans of the wording they cover.
+
+    That wording may be just a phrase, grant or notice. `whole_coverage` is the share of the
+    licence's whole text that stands there, so only a complete copy has 1.
+    """
 
     label: str
     start: int
     end: int
     coverage: float
     covered: list[tuple[int, int]]
+    whole_coverage: float = 0.0
 
 
 def scan_licenses(
@@ -50,16 +60,20 @@ def scan_licenses(
     phrases: Mapping[str, str] = PHRASES,
     templates: Mapping[str, str] = TEMPLATES,
     least_coverage: float = LEAST_COVERAGE,
+    whole_texts: Mapping[str, str] = WHOLE_TEXTS,
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_words`, `findings` in text order, and `score`.
 
-    `phrases` maps wording to label, and `templates` label to wording. Every occurrence of a phrase
-    is a finding. So is a chain that covers `least_coverage` of its template, unless most of it lies
-    within a chain that covers more words; ties go to the higher coverage, then the first label.
+    `phrases` maps wording to label, and `templates` and `whole_texts` label to wording. Every
+    occurrence of a phrase is a finding. So is a chain that covers `least_coverage` of its wording,
+    unless most of it lies within a chain that covers more words; ties go to the higher coverage,
+    then the first label. After those come excerpts: chains that cover as much of single clauses of
+    a whole text, with at least `LEAST_CLAUSE_WORDS` words in these clauses.
+
     The score is the highest coverage of any phrase or chain, reported or not. Null and empty texts
     have no words and score 0; null ids and repeated rows pass through as they are.
     """
-    scanner = _Scanner(phrases, templates, least_coverage)
+    scanner = _Scanner(phrases, templates, whole_texts, least_coverage)
     schema = f"n_words long, findings array<{FINDING}>, score double"
     return map_columns(docs.select("doc_id", "text"), ["text"], scanner.scan, schema)
 
@@ -77,11 +91,20 @@ class _Match:
 
 
 class _Scanner:
-    def __init__(self, phrases: Mapping[str, str], templates: Mapping[str, str], least: float):
-        wordings = pa.array([*phrases, *templates.values()], pa.string())
+    def __init__(
+        self,
+        phrases: Mapping[str, str],
+        templates: Mapping[str, str],
+        whole_texts: Mapping[str, str],
+        least: float,
+    ):
+        wordings = pa.array([*phrases, *templates.values(), *whole_texts.values()], pa.string())
         words = split_words(wordings, ALPHANUMERIC_LOWERED)
         self.terms, tokens = words.numbered()
-        self.labels, self.lengths = [*phrases.values(), *templates], words.counts.tolist()
+        self.labels = [*phrases.values(), *templates, *whole_texts]
+        self.lengths = words.counts.tolist()
+        numbered = enumerate(whole_texts.values(), len(phrases) + len(templates))
+        self.clause_bounds = {wording: _clause_bounds(text) for wording, text in numbered}
         self.phrases, self.least_coverage = len(phrases), least
         self.phrase_lengths = sorted(set(self.lengths[: len(phrases)]) - {0})
         self.automaton = SuffixAutomaton([s.tolist() for s in np.split(tokens, words.first[1:-1])])
@@ -124,14 +147,28 @@ class _Scanner:
                     latest[diagonal] = _Match(end - LONG_MATCH_WORDS, end, template_end - end)
                     matches[wording].append(latest[diagonal])
         chains = [
-            self._finding(wording, chain)
+            (wording, self._finding(wording, chain))
             for wording, its_matches in matches.items()
             for chain in _chain(its_matches)
         ]
-        score = max((finding.coverage for finding in found + chains), default=0.0)
-        found += _best_apart([one for one in chains if one.coverage >= self.least_coverage])
+        score = 1.0 if found else max((one.coverage for _, one in chains), default=0.0)
+        copies, excerpts = [], []
+        for wording, one in chains:
+            if one.coverage >= self.least_coverage:
+                copies.append(one)
+            elif self._covers_clauses(wording, one.covered):
+                excerpts.append(one)
+        of_whole_texts = [one for wording, one in chains if wording in self.clause_bounds]
+        found = _with_whole_coverage(found + _best_apart(copies, excerpts), of_whole_texts)
         return sorted(found, key=lambda one: (one.start, one.end, one.label)), score
 
+    def _covers_clauses(self, wording: int, covered: list[tuple[int, int]]) -> bool:
+        if wording not in self.clause_bounds or _size(covered) < LEAST_CLAUSE_WORDS:
+            return False
+        bounds = self.clause_bounds[wording]
+        words = sum(np.diff(bounds.clip(start, end)) for start, end in covered)
+        return words[words >= self.least_coverage * np.diff(bounds)].sum() >= LEAST_CLAUSE_WORDS
+
     def _phrases_ending(self, end: int, state: int, matched: int) -> Iterator[Finding]:
         for length in self.phrase_lengths:
             if length > matched:
@@ -151,6 +188,12 @@ class _Scanner:
         return Finding(self.labels[wording], chain[0].start, chain[-1].end, coverage, covered)
 
 
+def _clause_bounds(text: str) -> np.ndarray:
+    """The word at which each clause starts, and then the number of words."""
+    clauses = pa.array(re.split(r"\n\s*\n", text, flags=re.ASCII), pa.string())
+    return offsets_of(split_words(clauses, ALPHANUMERIC_LOWERED).counts)
+
+
 def _chain(matches: list[_Match]) -> Iterator[list[_Match]]:
     """Split one template's matches, which come in text order, into chains; the best comes first."""
     near: list[_Match] = []
@@ -173,10 +216,14 @@ def _chain(matches: list[_Match]) -> Iterator[list[_Match]]:
             yield chain[::-1]
 
 
-def _best_apart(chains: list[Finding]) -> list[Finding]:
+def _best_apart(copies: list[Finding], excerpts: list[Finding]) -> list[Finding]:
     """Related licences share wording; keep the one that explains a stretch of text best."""
+
+    def best_first(chains: list[Finding]) -> list[Finding]:
+        return sorted(chains, key=lambda one: (-_size(one.covered), -one.coverage, one.label))
+
     kept, explained = [], set()
-    for one in sorted(chains, key=lambda one: (-_size(one.covered), -one.coverage, one.label)):
+    for one in best_first(copies) + best_first(excerpts):
         stretch = range(one.start, one.end)
         if 2 * len(explained.intersection(stretch)) <= len(stretch):
             kept.append(one)
@@ -184,5 +231,15 @@ def _best_apart(chains: list[Finding]) -> list[Finding]:
     return kept
 
 
+def _with_whole_coverage(found: list[Finding], of_whole_texts: list[Finding]) -> Iterator[Finding]:
+    """Give each finding the coverage of the best chain of its own licence that it overlaps."""
+    shares = defaultdict(dict)
+    for one in sorted(of_whole_texts, key=lambda one: one.coverage):
+        shares[one.label].update(dict.fromkeys(range(one.start, one.end), one.coverage))
+    for one in found:
+        share = max(shares[one.label].get(word, 0.0) for word in range(one.start, one.end))
+        yield one._replace(whole_coverage=share)
+
+
 def _size(spans: list[tuple[int, int]]) -> int:
     return sum(end - start for start, end in spans)

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from skyledger.llm import queries
-from skyledger.llm.license_texts import BASE_PHRASES, TEMPLATES
+from skyledger.llm.license_texts import BASE_PHRASES, TEMPLATES, WHOLE_TEXTS
 from skyledger.llm.licenses import scan_licenses
 from skyledger.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpus import documents, odd_documents, prose, stored
@@ -83,6 +83,44 @@ def test_matches_are_chained_across_edits_but_not_out_of_order_or_far_apart(spar
     assert [(f.start, f.coverage) for f in twice.findings] == [(0, 1.0), (len(words), 1.0)]
 
 
+def word_count(text):
+    return len(re.findall(r"[A-Za-z0-9]+", text))
+
+
+def test_a_whole_licence_is_one_finding_from_its_first_word_to_its_last(spark):
+    assert WHOLE_TEXTS.keys() == TEMPLATES.keys()
+    rows = scanned(spark, *(f"{prose(1, 30)} {text} the end" for text in WHOLE_TEXTS.values()))
+    for row, (label, text) in zip(rows, WHOLE_TEXTS.items(), strict=True):
+        found = [(f.label, f.start, f.end, f.coverage, f.whole_coverage) for f in row.findings]
+        assert found == [(label, 30, 30 + word_count(text), 1.0, 1.0)]
+
+
+def test_a_grant_or_notice_alone_is_not_taken_for_the_whole_licence(spark):
+    found = {row.findings[0].label: row.findings[0] for row in scanned(spark, *TEMPLATES.values())}
+    assert all(found[label].whole_coverage < 0.7 for label in TEMPLATES)
+    share = word_count(TEMPLATES["mit"]) / word_count(WHOLE_TEXTS["mit"])
+    assert found["mit"].whole_coverage == share
+
+
+def test_a_clause_from_the_body_is_labelled_but_a_heading_is_not(spark):
+    openings = {
+        "apache-2.0": "6. Trademarks.",
+        "gpl-2.0": "5. You are not required to accept",
+        "gpl-3.0": "No covered work shall be deemed",
+        "mpl-2.0": "5.2. If You initiate litigation",
+    }
+    clauses = {
+        label: next(clause for clause in WHOLE_TEXTS[label].split("\n\n") if opening in clause)
+        for label, opening in openings.items()
+    }
+    heading, *rows = scanned(spark, "END OF TERMS AND CONDITIONS", *clauses.values())
+    assert not heading.findings
+    for row, (label, clause) in zip(rows, clauses.items(), strict=True):
+        share = word_count(clause) / word_count(WHOLE_TEXTS[label])
+        found = [(f.label, f.start, f.end, f.coverage) for f in row.findings]
+        assert found == [(label, 0, word_count(clause), share)]
+
+
 def test_no_documents_and_no_words(spark):
     assert not scanned(spark)
     assert scanned(spark, None) == [(0, 0, [], 0.0)]
