@@ -4,15 +4,16 @@ A service takes requests with `station_id`, `url` and `user_agent`, and returns
 with `response_id`, `http_status`, `fetch_error` and `payload` added.
 """
 
-import math
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from http.client import HTTPException
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,7 +27,6 @@ Service = Callable[[DataFrame], DataFrame]
 Answer = tuple[int | None, str | None, str | None]
 
 CONNECTIONS = 32
-CONNECTIONS_PER_TASK = 32
 TIMEOUT_SECONDS = 15.0
 MEDIA_TYPE = "application/geo+json"
 
@@ -52,24 +52,28 @@ def http_service(
 ) -> Service:
     """Ask the live service with at most `connections` requests open, which bounds its load.
 
-    A request that has a `polled_at` is not made before that time.
+    The requests and the connections are shared among one task per core, or per connection if those
+    are fewer. A request that has a `polled_at` is not made before that time.
     """
-    tasks = math.ceil(connections / CONNECTIONS_PER_TASK)
 
-    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def answer(tasks: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        share, spare = divmod(connections, tasks)
+        threads = share + (TaskContext.get().partitionId() % tasks < spare)
         for batch in batches:
             calls = zip(batch.pop("not_before"), batch["url"], batch["user_agent"])
-            answers = fetch_all(calls, connections // tasks, timeout_seconds)
+            answers = fetch_all(calls, threads, timeout_seconds)
             yield batch.join(pd.DataFrame(answers, batch.index, ANSWER.names, dtype=object))
 
     def serve(requests: DataFrame) -> DataFrame:
+        tasks = min(connections, requests.sparkSession.sparkContext.defaultParallelism)
         numbered = requests.withColumn("response_id", F.xxhash64(*requests.columns))
         due = F.unix_micros("polled_at") / 1e6 if "polled_at" in requests.columns else F.lit(0.0)
+        schema = StructType(numbered.schema.fields + ANSWER.fields)
         return (
             numbered.withColumn("not_before", due)
             .repartition(tasks, "response_id")
             .sortWithinPartitions("not_before")
-            .mapInPandas(answer, StructType(numbered.schema.fields + ANSWER.fields))
+            .mapInPandas(partial(answer, tasks), schema)
         )
 
     return serve

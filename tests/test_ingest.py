@@ -10,6 +10,7 @@ import urllib.request
 from pathlib import Path
 
 import pytest
+from pyspark import SparkContext, TaskContext
 from pyspark.errors import StreamingQueryException
 
 from skyledger import schemas
@@ -147,6 +148,21 @@ def test_failing_station_does_not_stop_the_others(spark, tmp_path):
     assert gone[1] is None and "URLError" in gone[2]
 
 
+@pytest.mark.parametrize("connections, pools", [(32, [10, 11, 11]), (2, [1, 1]), (1, [1])])
+def test_tasks_share_the_requests_and_the_connections(spark, monkeypatch, connections, pools):
+    def fetch_all(calls, threads, timeout_seconds):
+        pool = json.dumps([TaskContext.get().partitionId(), threads])
+        return [(200, None, pool) for _ in calls]
+
+    stations = [f"S{n:03}" for n in range(100)]
+    requests = poll_requests(frame(spark, [(1, ",".join(stations), None, "me")], schemas.POLLERS))
+    monkeypatch.setattr(service, "fetch_all", fetch_all)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    answers = service.http_service(connections)(requests).collect()
+    assert sorted(row.station_id for row in answers) == stations
+    assert sorted(dict(json.loads(row.payload) for row in answers).values()) == pools
+
+
 def test_hanging_station_delays_no_other_and_none_is_asked_early(monkeypatch):
     asked_at, last_asked = {}, threading.Event()
 
