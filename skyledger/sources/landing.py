@@ -38,9 +38,14 @@ LINE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 JSON_OPTIONS = {"ignoreNullFields": "false", "maxRecordsPerFile": "0"}
 
 
+def read_lines(landing: Folder) -> DataFrame:
+    """The raw lines of all files under a landing folder."""
+    return landing.spark.read.options(**LINE_OPTIONS).text(landing.path)
+
+
 def read_landed(landing: Folder) -> DataFrame:
     """The observations in all files under a landing folder."""
-    return parse_lines(landing.spark.read.options(**LINE_OPTIONS).text(landing.path))
+    return parse_lines(read_lines(landing))
 
 
 def stream_landed(landing: Folder, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
@@ -54,10 +59,11 @@ def stream_landed(landing: Folder, files_per_batch: int | None = FILES_PER_BATCH
     return parse_lines(reader.text(landing.create().path))
 
 
-def restore_lines(landed_lines: DataFrame, landing: Folder) -> None:
+def restore_lines(landed_lines: DataFrame, landing: Folder, compression: str | None = None) -> None:
     """Lay a table of raw lines out as a new landing folder, with one subfolder per landing day."""
     by_day = landed_lines.select("line_text", utc_day("landed_at").alias("landed_on"))
-    by_day.hint("rebalance", "landed_on").write.partitionBy("landed_on").text(landing.path)
+    writer = by_day.hint("rebalance", "landed_on").write.partitionBy("landed_on")
+    writer.text(landing.path, compression)
 
 
 def writer_id(state: Folder) -> str:
