@@ -10,6 +10,7 @@ from skyledger.operators.sliding import trailing_aggregates
 from skyledger.plans.outputs.derive import TOTALS, mean_from_totals, totals
 from skyledger.plans.readings import OBSERVATION, distinct_temperatures, timed, usable_temperatures
 from skyledger.rules import STANDARD_RULES, Rules
+from skyledger.storage.workspace import materialize_sized
 
 PANE = ["station_id", "pane"]
 
@@ -65,7 +66,8 @@ def baseline_anomalies(
     weeks = _weekly_spread(used, rules.baseline_panes)
     scored = used.join(weeks.where(F.col("baseline_readings") >= min_readings), PANE)
     z_score = F.try_divide(temperature - F.col("baseline_mean"), "baseline_stddev")
-    return scored.withColumn("z_score", z_score).where(F.abs("z_score") > max_z).drop("pane")
+    anomalies = scored.withColumn("z_score", z_score).where(F.abs("z_score") > max_z).drop("pane")
+    return materialize_sized(anomalies, readings, "anomalies")
 
 
 def _weekly_spread(readings: DataFrame, width: int) -> DataFrame:

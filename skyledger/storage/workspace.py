@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.session import temporary_settings
+from skyledger.session import sized_for, temporary_settings
 from skyledger.storage.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -76,6 +76,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
 
 
+def materialize_sized(rows: DataFrame, source: DataFrame, label: str) -> DataFrame:
+    """`materialize` rows in as many tasks as the `source` that they come from calls for."""
+    with sized_for(source):
+        return materialize(rows, label)
+
+
 def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], label: str) -> DataFrame:
     """`materialize` a step's result, and free the scratch tables and shuffle files behind it."""
     table = new_workspace(spark, label) / "rows"

@@ -30,6 +30,21 @@ def test_analysis_stays_in_the_jvm_and_joins_only_on_keys(plan_of, name):
         assert operator not in plan
 
 
+@pytest.mark.parametrize("name", ["baseline_anomalies"])
+def test_stored_analysis_stays_in_the_jvm_and_joins_only_on_keys(plan_of, monkeypatch, name):
+    write = Folder.write_parquet
+
+    def explain_and_write(folder: Folder, rows, **options) -> None:
+        rows.explain("formatted")
+        write(folder, rows, **options)
+
+    monkeypatch.setattr(Folder, "write_parquet", explain_and_write)
+    plan = plan_of(name)
+    assert "readings.parquet" in plan
+    for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "InArrow"):
+        assert operator not in plan
+
+
 def test_alert_limits_reach_the_scan_where_nan_is_ruled_out(plan_of):
     pushed = "Or(GreaterThanOrEqual(temperature,32.0),LessThanOrEqual(temperature,-12.0))"
     assert pushed in plan_of("heat_and_cold_spells")
