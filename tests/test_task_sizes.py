@@ -14,6 +14,7 @@ TASKS = 6
 
 QUERIES = [
     "baseline_anomalies",
+    "stream_checkpoint_resume",
 ]
 
 
