@@ -44,7 +44,7 @@ def alerts_vs_prior_week(readings: DataFrame, rules: Rules = STANDARD_RULES) ->
         panes, ["station_id"], "pane", rules.baseline_panes, sums=TOTALS, include_current=False
     )
     usual_temperature, usual_humidity = map(mean_from_totals, ("temperature", "humidity"))
-    return skew_join(used.where(alerting), weeks, PANE).select(
+    compared = skew_join(used.where(alerting), weeks, PANE).select(
         *OBSERVATION,
         "temperature",
         "humidity",
@@ -54,6 +54,7 @@ def alerts_vs_prior_week(readings: DataFrame, rules: Rules = STANDARD_RULES) ->
         (F.col("temperature") - usual_temperature).alias("temp_vs_7d"),
         (humidity - usual_humidity).alias("humidity_vs_7d"),
     )
+    return materialize_sized(compared, readings, "compared-alerts")
 
 
 def baseline_anomalies(

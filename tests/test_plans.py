@@ -30,7 +30,7 @@ def test_analysis_stays_in_the_jvm_and_joins_only_on_keys(plan_of, name):
         assert operator not in plan
 
 
-@pytest.mark.parametrize("name", ["baseline_anomalies"])
+@pytest.mark.parametrize("name", ["baseline_anomalies", "alerts_vs_prior_week"])
 def test_stored_analysis_stays_in_the_jvm_and_joins_only_on_keys(plan_of, monkeypatch, name):
     write = Folder.write_parquet
 

@@ -15,6 +15,7 @@ TASKS = 6
 QUERIES = [
     "baseline_anomalies",
     "stream_checkpoint_resume",
+    "alerts_vs_prior_week",
 ]
 
 
