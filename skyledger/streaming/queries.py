@@ -197,7 +197,7 @@ def stream_late_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
             feed.deliver(part)
             job.catch_up()
             snapshots.append(job.read("minutes"))
-    return running.revisions(*snapshots)
+        return materialize(running.revisions(*snapshots), "revisions")
 
 
 def stream_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ QUERIES = [
     "baseline_anomalies",
     "stream_checkpoint_resume",
     "alerts_vs_prior_week",
+    "stream_late_revisions",
 ]
 
 
