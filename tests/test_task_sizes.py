@@ -17,6 +17,7 @@ QUERIES = [
     "stream_checkpoint_resume",
     "alerts_vs_prior_week",
     "stream_late_revisions",
+    "stream_baseline_7d",
 ]
 
 
