@@ -18,6 +18,7 @@ QUERIES = [
     "alerts_vs_prior_week",
     "stream_late_revisions",
     "stream_baseline_7d",
+    "stream_minute_averages",
 ]
 
 
