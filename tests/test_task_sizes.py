@@ -19,6 +19,7 @@ QUERIES = [
     "stream_late_revisions",
     "stream_baseline_7d",
     "stream_minute_averages",
+    "stream_closed_minute_averages",
 ]
 
 
