@@ -10,6 +10,7 @@ from skyledger.plans.outputs.derive import TOTALS, baseline_panes, mean_from_tot
 from skyledger.plans.readings import usable_temperatures
 from skyledger.rules import STANDARD_RULES, Rules
 from skyledger.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP
+from skyledger.session import sized_for
 from skyledger.storage.folder import Folder
 from skyledger.storage.tables import SnapshotTable
 
@@ -46,9 +47,10 @@ class TrailingBaselines:
 
     def merge(self, increment: DataFrame, increment_id: int) -> None:
         """Apply an increment of readings, unless it is applied already. Ids must rise."""
-        self._panes.write_batch(self._merged_panes(increment), increment_id)
-        current = upsert(self.read(), self._changed_baselines(), ["station_id"])
-        self._baselines.write_batch(current, increment_id)
+        with sized_for(increment, self._panes.read()):
+            self._panes.write_batch(self._merged_panes(increment), increment_id)
+            current = upsert(self.read(), self._changed_baselines(), ["station_id"])
+            self._baselines.write_batch(current, increment_id)
 
     def read(self) -> DataFrame:
         """The baselines as stored."""

@@ -20,6 +20,7 @@ QUERIES = [
     "stream_baseline_7d",
     "stream_minute_averages",
     "stream_closed_minute_averages",
+    "trailing_baseline_merge",
 ]
 
 
