@@ -13,7 +13,7 @@ from skyledger.functions.weather import is_alert
 from skyledger.plans.models.training import TRAINING_CUTOFF, Scored, clip, least_squares, score
 from skyledger.plans.readings import hourly_temperatures, usable_temperatures
 from skyledger.rules import STANDARD_RULES, Rules
-from skyledger.storage.workspace import materialize
+from skyledger.storage.workspace import materialize, materialize_sized
 
 # Weather rarely moves an hourly mean further than this; sensor spikes do.
 ORDINARY_CHANGE_C = 4.0
@@ -33,7 +33,7 @@ def next_hour_temperature(readings: DataFrame, cutoff: datetime = TRAINING_CUTOF
     A linear model learns the change from the previous hour. It is scored by mean absolute error
     against repeating that hour, which is also the forecast when there is nothing to learn from.
     """
-    examples = materialize(_hour_examples(readings), "hour-examples")
+    examples = materialize_sized(_hour_examples(readings), readings, "hour-examples")
     in_training = F.col("hour_start") < cutoff
     change = least_squares(examples.where(in_training), HOUR_FEATURES, "label")
 

@@ -21,6 +21,7 @@ QUERIES = [
     "stream_minute_averages",
     "stream_closed_minute_averages",
     "trailing_baseline_merge",
+    "forecast_next_hour_temperature",
 ]
 
 
