@@ -13,7 +13,7 @@ from skyledger.functions.weather import is_alert
 from skyledger.plans.models.training import TRAINING_CUTOFF, Scored, clip, least_squares, score
 from skyledger.plans.readings import hourly_temperatures, usable_temperatures
 from skyledger.rules import STANDARD_RULES, Rules
-from skyledger.storage.workspace import materialize, materialize_sized
+from skyledger.storage.workspace import materialize_sized
 
 # Weather rarely moves an hourly mean further than this; sensor spikes do.
 ORDINARY_CHANGE_C = 4.0
@@ -56,7 +56,7 @@ def next_day_alert(
     A logistic model is scored by mean squared error against always giving the share of alerted
     training days, which is also the answer unless training holds both outcomes.
     """
-    examples = materialize(_day_examples(readings, rules), "day-examples")
+    examples = materialize_sized(_day_examples(readings, rules), readings, "day-examples")
     examples = examples.withColumn("features", array_to_vector(F.array(*DAY_FEATURES)))
     in_training = F.col("utc_day") < utc_day(F.lit(cutoff))
     training, held_out = examples.where(in_training), examples.where(~in_training)

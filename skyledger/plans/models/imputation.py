@@ -10,6 +10,7 @@ from skyledger.functions.weather import PLAUSIBLE_PERCENT, plausible_humidity
 from skyledger.operators.joins import lookup_join
 from skyledger.plans.models.training import TRAINING_CUTOFF, Scored, clip, least_squares, score
 from skyledger.plans.readings import OBSERVATION, usable_temperatures
+from skyledger.session import sized_for
 from skyledger.storage.workspace import materialize
 
 UNINFORMED_PERCENT = 60.0
@@ -24,6 +25,11 @@ def impute_humidity(readings: DataFrame, cutoff: datetime = TRAINING_CUTOFF) ->
     station's daily rhythm with how unusually warm it is, and is scored by mean absolute error
     against `station_humidity`, the station's mean in training.
     """
+    with sized_for(readings):
+        return _fit_and_score(readings, cutoff)
+
+
+def _fit_and_score(readings: DataFrame, cutoff: datetime) -> Scored:
     observations = (
         usable_temperatures(readings)
         .groupBy(*OBSERVATION)

@@ -22,6 +22,7 @@ QUERIES = [
     "stream_closed_minute_averages",
     "trailing_baseline_merge",
     "forecast_next_hour_temperature",
+    "model_scorecard",
 ]
 
 
