@@ -1,8 +1,10 @@
 """More input must mean more tasks, so that the memory of a task does not grow with it."""
 
 import uuid
+from contextlib import suppress
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from skyledger import session
 from skyledger.catalog import named_queries
@@ -44,7 +46,11 @@ def tasks_of_large_stages(context, group: str) -> list[int]:
     scala_context, tracker = context._jsc.sc(), context.statusTracker()
     scala_context.listenerBus().waitUntilEmpty()
     jobs = [tracker.getJobInfo(job_id) for job_id in tracker.getJobIdsForGroup(group)]
-    stages = [scala_context.statusStore().lastStageAttempt(n) for job in jobs for n in job.stageIds]
+    stages = []
+    for stage_id in (stage_id for job in jobs for stage_id in job.stageIds):
+        # A long session forgets skipped stages first, and those have read nothing.
+        with suppress(Py4JJavaError):
+            stages.append(scala_context.statusStore().lastStageAttempt(stage_id))
     return [stage.numTasks() for stage in stages if stage.shuffleReadRecords() >= STATIONS * HOURS]
 
 
