@@ -8,8 +8,12 @@ from py4j.protocol import Py4JJavaError
 
 from skyledger import session
 from skyledger.catalog import named_queries
+from skyledger.plans.outputs import derive
+from skyledger.plans.outputs.store import Outputs
+from skyledger.schemas import READINGS
 from skyledger.streaming.job import Query
-from tests.rows import at, frame, reading
+from skyledger.streaming.outputs import outputs_job
+from tests.rows import at, frame, ordered, reading
 
 STATIONS, HOURS = 60, 10
 TASKS = 6
@@ -88,3 +92,15 @@ def test_overlapping_blocks_keep_the_largest_count_and_leave_the_session_as_it_w
         large.__exit__(None, None, None)
         assert [narrow.conf.get(key) for key in session.TASK_COUNTS] == ["9"] * 3
     assert narrow.conf.getAll == before
+
+
+def test_baselines_that_outgrow_their_checkpoint_are_rolled_up_in_more_tasks(narrow, folder):
+    inbox, outputs = (folder / "inbox").create(), Outputs(folder / "outputs")
+    stream = narrow.readStream.schema(READINGS).parquet(inbox.path)
+    for hour in (0, 1):
+        rows = [reading(at(hour), 20 + hour, station_id=f"S{station}") for station in range(TASKS)]
+        frame(narrow, rows).write.mode("append").parquet(inbox.path)
+        outputs_job(stream, outputs, folder / "checkpoints", ["baselines"]).catch_up()
+    snapshot = outputs.baselines.read()
+    assert len(snapshot.inputFiles()) > TASKS / 2
+    assert ordered(snapshot) == ordered(derive.baselines(narrow.read.parquet(inbox.path)))
