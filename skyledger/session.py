@@ -98,6 +98,11 @@ def sized_for(*inputs: DataFrame, spark: SparkSession | None = None) -> Iterator
                 _raised_counts.pop(spark).close()
 
 
+def small_files() -> dict[str, str]:
+    """Write options for files that a later scan can pack into tasks of `ROWS_PER_TASK` rows."""
+    return {"maxRecordsPerFile": str(ROWS_PER_TASK // 4)}
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that several writes share. Lineage is kept, so lost blocks are recomputed."""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import utc_week, week_start
-from skyledger.session import sized_for
+from skyledger.session import sized_for, small_files
 from skyledger.storage.folder import Folder
 from skyledger.storage.workspace import SCRATCH_OPTIONS, short_lived_workspace
 
@@ -29,14 +29,14 @@ def weekly_increments(readings: DataFrame) -> dict[int, DataFrame]:
 class Feed:
     """A file stream that is handed numbered parts of a table, one at a time.
 
-    A part is a folder of as many files as the table has partitions, so a micro-batch is read in
-    parallel, and the order of parts does not hinge on file modification times.
+    A part is a folder of small files, so a micro-batch is read in small tasks however large the
+    table's row groups are, and the order of parts does not hinge on file modification times.
     """
 
     def __init__(self, parted: DataFrame, workspace: Folder) -> None:
         self._waiting = workspace / "waiting"
         self._delivered = (workspace / "delivered").create()
-        self._waiting.write_parquet(parted, "part", **SCRATCH_OPTIONS)
+        self._waiting.write_parquet(parted, "part", **SCRATCH_OPTIONS, **small_files())
         self.parts = sorted(int(name.partition("=")[2]) for name in self._waiting.names("part=*"))
         reader = parted.sparkSession.readStream.schema(parted.drop("part").schema)
         self.stream = reader.parquet(self._delivered.path, recursiveFileLookup=True)

@@ -5,14 +5,17 @@ from contextlib import suppress
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from skyledger import session
 from skyledger.catalog import named_queries
+from skyledger.functions.clock import utc_week
 from skyledger.plans.outputs import derive
 from skyledger.plans.outputs.store import Outputs
 from skyledger.schemas import READINGS
-from skyledger.streaming.job import Query
+from skyledger.streaming.job import Job, Query, into_new_table
 from skyledger.streaming.outputs import outputs_job
+from skyledger.streaming.queries import replay
 from tests.rows import at, frame, ordered, reading
 
 STATIONS, HOURS = 60, 10
@@ -104,3 +107,26 @@ def test_baselines_that_outgrow_their_checkpoint_are_rolled_up_in_more_tasks(nar
     snapshot = outputs.baselines.read()
     assert len(snapshot.inputFiles()) > TASKS / 2
     assert ordered(snapshot) == ordered(derive.baselines(narrow.read.parquet(inbox.path)))
+
+
+@pytest.fixture
+def one_row_group(narrow, folder):
+    """Two weeks of readings, mixed in a file that no scan can split."""
+    rows = [
+        reading(at(hour, days=7 * (hour % 2)), station_id=f"S{station}")
+        for station in range(STATIONS)
+        for hour in range(HOURS)
+    ]
+    (folder / "readings").write_parquet(frame(narrow, rows).coalesce(1))
+    return narrow.read.parquet((folder / "readings").path)
+
+
+def test_micro_batches_from_one_row_group_are_read_in_small_tasks(one_row_group):
+    def noting_tasks(stream, folder) -> Job:
+        noted = stream.withColumn("task", F.spark_partition_id())
+        return Job([into_new_table(noted, folder, "noted")])
+
+    noted = replay(one_row_group, noting_tasks).read("noted")
+    tasks = noted.groupBy(utc_week("landed_at"), "task").count()
+    assert max(ordered(tasks, "count")) <= session.ROWS_PER_TASK
+    assert ordered(noted.drop("task")) == ordered(one_row_group)
