@@ -7,10 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import utc_week, week_start
-from skyledger.session import sized_for, small_files
+from skyledger.session import sized_for, small_files, temporary_settings
 from skyledger.storage.folder import Folder
 from skyledger.storage.workspace import SCRATCH_OPTIONS, short_lived_workspace
 
+# With a file open for each part, a task need not sort its rows by part first. One that meets more
+# parts than this, which is over a year of weeks, sorts the rest.
+OPEN_PARTS = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 
 def weekly_increments(readings: DataFrame) -> dict[int, DataFrame]:
     """The readings of each UTC week of `landed_at`, by week number and in order.
@@ -36,7 +40,8 @@ class Feed:
     def __init__(self, parted: DataFrame, workspace: Folder) -> None:
         self._waiting = workspace / "waiting"
         self._delivered = (workspace / "delivered").create()
-        self._waiting.write_parquet(parted, "part", **SCRATCH_OPTIONS, **small_files())
+        with temporary_settings(parted.sparkSession, OPEN_PARTS, override=False):
+            self._waiting.write_parquet(parted, "part", **SCRATCH_OPTIONS, **small_files())
         self.parts = sorted(int(name.partition("=")[2]) for name in self._waiting.names("part=*"))
         reader = parted.sparkSession.readStream.schema(parted.drop("part").schema)
         self.stream = reader.parquet(self._delivered.path, recursiveFileLookup=True)

@@ -13,6 +13,7 @@ from skyledger.functions.clock import utc_week
 from skyledger.plans.outputs import derive
 from skyledger.plans.outputs.store import Outputs
 from skyledger.schemas import READINGS
+from skyledger.sources.replay import feed_of
 from skyledger.streaming.job import Job, Query, into_new_table
 from skyledger.streaming.outputs import outputs_job
 from skyledger.streaming.queries import replay
@@ -48,8 +49,8 @@ def narrow(spark, monkeypatch):
     return narrow
 
 
-def tasks_of_large_stages(context, group: str) -> list[int]:
-    """The task counts of a job group's stages that read a shuffle as large as the input."""
+def stages_of(context, group: str) -> list:
+    """The metrics of a job group's stages."""
     scala_context, tracker = context._jsc.sc(), context.statusTracker()
     scala_context.listenerBus().waitUntilEmpty()
     jobs = [tracker.getJobInfo(job_id) for job_id in tracker.getJobIdsForGroup(group)]
@@ -58,6 +59,12 @@ def tasks_of_large_stages(context, group: str) -> list[int]:
         # A long session forgets skipped stages first, and those have read nothing.
         with suppress(Py4JJavaError):
             stages.append(scala_context.statusStore().lastStageAttempt(stage_id))
+    return stages
+
+
+def tasks_of_large_stages(context, group: str) -> list[int]:
+    """The task counts of a job group's stages that read a shuffle as large as the input."""
+    stages = stages_of(context, group)
     return [stage.numTasks() for stage in stages if stage.shuffleReadRecords() >= STATIONS * HOURS]
 
 
@@ -130,3 +137,25 @@ def test_micro_batches_from_one_row_group_are_read_in_small_tasks(one_row_group)
     tasks = noted.groupBy(utc_week("landed_at"), "task").count()
     assert max(ordered(tasks, "count")) <= session.ROWS_PER_TASK
     assert ordered(noted.drop("task")) == ordered(one_row_group)
+
+
+def test_feed_is_cut_into_weeks_without_sorting_a_row_group(narrow, one_row_group):
+    context, group = narrow.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with feed_of(one_row_group, utc_week("landed_at")) as feed:
+            assert len(feed.parts) == 2
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    [copy] = [stage for stage in stages_of(context, group) if stage.outputRecords()]
+    assert (copy.outputRecords(), copy.peakExecutionMemory()) == (STATIONS * HOURS, 0)
+
+
+def test_feed_of_more_parts_than_open_files_keeps_every_row(narrow, folder):
+    with feed_of(narrow.range(140, numPartitions=1), F.col("id") % 70) as feed:
+        assert feed.parts == list(range(70))
+        for part in feed.parts:
+            feed.deliver(part)
+        job = Job([into_new_table(feed.stream, folder, "copied")])
+        job.catch_up()
+    assert ordered(job.read("copied"), "id") == list(range(140))
